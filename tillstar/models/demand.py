@@ -1,0 +1,176 @@
+"""Demand: how it responds to price, what it will be, and what was missed for lack of stock."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillstar.functions.dates import day_of, midnight
+from tillstar.functions.money import IMPLAUSIBLE, from_hundredths, hundredths, ratio, revenue_cents, sum_or_zero
+from tillstar.functions.nulls import is_known, is_positive
+from tillstar.schema import SHELF
+from tillstar.sources.scratch import materialize, materialize_and_measure
+from tillstar.sources.tables import read_star
+
+WEEKS_PER_YEAR = 52
+# The weeks over which the current level of sales, and the plain baseline, are averaged.
+LEVEL_WEEKS, BASELINE_WEEKS = 26, 8
+# A category's own seasonal lift and the chain's weigh the same once it has this many sales in the season.
+SEASON_PRIOR_LINES = 1000
+# A shelf's own selling rate and the rate expected of it weigh the same after this many days in stock.
+RATE_PRIOR_DAYS = 90
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the percentage by which a line's quantity moves when its SKU's price rises by 1%.
+
+    This is least squares of ln(quantity) on ln(price) with an intercept per SKU. Its slope is the
+    pooled within-SKU covariance over the pooled within-SKU variance, so two aggregations fit it.
+    """
+    plausible = [(F.col(name) > 0) & (F.col(name) < IMPLAUSIBLE) for name in ("qty", "unit_price")]
+    log_price, lines, repriced = F.log("unit_price"), F.count("*"), F.col("repriced")
+    return (
+        read_star(spark, data_dir)
+        .sales_having("category", "sku", "unit_price")
+        .where(plausible[0] & plausible[1])
+        .groupBy("category", "sku")
+        .agg(
+            lines.alias("lines"),
+            (F.min("unit_price") < F.max("unit_price")).alias("repriced"),
+            (F.covar_pop(log_price, F.log("qty")) * lines).alias("covariation"),
+            (F.var_pop(log_price) * lines).alias("variation"),
+        )
+        .groupBy("category")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count("*").alias("sku_count"),
+            F.count_if(repriced).alias("repriced_skus"),
+            ratio(F.sum(F.when(repriced, F.col("covariation"))), F.sum("variation")).alias("elasticity"),
+        )
+    )
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, first_week: date = date(2023, 11, 6), weeks: int = 8) -> DataFrame:
+    """Weekly units per store and category from ``first_week`` on: actual, a flat baseline, and a forecast.
+
+    The forecast is the recent level times the lift that the same weeks had over their own
+    preceding level a year earlier. Single stores are too noisy for that lift, so it is measured
+    per category and for the chain. Nothing from ``first_week`` on enters the forecast.
+    """
+    if not 0 < weeks <= WEEKS_PER_YEAR:
+        raise ValueError(f"weeks must be from 1 to {WEEKS_PER_YEAR}")
+    week = F.col("week")
+    weekly = materialize(
+        read_star(spark, data_dir)
+        .sales_having("store_name", "category", "transaction_date")
+        .where(is_positive("qty") & (F.col("transaction_date") < midnight(first_week + timedelta(weeks=weeks))))
+        .groupBy("store_name", "category", F.floor(F.datediff(day_of("transaction_date"), F.lit(first_week)) / 7).alias("week"))
+        .agg(sum_or_zero(hundredths("qty")).alias("units"), F.count("*").alias("lines"))
+    )
+    per_series = (
+        weekly.groupBy("store_name", "category")
+        .agg(
+            F.min(week).alias("first_sold"),
+            _units_in(range(-LEVEL_WEEKS, 0)).alias("recent_units"),
+            (_units_in(range(-BASELINE_WEEKS, 0)) / (100 * BASELINE_WEEKS)).alias("baseline_units"),
+            F.array(*(_units_in(range(ahead, ahead + 1)) for ahead in range(weeks))).alias("actuals"),
+        )
+        .where(F.col("first_sold") < 0)
+    )
+    return (
+        per_series.join(_weekly_factors(weekly.where(week < 0), weeks), "category")
+        .select("*", F.posexplode("actuals").alias("ahead", "actual"))
+        .select(
+            "store_name",
+            "category",
+            F.date_add(F.lit(first_week), F.col("ahead") * 7).alias("week_start"),
+            from_hundredths("actual").alias("actual_units"),
+            "baseline_units",
+            (F.col("recent_units") / 100 * F.get("factors", "ahead")).alias("forecast_units"),
+        )
+    )
+
+
+def _weekly_factors(history: DataFrame, weeks: int) -> DataFrame:
+    """Per category, ``factors``: what to multiply the units of the level weeks by for each week ahead."""
+    season = range(-WEEKS_PER_YEAR, weeks - WEEKS_PER_YEAR)
+    run_up = range(season.start - LEVEL_WEEKS, season.start)
+    chain = dict(history.where(F.col("week") >= run_up.start).groupBy("week").sum("units").collect())
+    # Weeks in which the whole chain sold nothing lie outside the data, and do not count as weak weeks.
+    in_season, in_run_up, recent = ([chain[w] for w in span if chain.get(w)] for span in (season, run_up, range(-LEVEL_WEEKS, 0)))
+    lift, shape = F.lit(1.0), [1.0] * weeks
+    if in_season and in_run_up:
+        season_mean = sum(in_season) / len(in_season)
+        chain_lift = F.lit(season_mean / (sum(in_run_up) / len(in_run_up)))
+        own_lift = ratio(_units_in(season) / len(in_season), _units_in(run_up) / len(in_run_up))
+        evidence = F.least(_total_in(season, "lines"), _total_in(run_up, "lines"))
+        lift = chain_lift + F.coalesce(own_lift - chain_lift, F.lit(0.0)) * evidence / (evidence + SEASON_PRIOR_LINES)
+        # One year's ups and downs within the season are half pattern and half chance.
+        shape = [(1 + (chain.get(week) or season_mean) / season_mean) / 2 for week in season]
+    factors = F.transform(F.lit(shape), lambda share: share * F.col("lift") / max(len(recent), 1))
+    return history.groupBy("category").agg(lift.alias("lift")).select("category", factors.alias("factors"))
+
+
+def _units_in(weeks: range) -> Column:
+    return _total_in(weeks, "units")
+
+
+def _total_in(weeks: range, name: str) -> Column:
+    return sum_or_zero(F.when(F.col("week").between(weeks.start, weeks.stop - 1), F.col(name)))
+
+
+def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that each store probably lost on each SKU that ran out.
+
+    Stock is seen only when something sells. So the days from one sale day to the next count as out
+    of stock if the earlier one closed at or below zero, and the later one's takings belong to that
+    stretch. The loss is what those stretches would have taken at the usual daily rate, less what
+    they did take. For a shelf with little history, the usual rate leans on the SKU's chain-wide
+    rate scaled by the store's size. A shelf that never sells again is out until its store's last day.
+    """
+    closing_stock = F.max_by("stock_on_hand", F.when(is_known("stock_on_hand"), F.struct("transaction_date", "sale_id")))
+    days = Window.partitionBy(*SHELF).orderBy("day")
+    is_out, was_out, gap = F.col("is_out"), F.col("was_out"), F.col("gap")
+    shelves, chain = materialize_and_measure(
+        read_star(spark, data_dir)
+        .sales_having(*SHELF, "transaction_date")
+        .where(is_positive("qty"))
+        .groupBy(*SHELF, F.unix_date(day_of("transaction_date")).alias("day"))
+        .agg(revenue_cents().alias("cents"), closing_stock.alias("stock"))
+        .withColumn("is_out", (F.last("stock", ignorenulls=True).over(days) <= 0).eqNullSafe(True))
+        .withColumns({"was_out": F.lag(is_out).over(days), "gap": F.col("day") - F.lag("day").over(days)})
+        .groupBy(*SHELF)
+        .agg(
+            F.count_if(is_out & ~was_out.eqNullSafe(True)).alias("stockouts"),
+            sum_or_zero(F.when(was_out, gap)).alias("days_out"),
+            sum_or_zero(F.when(was_out, F.col("cents"))).alias("cents_out"),
+            sum_or_zero(F.when(~was_out, gap)).alias("days_in"),
+            sum_or_zero(F.when(~was_out, F.col("cents"))).alias("cents_in"),
+            F.sum("cents").alias("cents"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.max_by(is_out, "day").alias("ends_out"),
+        ),
+        cent_days=F.sum("cents").cast("double") * (F.max("last_day") - F.min("first_day") + 1),
+    )
+    stores = shelves.groupBy("store_name").agg(F.sum("cents").alias("store_cents"), F.max("last_day").alias("store_last_day"))
+    skus = shelves.groupBy("sku").agg(F.sum("cents").alias("sku_cents"))
+
+    since_last_sale = F.col("store_last_day") - F.col("last_day")
+    days_out = F.col("days_out") + F.when(F.col("ends_out"), since_last_sale).otherwise(0)
+    days_in = F.col("days_in") + F.when(F.col("ends_out"), 0).otherwise(since_last_sale)
+    expected_rate = F.zeroifnull(F.col("sku_cents") * ratio(F.col("store_cents"), F.lit(chain["cent_days"])))
+    rate = (F.col("cents_in") + expected_rate * RATE_PRIOR_DAYS) / (days_in + RATE_PRIOR_DAYS)
+    return (
+        shelves.where(F.col("stockouts") > 0)
+        .join(skus, "sku")
+        .join(stores, "store_name")
+        .select(
+            *SHELF,
+            "stockouts",
+            days_out.alias("days_out_of_stock"),
+            (rate / 100).alias("usual_daily_revenue"),
+            from_hundredths("cents_out").alias("revenue_while_out"),
+            from_hundredths(F.greatest(F.round(rate * days_out) - F.col("cents_out"), F.lit(0))).alias("lost_revenue"),
+        )
+    )

@@ -1,0 +1,106 @@
+"""Cutting CSV files of any size into parts that can each be read on their own.
+
+Spark's CSV source gives a whole file to one task as soon as cells may hold line breaks, because
+a reader that starts in the middle cannot know whether it is inside quotes. Here a large file is
+scanned in parallel and gathered into chunks of lines. Each chunk says how it would end from
+either starting state, and a pass over these few flags settles where the records really begin.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillstar.functions.csv_text import ends_inside_quotes, first_record
+from tillstar.sources.scratch import materialize
+
+WHOLE_FILE_BYTES = 16 << 20
+# About 5 MB of sales lines. A prime, so that records of any fixed height soon line up with a cut.
+LINES_PER_CHUNK = 16_381
+
+_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
+
+
+def read_parts(
+    spark: SparkSession,
+    location: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    lines_per_chunk: int = LINES_PER_CHUNK,
+) -> DataFrame:
+    """``file``, ``part`` and ``content``: the file's header followed by a stretch of whole records.
+
+    ``part`` orders the parts of a file. A plain file of up to ``whole_file_bytes`` is one part.
+    """
+    file = F.col("_metadata.file_path").alias("file")
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    small_files = spark.read.text(location, wholetext=True).where(is_small)
+    parts = small_files.select(file, _place(F.lit(0), F.lit(0)).alias("part"), F.col("value").alias("content"))
+    large_files = spark.read.text(location, lineSep="\n").where(~is_small)
+    if large_files.isEmpty():
+        return parts
+    lines = large_files.select(file, "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("line"))
+    return parts.unionByName(_align_to_records(_chunks(lines, lines_per_chunk)))
+
+
+def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
+    """Runs of lines, each with whether it ends in a quoted cell if it starts outside one, and if inside."""
+    content = F.col("content")
+    chunk = _place(F.col("file_block_start"), F.expr(f"line div {lines_per_chunk}"))
+    text = _concatenate("line", F.concat("value", F.lit("\n")))
+    chunks = lines.groupBy("file", chunk.alias("chunk")).agg(text.alias("content"))
+    flags = {
+        "opens": ends_inside_quotes(content),
+        "stays_open": ends_inside_quotes(F.concat(F.lit('"'), content)),
+        "has_text": content.rlike(r"[^ \t\r\n]"),
+    }
+    return materialize(chunks.withColumns(flags))
+
+
+def _align_to_records(chunks: DataFrame) -> DataFrame:
+    """Rejoin chunks that were cut inside a cell, and put the file's header in front of every part.
+
+    Only those few chunks and each file's first are regrouped; the rest are parts as they stand.
+    """
+    first_part = F.min(F.when(F.col("has_text"), F.col("part"))).over(Window.partitionBy("file"))
+    regrouped = materialize(
+        _assign_parts(chunks)
+        .withColumn("has_header", F.col("part") == first_part)
+        .withColumn("is_shared", F.count("*").over(Window.partitionBy("file", "part")) > 1)
+        .where("has_header OR is_shared")
+        .select("file", "chunk", "part", "has_header")
+    )
+    joined = materialize(
+        chunks.join(regrouped, ["file", "chunk"])
+        .groupBy("file", "part", "has_header")
+        .agg(_concatenate("chunk", F.col("content")).alias("content"))
+    )
+    headers = materialize(joined.where("has_header").select("file", first_record(F.col("content")).alias("header")))
+    untouched = chunks.join(regrouped, ["file", "chunk"], "left_anti").select(
+        "file", F.col("chunk").alias("part"), F.lit(False).alias("has_header"), "content"
+    )
+    content = F.concat_ws("\n", F.when(~F.col("has_header"), F.col("header")), "content")
+    return joined.unionByName(untouched).join(headers, "file", "left").select("file", "part", content.alias("content"))
+
+
+def _assign_parts(chunks: DataFrame) -> DataFrame:
+    """Add ``part``: the latest chunk, up to this one, that starts outside quotes.
+
+    A chunk either keeps the quoting state, flips it, or ends the same way from both states. So
+    the state at a cut is that left by the last chunk of the third kind, flipped once per flip since.
+    The window sees a few flags per chunk, never the text.
+    """
+    in_order = Window.partitionBy("file").orderBy("chunk")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
+    settled = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
+    return (
+        chunks.withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1)
+        .withColumn("starts_outside", F.coalesce(settled, F.lit(False)) == flipped)
+        .withColumn("part", F.max(F.when(F.col("starts_outside"), F.col("chunk"))).over(in_order))
+    )
+
+
+def _concatenate(order: str, text: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+
+
+def _place(split_start: Column, index: Column) -> Column:
+    return F.struct(split_start.cast("bigint").alias("split_start"), index.cast("bigint").alias("index"))
