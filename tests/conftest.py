@@ -1,11 +1,18 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests.support import made_up
 from tillstar.session import build_session
 
+# Each example is a whole table of values and costs a Spark job, so a few go a long way.
+hypothesis.settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

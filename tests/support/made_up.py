@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schema import CELL_COLUMNS, DATE_COLUMNS, NUMBER_COLUMNS, RAW_SALES_SCHEMA, STAR_SCHEMAS, UPLOADS_SCHEMA
 from tillstar.sources.tables import STAR_FILES
@@ -82,10 +83,27 @@ def csv_text(lines: list[dict], header=CELL_COLUMNS, line_end: str = "\n") -> st
     return text.getvalue()
 
 
+def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
+    types = {name: ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
+    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(types, row)) for row in rows], pa.schema(types))
+
+
+def frame(spark: SparkSession, schema: str, rows: list[dict] | list[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def raw_frame(spark: SparkSession, lines: list[dict]) -> DataFrame:
+    return frame(spark, RAW_SALES_SCHEMA, numbered(lines))
+
+
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
-    fields = (field.split() for field in SCHEMAS[name].split(", "))
-    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(arrow_table(SCHEMAS[name], rows), path)
+
+
+def write_csv(path: Path, lines: list[dict], **layout) -> str:
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes(csv_text(lines, **layout).encode())
+    return str(path)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -216,6 +234,7 @@ def awkward_star(rng: random.Random) -> dict[str, list[dict]]:
         }
         for index in range(2000)
     ]
+    products.append({**products[0], "product_id": 1})
     tables = (customers, stores, products, transactions, sales)
     return {file: rng.sample(rows, len(rows)) for file, rows in zip(STAR_FILES.values(), tables)}
 

@@ -29,7 +29,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     return blocks.withColumn(name, rows_before + F.col(_PLACE) + (after + 1)).drop(_BLOCK, _PLACE)
 
 
-def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
+def running_totals(rows: DataFrame, order: Order, /, **amounts: Column) -> DataFrame:
     """Add one column per whole-number amount: its sum over this row and all before it."""
     blocks = _ordered_blocks(rows, order)
     so_far = Window.partitionBy(_BLOCK).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)

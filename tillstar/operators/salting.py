@@ -14,7 +14,7 @@ def salt(rows: DataFrame, spread_by: Column | str) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(partitions))
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Column | str, **totals: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Column | str, /, **totals: Column) -> DataFrame:
     """Add aggregates over the rows that share ``keys``, none of which may be null.
 
     A window would send a group to one task. So would a plain join to the aggregate, because

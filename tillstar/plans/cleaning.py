@@ -1,5 +1,7 @@
 """The cleaning steps as jobs over ``raw_sales``, and reports on what cleaning does to an export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,27 +45,38 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, how many cells cleaning trims, fills in or silently turns into null."""
-    column, cell, stripped = F.col("column_name"), F.col("cell"), F.col("stripped")
-    readable = (
-        F.when(column.isin(*DATE_COLUMNS), parse_date(stripped).isNotNull())
-        .when(column.isin(*NUMBER_COLUMNS), is_number(stripped))
-        .otherwise(True)
-    )
+    column, cell = F.col("column_name"), F.col("cell")
     counts = (
-        cells_by_column(read_raw_sales(spark, data_dir), CELL_COLUMNS, keep=["file_no"])
-        .withColumn("stripped", strip(cell))
+        _judge_cells(read_raw_sales(spark, data_dir), CELL_COLUMNS)
         .groupBy("file_no", "column_name")
         .agg(
             F.count("*").alias("cell_count"),
             F.count_if(cell.isNull()).alias("missing_cells"),
-            F.count_if(cell != stripped).alias("padded_cells"),
-            F.count_if(cell.isNotNull() & ~readable).alias("unreadable_cells"),
+            F.count_if(cell != F.col("stripped")).alias("padded_cells"),
+            F.count_if("unreadable").alias("unreadable_cells"),
         )
     )
     lost = F.col("missing_cells") + F.col("unreadable_cells")
     return counts.withColumn("defaulted_cells", F.when(column.isin(*cleaning.DEFAULTS), lost).otherwise(0))
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of dates and numbers that cleaning turns into null, so that they can be fixed at the source.
+
+    They are grouped by ``shape``, in which each run of digits reads 9: ``$5.00`` has the shape ``$9.9``.
+    """
+    return (
+        _judge_cells(read_raw_sales(spark, data_dir), DATE_COLUMNS + NUMBER_COLUMNS)
+        .where("unreadable")
+        .groupBy("column_name", F.regexp_replace("stripped", "[0-9]+", "9").alias("shape"))
+        .agg(
+            F.count("*").alias("cell_count"),
+            F.min(POSITION).alias("first_row_pos"),
+            F.min_by("cell", POSITION).alias("example"),
+        )
+    )
+
+
 def repeats_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales counted more than once because their lines differed only in spelling, and the revenue this adds."""
     excess = (F.col("copies") - 1) * F.coalesce(hundredths("line_amount"), F.lit(0))
@@ -92,3 +105,18 @@ def late_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.row_number().over(files_so_far) > 1).alias("is_restatement"),
         )
     )
+
+
+def _judge_cells(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per cell, with its ``stripped`` text and whether it is present but ``unreadable``."""
+    column, stripped = F.col("column_name"), F.col("stripped")
+    readable = (
+        F.when(column.isin(*DATE_COLUMNS), parse_date(stripped).isNotNull())
+        .when(column.isin(*NUMBER_COLUMNS), is_number(stripped))
+        .otherwise(True)
+    )
+    return (
+        cells_by_column(raw, columns, keep=[POSITION, "file_no"])
+        .withColumn("stripped", strip(F.col("cell")))
+        .withColumn("unreadable", F.col("cell").isNotNull() & ~readable)
+    )

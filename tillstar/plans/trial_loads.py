@@ -8,14 +8,13 @@ from tillstar.plans import loads
 from tillstar.plans.cleaning import clean_sales_lines
 from tillstar.plans.modelling import star_of_raw_sales
 from tillstar.schema import CUSTOMERS, STAR_KEYS
-from tillstar.sources.scratch import scratch_path
 from tillstar.sources.tables import read_star
 from tillstar.sources.warehouse import Warehouse
 
 
 def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the export's star unchanged, and report per table its growth and how many keys now collide."""
-    warehouse = _scratch_warehouse(spark)
+    warehouse = Warehouse.in_scratch(spark)
     before = loads.load_tables(warehouse, read_star(spark, data_dir).tables())
     appended = loads.load_tables(warehouse, star_of_raw_sales(spark, data_dir).tables(), mode="append")
 
@@ -35,7 +34,7 @@ def warehouse_load_if_absent(
     spark: SparkSession, data_dir: str, existing: tuple[str, ...] = ("stores", "products")
 ) -> DataFrame:
     """Load the export's star into a warehouse that has only the ``existing`` tables, leaving those untouched."""
-    warehouse = _scratch_warehouse(spark)
+    warehouse = Warehouse.in_scratch(spark)
     stored = read_star(spark, data_dir).tables()
     loads.load_tables(warehouse, {name: stored[name] for name in existing})
     outcomes = loads.load_absent_tables(warehouse, star_of_raw_sales(spark, data_dir))
@@ -46,7 +45,7 @@ def warehouse_load_if_absent(
 
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the export into the stored star, and return the sales that this adds."""
-    warehouse = _scratch_warehouse(spark)
+    warehouse = Warehouse.in_scratch(spark)
     loads.load_tables(warehouse, read_star(spark, data_dir).tables())
     before = warehouse.version()
     loads.merge_lines(warehouse, clean_sales_lines(spark, data_dir))
@@ -55,7 +54,7 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per email after upserting the export, and whether it was inserted, updated or unchanged."""
-    warehouse = _scratch_warehouse(spark)
+    warehouse = Warehouse.in_scratch(spark)
     loads.start_customer_master(warehouse, read_star(spark, data_dir).customers)
     changes = loads.update_customer_master(warehouse, clean_sales_lines(spark, data_dir))
     return (
@@ -63,7 +62,3 @@ def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(changes.select("customer_email", "action"), "customer_email", "left")
         .select(*CUSTOMERS.attributes, F.coalesce("action", F.lit("unchanged")).alias("action"))
     )
-
-
-def _scratch_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_path(spark, "warehouse"))

@@ -6,38 +6,40 @@ scanned in parallel and gathered into chunks of lines. Each chunk says how it wo
 either starting state, and a pass over these few flags settles where the records really begin.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import ends_inside_quotes, first_record
 from tillstar.sources.scratch import materialize
 
-WHOLE_FILE_BYTES = 16 << 20
-# About 5 MB of sales lines. A prime, so that records of any fixed height soon line up with a cut.
-LINES_PER_CHUNK = 16_381
-
 _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
 
 
-def read_parts(
-    spark: SparkSession,
-    location: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    lines_per_chunk: int = LINES_PER_CHUNK,
-) -> DataFrame:
-    """``file``, ``part`` and ``content``: the file's header followed by a stretch of whole records.
+@dataclass(frozen=True)
+class Cutting:
+    """A plain file of up to ``whole_file_bytes`` is one part; others are cut every ``lines_per_chunk`` lines.
 
-    ``part`` orders the parts of a file. A plain file of up to ``whole_file_bytes`` is one part.
+    The default is about 5 MB of sales lines, and a prime so that records of any fixed height soon meet a cut.
     """
+
+    whole_file_bytes: int = 16 << 20
+    lines_per_chunk: int = 16_381
+
+
+def read_parts(spark: SparkSession, location: str, cutting: Cutting) -> DataFrame:
+    """``file``, ``part`` (its order in the file) and ``content``: the header and a stretch of whole records."""
     file = F.col("_metadata.file_path").alias("file")
-    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = is_plain & (F.col("_metadata.file_size") <= cutting.whole_file_bytes)
     small_files = spark.read.text(location, wholetext=True).where(is_small)
     parts = small_files.select(file, _place(F.lit(0), F.lit(0)).alias("part"), F.col("value").alias("content"))
     large_files = spark.read.text(location, lineSep="\n").where(~is_small)
     if large_files.isEmpty():
         return parts
     lines = large_files.select(file, "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("line"))
-    return parts.unionByName(_align_to_records(_chunks(lines, lines_per_chunk)))
+    return parts.unionByName(_align_to_records(_chunks(lines, cutting.lines_per_chunk)))
 
 
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:

@@ -60,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, together with the values of ``aggregates``, which are gathered during the write."""
     measured = Observation()
     stored = materialize(rows.observe(measured, *(value.alias(name) for name, value in aggregates.items())))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillstar.schema import STAR_COLUMNS
 from tillstar.session import concurrently
 from tillstar.sources.folders import Folder
+from tillstar.sources.scratch import scratch_path
 from tillstar.star import Star
 
 VERSIONS_FOLDER = "_versions"
@@ -65,6 +66,11 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self._versions = Folder(spark, self.folder.path(VERSIONS_FOLDER))
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse that lasts as long as the application, for trial runs."""
+        return cls(spark, scratch_path(spark, "warehouse"))
+
     def version(self) -> Version:
         """The newest published version; number 0 if there is none yet."""
         names = self._versions.names()

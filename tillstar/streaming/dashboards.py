@@ -5,7 +5,7 @@ must still correct its day, and a line misdated far ahead must not push others o
 ``stream_`` functions run a job over a stored table into scratch space and return its result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,8 @@ from tillstar.functions.money import from_hundredths, hundredths, revenue_cents,
 from tillstar.functions.nulls import all_filled
 from tillstar.operators.cleaning import clean_values, comparable_lines, is_refund
 from tillstar.schema import RAW_SALES_SCHEMA, SHELF, STAR_SCHEMAS
-from tillstar.sources.scratch import scratch_path
 from tillstar.sources.warehouse import Warehouse, schema_text
-from tillstar.streaming.feed import Feed, publish_batches
+from tillstar.streaming.feed import Feed, publish_batches, replay
 from tillstar.streaming.lines import read_clean_stream
 
 DAILY_REVENUE, CURRENT_STOCK, REFUND_ALERTS = "daily_store_revenue", "current_stock", "refund_alerts"
@@ -75,25 +74,19 @@ def start_refund_alerts(feed: Feed, warehouse: Warehouse, min_refunds: int = 3,
 
 def stream_daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue table after all of ``raw_sales`` has arrived."""
-    return _replay(spark, start_daily_revenue, Feed.of_table(data_dir, "raw_sales"), DAILY_REVENUE)
+    return replay(spark, start_daily_revenue, Feed.of_table(data_dir, "raw_sales")).table(DAILY_REVENUE)
 
 
 def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stock table after all of ``raw_sales`` has arrived."""
-    return _replay(spark, start_current_stock, Feed.of_table(data_dir, "raw_sales"), CURRENT_STOCK)
+    return replay(spark, start_current_stock, Feed.of_table(data_dir, "raw_sales")).table(CURRENT_STOCK)
 
 
 def stream_refund_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts table after all of ``dim_transactions`` has arrived."""
-    return _replay(spark, start_refund_alerts, Feed.of_table(data_dir, "dim_transactions"), REFUND_ALERTS)
+    return replay(spark, start_refund_alerts, Feed.of_table(data_dir, "dim_transactions")).table(REFUND_ALERTS)
 
 
 def _keep_current(changes: DataFrame, feed: Feed, warehouse: Warehouse, table: str, keys: Sequence[str]) -> StreamingQuery:
     warehouse.declare({table: schema_text(changes)})
     return publish_batches(changes, feed, warehouse, table, lambda batch, publication: publication.upsert(table, batch, keys))
-
-
-def _replay(spark: SparkSession, start: Callable[[Feed, Warehouse], StreamingQuery], feed: Feed, table: str) -> DataFrame:
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    start(feed, warehouse).awaitTermination()
-    return warehouse.table(table)

@@ -79,3 +79,10 @@ def publish_batches(
                 batch.write.format("noop").mode("append").save()
 
     return feed.start(stream.writeStream.outputMode("update").foreachBatch(publish), checkpoint_of(warehouse, job))
+
+
+def replay(spark: SparkSession, start: Callable[[Feed, Warehouse], StreamingQuery], feed: Feed) -> Warehouse:
+    """Run a job over everything that is in the feed now, into a scratch warehouse, and return that."""
+    warehouse = Warehouse.in_scratch(spark)
+    start(feed, warehouse).awaitTermination()
+    return warehouse

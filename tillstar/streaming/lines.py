@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.operators.cleaning import clean_values, comparable_lines, line_digest
 from tillstar.operators.salting import salt
 from tillstar.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, POSITION, RAW_SALES_SCHEMA
-from tillstar.sources.scratch import scratch_path
-from tillstar.streaming.feed import Feed
+from tillstar.sources.warehouse import Publication, Warehouse
+from tillstar.streaming.feed import Feed, publish_batches, replay
+
+CLEAN_LINES = "clean_lines"
 
 
 def read_clean_stream(spark: SparkSession, feed: Feed, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
@@ -29,14 +31,16 @@ def read_clean_stream(spark: SparkSession, feed: Feed, columns: Sequence[str] =
     )
 
 
-def start_clean_lines(spark: SparkSession, feed: Feed, location: str) -> StreamingQuery:
-    """Append each distinct line of the feed, once, to the Parquet table at ``location``."""
-    writer = read_clean_stream(spark, feed).writeStream.format("parquet").option("path", location)
-    return feed.start(writer, f"{location}/_checkpoint")
+def start_clean_lines(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+    """Append each distinct line of the feed, once, to the table ``clean_lines``."""
+
+    def append(lines: DataFrame, publication: Publication) -> None:
+        publication.load(CLEAN_LINES, lines, mode="append")
+
+    warehouse.declare({CLEAN_LINES: CLEAN_SCHEMA})
+    return publish_batches(read_clean_stream(warehouse.spark, feed), feed, warehouse, CLEAN_LINES, append)
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream ``raw_sales`` into a scratch table of clean lines, and return that table."""
-    location = scratch_path(spark, "clean-lines")
-    start_clean_lines(spark, Feed.of_table(data_dir, "raw_sales"), location).awaitTermination()
-    return spark.read.schema(CLEAN_SCHEMA).parquet(location)
+    """The table of clean lines after all of ``raw_sales`` has arrived."""
+    return replay(spark, start_clean_lines, Feed.of_table(data_dir, "raw_sales")).table(CLEAN_LINES)
