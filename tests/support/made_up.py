@@ -79,13 +79,17 @@ def numbered(lines: list[dict], file_no: int = 1, start: int = 1) -> list[dict]:
 
 def csv_text(lines: list[dict], header=CELL_COLUMNS, line_end: str = "\n") -> str:
     text = io.StringIO()
-    csv.writer(text, lineterminator=line_end).writerows([header, *([cells.get(name) for name in header] for cells in lines)])
+    csv.writer(text, lineterminator=line_end).writerows(
+        [header, *([cells.get(name) for name in header] for cells in lines)]
+    )
     return text.getvalue()
 
 
 def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
     types = {name: ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(types, row)) for row in rows], pa.schema(types))
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(types, row)) for row in rows], pa.schema(types)
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: list[dict] | list[tuple]) -> DataFrame:
@@ -168,13 +172,17 @@ def awkward_star(rng: random.Random) -> dict[str, list[dict]]:
         return rng.choices([members[0][name], rng.choice(members)[name], rng.randrange(90_000, 90_003)], [33, 65, 2])[0]
 
     edges = [datetime(2021, 12, 31, 23, 59, 59, 999_999), datetime(2023, 3, 12, 2, 30), datetime(2024, 1, 1), None]
-    moments = [datetime(2022, 1, 1) + timedelta(days=6 * rng.randrange(122), hours=rng.choice([0, 9, 17])) for _ in range(150)]
+    moments = [
+        datetime(2022, 1, 1) + timedelta(days=6 * rng.randrange(122), hours=rng.choice([0, 9, 17])) for _ in range(150)
+    ]
     customers = [
         {
             "customer_id": 3 * index - 20,
             "customer_first_name": rng.choice(["Ann", "Anne", "Änne", "ANN", "\U0001d49cnn", "", "unknown"]),
             "customer_last_name": rng.choice(["Lee", "lee", "Leee", "Ébert", "Zed", ""]),
-            "customer_email": rng.choice([None, "", "a@b@c", "@x", "É@X.org"] + [f"buyer{rng.randrange(90)}@example.com"] * 25),
+            "customer_email": rng.choice(
+                [None, "", "a@b@c", "@x", "É@X.org"] + [f"buyer{rng.randrange(90)}@example.com"] * 25
+            ),
             "customer_phone": rng.choice([None, "000", "n/a", "12"] + [f"(0) {rng.randrange(150):03}-5", "٣" * 5] * 5),
             "customer_city": rng.choice([None, "", "Westport"] + ["Eastport"] * 9),
             "customer_loyalty_tier": rng.choice(["Bronze", "Gold", "gold", ""]),
@@ -247,7 +255,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for index, cells in enumerate(awkward_lines(rng, 900))
     ]
     uploads = [
-        {"upload_id": 10 * index, "file_name": "../same name.csv", "uploaded_at": datetime(2025, 1, 1), "content": content}
+        {"upload_id": 10 * index, "file_name": "../same.csv", "uploaded_at": datetime(2025, 1, 1), "content": content}
         for index, content in enumerate(awkward_uploads(rng))
     ]
     return {"raw_sales": rng.sample(raw, len(raw)), "uploads": uploads[::-1], **awkward_star(rng)}

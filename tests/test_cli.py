@@ -5,7 +5,8 @@ import pyarrow.parquet as pq
 from tests.support.made_up import line, write_csv
 from tillstar.catalog import jobs
 from tillstar.cli import main
-from tillstar.schema import CELL_COLUMNS
+from tillstar.schema import CELL_COLUMNS, STAR_COLUMNS
+from tillstar.sources.warehouse import Warehouse
 
 
 def test_refresh_merge_query_and_report(spark, tmp_path, capsys):
@@ -20,6 +21,11 @@ def test_refresh_merge_query_and_report(spark, tmp_path, capsys):
     answer = json.loads(printed("query", warehouse, "SELECT product_id, sku FROM products ORDER BY 1"))
     assert answer["rows"] == [["1", "SKU-1"], ["2", "B"]]
 
+    unused = set(printed("compact", warehouse, "sales").splitlines())
+    in_use = {name: Warehouse(spark, warehouse).paths(name) for name in STAR_COLUMNS}
+    assert len(in_use["sales"]) == 1
+    assert unused == set(map(str, tmp_path.glob("warehouse/tables/*"))).difference(*in_use.values())
+
     printed("run", "year_over_year_by_sku", warehouse, "--set", "year=2024", "--output", str(tmp_path / "report"))
     assert pq.read_table(tmp_path / "report")["revenue_2024"].to_pylist() == [100, 100]
 
@@ -31,8 +37,9 @@ def test_profile_shows_types_and_quartiles(spark, tmp_path, capsys):
 
 
 def test_mistakes_end_with_a_message_and_a_failing_exit_code(spark, tmp_path, sample_dir, capsys):
+    bad_export = write_csv(tmp_path / "bad.csv", [], header=CELL_COLUMNS[1:])
     mistakes = {
-        "Missing: transaction_date": ["refresh", write_csv(tmp_path / "bad.csv", [], header=CELL_COLUMNS[1:]), str(tmp_path)],
+        "Missing: transaction_date": ["refresh", bad_export, str(tmp_path)],
         "Only SELECT": ["query", sample_dir, "DELETE FROM sales"],
         "no job": ["run", "nothing", sample_dir],
         "no parameter": ["run", "table_preview", sample_dir, "--set", "colour=red"],

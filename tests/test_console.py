@@ -58,7 +58,8 @@ FEATURES = {
         """SELECT date_format(date_add(date(transaction_date), 7), 'yyyy-MM') AS month,
         max(datediff(transaction_date, '2022-01-01')) AS days FROM transactions GROUP BY 1""",
         """SELECT strftime('%Y-%m', transaction_date, '+7 days') AS month,
-        max(CAST(julianday(transaction_date) - julianday('2022-01-01') AS INTEGER)) AS days FROM transactions GROUP BY 1""",
+        max(CAST(julianday(transaction_date) - julianday('2022-01-01') AS INTEGER)) AS days
+        FROM transactions GROUP BY 1""",
     ),
     "arithmetic": (
         """SELECT sale_id, abs(qty) AS size, line_amount / nullif(qty, 0) AS price, round(qty) AS whole,
@@ -83,7 +84,9 @@ def sqlite(sample_dir):
         connection.row_factory = sqlite3.Row
         for name, columns in STAR_COLUMNS.items():
             rows = made_up.read_table(sample_dir, STAR_FILES[name])
-            values = ([str(cell) if isinstance(cell, datetime) else cell for cell in map(row.get, columns)] for row in rows)
+            values = (
+                [str(cell) if isinstance(cell, datetime) else cell for cell in map(row.get, columns)] for row in rows
+            )
             connection.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
             connection.executemany(f"INSERT INTO {name} VALUES ({', '.join('?' * len(columns))})", values)
         yield connection
@@ -101,12 +104,16 @@ def test_stored_requests_are_answered_as_sqlite_answers_them(spark, sqlite, samp
     outcomes, cells = [], []
     for request in made_up.read_table(sample_dir, "console_requests"):
         text, number = (request["query_text"] or "").strip(), request["request_id"]
-        outcome = {"request_id": number, "status": "rejected" if text else "empty", "column_names": None, "row_count": None}
+        outcome = {
+            "request_id": number, "status": "rejected" if text else "empty", "column_names": None, "row_count": None
+        }
         if text.lower().startswith("select"):
             try:
                 cursor = sqlite.execute(text)
                 rows = [[None if cell is None else str(cell) for cell in row] for row in cursor]
-                outcome |= {"status": "ok", "column_names": [column[0] for column in cursor.description], "row_count": len(rows)}
+                outcome |= {
+                    "status": "ok", "column_names": [column[0] for column in cursor.description], "row_count": len(rows)
+                }
                 cells += [{"request_id": number, "cells": row} for row in rows]
             except sqlite3.Error:
                 outcome["status"] = "error"
@@ -163,9 +170,13 @@ def test_fetch_gives_text_cells_and_says_when_it_cuts(console):
 
 
 def test_a_request_that_fails_while_running_stops_no_other(spark, tmp_path):
-    texts = ["SELECT raise_error(store_name) FROM stores", "SELECT store_id, store_id FROM stores", "SELECT * FROM sales"]
+    texts = [
+        "SELECT raise_error(store_name) FROM stores", "SELECT store_id, store_id FROM stores", "SELECT * FROM sales"
+    ]
     requests = [{"request_id": number, "query_text": text} for number, text in enumerate(texts + texts[1:2])]
-    data_dir = made_up.write_tables(tmp_path, console_requests=requests, dim_stores=[{"store_id": 7, "store_name": "Hill"}])
+    data_dir = made_up.write_tables(
+        tmp_path, console_requests=requests, dim_stores=[{"store_id": 7, "store_name": "Hill"}]
+    )
     outcomes = sorted(sql_console(spark, data_dir).select("request_id", "status", "row_count").collect())
     assert outcomes == [(0, "error", None), (1, "ok", 1), (2, "ok", 0), (3, "ok", 1)]
     assert sorted(console_result_cells(spark, data_dir).collect()) == [(1, ["7", "7"]), (3, ["7", "7"])]

@@ -15,7 +15,7 @@ from tillstar.operators.cleaning import clean_lines
 from tillstar.operators.csv_documents import read_documents, validate_documents
 from tillstar.plans.uploads import parse_uploaded_csv, upload_run_counts, validate_uploads
 from tillstar.schema import CELL_COLUMNS, EXTRA_CELLS, ExportError
-from tillstar.sources.csv_export import read_export
+from tillstar.sources.csv_export import read_export, refusing_long_records
 from tillstar.sources.csv_parts import Cutting
 
 WHOLE, CUT = Cutting(), Cutting(whole_file_bytes=0, lines_per_chunk=3)
@@ -47,7 +47,7 @@ def test_any_text_is_split_as_the_csv_module_splits_it(spark, bodies):
     ]
     documents = made_up.frame(spark, "upload_id bigint, content string", uploads).repartition(2)
     assert_same_rows(validate_documents(documents), expected_findings(uploads))
-    assert_same_rows(read_documents(documents).drop(EXTRA_CELLS), expected_records(uploads))
+    assert_same_rows(read_documents(documents).drop(EXTRA_CELLS, "is_long"), expected_records(uploads))
 
 
 def test_uploads_are_validated(spark, data_dir):
@@ -89,7 +89,7 @@ def test_files_of_an_export_follow_each_other_under_their_own_headers(spark, tmp
     uploads = made_up.awkward_uploads(random.Random(5))
     contents = [content for content in uploads if plain_csv.findings_of(content)["verdict"] == "ok"]
     for number, content in enumerate(contents):
-        (tmp_path / f"part {number:02}%.csv").write_bytes(content.encode())
+        (tmp_path / f"part {5 * number}%.csv").write_bytes(content.encode())
     export = read_export(spark, str(tmp_path), cutting)
     assert_same_rows(export.lines.drop(EXTRA_CELLS), expected_export(*contents))
     assert export.line_count == len(expected_export(*contents))
@@ -117,8 +117,9 @@ def test_compressed_and_plain_files_mix(spark, tmp_path):
 
 
 def test_extra_columns_tell_lines_apart_by_name_across_files(spark, tmp_path):
-    write_csv(tmp_path / "1.csv", [line(till="1", shift="am"), line(till="2"), line()], header=("till", *CELL_COLUMNS, "shift"))
-    write_csv(tmp_path / "2.csv", [line(till="1", shift="am"), line(shift="2")], header=("shift", "till", *CELL_COLUMNS))
+    early = line(till="1", shift="am")
+    write_csv(tmp_path / "1.csv", [early, line(till="2"), line()], header=("till", *CELL_COLUMNS, "shift"))
+    write_csv(tmp_path / "2.csv", [early, line(shift="2")], header=("shift", "till", *CELL_COLUMNS))
     write_csv(tmp_path / "3.csv", [line()])
     lines = read_export(spark, str(tmp_path)).lines.withColumnRenamed("line_no", "row_pos")
     assert sorted(row["row_pos"] for row in rows_of(clean_lines(lines))) == [1, 2, 3, 5]
@@ -138,8 +139,8 @@ def test_extra_columns_tell_lines_apart_by_name_across_files(spark, tmp_path):
 )
 def test_a_malformed_export_is_refused(spark, tmp_path, cutting, content, complaint):
     (tmp_path / "export.csv").write_text(content)
-    with pytest.raises(ExportError, match=complaint):
-        read_export(spark, str(tmp_path), cutting)
+    with pytest.raises(ExportError, match=complaint), refusing_long_records():
+        read_export(spark, str(tmp_path), cutting).lines.write.parquet(str(tmp_path / "_staged"))
 
 
 def test_cleaning_names_every_missing_column(spark):

@@ -10,7 +10,8 @@ from tests.support import made_up
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tillstar.models.categories import category_imputation
 from tillstar.models.churn import churn_prediction
-from tillstar.models.demand import demand_forecast, lost_sales_estimate
+from tillstar.models.forecast import demand_forecast
+from tillstar.models.lost_sales import lost_sales_estimate
 from tillstar.models.recommendations import CROWD_WEIGHT, product_recommendations
 from tillstar.models.segments import customer_segments
 from tillstar.sources.tables import STAR_FILES
@@ -23,7 +24,9 @@ def star_rows(data_dir):
 
 def without_sales_from(cutoff, data_dir, folder):
     tables = star_rows(data_dir)
-    later = {row["transaction_id"] for row in tables["dim_transactions"] if (row["transaction_date"] or cutoff) >= cutoff}
+    later = {
+        row["transaction_id"] for row in tables["dim_transactions"] if (row["transaction_date"] or cutoff) >= cutoff
+    }
     tables["fact_sales"] = [sale for sale in tables["fact_sales"] if sale["transaction_id"] not in later]
     return made_up.write_tables(folder, **tables)
 
@@ -34,7 +37,9 @@ def one_shelf(folder, sales):
         folder,
         dim_stores=[{"store_id": 1, "store_name": "Hill"}],
         dim_products=[{"product_id": 1, "sku": "A", "category": "Toys"}],
-        dim_customers=[{"customer_id": who, "customer_email": f"{who}@example.com"} for who in {sale[1] for sale in sales}],
+        dim_customers=[
+            {"customer_id": who, "customer_email": f"{who}@example.com"} for who in {sale[1] for sale in sales}
+        ],
         dim_transactions=[(number, sale[0]) for number, sale in enumerate(sales)],
         fact_sales=[(n, n, who, 1, 1, 1.0, amount, stock) for n, (_, who, amount, stock) in enumerate(sales)],
     )
@@ -56,7 +61,9 @@ def test_churn_is_predicted_well(spark, sample_dir):
 
 def test_churn_ignores_the_quarter_that_it_predicts(spark, sample_dir, tmp_path):
     past_only = without_sales_from(datetime(2023, 10, 1), sample_dir, tmp_path)
-    assert_same_rows(churn_prediction(spark, past_only).drop("churned"), churn_prediction(spark, sample_dir).drop("churned"))
+    assert_same_rows(
+        churn_prediction(spark, past_only).drop("churned"), churn_prediction(spark, sample_dir).drop("churned")
+    )
 
 
 def test_churn_without_any_earlier_outcome_is_a_coin_toss(spark, tmp_path):

@@ -22,7 +22,10 @@ def events():
     moments = [-(2**63), 2**63 - 1, *rng.sample(range(-(10**15), 10**15), 1500)]
     keys = rng.choices(["hot", None, *map(str, range(40))], [20, *[1] * 41], k=len(moments))
     chances = {"hot": 0.004}
-    return [(key, at, rng.randrange(-5, 99) if rng.random() < chances.get(key, 0.5) else None) for key, at in zip(keys, moments)]
+    return [
+        (key, at, rng.randrange(-5, 99) if rng.random() < chances.get(key, 0.5) else None)
+        for key, at in zip(keys, moments)
+    ]
 
 
 def events_frame(spark, events):
@@ -84,7 +87,8 @@ def edit_distance(left: str, right: str) -> int:
     for row, letter in enumerate(left, 1):
         diagonal, costs[0] = costs[0], row
         for column, other in enumerate(right, 1):
-            diagonal, costs[column] = costs[column], min(diagonal + (letter != other), costs[column] + 1, costs[column - 1] + 1)
+            cheapest = min(diagonal + (letter != other), costs[column] + 1, costs[column - 1] + 1)
+            diagonal, costs[column] = costs[column], cheapest
     return costs[-1]
 
 
@@ -103,7 +107,9 @@ def test_near_pairs_are_complete_for_all_lengths_and_group_sizes(spark):
     groups = {"large": {mistype(text) for text in originals * 12}, "small": {mistype(originals[2]) for _ in range(10)}}
     candidates = ((group, a, b) for group, texts in groups.items() for a, b in combinations(sorted(texts), 2))
     measured = ((group, a, b, edit_distance(a, b)) for group, a, b in candidates if abs(len(a) - len(b)) <= 2)
-    rows = frame(spark, "group string, name string", [(group, text) for group, texts in groups.items() for text in texts] * 2)
+    rows = frame(
+        spark, "group string, name string", [(group, text) for group, texts in groups.items() for text in texts] * 2
+    )
     assert sorted(near_pairs(rows, ["group"], "name").collect()) == sorted(pair for pair in measured if pair[3] <= 2)
 
 
@@ -114,7 +120,9 @@ def test_pair_counts_are_exact_when_baskets_are_tiled(spark, min_baskets):
     holding = Counter(item for basket in baskets for item in basket)
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = [(a, b, count, holding[a], holding[b]) for (a, b), count in together.items() if count >= min_baskets]
-    items = frame(spark, "basket int, item int", [(number, item) for number, basket in enumerate(baskets) for item in basket])
+    items = frame(
+        spark, "basket int, item int", [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    )
     assert sorted(frequent_pairs(items, min_baskets, tile_items=7).collect()) == sorted(expected)
 
 

@@ -68,6 +68,13 @@ def test_of_two_overlapping_loads_the_later_one_is_refused(spark, warehouse):
     assert contents(warehouse) == [("quick", 2)]
 
 
+def test_overlapping_loads_of_different_tables_both_count(spark, warehouse):
+    with warehouse.publishing() as slow:
+        slow.load("pairs", pairs(spark, ("slow", 1)))
+        Warehouse(spark, warehouse.folder.location).load("others", pairs(spark, ("quick", 2)))
+    assert (contents(warehouse), contents(warehouse, "others")) == ([("slow", 1)], [("quick", 2)])
+
+
 def test_upserts_replace_by_key_and_are_folded_in_before_they_pile_up(spark, warehouse):
     expected = {None: 0, **{str(number): 0 for number in range(100)}}
     warehouse.load("pairs", pairs(spark, *expected.items()))
@@ -84,16 +91,21 @@ def test_upserts_replace_by_key_and_are_folded_in_before_they_pile_up(spark, war
 
 def test_merging_keeps_old_keys_and_a_retry_adds_nothing(spark, warehouse):
     first = clean_lines(made_up.raw_frame(spark, [line(), line(sku="B", transaction_date=None)]))
-    second = clean_lines(made_up.raw_frame(spark, [line(sku="C", transaction_date=None), line(sku="B"), line(transaction_date="1/1/2025")]))
+    later_lines = [line(sku="C", transaction_date=None), line(sku="B"), line(transaction_date="1/1/2025")]
+    second = clean_lines(made_up.raw_frame(spark, later_lines))
     loads.merge_lines(warehouse, first)
-    assert loads.merge_lines(warehouse, second) == {"customers": 0, "stores": 0, "products": 1, "transactions": 1, "sales": 3}
+    assert loads.merge_lines(warehouse, second) == {
+        "customers": 0, "stores": 0, "products": 1, "transactions": 1, "sales": 3
+    }
     assert not any(loads.merge_lines(warehouse, second.repartition(3)).values())
     keys = sorted(warehouse.table("sales").select(*SALE_KEYS).collect())
     assert keys == [(1, 1, 1, 1, 1), (2, 2, 1, 1, 2), (3, 2, 1, 1, 3), (4, 1, 1, 1, 2), (5, 3, 1, 1, 1)]
 
 
 def test_upserting_the_same_customers_twice_changes_nothing_more(spark, warehouse, awkward_dir):
-    lines = clean_lines(made_up.raw_frame(spark, [line(), line(customer_email="buyer1@example.com", customer_city=None)]))
+    lines = clean_lines(
+        made_up.raw_frame(spark, [line(), line(customer_email="buyer1@example.com", customer_city=None)])
+    )
     loads.start_customer_master(warehouse, read_star(spark, awkward_dir).customers)
     changes = loads.update_customer_master(warehouse, lines).select("customer_email", "action")
     assert sorted(changes.collect()) == [("anne@example.com", "inserted"), ("buyer1@example.com", "updated")]

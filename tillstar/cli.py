@@ -12,18 +12,16 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tillstar.catalog import Job, jobs
-from tillstar.operators.cleaning import clean_lines
 from tillstar.operators.profiling import describe_numbers, infer_types
 from tillstar.plans.console import Console
 from tillstar.plans.database_load import append_star, control_totals, read_database_star
 from tillstar.plans.loads import merge_lines
-from tillstar.plans.refresh import refresh
-from tillstar.schema import CELL_COLUMNS, POSITION, ExportError
+from tillstar.plans.refresh import clean_staging, read_staging, refresh, stage_export
+from tillstar.schema import CELL_COLUMNS, ExportError
 from tillstar.session import build_session
-from tillstar.sources.csv_export import read_export
 from tillstar.sources.database import Database, DatabaseError
 from tillstar.sources.run_log import run_status
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import scratch_path
 from tillstar.sources.tables import read_star
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.dashboards import start_current_stock, start_daily_revenue, start_refund_alerts
@@ -66,8 +64,8 @@ def _refresh(arguments: Namespace) -> None:
 
 def _merge(arguments: Namespace) -> None:
     """Add a CSV export to the warehouse, keeping all existing keys."""
-    lines = read_export(_spark(), arguments.export).lines.withColumnRenamed("line_no", POSITION)
-    _print_json(merge_lines(_warehouse(arguments), clean_lines(lines)))
+    stage_export(_spark(), arguments.export, arguments.warehouse)
+    _print_json(merge_lines(_warehouse(arguments), clean_staging(_spark(), arguments.warehouse)))
 
 
 def _watch(arguments: Namespace) -> None:
@@ -95,7 +93,9 @@ def _query(arguments: Namespace) -> None:
 
 def _profile(arguments: Namespace) -> None:
     """Show the column types and numeric summaries of a CSV export."""
-    lines = materialize(read_export(_spark(), arguments.export).lines)
+    location = scratch_path(_spark(), "profile")
+    stage_export(_spark(), arguments.export, location)
+    lines = read_staging(_spark(), location)
     for profile in (infer_types, describe_numbers):
         profile(lines, CELL_COLUMNS).show(len(CELL_COLUMNS), truncate=False)
 
@@ -108,6 +108,14 @@ def _to_database(arguments: Namespace) -> None:
     control_totals(read_database_star(_spark(), database)).show()
 
 
+def _compact(arguments: Namespace) -> None:
+    """Rewrite a table into one folder, and list the warehouse's folders that are no longer in use."""
+    warehouse = _warehouse(arguments)
+    with warehouse.publishing() as publication:
+        publication.compact(arguments.table)
+    print(*warehouse.superseded_paths(), sep="\n")
+
+
 def _run(arguments: Namespace) -> None:
     """Run a job by name, and show the start of its result or write all of it."""
     if arguments.job not in jobs():
@@ -140,6 +148,7 @@ def _parser() -> ArgumentParser:
     add("refresh", _refresh, "export", "warehouse")
     add("merge", _merge, "export", "warehouse")
     add("status", _status, "warehouse")
+    add("compact", _compact, "warehouse", "table")
     add("profile", _profile, "export")
     add("query", _query, "warehouse", "sql").add_argument("--max-rows", type=int, default=1000)
 

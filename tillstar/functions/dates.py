@@ -1,10 +1,13 @@
 """Reading dates of mixed spelling, and calendar helpers that ignore the session's time zone."""
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstar.functions.text import WHITE_SPACE
+
 MONTH_NAMES = (
     "january",
     "february",
@@ -20,48 +23,60 @@ MONTH_NAMES = (
     "december",
 )
 
-_YEAR = r"(?<year>(?!0000)\d{4})"
-_MONTH = r"(?<month>1[0-2]|0?[1-9])"
-_DAY = r"(?<day>\d\d?)"
-_NAME = "(?<month>(?i:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTH_NAMES) + "))"
-_CLOCK = r"\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?"
-_TIME = rf"(?<time>(?: {_CLOCK})?)"
-_ISO = "${year}-${month}-${day}${time}"
-
-# Each accepted spelling with its rewrite to year-month-day; the first that fits decides.
-# A month is 1 to 12, so month-first applies only where day-first is impossible.
-NUMERIC_SPELLINGS = (
-    (rf"{_DAY}(?<mark>[/.-]){_MONTH}\k<mark>{_YEAR}{_TIME}", _ISO),
-    (rf"{_YEAR}-{_MONTH}-{_DAY}(?<time>(?:[ T]{_CLOCK})?)", _ISO),
-    (rf"{_YEAR}/{_MONTH}/{_DAY}{_TIME}", _ISO),
-    (rf"{_YEAR}(?<month>\d\d)(?<day>\d\d)(?<time>)", _ISO),
-    (rf"{_MONTH}(?<mark>[/-]){_DAY}\k<mark>{_YEAR}{_TIME}", _ISO),
-    (rf"{_DAY}/{_MONTH}/(?<year>69|[7-9]\d){_TIME}", "19" + _ISO),
-    (rf"{_DAY}/{_MONTH}/(?<year>\d\d){_TIME}", "20" + _ISO),
-)
-NAMED_MONTH_SPELLINGS = (
-    (rf"{_NAME} {_DAY}, {_YEAR}{_TIME}", _ISO),
-    (rf"{_DAY} {_NAME} {_YEAR}{_TIME}", _ISO),
-    (rf"{_DAY}-(?=...-){_NAME}-{_YEAR}{_TIME}", _ISO),
+_FIELDS = {
+    "year": r"((?!0000)\d{4})",
+    "short_year": r"(\d\d)",
+    "month": r"(1[0-2]|0?[1-9])",
+    "month_name": "(?=([A-Za-z]{3}))(?i:" + "|".join(MONTH_NAMES) + "|[a-z]{3})",
+    "month_abbreviation": "([A-Za-z]{3})",
+    "day": r"(\d\d?)",
+    "time": r"( \d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?)?",
+    "iso_time": r"([ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?)?",
+}
+# The accepted spellings; the first that fits decides. As a month is 1 to 12, month-first
+# applies only where day-first is impossible.
+SPELLINGS = (
+    "{day}/{month}/{year}{time}",
+    "{year}-{month}-{day}{iso_time}",
+    "{day}-{month}-{year}{time}",
+    "{day}[.]{month}[.]{year}{time}",
+    "{year}/{month}/{day}{time}",
+    r"{year}(?=\d\d\d\d){month}{day}",
+    "{month}/{day}/{year}{time}",
+    "{month}-{day}-{year}{time}",
+    "{day} {month_name} {year}{time}",
+    "{day}-{month_abbreviation}-{year}{time}",
+    "{month_name} {day}, {year}{time}",
+    "{day}/{month}/{short_year}{time}",
 )
+# Two-digit years mean 1969 to 2068.
+FIRST_SHORT_YEAR = "69"
 
 
 def parse_date(text: Column) -> Column:
-    """Stripped text as a local timestamp, preferring day first; null if it is no real date.
+    """The text, padding aside, as a local timestamp, preferring day first; null if it is no real date.
 
-    The text is rewritten to ISO form and cast once. Trying a formatter per spelling instead
-    would raise and catch an exception for every miss, and pass through the session's time zone.
+    One pattern puts the fields in year-month-day order, and one cast checks them. Trying a formatter
+    per spelling would throw and catch an exception for every miss, and pass through the session's time zone.
     """
-    named = _rewrite(text, NAMED_MONTH_SPELLINGS)
-    abbreviation = F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
-    month = F.find_in_set(abbreviation, F.lit(",".join(name[:3] for name in MONTH_NAMES)))
-    iso = F.coalesce(_rewrite(text, NUMERIC_SPELLINGS), F.regexp_replace(named, "[A-Za-z]+", month.cast("string")))
-    return iso.try_cast("timestamp_ntz")
+    iso = F.regexp_replace(text, *_reordering())
+    century = F.when(F.substring(iso, 3, 1) != "-", "").when(iso >= FIRST_SHORT_YEAR, "19").otherwise("20")
+    month = F.find_in_set(F.lower(F.substring(iso, 6, 3)), F.lit(",".join(name[:3] for name in MONTH_NAMES)))
+    numeric = F.when(month > 0, F.overlay(iso, month.cast("string"), 6, 3)).otherwise(iso)
+    return F.concat(century, numeric).try_cast("timestamp_ntz")
+
+
+def _reordering() -> tuple[str, str]:
+    """A pattern that matches any text, and its replacement. Groups of the spellings that do not fit add nothing."""
+    spellings = "|".join(SPELLINGS)
+    groups = list(enumerate(re.findall(r"\{(\w+)\}", spellings), 1))
 
+    def any_group(part: str) -> str:
+        return "".join(f"${number}" for number, field in groups if part in field)
 
-def _rewrite(text: Column, spellings: tuple[tuple[str, str], ...]) -> Column:
-    whole = [(rf"\A{pattern}\z", rewrite) for pattern, rewrite in spellings]
-    return F.coalesce(*(F.when(text.rlike(pattern), F.regexp_replace(text, pattern, to)) for pattern, to in whole))
+    padding = f"[{WHITE_SPACE}]*+"
+    pattern = rf"\A(?:{padding}(?:{spellings.format(**_FIELDS)}){padding}|(?s:.*))\z"
+    return pattern, f"{any_group('year')}-{any_group('month')}-{any_group('day')}{any_group('time')}"
 
 
 def day_of(name: str) -> Column:

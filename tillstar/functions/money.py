@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 IMPLAUSIBLE = 1e12
 
 
+def is_plausible(name: str) -> Column:
+    """Whether ``hundredths`` gives a value, as a test that the Parquet scan can apply."""
+    return (F.col(name) > -IMPLAUSIBLE) & (F.col(name) < IMPLAUSIBLE)
+
+
+def rounds_above_zero(name: str) -> Column:
+    """Whether ``hundredths`` gives a positive value, as a test that the Parquet scan can apply."""
+    return (F.col(name) >= 0.005) & (F.col(name) < IMPLAUSIBLE)
+
+
 def hundredths(name: str) -> Column:
     """The column in whole hundredths, rounded half away from zero on its decimal spelling.
 
@@ -24,7 +34,7 @@ def hundredths(name: str) -> Column:
     nearest = F.rint(scaled)
     spelled = (value.try_cast("decimal(15,2)") * 100).cast("bigint")
     rounded = F.when(F.abs(scaled - nearest) < 0.4, nearest.cast("bigint")).otherwise(spelled)
-    return F.when(F.abs(value) < IMPLAUSIBLE, rounded)
+    return F.when(is_plausible(name), rounded)
 
 
 def sum_or_zero(value: Column | str) -> Column:

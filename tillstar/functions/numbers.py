@@ -3,26 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
+from tillstar.functions.text import WHITE_SPACE
+
+_PADDING = f"[{WHITE_SPACE}]*+"
 _NUMBER = rf"(?i)\A{_PADDING}([+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)){_PADDING}\z"
 _INTEGER = rf"\A{_PADDING}([+-]?+\d++){_PADDING}\z"
 
 
 def is_number(text: Column) -> Column:
     """Whether the text, padding aside, is a decimal number with an optional exponent, or an infinity."""
-    return text.rlike(_NUMBER)
+    # Most texts start with a letter other than that of "inf", and a comparison rules those out far faster.
+    starts_as_word = text.between("A", "I") | text.between("J", "i") | text.between("j", "~")
+    return ~starts_as_word & text.rlike(_NUMBER)
 
 
 def is_integer(text: Column) -> Column:
     """Whether the text, padding aside, is a whole number that fits 64 signed bits."""
-    return _match(text, _INTEGER).try_cast("bigint").isNotNull()
+    return text.rlike(_INTEGER) & F.regexp_extract(text, _INTEGER, 1).try_cast("bigint").isNotNull()
 
 
 def parse_number(text: Column) -> Column:
     """The text as a double, or null. A bare cast would also accept ``2d``, ``0x1p3`` and ``NaN``."""
-    return _match(text, _NUMBER).try_cast("double")
-
-
-def _match(text: Column, pattern: str) -> Column:
-    """The pattern's first group. A miss gives null rather than '', which a cast would throw and catch on."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    # A miss gives '', which the cast would throw and catch an exception on.
+    return F.nullif(F.regexp_extract(text, _NUMBER, 1), F.lit("")).try_cast("double")

@@ -28,8 +28,8 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# Unicode white space and the separators U+001C to U+001F. U+3000 is the highest of them.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# The inside of a character class: Unicode white space and the separators U+001C to U+001F.
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 
 def null_if_missing(name: str) -> Column:
@@ -40,16 +40,13 @@ def null_if_missing(name: str) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove all outer white space. ``trim`` alone would leave tabs, line breaks and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
 
 
 def title_case(text: Column) -> Column:
-    """Capitalise each run of letters, giving O'Brien and Anne-Marie.
-
-    ``initcap`` starts a word only after a space, so every non-letter is lent one for the call.
-    """
-    spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    """Capitalise each run of letters, giving O'Brien and Anne-Marie. ``initcap`` alone goes only by spaces."""
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+    return F.when(text.rlike(r"\A[A-Z][a-z]*\z"), text).otherwise(F.array_join(F.transform(runs, F.initcap), ""))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -57,6 +54,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def natural_order(text: Column) -> Column:
+    """A sort key that compares runs of digits as numbers, so that part-2 comes before part-10."""
+    return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "0" * 19 + "$0"), "0*([0-9]{20,})", "$1")
+
+
 def digits(text: Column) -> Column:
     """The ASCII digits of the text, in order."""
     return F.regexp_replace(text, "[^0-9]+", "")

@@ -22,7 +22,8 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     are held out as ``test``, so that the result itself shows how far the suggestions can be trusted.
     """
     newest = F.max_by(F.struct("product_name", "supplier", "category"), "product_id").alias("newest")
-    role = F.when(F.col("known_category").isNull(), "missing").when(F.col("sku").endswith("0"), "test").otherwise("train")
+    held_out = F.col("sku").endswith("0")
+    role = F.when(F.col("known_category").isNull(), "missing").when(held_out, "test").otherwise("train")
     is_train = F.col("role") == "train"
     skus, counts = materialize_and_measure(
         read_star(spark, data_dir)
@@ -34,20 +35,26 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("sku", role.alias("role"), "known_category", _terms().alias("terms")),
         train=F.count_if(is_train),
     )
-    predicted = F.lit(None).cast("string")
     if counts["train"]:
-        stages = [
-            StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
-            NaiveBayes(smoothing=SMOOTHING),
-        ]
-        model = Pipeline(stages=stages).fit(skus.where(is_train))
-        skus = model.transform(skus)
-        predicted = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
-    return skus.select("sku", "role", "known_category", predicted.alias("predicted_category"))
+        classified = _classify(skus, examples=skus.where(is_train))
+    else:
+        classified = skus.withColumn("predicted_category", F.lit(None).cast("string"))
+    return classified.select("sku", "role", "known_category", "predicted_category")
+
+
+def _classify(skus: DataFrame, examples: DataFrame) -> DataFrame:
+    stages = [
+        StringIndexer(inputCol="known_category", outputCol="label", handleInvalid="keep"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+        NaiveBayes(smoothing=SMOOTHING),
+    ]
+    model = Pipeline(stages=stages).fit(examples)
+    categories = F.lit(model.stages[0].labels)
+    return model.transform(skus).withColumn("predicted_category", F.get(categories, F.col("prediction").cast("int")))
 
 
 def _terms() -> Column:
     """The words of the name, and the whole supplier as one term that no word can equal."""
     name, supplier = (F.lower(F.coalesce(column, F.lit(""))) for column in ("product_name", "supplier"))
-    return F.array_append(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0), F.concat(F.lit("supplier:"), supplier))
+    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.array_append(words, F.concat(F.lit("supplier:"), supplier))

@@ -16,7 +16,9 @@ TRAINING_PERIODS = 4
 RECENT_SPANS_DAYS = (90, 180, 365)
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1), months: int = 3) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1), months: int = 3
+) -> DataFrame:
     """Each shopper's probability of not buying in the ``months`` from ``cutoff`` on, and whether they did not.
 
     A logistic regression learns from the same question asked at earlier cutoffs, whose outcomes
@@ -40,7 +42,7 @@ def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(202
 
 def _fitted_probability(examples: DataFrame) -> Column:
     """The fitted model as a plain expression over ``features``, so that scoring needs no model on the executors."""
-    labelled = examples.select(array_to_vector("features").alias("features"), F.col("churned").cast("double").alias("label"))
+    labelled = examples.select(array_to_vector("features"), F.col("churned").cast("double")).toDF("features", "label")
     model = LogisticRegression(regParam=0.01, tol=1e-5).fit(labelled)
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.nulls import all_filled
+from tillstar.functions.dates import midnight
+from tillstar.functions.nulls import is_positive
 from tillstar.operators.ordering import number_rows
-from tillstar.operators.shoppers import purchases
+from tillstar.operators.shoppers import WHO_AND_WHEN, has_shopper_and_date
 from tillstar.sources.scratch import materialize, materialize_and_measure
 from tillstar.sources.tables import read_star
 
@@ -18,39 +19,27 @@ CROWD_WEIGHT = 10.0
 _OVERALL = "ALL"
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1), top: int = 5) -> DataFrame:
-    """Each shopper's ``top`` unbought SKUs, judged by the purchases before ``cutoff``.
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1), top: int = 5
+) -> DataFrame:
+    """Each shopper's ``top`` unbought SKUs, judged by who bought what before ``cutoff``.
 
     A SKU's score is its share of its category's buyers times the shopper's taste for that
     category: the SKUs they own in it, plus the crowd's taste as a prior.
-
-    The result is the exact top of all SKUs, though few are scored. Within a category the order is
-    the same for everyone, so it is enough to go as far down its chart as the shopper owns SKUs in
-    it, plus ``top``. The overall chart does the same for categories the shopper never bought from.
     """
-    bought = purchases(read_star(spark, data_dir), "sku", "category", before=cutoff).where(all_filled("sku"))
     owned, crowd = materialize_and_measure(
-        bought.groupBy("customer_email", "sku").agg(F.max("category").alias("category")), pairs=F.count("*")
-    )
-    skus = materialize(
-        owned.groupBy("sku").agg(F.count("*").alias("buyers"), F.coalesce(F.lower(F.max("category")), F.lit("")).alias("category"))
-    )
-    tastes = materialize(
-        _on_charts(owned.drop("category").join(skus, "sku")).groupBy("customer_email", "chart").agg(F.count("*").alias("owned"))
-    )
-    entries = number_rows(_on_charts(skus), ["chart", F.desc("buyers"), "sku"], "entry")
-    charts = materialize(
-        entries.groupBy("chart").agg(F.min("entry").alias("first"), F.max("entry").alias("last"), F.sum("buyers").alias("all_buyers"))
+        read_star(spark, data_dir)
+        .sales_with(*WHO_AND_WHEN, "sku", "category")
+        .where(is_positive("qty") & has_shopper_and_date() & F.col("sku").isNotNull())
+        .where(F.col("transaction_date") < midnight(cutoff))
+        .groupBy("customer_email", "sku")
+        .agg(F.max("category").alias("category")),
+        pairs=F.count("*"),
     )
-
-    reach = F.sequence("first", F.least(F.col("first") + F.col("owned") + (top - 1), F.col("last")))
-    own_taste = F.when(F.col("chart") != _OVERALL, F.col("owned") / F.col("all_buyers")).otherwise(0.0)
     score = F.col("buyers") * (F.col("own_taste") + CROWD_WEIGHT / max(crowd["pairs"], 1))
     best_first = Window.partitionBy("customer_email").orderBy(F.desc("score"), "sku")
     return (
-        tastes.join(charts, "chart")
-        .select("customer_email", own_taste.alias("own_taste"), F.explode(reach).alias("entry"))
-        .join(entries, "entry")
+        _contenders(owned, top)
         .join(owned, ["customer_email", "sku"], "left_anti")
         .groupBy("customer_email", "sku")
         .agg(F.max(score).alias("score"))
@@ -60,6 +49,34 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = d
     )
 
 
+def _contenders(owned: DataFrame, top: int) -> DataFrame:
+    """For each shopper, a few SKUs that are sure to include their exact ``top``, with ``buyers`` and ``own_taste``.
+
+    Within a category the order is the same for everyone, so it is enough to go as far down its
+    chart as the shopper owns SKUs in it, plus ``top``. The overall chart does the same for the
+    categories that the shopper never bought from. So the work grows with the purchases, and not
+    with shoppers times SKUs.
+    """
+    category = F.coalesce(F.lower(F.max("category")), F.lit(""))
+    skus = materialize(owned.groupBy("sku").agg(F.count("*").alias("buyers"), category.alias("category")))
+    entries = number_rows(_on_charts(skus), ["chart", F.desc("buyers"), "sku"], "entry")
+    charts = materialize(
+        entries.groupBy("chart").agg(
+            F.min("entry").alias("first"), F.max("entry").alias("last"), F.sum("buyers").alias("all_buyers")
+        )
+    )
+    reach = F.sequence("first", F.least(F.col("first") + F.col("owned") + (top - 1), F.col("last")))
+    own_taste = F.when(F.col("chart") != _OVERALL, F.col("owned") / F.col("all_buyers")).otherwise(0.0)
+    return (
+        _on_charts(owned.drop("category").join(skus, "sku"))
+        .groupBy("customer_email", "chart")
+        .agg(F.count("*").alias("owned"))
+        .join(charts, "chart")
+        .select("customer_email", own_taste.alias("own_taste"), F.explode(reach).alias("entry"))
+        .join(entries, "entry")
+    )
+
+
 def _on_charts(skus: DataFrame) -> DataFrame:
     """Each row twice: for the ``chart`` of its category and for the overall one."""
     return skus.withColumn("chart", F.explode(F.array("category", F.lit(_OVERALL))))

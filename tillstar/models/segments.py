@@ -17,7 +17,9 @@ from tillstar.sources.tables import read_star
 STARTS = 3
 
 
-def customer_segments(spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 1), segments: int = 5) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 1), segments: int = 5
+) -> DataFrame:
     """Each shopper's k-means segment, numbered from the lowest mean spend to the highest.
 
     The three measures are heavy-tailed, so they are compared as standardised logarithms.

@@ -74,8 +74,11 @@ def collapse_repeats(comparable: DataFrame, *aggregates: Column, within: Sequenc
 def line_digest(comparable: DataFrame) -> Column:
     """32 bytes that two lines share exactly when one repeats the other, for remembering lines compactly."""
     # Adding zero turns -0.0 into 0.0, which is equal to it but spelled differently.
-    parts = [(F.col(name) + 0.0).alias(name) if name in NUMBER_COLUMNS else name for name in _identity(comparable)]
-    return F.unhex(F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "true"}), 256))
+    values = (f"{name} + 0D" if name in NUMBER_COLUMNS else name for name in _identity(comparable))
+    texts = F.expr(f"array({', '.join(f'string({value})' for value in values)})")
+    # Each text is preceded by its length, so that no two different lines run together into the same string.
+    framed = F.transform(texts, lambda text: F.concat_ws(":", F.octet_length(text), text))
+    return F.unhex(F.sha2(F.array_join(framed, ","), 256))
 
 
 def clean_values(comparable: DataFrame) -> DataFrame:
@@ -89,12 +92,13 @@ def mark_missing(lines: DataFrame, columns: Sequence[str] = CELL_COLUMNS) -> Dat
 
 def standardize(lines: DataFrame) -> DataFrame:
     """Strip the text columns, fix the case of emails and names, and only then fill in defaults."""
-    cased = _strip(lines, TEXT_COLUMNS).withColumns({name: recase(F.col(name)) for name, recase in _CASING.items()})
+    stripped = lines.withColumns({name: strip(F.col(name)) for name in TEXT_COLUMNS})
+    cased = stripped.withColumns({name: recase(F.col(name)) for name, recase in _CASING.items()})
     return _fill(cased, TEXT_COLUMNS)
 
 
 def read_dates(lines: DataFrame) -> DataFrame:
-    return _strip(lines, DATE_COLUMNS).withColumns({name: parse_date(F.col(name)) for name in DATE_COLUMNS})
+    return lines.withColumns({name: parse_date(F.col(name)) for name in DATE_COLUMNS})
 
 
 def read_numbers(lines: DataFrame) -> DataFrame:
@@ -116,10 +120,5 @@ def _identity(comparable: DataFrame) -> list[str]:
     return [*CELL_COLUMNS, *_UNREADABLE.values(), *extra]
 
 
-def _strip(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Strip in a projection of its own, so that a parser that tests a cell often strips it once."""
-    return lines.withColumns({name: strip(F.col(name)) for name in columns})
-
-
 def _fill(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.withColumns({name: F.coalesce(name, F.lit(DEFAULTS[name])) for name in columns if name in DEFAULTS})

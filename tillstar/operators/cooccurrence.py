@@ -34,6 +34,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = TILE_IT
         "basket", F.col("item").alias("seeker"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     )
     partners = members.withColumn("tile", F.pmod(F.xxhash64("item"), F.col("tiles")))
+    # A broadcast join would leave all tiles of a basket in the task that read it.
     return (
         seekers.join(partners.hint("merge"), ["basket", "tile"])
         .where(F.col("deferred") | (F.col("seeker") < F.col("item")))

@@ -15,43 +15,44 @@ from tillstar.schema import CELL_COLUMNS, EXTRA_CELLS
 OK = "ok"
 
 
-def validate_documents(documents: DataFrame) -> DataFrame:
+def validate_documents(documents: DataFrame, check_widths: bool = True) -> DataFrame:
     """One row per file with its verdict, how its header departs from the export's, and its record shapes.
 
     The verdict is the first of ``empty``, ``open_quote``, ``long_record`` and ``missing_columns``
     that applies, or else ``ok``. For the first two there is nothing to count, so the rest is null.
+    Counting fields is most of the work; without ``check_widths``, short and long records go unnoticed.
     """
     header = F.col("_header")
     findings = {
         "missing_columns": F.array_sort(F.array_except(_required(), header)),
         "extra_columns": F.filter(header, lambda name: ~F.array_contains(_required(), name)),
-        "record_count": F.size("_widths").cast("bigint"),
+        "record_count": (F.size("_records") - 1).cast("bigint"),
         "short_records": F.size(F.filter("_widths", lambda width: width < F.size(header))).cast("bigint"),
         "long_records": F.size(F.filter("_widths", lambda width: width > F.size(header))).cast("bigint"),
     }
     readable = ~F.col("_verdict").isin("empty", "open_quote")
-    return _inspect(documents).select(
+    return _inspect(documents, check_widths).select(
         *_other_columns(documents),
         F.col("_verdict").alias("verdict"),
         *(F.when(readable, finding).alias(name) for name, finding in findings.items()),
     )
 
 
-def read_documents(documents: DataFrame, validated: bool = False) -> DataFrame:
-    """One row per data record of each ``ok`` file: ``record_no``, the 29 cells and ``extra_cells``.
+def read_documents(documents: DataFrame, check_widths: bool = True) -> DataFrame:
+    """One row per data record of each ``ok`` file: ``record_no``, the 29 cells, ``extra_cells`` and ``is_long``.
 
     Cells are found by header name, the first of a repeated name. Short records are padded with
-    nulls, and missing markers become null. Pass ``validated`` if all files are known to be ``ok``.
+    nulls, and missing markers become null. Long records get through only without ``check_widths``.
     """
     header, fields = F.col("_header"), F.col("_fields")
-    data_records = _data_records() if validated else F.when(F.col("_verdict") == OK, _data_records())
-    numbered_names = F.transform(header, lambda name, index: F.struct(name.alias("name"), index.alias("index")))
+    numbered = F.transform(header, lambda name, index: F.struct(name.alias("name"), index.alias("index")))
+    loadable_records = F.posexplode(F.when(F.col("_verdict") == OK, _data_records())).alias("_index", "_record")
     others = _other_columns(documents)
     records = (
-        _inspect(documents)
+        _inspect(documents, check_widths)
         .withColumn("_bound", F.transform(_required(), lambda name: (F.array_position(header, name) - 1).cast("int")))
-        .withColumn("_spare", F.array_sort(F.filter(numbered_names, lambda c: ~F.array_contains("_bound", c["index"]))))
-        .select(*others, "_bound", "_spare", F.posexplode(data_records).alias("_index", "_record"))
+        .withColumn("_spare", F.array_sort(F.filter(numbered, lambda each: ~F.array_contains("_bound", each["index"]))))
+        .select(*others, "_bound", "_spare", loadable_records)
         .withColumn("_fields", csv_text.split_fields(F.col("_record")))
     )
     cells = records.select(
@@ -59,25 +60,24 @@ def read_documents(documents: DataFrame, validated: bool = False) -> DataFrame:
         (F.col("_index") + 1).cast("bigint").alias("record_no"),
         *(F.expr(f"get(_fields, get(_bound, {index})) AS {name}") for index, name in enumerate(CELL_COLUMNS)),
         _filled_cells(F.col("_spare"), fields).alias(EXTRA_CELLS),
+        (F.size(fields) > F.size("_bound") + F.size("_spare")).alias("is_long"),
     )
     return mark_missing(cells)
 
 
-def _inspect(documents: DataFrame) -> DataFrame:
+def _inspect(documents: DataFrame, check_widths: bool) -> DataFrame:
     """Add each file's records, header names, fields per data record and verdict."""
-    text = F.col("content")
     verdict = (
-        F.when(csv_text.ends_inside_quotes(text), "open_quote")
-        .when(F.size("_records") == 0, "empty")
+        F.when(F.size("_records") == 0, "empty")
+        .when(csv_text.ends_inside_quotes(F.try_element_at("_records", F.lit(-1))), "open_quote")
         .when(F.array_max("_widths") > F.size("_header"), "long_record")
         .when(F.size(F.array_except(_required(), "_header")) > 0, "missing_columns")
         .otherwise(OK)
     )
+    widths = F.transform(_data_records(), csv_text.count_fields) if check_widths else F.array().cast("array<int>")
     return (
-        documents.withColumn("content", csv_text.without_byte_order_mark(text))
-        .withColumn("_records", csv_text.split_records(text))
-        .withColumn("_header", csv_text.split_fields(F.get("_records", 0)))
-        .withColumn("_widths", F.transform(_data_records(), csv_text.count_fields))
+        documents.withColumn("_records", csv_text.split_records(csv_text.without_byte_order_mark(F.col("content"))))
+        .withColumns({"_header": csv_text.split_fields(F.get("_records", 0)), "_widths": widths})
         .withColumn("_verdict", verdict)
     )
 

@@ -12,10 +12,24 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.nulls import nan_to_null
 from tillstar.operators.ordering import number_rows
-from tillstar.schema import DIMENSIONS, NUMBER_COLUMNS, POSITION, STAR_COLUMNS, STAR_KEYS, Dimension
+from tillstar.schema import (
+    CUSTOMERS,
+    DIMENSIONS,
+    NUMBER_COLUMNS,
+    POSITION,
+    PRODUCTS,
+    STAR_COLUMNS,
+    STAR_KEYS,
+    STORES,
+    TRANSACTIONS,
+    Dimension,
+)
 from tillstar.session import concurrently
 from tillstar.star import Star
 
+# Each lookup sheds the columns that it matched on, so the tiny table goes first and then the widest.
+_LOOKUP_ORDER = (STORES, CUSTOMERS, PRODUCTS, TRANSACTIONS)
+
 
 def build_star(lines: DataFrame) -> Star:
     """The star of ``lines``. They are read five times, so pass a materialised frame."""
@@ -48,12 +62,11 @@ def build_dimension(lines: DataFrame, dimension: Dimension) -> DataFrame:
 def build_fact(lines: DataFrame, members: Mapping[Dimension, DataFrame], after: int = 0) -> DataFrame:
     """One sale per line, with each attribute tuple replaced by its member's key.
 
-    Each lookup sheds the columns that it matched on, so the rows narrow from join to join. The
-    members are stored tables: Spark broadcasts those under its threshold, and for the others
+    The members are stored tables: Spark broadcasts those under its threshold, and for the others
     adaptive execution splits hot members such as the anonymous customer.
     """
-    for dimension, table in members.items():
-        keyed = table.select(dimension.key, *dimension.attributes)
+    for dimension in _LOOKUP_ORDER:
+        keyed = members[dimension].select(dimension.key, *dimension.attributes)
         lines = join_on_attributes(lines, keyed, dimension, "left").drop(*dimension.attributes)
     sales = lines.select(POSITION, *STAR_COLUMNS["sales"][1:])
     return number_rows(sales, [POSITION], "sale_id", after).select(*STAR_COLUMNS["sales"])
@@ -88,8 +101,8 @@ def _first_appearances(lines: DataFrame, dimension: Dimension) -> DataFrame:
 def _resolve_members(lines: DataFrame, dimension: Dimension, table: DataFrame, highest_key: int) -> DataFrame:
     """The members that ``lines`` use, each with its old or new key and ``is_new``."""
     arriving = _first_appearances(lines, dimension)
-    # With the stored table on the left, a small load is broadcast and history is only scanned.
-    known = join_on_attributes(stored_members(table, dimension), arriving, dimension, "left_semi")
+    # An inner join lets Spark broadcast a small load, so that the stored table is scanned but not shuffled.
+    known = join_on_attributes(stored_members(table, dimension), arriving, dimension, "inner")
     members = (
         arriving.unionByName(known, allowMissingColumns=True)
         .groupBy(*dimension.attributes)

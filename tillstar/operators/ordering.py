@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_and_measure
 
 Order = Sequence[Column | str]
 
@@ -38,6 +38,26 @@ def running_totals(rows: DataFrame, order: Order, /, **amounts: Column) -> DataF
     return blocks.withColumns(totals).drop(_BLOCK, _PLACE)
 
 
+def quantile_scores(rows: DataFrame, top_score: int, /, **merits: Column) -> DataFrame:
+    """Add one score per whole-number merit: ``top_score`` times the share of rows with no more merit, rounded up.
+
+    Equal merits get equal scores, so a few exact thresholds fix a score. They are found from the
+    counts of distinct merits, and the rows themselves are never sorted.
+    """
+    rows, size = materialize_and_measure(rows, rows=F.count("*"))
+    stacked = rows.select(F.posexplode(F.array(*merits.values())).alias("measure", "merit"))
+    ranked = running_totals(stacked.groupBy("measure", "merit").count(), ["measure", "merit"], so_far=F.col("count"))
+    # The running count goes on through the measures, each of which lists every row once.
+    no_better = F.col("so_far") - F.col("measure").cast("bigint") * size["rows"]
+    beyond = (F.when(no_better * top_score > size["rows"] * score, F.col("merit")) for score in range(1, top_score))
+    thresholds = {index: lowest for index, *lowest in ranked.groupBy("measure").agg(*map(F.min, beyond)).collect()}
+    scores = {
+        name: sum(((merit >= lowest).cast("int") for lowest in thresholds.get(index, ())), F.lit(1))
+        for index, (name, merit) in enumerate(merits.items())
+    }
+    return rows.withColumns(scores)
+
+
 def look_back(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add ``name``: the nearest non-null ``value`` among the earlier rows with the same ``keys``.
 

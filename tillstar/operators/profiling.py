@@ -29,16 +29,19 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Only a float or text column can hold missing values.
     """
     cell = F.col("cell")
+    kind = (
+        F.when(cell.isNull(), "missing")
+        .when(is_number(cell), F.when(is_integer(cell), "integer").otherwise("float"))
+        .when((F.octet_length(cell) <= 5) & cell.rlike(r"(?i)\A(true|false)\z"), "boolean")
+    )
     counts = (
         cells_by_column(rows, columns)
-        .withColumn("is_number", is_number(cell))
+        .withColumn("kind", kind)
         .groupBy("column_name")
         .agg(
             F.count("*").alias("cells"),
-            F.count_if(cell.isNull()).alias("missing_cells"),
-            F.count_if("is_number").alias("number_cells"),
-            F.count_if(F.col("is_number") & is_integer(cell)).alias("integer_cells"),
-            F.count_if((F.octet_length(cell) <= 5) & cell.rlike(r"(?i)\A(true|false)\z")).alias("boolean_cells"),
+            F.count_if(F.col("kind").isin("integer", "float")).alias("number_cells"),
+            *(F.count_if(F.col("kind") == name).alias(f"{name}_cells") for name in ("missing", "integer", "boolean")),
         )
     )
     inferred = (

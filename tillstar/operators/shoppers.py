@@ -6,40 +6,41 @@ city changes. A purchase is a shopper's dated sale of a positive quantity.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day_of, midnight
-from tillstar.functions.money import revenue_cents
-from tillstar.functions.nulls import is_positive
+from tillstar.functions.nulls import all_filled, is_positive
 from tillstar.star import Star
 
+WHO_AND_WHEN = ("customer_email", "transaction_date")
 
-def shopper_sales(star: Star, *attributes: str) -> DataFrame:
-    """The dated sales of shoppers, refunds included, with any further ``attributes``."""
-    sales = star.sales_with("customer_email", "transaction_date", *attributes)
-    return sales.where((F.col("customer_email") != "") & F.col("transaction_date").isNotNull())
 
+def has_shopper_and_date() -> Column:
+    return (F.col("customer_email") != "") & all_filled("transaction_date")
 
-def purchases(star: Star, *attributes: str, before: date | None = None) -> DataFrame:
-    bought = shopper_sales(star, *attributes).where(is_positive("qty"))
-    return bought.where(F.col("transaction_date") < midnight(before)) if before else bought
+
+def purchase_receipts(star: Star, *attributes: str, **totals: Column) -> DataFrame:
+    """Purchases totalled per receipt, as ``Star.totals_with`` gives them, with their shopper and date."""
+    receipts = star.where(is_positive("qty")).totals_with(*WHO_AND_WHEN, *attributes, **totals)
+    return receipts.where(has_shopper_and_date())
 
 
 def purchase_days(star: Star) -> DataFrame:
     """``customer_email`` and ``days``, its distinct purchase days in order. The calendar bounds the list."""
     days = F.sort_array(F.collect_set(day_of("transaction_date")))
-    return purchases(star).groupBy("customer_email").agg(days.alias("days"))
+    return purchase_receipts(star).groupBy("customer_email").agg(days.alias("days"))
 
 
 def recency_frequency_spend(star: Star, as_of: date) -> DataFrame:
-    """Per shopper: ``recency_days``, ``frequency`` in receipts and spend in ``cents`` before ``as_of``."""
+    """Per shopper: ``recency_days``, ``frequency`` in transactions and spend in ``cents`` before ``as_of``."""
     return (
-        purchases(star, before=as_of)
+        purchase_receipts(star)
+        .where(F.col("transaction_date") < midnight(as_of))
         .groupBy("customer_email")
         .agg(
             F.datediff(F.lit(as_of), F.max(day_of("transaction_date"))).alias("recency_days"),
             F.count_distinct("transaction_id").alias("frequency"),
-            revenue_cents().alias("cents"),
+            F.sum("cents").alias("cents"),
         )
     )

@@ -32,6 +32,7 @@ def near_pairs(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame:
         )
     )
     signed = sized.select(*group, "text", F.explode(signatures).alias("signature"))
+    # Spark would judge the signatures by the size of the texts before they exploded, and might broadcast them.
     return (
         signed.withColumnRenamed("text", "text_a")
         .join(signed.withColumnRenamed("text", "text_b").hint("merge"), [*group, "signature"])
@@ -47,8 +48,8 @@ def _deletion_signatures(text: Column) -> Column:
     length = F.length(text)
 
     def without(first: Column, second: Column) -> Column:
-        kept = (F.substr(text, F.lit(1), first - 1), F.substr(text, first + 1, second - first - 1), F.substr(text, second + 1))
-        return F.xxhash64(F.concat(*kept))
+        between = F.substr(text, first + 1, second - first - 1)
+        return F.xxhash64(F.concat(F.left(text, first - 1), between, F.substr(text, second + 1)))
 
     def from_position(first: Column) -> Column:
         return F.transform(F.sequence(first + 1, length + 2), lambda second: without(first, second))
@@ -65,10 +66,8 @@ def _segment_signatures(text: Column) -> Column:
 
     def placements(length: Column, piece: Column) -> Column:
         start, end = ((length * index / pieces).cast("int") for index in (piece, piece + 1))
-        shifts = F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
-        return F.transform(
-            shifts, lambda by: F.xxhash64(length, piece, F.substr(text, F.greatest(start + by, F.lit(0)) + 1, end - start))
-        )
+        starts = F.sequence(F.greatest(start - MAX_EDITS, F.lit(0)), start + MAX_EDITS)
+        return F.transform(starts, lambda moved: F.xxhash64(length, piece, F.substr(text, moved + 1, end - start)))
 
     def for_length(length: Column) -> Column:
         return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda piece: placements(length, piece)))

@@ -52,7 +52,7 @@ def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("cell_count"),
             F.count_if(cell.isNull()).alias("missing_cells"),
-            F.count_if(cell != F.col("stripped")).alias("padded_cells"),
+            F.count_if(cell != strip(cell)).alias("padded_cells"),
             F.count_if("unreadable").alias("unreadable_cells"),
         )
     )
@@ -68,7 +68,7 @@ def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _judge_cells(read_raw_sales(spark, data_dir), DATE_COLUMNS + NUMBER_COLUMNS)
         .where("unreadable")
-        .groupBy("column_name", F.regexp_replace("stripped", "[0-9]+", "9").alias("shape"))
+        .groupBy("column_name", F.regexp_replace(strip(F.col("cell")), "[0-9]+", "9").alias("shape"))
         .agg(
             F.count("*").alias("cell_count"),
             F.min(POSITION).alias("first_row_pos"),
@@ -108,15 +108,11 @@ def late_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judge_cells(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per cell, with its ``stripped`` text and whether it is present but ``unreadable``."""
-    column, stripped = F.col("column_name"), F.col("stripped")
-    readable = (
-        F.when(column.isin(*DATE_COLUMNS), parse_date(stripped).isNotNull())
-        .when(column.isin(*NUMBER_COLUMNS), is_number(stripped))
-        .otherwise(True)
-    )
-    return (
-        cells_by_column(raw, columns, keep=[POSITION, "file_no"])
-        .withColumn("stripped", strip(F.col("cell")))
-        .withColumn("unreadable", F.col("cell").isNotNull() & ~readable)
-    )
+    """One row per cell, with whether it is present but ``unreadable``."""
+    column, cell = F.col("column_name"), F.col("cell")
+    undated = {f"{name}_lost": parse_date(F.col(name)).isNull() for name in DATE_COLUMNS}
+    lost = column.isin(*NUMBER_COLUMNS) & ~is_number(cell)
+    for name, flag in zip(DATE_COLUMNS, undated):
+        lost |= (column == name) & F.col(flag)
+    cells = cells_by_column(raw.withColumns(undated), columns, keep=[POSITION, "file_no", *undated])
+    return cells.withColumn("unreadable", cell.isNotNull() & lost)

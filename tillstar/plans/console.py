@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable
 from typing import Any
 
-import pyarrow
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -23,13 +23,13 @@ _CODE_RUNNERS = (".CallMethodViaReflection", ".TryReflect", ".ScriptTransformati
 # No reading files by path, and no expanding ${env:NAME} into the query text.
 _SESSION_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
-_OUTCOME_SCHEMA = pyarrow.schema(
+_OUTCOME_SCHEMA = pa.schema(
     {
-        "request_ids": pyarrow.list_(pyarrow.int64()),
-        "status": pyarrow.string(),
-        "column_names": pyarrow.list_(pyarrow.string()),
-        "row_count": pyarrow.int64(),
-        "message": pyarrow.string(),
+        "request_ids": pa.list_(pa.int64()),
+        "status": pa.string(),
+        "column_names": pa.list_(pa.string()),
+        "row_count": pa.int64(),
+        "message": pa.string(),
     }
 )
 
@@ -95,8 +95,8 @@ def sql_console(spark: SparkSession, data_dir: str) -> DataFrame:
         # A bare count would skip the columns, and with them any error in computing one.
         result.write.format("noop").mode("append").save()
 
-    outcomes = pyarrow.Table.from_pylist(_run_requests(spark, data_dir, discard), _OUTCOME_SCHEMA)
-    return spark.createDataFrame(outcomes).select(F.explode("request_ids").alias("request_id"), *_OUTCOME_SCHEMA.names[1:])
+    outcomes = spark.createDataFrame(pa.Table.from_pylist(_run_requests(spark, data_dir, discard), _OUTCOME_SCHEMA))
+    return outcomes.select(F.explode("request_ids").alias("request_id"), *outcomes.columns[1:])
 
 
 def console_result_cells(spark: SparkSession, data_dir: str) -> DataFrame:

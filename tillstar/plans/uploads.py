@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.cleaning import clean_lines
 from tillstar.operators.csv_documents import OK, read_documents, validate_documents
 from tillstar.plans.refresh import COUNT_COLUMNS
-from tillstar.schema import DIMENSIONS, EXTRA_CELLS, POSITION
+from tillstar.schema import CELL_COLUMNS, DIMENSIONS, POSITION
 from tillstar.sources.run_log import COMPLETED, FAILED
 from tillstar.sources.tables import read_uploads
 
@@ -18,7 +18,7 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all loadable uploads in the export's 29 columns, whatever each file's layout."""
-    return read_documents(read_uploads(spark, data_dir).select("upload_id", "content")).drop(EXTRA_CELLS)
+    return read_documents(read_uploads(spark, data_dir)).select("upload_id", "record_no", *CELL_COLUMNS)
 
 
 def clean_uploads(uploads: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from tillstar.functions.money import (
     from_hundredths,
     from_ten_thousandths,
     hundredths,
+    is_plausible,
     ratio,
     revenue_cents,
+    rounds_above_zero,
     sum_or_zero,
 )
-from tillstar.functions.nulls import is_positive
 from tillstar.operators.modelling import stored_members
 from tillstar.operators.salting import with_group_totals
 from tillstar.schema import BASKET_KEYS, DIMENSIONS, STAR_KEYS, Dimension
@@ -98,14 +99,15 @@ def merged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pricing_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales charged more than a cent off the list price, or sold below cost."""
+    star = read_star(spark, data_dir)
+    sales = star.sales.where(rounds_above_zero("qty") & is_plausible("line_amount"))
+    prices = star.products.withColumns({"price": hundredths("unit_price"), "cost": hundredths("cost_price")})
     units, charged = F.col("units"), F.col("cents") * 100
-    price_gap = from_ten_thousandths(charged - exact_product(units, hundredths("unit_price")))
-    loss = from_ten_thousandths(F.greatest(exact_product(units, hundredths("cost_price")) - charged, F.lit(0)))
+    price_gap = from_ten_thousandths(charged - exact_product(units, F.col("price")))
+    loss = from_ten_thousandths(F.greatest(exact_product(units, F.col("cost")) - charged, F.lit(0)))
     return (
-        read_star(spark, data_dir)
-        .sales_with("sku", "unit_price", "cost_price")
-        .withColumns({"units": hundredths("qty"), "cents": hundredths("line_amount")})
-        .where(is_positive("qty") & (units > 0) & F.col("cents").isNotNull())
+        sales.withColumns({"units": hundredths("qty"), "cents": hundredths("line_amount")})
+        .join(prices, "product_id")
         .withColumns({"price_gap": price_gap, "loss": loss})
         .select(
             "sale_id",
@@ -124,16 +126,16 @@ def unusually_large_sales(spark: SparkSession, data_dir: str, factor: int = 5, m
     """Likely keying errors: sales of over ``factor`` times the mean quantity of their SKU's other sales."""
     sales = (
         read_star(spark, data_dir)
-        .sales_with("sku")
-        .where(is_positive("qty") & F.col("sku").isNotNull())
+        .sales_having("sku")
+        .where(rounds_above_zero("qty"))
         .select("sale_id", "sku", hundredths("qty").alias("units"))
-        .where(F.col("units") > 0)
     )
     units = F.col("units")
     peer_count, peer_units = F.col("sku_sales") - 1, F.col("sku_units") - units
     return (
         with_group_totals(sales, ["sku"], "sale_id", sku_sales=F.count("*"), sku_units=F.sum(units))
-        .where((peer_count >= min_peers) & (exact_product(units, peer_count) > exact_product(peer_units, F.lit(factor))))
+        .where(peer_count >= min_peers)
+        .where(exact_product(units, peer_count) > exact_product(peer_units, F.lit(factor)))
         .select(
             "sale_id",
             "sku",

@@ -31,7 +31,9 @@ def basket_pair_affinity(spark: SparkSession, data_dir: str, min_baskets: int =
     )
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.002, min_baskets: int = 5) -> DataFrame:
+def frequent_itemsets(
+    spark: SparkSession, data_dir: str, min_support: float = 0.002, min_baskets: int = 5
+) -> DataFrame:
     """All sets of SKUs, of any size, held by at least ``min_baskets`` baskets and ``min_support`` of them.
 
     Baskets are cut down to frequent SKUs before FP-growth sees them. There can be at most (mean

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import from_hundredths, revenue_cents
+from tillstar.functions.money import from_hundredths
 from tillstar.functions.nulls import all_filled
 from tillstar.functions.text import ascii_lower, digits
 from tillstar.operators.cleaning import UNKNOWN_NAME
@@ -20,17 +20,17 @@ def top_customers_page(spark: SparkSession, data_dir: str, page: int = 2, page_s
 
     Each task keeps only the rows up to the end of the page, and only those are numbered.
     """
-    star = read_star(spark, data_dir)
     order = [F.desc("cents"), ascii_lower(F.col("customer_last_name")), F.col("customer_id")]
-    per_member = star.sales.groupBy("customer_id").agg(revenue_cents().alias("cents"))
     return (
-        star.describe(per_member, "customer_last_name", "customer_email")
+        read_star(spark, data_dir)
+        .totals_with("customer_last_name", "customer_email")
         .where(F.col("customer_email") != "")
         .orderBy(*order)
         .limit(page * page_size)
         .withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         .where(F.col("position") > (page - 1) * page_size)
-        .select("position", "customer_id", "customer_last_name", "customer_email", from_hundredths("cents").alias("revenue"))
+        .withColumn("revenue", from_hundredths("cents"))
+        .select("position", "customer_id", "customer_last_name", "customer_email", "revenue")
     )
 
 
@@ -63,7 +63,8 @@ def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
         near_pairs(members, group, "name")
         .join(members.toDF(*group, "text_a", "id_a"), [*group, "text_a"])
         .join(members.toDF(*group, "text_b", "id_b"), [*group, "text_b"])
-        .select(F.least("id_a", "id_b").alias("customer_id_a"), F.greatest("id_a", "id_b").alias("customer_id_b"), "distance")
+        .select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"), "distance")
+        .toDF("customer_id_a", "customer_id_b", "distance")
     )
 
 
@@ -86,7 +87,7 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
     links = with_group_totals(contacts, ["kind", "contact"], "node", root=F.min("node")).where("root < node")
     linked = connected_components(links).toDF("customer_id", "household_id")
     size = F.count("*") + 1
-    heads = linked.groupBy("household_id").agg(size.alias("household_size")).withColumn("customer_id", F.col("household_id"))
+    heads = linked.groupBy("household_id").agg(size.alias("household_size"), F.col("household_id").alias("customer_id"))
     others = with_group_totals(linked, ["household_id"], "customer_id", household_size=size)
     return customers.join(heads.unionByName(others), "customer_id", "left").select(
         "customer_id",

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of
-from tillstar.functions.nulls import all_filled, is_known
+from tillstar.functions.nulls import is_known
 from tillstar.operators.cleaning import SALE
-from tillstar.operators.shoppers import shopper_sales
+from tillstar.operators.shoppers import WHO_AND_WHEN, has_shopper_and_date
 from tillstar.sources.tables import read_star
 
 # A sketch of 2^14 hashes is exact up to that many shoppers, and has a standard error of 0.8% beyond.
@@ -23,10 +23,11 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     on the set of shoppers, so neither repeats nor the order of the sales move an estimate.
     """
     return (
-        shopper_sales(read_star(spark, data_dir), "store_region")
-        .where(all_filled("store_region"))
+        read_star(spark, data_dir)
+        .totals_having(*WHO_AND_WHEN, "store_region")
+        .where(has_shopper_and_date())
         .groupBy("store_region", month_of("transaction_date").alias("sale_month"))
-        .agg(F.count("*").alias("lines"), F.theta_sketch_agg("customer_email", SKETCH_BITS).alias("shoppers"))
+        .agg(F.sum("lines").alias("lines"), F.theta_sketch_agg("customer_email", SKETCH_BITS).alias("shoppers"))
         .cube("store_region", "sale_month")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -38,9 +39,10 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of what a sale's receipt comes to, per payment method."""
     estimates = F.percentile_approx("transaction_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
     return (
         read_star(spark, data_dir)
         .transactions.where((F.col("transaction_type") == SALE) & is_known("transaction_amount"))
         .groupBy("payment_method")
-        .agg(F.count("*").alias("transaction_count"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("transaction_count"), *quantiles)
     )

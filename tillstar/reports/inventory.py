@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day_of, midnight, month_of
-from tillstar.functions.money import exact_product, from_hundredths, from_ten_thousandths, hundredths, sum_or_zero
+from tillstar.functions.money import (
+    exact_product,
+    from_hundredths,
+    from_ten_thousandths,
+    hundredths,
+    is_plausible,
+    sum_or_zero,
+)
 from tillstar.functions.nulls import all_filled, is_known
 from tillstar.operators.ordering import look_back
 from tillstar.schema import SHELF
@@ -24,12 +31,14 @@ def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     four_weeks = shelf.orderBy("day").rangeBetween(-27, Window.currentRow)
     return (
         read_star(spark, data_dir)
-        .sales_having(*SHELF, "transaction_date", also=["supplier"])
+        .sales_with(*SHELF, "transaction_date", "supplier")
+        .where(all_filled(*SHELF, "transaction_date"))
         .groupBy(*SHELF, F.unix_date(day_of("transaction_date")).alias("day"))
         .agg(F.max(F.when(is_reading, reading)).alias("reading"), sum_or_zero(hundredths("qty")).alias("units"))
         .withColumn("units_28d", from_hundredths(F.sum("units").over(four_weeks)))
         .withColumn("last_read", F.max(F.when(all_filled("reading"), F.col("day"))).over(shelf))
-        .where((F.col("day") == F.col("last_read")) & (F.col("reading.stock_on_hand") <= F.col("reading.reorder_threshold")))
+        .where(F.col("day") == F.col("last_read"))
+        .where(F.col("reading.stock_on_hand") <= F.col("reading.reorder_threshold"))
         .select(
             *SHELF,
             F.col("reading.transaction_date").alias("read_at"),
@@ -59,7 +68,11 @@ def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
         look_back(readings, SHELF, newest_first, F.when(~F.col("is_low"), moment), "recovery")
         .where("is_low")
         .groupBy(*SHELF, "recovery")
-        .agg(F.min(moment).alias("start"), F.count("*").alias("reading_count"), F.min("stock_on_hand").alias("lowest_stock"))
+        .agg(
+            F.min(moment).alias("start"),
+            F.count("*").alias("reading_count"),
+            F.min("stock_on_hand").alias("lowest_stock"),
+        )
         .select(
             F.col("start.sale_id").alias("first_sale_id"),
             *SHELF,
@@ -71,7 +84,9 @@ def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def month_end_stock_value(spark: SparkSession, data_dir: str, first_year: int = 2022, last_year: int = 2023) -> DataFrame:
+def month_end_stock_value(
+    spark: SparkSession, data_dir: str, first_year: int = 2022, last_year: int = 2023
+) -> DataFrame:
     """Each store's stock at cost at every month end, with each SKU standing at its last reading.
 
     Rather than copy every shelf into every month, this adds up what changed in each month.
@@ -81,8 +96,9 @@ def month_end_stock_value(spark: SparkSession, data_dir: str, first_year: int =
     closing = (
         read_star(spark, data_dir)
         .sales_having(*SHELF, "transaction_date", "cost_price")
+        .where(is_plausible("stock_on_hand") & is_plausible("cost_price"))
+        .where(F.col("transaction_date") < midnight(date(last_year + 1, 1, 1)))
         .withColumns({"stock": hundredths("stock_on_hand"), "cost": hundredths("cost_price")})
-        .where(all_filled("stock", "cost") & (F.col("transaction_date") < midnight(date(last_year + 1, 1, 1))))
         .groupBy(*SHELF, month.alias("month"))
         .agg(F.max(F.struct("transaction_date", "sale_id", "stock", "cost")).alias("reading"))
         .withColumn("units", F.greatest("reading.stock", F.lit(0)))

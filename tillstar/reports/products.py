@@ -1,8 +1,4 @@
-"""How categories, SKUs and suppliers perform.
-
-Where a report needs no date, sales are totalled per product key first, so that the join to the
-product dimension handles one row per product rather than one per sale.
-"""
+"""How categories, SKUs and suppliers perform."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,8 +9,8 @@ from tillstar.functions.money import (
     from_hundredths,
     from_ten_thousandths,
     hundredths,
+    is_plausible,
     ratio,
-    revenue_cents,
     sum_or_zero,
 )
 from tillstar.functions.nulls import all_filled, is_positive
@@ -28,18 +24,13 @@ def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only sales with a known quantity, amount and cost count. ``level`` tells a subtotal from a null name.
     """
-    star = read_star(spark, data_dir)
-    per_product = (
-        star.sales.select("product_id", hundredths("qty").alias("units"), hundredths("line_amount").alias("cents"))
-        .where(all_filled("units", "cents"))
-        .groupBy("product_id")
-        .agg(F.count("*").alias("lines"), F.sum("units").alias("units"), F.sum("cents").alias("cents"))
-    )
     level = F.when(F.grouping("category") == 1, "total").when(F.grouping("sub_category") == 1, "category")
     return (
-        star.describe(per_product, "category", "sub_category", "cost_price")
+        read_star(spark, data_dir)
+        .where(is_plausible("qty") & is_plausible("line_amount"))
+        .totals_with("category", "sub_category", "cost_price", units=F.sum(hundredths("qty")))
+        .where(is_plausible("cost_price"))
         .withColumn("cost", exact_product(F.col("units"), hundredths("cost_price")))
-        .where(all_filled("cost"))
         .rollup("category", "sub_category")
         .agg(
             level.otherwise("sub_category").alias("level"),
@@ -79,11 +70,9 @@ def top_products_per_store(spark: SparkSession, data_dir: str, top: int = 5) ->
 
     Spark applies the rank limit within each task first, so a large store does not send all its SKUs to one.
     """
-    star = read_star(spark, data_dir)
-    per_key = star.sales.groupBy("store_id", "product_id").agg(revenue_cents().alias("cents"))
     per_sku = (
-        star.describe(per_key, "store_name", "sku")
-        .where(all_filled("store_name", "sku"))
+        read_star(spark, data_dir)
+        .totals_having("store_name", "sku")
         .groupBy("store_name", "sku")
         .agg(F.sum("cents").alias("cents"))
     )
@@ -93,21 +82,15 @@ def top_products_per_store(spark: SparkSession, data_dir: str, top: int = 5) ->
         per_sku.withColumn("revenue_rank", F.rank().over(Window.partitionBy("store_name").orderBy(F.desc("cents"))))
         .where(F.col("revenue_rank") <= top)
         .join(store_totals, "store_name")
-        .select("store_name", "sku", from_hundredths("cents").alias("revenue"), "revenue_rank", share.alias("store_share"))
+        .withColumns({"revenue": from_hundredths("cents"), "store_share": share})
+        .select("store_name", "sku", "revenue", "revenue_rank", "store_share")
     )
 
 
 def abc_classification(spark: SparkSession, data_dir: str, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """All SKUs with positive net revenue, ranked, and classed by the share that the SKUs above them hold."""
-    star = read_star(spark, data_dir)
-    per_sku = (
-        star.describe(star.sales.groupBy("product_id").agg(revenue_cents().alias("cents")), "sku")
-        .where(all_filled("sku"))
-        .groupBy("sku")
-        .agg(F.sum("cents").alias("cents"))
-        .where(F.col("cents") > 0)
-    )
-    per_sku, totals = materialize_and_measure(per_sku, cents=sum_or_zero("cents"))
+    revenues = read_star(spark, data_dir).totals_having("sku").groupBy("sku").agg(F.sum("cents").alias("cents"))
+    per_sku, totals = materialize_and_measure(revenues.where(F.col("cents") > 0), cents=sum_or_zero("cents"))
     total = F.lit(totals["cents"])
     above = exact_product(F.col("cents_so_far") - F.col("cents"), F.lit(100))
     grade = F.when(above < exact_product(total, F.lit(a_percent)), "A").when(
@@ -124,17 +107,11 @@ def abc_classification(spark: SparkSession, data_dir: str, a_percent: int = 80,
 
 def supplier_scorecard(spark: SparkSession, data_dir: str, min_sales: int = 10) -> DataFrame:
     """Each supplier's sold range, revenue and return rate."""
-    star = read_star(spark, data_dir)
-    units = hundredths("qty")
-    per_product = star.sales.groupBy("product_id").agg(
-        F.count("*").alias("lines"),
-        revenue_cents().alias("cents"),
-        F.sum(F.greatest(units, F.lit(0))).alias("sold"),
-        F.sum(F.greatest(-units, F.lit(0))).alias("returned"),
-    )
+    sold, returned = (F.sum(F.greatest(sign * hundredths("qty"), F.lit(0))) for sign in (1, -1))
     categories = F.array_join(F.sort_array(F.collect_set("category")), "|")
     return (
-        star.describe(per_product, "supplier", "sku", "category")
+        read_star(spark, data_dir)
+        .totals_with("supplier", "sku", "category", sold=sold, returned=returned)
         .where(all_filled("supplier"))
         .groupBy("supplier")
         .agg(

@@ -15,7 +15,8 @@ def cashier_refund_rates(spark: SparkSession, data_dir: str, factor: int = 2, mi
     """Each cashier's share of refunds among their receipts, flagged if over ``factor`` times their store's."""
     per_cashier = (
         read_star(spark, data_dir)
-        .sales_having("store_name", "cashier_name", also=["transaction_type"])
+        .totals_with("store_name", "cashier_name", "transaction_type")
+        .where(all_filled("store_name", "cashier_name"))
         .select("store_name", "cashier_name", "transaction_id", is_refund().alias("is_refund"))
         .distinct()
         .groupBy("store_name", "cashier_name")
@@ -51,8 +52,9 @@ def match_refunds_to_sales(spark: SparkSession, data_dir: str, max_days: int = 9
     )
     purchase = F.when(~F.col("is_return"), F.struct("sale_id", "transaction_date"))
     recent = F.col("original.transaction_date") >= F.col("transaction_date") - F.make_dt_interval(F.lit(max_days))
+    purchases_first = ["transaction_date", "is_return", "sale_id"]
     return (
-        look_back(timeline, ["customer_email", "sku"], ["transaction_date", "is_return", "sale_id"], purchase, "original")
+        look_back(timeline, ["customer_email", "sku"], purchases_first, purchase, "original")
         .where("is_return")
         .withColumn("original", F.when(recent, F.col("original")))
         .select(

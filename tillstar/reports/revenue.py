@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day_of, month_of, within_days, within_years
-from tillstar.functions.money import exact_product, from_hundredths, hundredths, ratio, revenue_cents, sum_or_zero
+from tillstar.functions.money import exact_product, from_hundredths, hundredths, ratio, sum_or_zero
 from tillstar.functions.nulls import is_known
 from tillstar.functions.statistics import median_of_sorted
 from tillstar.functions.text import ascii_lower
@@ -30,9 +30,9 @@ def store_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     cents, previous = F.col("cents"), F.col("previous")
     return (
         read_star(spark, data_dir)
-        .sales_having("store_name", "transaction_date")
+        .totals_having("store_name", "transaction_date")
         .groupBy("store_name", month_of("transaction_date").alias("sale_month"))
-        .agg(revenue_cents().alias("cents"))
+        .agg(F.sum("cents").alias("cents"))
         .withColumn("previous", F.when(follows_on, F.lag(cents).over(months)))
         .select(
             "store_name",
@@ -50,8 +50,8 @@ def daily_revenue_calendar(
 ) -> DataFrame:
     """Every region's revenue on every day of the range, 0 where nothing sold, with trailing 7 and 28 day totals."""
     star = read_star(spark, data_dir)
-    sales = star.sales_having("store_region", "transaction_date")
-    daily = _daily_revenue(sales.where(within_days("transaction_date", first_day, last_day)))
+    receipts = star.totals_having("store_region", "transaction_date")
+    daily = _daily_revenue(receipts.where(within_days("transaction_date", first_day, last_day)))
     regions = star.stores.select("store_region").dropna().distinct()
     calendar = regions.withColumn("sale_day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
 
@@ -73,12 +73,13 @@ def revenue_anomaly_days(spark: SparkSession, data_dir: str, max_spreads: int =
     The spread is the median absolute deviation, which the outliers themselves cannot inflate.
     A list of days is bounded by the calendar, however many sales there are.
     """
-    daily = _daily_revenue(read_star(spark, data_dir).sales_having("store_region", "transaction_date"))
+    daily = _daily_revenue(read_star(spark, data_dir).totals_having("store_region", "transaction_date"))
     usual, spread = F.col("usual_revenue"), F.col("spread")
+    day = F.struct(from_hundredths("cents").alias("revenue"), "sale_day")
     excess = F.col("revenue") - usual
     return (
         daily.groupBy("store_region", F.weekday("sale_day"))
-        .agg(F.sort_array(F.collect_list(F.struct(from_hundredths("cents").alias("revenue"), "sale_day"))).alias("days"))
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
         .withColumn("usual_revenue", median_of_sorted(F.col("days.revenue")).cast("decimal(24,4)"))
         .withColumn("deviations", F.sort_array(F.transform("days.revenue", lambda revenue: F.abs(revenue - usual))))
         .withColumn("spread", median_of_sorted(F.col("deviations")).cast("decimal(24,4)"))
@@ -92,7 +93,7 @@ def trading_hours_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's trade by weekday (1 is Monday) and hour. Midnight means that no time was recorded."""
     return (
         read_star(spark, data_dir)
-        .sales_having("store_name", "transaction_date")
+        .totals_having("store_name", "transaction_date")
         .where(F.col("transaction_date") != day_of("transaction_date").cast("timestamp_ntz"))
         .groupBy(
             "store_name",
@@ -101,8 +102,8 @@ def trading_hours_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(
             F.count_distinct("transaction_id").alias("transaction_count"),
-            F.count("*").alias("line_count"),
-            from_hundredths(revenue_cents()).alias("revenue"),
+            F.sum("lines").alias("line_count"),
+            from_hundredths(F.sum("cents")).alias("revenue"),
         )
     )
 
@@ -184,7 +185,7 @@ def search_sales_lines(
     )
 
 
-def _daily_revenue(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("store_region", day_of("transaction_date").alias("sale_day")).agg(
-        F.count("*").alias("line_count"), revenue_cents().alias("cents")
+def _daily_revenue(receipts: DataFrame) -> DataFrame:
+    return receipts.groupBy("store_region", day_of("transaction_date").alias("sale_day")).agg(
+        F.sum("lines").alias("line_count"), F.sum("cents").alias("cents")
     )

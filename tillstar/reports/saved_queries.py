@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.console import Console
+from tillstar.sources.tables import read_star
 
 _AMOUNT = "CASE WHEN abs(line_amount) < 1e12 THEN CAST(line_amount AS DECIMAL(18, 2)) ELSE 0 END"
 
@@ -67,19 +67,19 @@ WHERE NOT EXISTS (
 
 def region_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue, refund lines and customers by store region and product category, from the loaded star."""
-    return Console(spark, data_dir).query(REGION_CATEGORY_REVENUE)
+    return read_star(spark, data_dir).sql(REGION_CATEGORY_REVENUE)
 
 
 def store_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's rank and quartile by net revenue within its region, and how far it trails the leader."""
-    return Console(spark, data_dir).query(STORE_LEAGUE_TABLE)
+    return read_star(spark, data_dir).sql(STORE_LEAGUE_TABLE)
 
 
 def store_manager_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each manager ran each store and whom they followed, which the store dimension does not record."""
-    return Console(spark, data_dir).query(STORE_MANAGER_TENURES)
+    return read_star(spark, data_dir).sql(STORE_MANAGER_TENURES)
 
 
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product members that no sale names."""
-    return Console(spark, data_dir).query(UNSOLD_PRODUCTS)
+    return read_star(spark, data_dir).sql(UNSOLD_PRODUCTS)

@@ -2,48 +2,32 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day_of, midnight, month_of
-from tillstar.functions.money import from_hundredths, ratio, revenue_cents
+from tillstar.functions.money import from_hundredths, ratio
 from tillstar.functions.nulls import all_filled
 from tillstar.functions.statistics import median_of_sorted
-from tillstar.operators.ordering import look_back, running_totals
-from tillstar.operators.shoppers import purchase_days, purchases, recency_frequency_spend, shopper_sales
-from tillstar.sources.scratch import materialize_and_measure
+from tillstar.operators.ordering import look_back, quantile_scores
+from tillstar.operators.shoppers import (
+    WHO_AND_WHEN,
+    has_shopper_and_date,
+    purchase_days,
+    purchase_receipts,
+    recency_frequency_spend,
+)
 from tillstar.sources.tables import read_star
 
 TOP_SCORE = 5
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 1)) -> DataFrame:
-    """Each shopper's recency, frequency and spend, and the fifth of all shoppers that each falls in (5 is best).
-
-    Equal values get equal scores, so a score is fixed by four exact thresholds. These are found
-    from the counts of distinct values, and the shoppers themselves are never sorted.
-    """
-    shoppers, totals = materialize_and_measure(recency_frequency_spend(read_star(spark, data_dir), as_of), n=F.count("*"))
+    """Each shopper's recency, frequency and spend, and the fifth of all shoppers that each falls in (5 is best)."""
+    measures = recency_frequency_spend(read_star(spark, data_dir), as_of)
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("cents")}
-    counts = shoppers.select(F.posexplode(F.array(*merits.values())).alias("measure", "merit")).groupBy("measure", "merit")
-    # The running count goes on through the measures, each of which lists every shopper once.
-    no_better = F.col("so_far") - F.col("measure").cast("bigint") * totals["n"]
-    thresholds = (
-        running_totals(counts.count(), ["measure", "merit"], so_far=F.col("count"))
-        .groupBy("measure")
-        .agg(*(F.min(F.when(no_better * TOP_SCORE > totals["n"] * step, F.col("merit"))) for step in range(1, TOP_SCORE)))
-    )
-    steps = {measure: lowest for measure, *lowest in thresholds.collect()}
-
-    def score(measure: int, merit: Column) -> Column:
-        return sum(((merit >= lowest).cast("int") for lowest in steps.get(measure, [])), F.lit(1))
-
-    return shoppers.select(
-        "customer_email",
-        "recency_days",
-        "frequency",
-        from_hundredths("cents").alias("monetary"),
-        *(score(measure, merit).alias(name) for measure, (name, merit) in enumerate(merits.items())),
+    return quantile_scores(measures, TOP_SCORE, **merits).select(
+        "customer_email", "recency_days", "frequency", from_hundredths("cents").alias("monetary"), *merits
     )
 
 
@@ -53,7 +37,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     # Everyone is active in their first month, so the busiest month gives the cohort's size.
     cohort_size = F.max("active_shoppers").over(Window.partitionBy("cohort_month"))
     return (
-        purchases(read_star(spark, data_dir))
+        purchase_receipts(read_star(spark, data_dir))
         .groupBy("customer_email")
         .agg(F.collect_set(month_of("transaction_date")).alias("months"))
         .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
@@ -66,15 +50,15 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapsed_customers(spark: SparkSession, data_dir: str, silent_since: date = date(2023, 7, 1)) -> DataFrame:
     """Shoppers worth winning back: they bought on at least two days, but not since ``silent_since``."""
-    last_tier = F.max_by("customer_loyalty_tier", F.struct("transaction_date", "sale_id"))
+    last_tier = F.max_by("customer_loyalty_tier", F.struct("transaction_date", "last_sale"))
     return (
-        purchases(read_star(spark, data_dir), "customer_loyalty_tier")
+        purchase_receipts(read_star(spark, data_dir), "customer_loyalty_tier", last_sale=F.max("sale_id"))
         .groupBy("customer_email")
         .agg(
             F.min("transaction_date").alias("first_purchase_at"),
             F.max("transaction_date").alias("last_purchase_at"),
             last_tier.alias("customer_loyalty_tier"),
-            from_hundredths(revenue_cents()).alias("spend"),
+            from_hundredths(F.sum("cents")).alias("spend"),
         )
         .where(day_of("first_purchase_at") < day_of("last_purchase_at"))
         .where(F.col("last_purchase_at") < midnight(silent_since))
@@ -84,8 +68,11 @@ def lapsed_customers(spark: SparkSession, data_dir: str, silent_since: date = da
 
 def loyalty_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between loyalty tiers per month, as seen from one sale of a shopper to their next."""
-    sales = shopper_sales(read_star(spark, data_dir), "customer_loyalty_tier").select(
-        "customer_email", "transaction_date", "sale_id", F.col("customer_loyalty_tier").alias("to_tier")
+    sales = (
+        read_star(spark, data_dir)
+        .sales_with(*WHO_AND_WHEN, "customer_loyalty_tier")
+        .where(has_shopper_and_date())
+        .select(*WHO_AND_WHEN, "sale_id", F.col("customer_loyalty_tier").alias("to_tier"))
     )
     return (
         look_back(sales, ["customer_email"], ["transaction_date", "sale_id"], F.col("to_tier"), "from_tier")
@@ -100,7 +87,7 @@ def channel_overlap(spark: SparkSession, data_dir: str, online_store: str = "Onl
     is_online = F.col("store_name") == online_store
     online, in_shop = F.col("online"), F.col("in_shop")
     return (
-        purchases(read_star(spark, data_dir), "store_name")
+        purchase_receipts(read_star(spark, data_dir), "store_name")
         .where(all_filled("store_name"))
         .groupBy(F.year(day_of("transaction_date")).alias("sale_year"), "customer_email")
         .agg(F.bool_or(is_online).alias("online"), F.bool_or(~is_online).alias("in_shop"))

@@ -38,7 +38,8 @@ def read_parts(spark: SparkSession, location: str, cutting: Cutting) -> DataFram
     large_files = spark.read.text(location, lineSep="\n").where(~is_small)
     if large_files.isEmpty():
         return parts
-    lines = large_files.select(file, "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("line"))
+    line = F.monotonically_increasing_id().alias("line")
+    lines = large_files.select(file, "_metadata.file_block_start", line, "value")
     return parts.unionByName(_align_to_records(_chunks(lines, cutting.lines_per_chunk)))
 
 

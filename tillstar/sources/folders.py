@@ -1,9 +1,12 @@
 """Small metadata files on whichever file system Spark reads the data from."""
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_RENAMING = Lock()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -42,9 +45,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        # HDFS refuses to rename onto an existing file. Elsewhere only this application's own writers are kept apart.
+        with _RENAMING:
+            renamed = not self._files.exists(target) and self._files.rename(draft, target)
+        if not renamed:
             self._files.delete(draft, False)
-            raise FileExistsError(self.path(name))
+            raise (FileExistsError if self._files.exists(target) else OSError)(f"Cannot create {self.path(name)}")
 
 
 class TemporaryFolder(Folder):

@@ -7,7 +7,7 @@ beside old facts, a failed load leaves no trace in any table, and nothing is eve
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
@@ -37,7 +37,7 @@ class TableExistsError(RuntimeError):
 
 
 class ConcurrentLoadError(RuntimeError):
-    """Another load published first. Nothing of this one is visible, and it can be run again."""
+    """Another load changed one of the same tables first. Nothing of this one is visible, and it can be run again."""
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class StoredTable:
 
     schema: str
     folders: dict[str, int] = field(default_factory=dict)
-    keys: Sequence[str] = ()
+    keys: list[str] = field(default_factory=list)
     file_format: str = "parquet"
 
 
@@ -65,6 +65,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, location)
         self._versions = Folder(spark, self.folder.path(VERSIONS_FOLDER))
+        self._newest_seen: int | None = None
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -73,10 +74,15 @@ class Warehouse:
 
     def version(self) -> Version:
         """The newest published version; number 0 if there is none yet."""
-        names = self._versions.names()
-        if not names:
+        if self._newest_seen is None:
+            self._newest_seen = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
+        number = self._newest_seen
+        while self._versions.holds(_version_file(number + 1)):
+            number += 1
+        self._newest_seen = number
+        if not number:
             return Version()
-        stored = json.loads(self._versions.read_text(names[-1]))
+        stored = json.loads(self._versions.read_text(_version_file(number)))
         return Version(**{**stored, "tables": {name: StoredTable(**table) for name, table in stored["tables"].items()}})
 
     def table(self, name: str, version: Version | None = None) -> DataFrame:
@@ -129,14 +135,21 @@ class Warehouse:
     def publishing(self, label: str | None = None) -> Iterator["Publication"]:
         """Publish all changes made in the block at once when it ends, or none if it raises."""
         base = self.version()
-        publication = Publication(self, Version(base.number + 1, label, dict(base.tables), dict(base.applied)))
-        yield publication
-        draft = publication.draft
-        if (draft.tables, draft.applied) != (base.tables, base.applied):
-            try:
-                self._versions.create_text(f"{draft.number:012d}.json", json.dumps(asdict(draft)))
-            except FileExistsError as error:
-                raise ConcurrentLoadError(f"{self.folder.location} changed during the load") from error
+        draft = Version(base.number + 1, label, dict(base.tables), dict(base.applied))
+        yield Publication(self, draft)
+        self._publish(base, draft)
+
+    def _publish(self, base: Version, draft: Version) -> None:
+        """Put what ``draft`` changed on top of the newest version, which loads of other tables may have advanced."""
+        tables, applied = _changes(base.tables, draft.tables), _changes(base.applied, draft.applied)
+        while tables or applied:
+            newest = self.version()
+            if clashes := sorted(_changes(base.tables, newest.tables).keys() & tables.keys()):
+                raise ConcurrentLoadError(f"{', '.join(clashes)} in {self.folder.location} changed during the load")
+            version = Version(newest.number + 1, draft.label, newest.tables | tables, newest.applied | applied)
+            with suppress(FileExistsError):
+                self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
+                return
 
 
 class Publication:
@@ -178,7 +191,10 @@ class Publication:
         counts = concurrently(self.warehouse.spark, lambda name: self.load(name, tables[name], mode), tables)
         return dict(zip(tables, counts))
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> int:
+    def replace(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> int:
+        """Swap the table for ``rows``, stored as ``parquet`` or ``json``, and return their number."""
         return self._add_folder(name, StoredTable(schema_text(rows), file_format=file_format), rows, partition_by)
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -217,6 +233,14 @@ def schema_text(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _changes(before: Mapping, after: Mapping) -> dict:
+    return {key: value for key, value in after.items() if before.get(key) != value}
+
+
 def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     stacked = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(layers)))
     return stacked.groupBy(*keys).agg(F.max_by(F.struct(*layers[0].columns), "_layer").alias("row")).select("row.*")

@@ -1,14 +1,18 @@
 """The five tables of the warehouse, held together."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import revenue_cents
 from tillstar.functions.nulls import all_filled
-from tillstar.schema import CLEAN_COLUMNS, DIMENSIONS, SALE_KEYS, STAR_COLUMNS
+from tillstar.schema import CLEAN_COLUMNS, CUSTOMERS, PRODUCTS, SALE_KEYS, STAR_COLUMNS, STORES, TRANSACTIONS, Dimension
+
+# Attributes travel through every later shuffle, so the narrow ones are joined first and the tiny table last.
+_JOIN_ORDER = (TRANSACTIONS, PRODUCTS, CUSTOMERS, STORES)
 
 
 @dataclass(frozen=True)
@@ -23,25 +27,41 @@ class Star:
         """The tables by name, in load order."""
         return {name: getattr(self, name) for name in STAR_COLUMNS}
 
+    def where(self, condition: Column) -> "Star":
+        """The same star with only the sales that meet ``condition``."""
+        return replace(self, sales=self.sales.where(condition))
+
     def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        """Add dimension attributes to sales, or to totals that still carry the sales' keys.
+        """Add dimension attributes to rows that carry the sales' keys. A key without a member gives nulls.
 
-        Only the dimensions that own one of the attributes are joined. A key that matches no member
-        gives nulls. Spark broadcasts a dimension only while it is under the broadcast threshold;
-        beyond that both sides are shuffled and adaptive execution splits the hot keys.
+        Only the dimensions that own one of the attributes are joined. Spark broadcasts a dimension
+        only while it is under the broadcast threshold; beyond that both sides are shuffled and
+        adaptive execution splits the hot keys.
         """
-        for dimension in DIMENSIONS:
-            wanted = [name for name in dimension.attributes if name in attributes]
-            if wanted:
-                rows = rows.join(getattr(self, dimension.name).select(dimension.key, *wanted), dimension.key, "left")
+        for dimension, wanted in _owners(attributes).items():
+            rows = rows.join(getattr(self, dimension.name).select(dimension.key, *wanted), dimension.key, "left")
         return rows
 
     def sales_with(self, *attributes: str) -> DataFrame:
         return self.describe(self.sales, *attributes)
 
-    def sales_having(self, *attributes: str, also: Sequence[str] = ()) -> DataFrame:
-        """The sales for which all ``attributes`` are known, with those and with ``also``."""
-        return self.sales_with(*attributes, *also).where(all_filled(*attributes))
+    def sales_having(self, *attributes: str) -> DataFrame:
+        """The sales for which all ``attributes`` are known, with those attributes."""
+        return self.sales_with(*attributes).where(all_filled(*attributes))
+
+    def totals_with(self, *attributes: str, **totals: Column) -> DataFrame:
+        """``lines``, revenue in ``cents`` and any other ``totals`` per combination of keys behind ``attributes``.
+
+        Totalling comes before joining, so the joins handle one row per product or per receipt
+        rather than one per sale, and a hot key has shrunk before it is shuffled.
+        """
+        totals = {"lines": F.count("*"), "cents": revenue_cents(), **totals}
+        per_key = self.sales.groupBy(*(dimension.key for dimension in _owners(attributes)))
+        return self.describe(per_key.agg(*(total.alias(name) for name, total in totals.items())), *attributes)
+
+    def totals_having(self, *attributes: str, **totals: Column) -> DataFrame:
+        """``totals_with``, for the sales whose ``attributes`` are all known."""
+        return self.totals_with(*attributes, **totals).where(all_filled(*attributes))
 
     def flatten(self) -> DataFrame:
         """One wide row per sale: its five keys, its measures and all attributes of its members."""
@@ -49,10 +69,21 @@ class Star:
 
     def summarize(self, summary: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
         """Stack ``summary(name, table)`` of all five tables, labelled by ``table_name``."""
-        parts = (summary(name, rows).select(F.lit(name).alias("table_name"), "*") for name, rows in self.tables().items())
-        return reduce(DataFrame.unionByName, parts)
+        parts = {name: summary(name, rows) for name, rows in self.tables().items()}
+        labelled = (part.select(F.lit(name).alias("table_name"), "*") for name, part in parts.items())
+        return reduce(DataFrame.union, labelled)
 
     def register_views(self) -> None:
         """Make the tables queryable by name in the session that they were read with."""
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
+
+    def sql(self, query: str) -> DataFrame:
+        """The result of a trusted query that calls the five tables by name. No view is left behind."""
+        tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in STAR_COLUMNS)
+        return self.sales.sparkSession.sql(f"WITH {tables} {query}", **self.tables())
+
+
+def _owners(attributes: Sequence[str]) -> dict[Dimension, list[str]]:
+    owned = {dimension: [name for name in dimension.attributes if name in attributes] for dimension in _JOIN_ORDER}
+    return {dimension: names for dimension, names in owned.items() if names}

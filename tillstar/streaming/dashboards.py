@@ -16,7 +16,7 @@ from tillstar.functions.money import from_hundredths, hundredths, revenue_cents,
 from tillstar.functions.nulls import all_filled
 from tillstar.operators.cleaning import clean_values, comparable_lines, is_refund
 from tillstar.schema import RAW_SALES_SCHEMA, SHELF, STAR_SCHEMAS
-from tillstar.sources.warehouse import Warehouse, schema_text
+from tillstar.sources.warehouse import Publication, Warehouse, schema_text
 from tillstar.streaming.feed import Feed, publish_batches, replay
 from tillstar.streaming.lines import read_clean_stream
 
@@ -26,7 +26,7 @@ DAILY_REVENUE, CURRENT_STOCK, REFUND_ALERTS = "daily_store_revenue", "current_st
 def start_daily_revenue(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep lines, refunds and net revenue per store and day current from raw sales lines."""
     totals = (
-        read_clean_stream(warehouse.spark, feed, ["store_name", "transaction_date", "transaction_type", "line_amount"])
+        read_clean_stream(warehouse.spark, feed)
         .where(all_filled("transaction_date"))
         .groupBy("store_name", day_of("transaction_date").alias("sale_day"))
         .agg(
@@ -44,13 +44,14 @@ def start_current_stock(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     Of two readings taken at the same moment, the one closer to running out wins.
     """
     is_reading = all_filled("transaction_date", "stock_on_hand", "reorder_threshold")
-    reading = F.struct("transaction_date", (-F.col("stock_on_hand")).alias("scarcity"), "reorder_threshold", "stock_on_hand")
+    scarcity = (-F.col("stock_on_hand")).alias("scarcity")
+    reading = F.struct(F.col("transaction_date").alias("read_at"), scarcity, "reorder_threshold", "stock_on_hand")
     stock = (
         clean_values(comparable_lines(feed.read(warehouse.spark, RAW_SALES_SCHEMA)))
         .groupBy(*SHELF)
         .agg(F.max(F.when(is_reading, reading)).alias("latest"))
         .where(all_filled(*SHELF, "latest"))
-        .select(*SHELF, F.col("latest.transaction_date").alias("read_at"), "latest.stock_on_hand", "latest.reorder_threshold")
+        .select(*SHELF, "latest.read_at", "latest.stock_on_hand", "latest.reorder_threshold")
         .withColumn("needs_reorder", F.col("stock_on_hand") <= F.col("reorder_threshold"))
     )
     return _keep_current(stock, feed, warehouse, CURRENT_STOCK, keys=SHELF)
@@ -87,6 +88,11 @@ def stream_refund_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, start_refund_alerts, Feed.of_table(data_dir, "dim_transactions")).table(REFUND_ALERTS)
 
 
-def _keep_current(changes: DataFrame, feed: Feed, warehouse: Warehouse, table: str, keys: Sequence[str]) -> StreamingQuery:
+def _keep_current(
+    changes: DataFrame, feed: Feed, warehouse: Warehouse, table: str, keys: Sequence[str]
+) -> StreamingQuery:
+    def upsert(batch: DataFrame, publication: Publication) -> None:
+        publication.upsert(table, batch, keys)
+
     warehouse.declare({table: schema_text(changes)})
-    return publish_batches(changes, feed, warehouse, table, lambda batch, publication: publication.upsert(table, batch, keys))
+    return publish_batches(changes, feed, warehouse, table, upsert)

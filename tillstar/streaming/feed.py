@@ -42,9 +42,12 @@ class Feed:
         return cls(f"{literal_path(str(data_dir))}/{{{name}.parquet}}")
 
     def read(self, spark: SparkSession, schema: str, file_format: str = "parquet") -> DataFrame:
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {"maxBytesPerTrigger": self.bytes_per_batch}
-        reader = private_session(spark, _STATE_SETTINGS).readStream.format(file_format).schema(schema)
-        return reader.options(maxFileAge=_ANY_AGE, **limit).load(self.location)
+        reader = private_session(spark, _STATE_SETTINGS).readStream.option("maxFileAge", _ANY_AGE)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        return reader.load(self.location, file_format, schema)
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}

@@ -1,7 +1,5 @@
 """Cleaning raw sales lines as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,21 +12,16 @@ from tillstar.streaming.feed import Feed, publish_batches, replay
 CLEAN_LINES = "clean_lines"
 
 
-def read_clean_stream(spark: SparkSession, feed: Feed, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
-    """The clean ``columns`` of the feed's lines, without those that repeat a line of this or an earlier batch.
+def read_clean_stream(spark: SparkSession, feed: Feed) -> DataFrame:
+    """The feed's lines, cleaned, without those that repeat a line of this or an earlier batch.
 
     A repeat can come at any time, so there is no watermark; only a digest per line is remembered.
     Streaming deduplication does not combine rows before its shuffle. A salted first pass
     therefore thins out a much-repeated line, whose copies would all meet in one task.
     """
     lines = comparable_lines(feed.read(spark, RAW_SALES_SCHEMA))
-    return (
-        clean_values(lines.withColumn("digest", line_digest(lines)))
-        .select("digest", salt(lines, POSITION).alias("salt"), *columns)
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .select(*columns)
-    )
+    tagged = lines.withColumns({"digest": line_digest(lines), "salt": salt(lines, POSITION)})
+    return clean_values(tagged.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])).select(*CLEAN_COLUMNS)
 
 
 def start_clean_lines(feed: Feed, warehouse: Warehouse) -> StreamingQuery:

@@ -33,9 +33,8 @@ def start_upload_intake(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 
 def intake_report(warehouse: Warehouse) -> DataFrame:
     """Each upload's verdict and outcome, with the lines and revenue that the warehouse holds for it."""
-    loaded = (
-        warehouse.table(UPLOADED_LINES).groupBy("upload_id").agg(F.count("*").alias("line_count"), revenue_cents().alias("cents"))
-    )
+    lines = warehouse.table(UPLOADED_LINES)
+    loaded = lines.groupBy("upload_id").agg(F.count("*").alias("line_count"), revenue_cents().alias("cents"))
     return (
         warehouse.table(LEDGER)
         .join(loaded, "upload_id", "left")
