@@ -181,6 +181,8 @@ def test_categories_are_learned_from_the_newest_members_of_training_skus_only(sp
         ("B1", "train", "toys", "toys"),
         ("C1", "missing", None, "home"),
     ]
+    one_category = made_up.write_tables(tmp_path / "one", dim_products=[(1, "B1", None, "Toys"), (2, "C1", "Cup")])
+    assert {row.predicted_category for row in category_imputation(spark, one_category).collect()} == {"toys"}
     untrainable = made_up.write_tables(tmp_path / "other", dim_products=[(1, "B0", None, "Toys")])
     assert category_imputation(spark, untrainable).collect() == [("B0", "test", "toys", None)]
 

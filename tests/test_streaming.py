@@ -14,7 +14,7 @@ from tillstar.plans.refresh import refresh_counts
 from tillstar.plans.uploads import clean_uploads, upload_run_counts
 from tillstar.schema import CELL_COLUMNS
 from tillstar.sources.run_log import run_history
-from tillstar.sources.tables import read_uploads
+from tillstar.sources.tables import read_star, read_uploads
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sql_definitions import definition
 from tillstar.streaming import dashboards, lines, upload_intake
@@ -74,6 +74,20 @@ def test_rows_in_any_order_survive_a_crash(warehouse, inbox, awkward_dir, start,
     assert_same_rows(warehouse.table(table), run_sql(definition(defined), awkward_dir))
 
 
+def test_a_table_stored_as_a_folder_is_streamed_too(spark, tmp_path, awkward_dir):
+    data_dir = tmp_path / "tables 2024"
+    read_star(spark, awkward_dir).transactions.repartition(3).write.parquet(f"{data_dir}/dim_transactions.parquet")
+    alerts = dashboards.stream_refund_alerts(spark, str(data_dir))
+    assert_same_rows(alerts, run_sql(definition("stream_refund_alerts"), awkward_dir))
+
+
+def test_a_table_that_would_stream_wrongly_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        dashboards.stream_refund_alerts(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="glob characters"):
+        dashboards.stream_refund_alerts(spark, made_up.write_tables(tmp_path / "tables [2024]"))
+
+
 def test_a_star_grown_batch_by_batch_equals_one_built_at_once(warehouse, inbox, tmp_path, awkward_dir):
     arriving = sorted(made_up.read_table(awkward_dir, "raw_sales"), key=lambda row: (row["file_no"], row["row_pos"]))
     run_with_a_crash(start_star_append, warehouse, inbox, "raw_sales", arriving)

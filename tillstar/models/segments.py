@@ -15,6 +15,8 @@ from tillstar.sources.tables import read_star
 
 # k-means finds a local optimum, so the best of several starts is kept.
 STARTS = 3
+# A deviation below this is rounding error in a constant measure, and must not be blown up to 1.
+NO_DEVIATION = 1e-12
 
 
 def customer_segments(
@@ -24,27 +26,23 @@ def customer_segments(
 
     The three measures are heavy-tailed, so they are compared as standardised logarithms.
     """
-    logs = {
-        "recency": F.log1p("recency_days"),
-        "frequency": F.log1p("frequency"),
-        "spend": F.log1p(F.greatest(F.col("cents") / 100, F.lit(0.0))),
-    }
-    shoppers, stats = materialize_and_measure(
-        recency_frequency_spend(read_star(spark, data_dir), as_of),
-        shoppers=F.count("*"),
-        **{name: F.stddev_pop(value) for name, value in logs.items()},
+    measures = recency_frequency_spend(read_star(spark, data_dir), as_of)
+    logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "frequency", "monetary")}
+    shoppers, moments = materialize_and_measure(
+        measures.withColumn("monetary", from_hundredths("cents")).drop("cents"),
+        **{name: F.array(F.avg(value), F.stddev_pop(value)) for name, value in logs.items()},
     )
-    segment = F.lit(1)
-    if stats["shoppers"]:
-        # Distances do not depend on the origin, so the points need scaling but no centring.
-        point = F.array(*(value / (stats[name] or 1.0) for name, value in logs.items()))
-        points = shoppers.withColumn("features", array_to_vector(point))
-        shoppers = _best_clustering(points, segments).transform(points)
-        by_spend = shoppers.groupBy("prediction").agg(F.avg("cents").alias("spend")).collect()
-        clusters = [row.prediction for row in sorted(by_spend, key=lambda row: (row.spend, row.prediction))]
-        segment = F.array_position(F.lit(clusters), F.col("prediction")).cast("int")
-    monetary = from_hundredths("cents").alias("monetary")
-    return shoppers.select("customer_email", "recency_days", "frequency", monetary, segment.alias("segment"))
+    if shoppers.isEmpty():
+        return shoppers.withColumn("segment", F.lit(1))
+    coordinates = [
+        (logs[name] - mean) / deviation if deviation > NO_DEVIATION else F.lit(0.0)
+        for name, (mean, deviation) in moments.items()
+    ]
+    points = shoppers.withColumn("features", array_to_vector(F.array(*coordinates)))
+    clustered = _best_clustering(points, segments).transform(points)
+    spend = dict(clustered.groupBy("prediction").avg("monetary").collect())
+    segment = F.array_position(F.lit(sorted(spend, key=spend.get)), F.col("prediction")).cast("int")
+    return clustered.select(*shoppers.columns, segment.alias("segment"))
 
 
 def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:

@@ -73,12 +73,12 @@ def collapse_repeats(comparable: DataFrame, *aggregates: Column, within: Sequenc
 
 def line_digest(comparable: DataFrame) -> Column:
     """32 bytes that two lines share exactly when one repeats the other, for remembering lines compactly."""
+    texts = F.array(*(name for name in _identity(comparable) if name not in NUMBER_COLUMNS))
     # Adding zero turns -0.0 into 0.0, which is equal to it but spelled differently.
-    values = (f"{name} + 0D" if name in NUMBER_COLUMNS else name for name in _identity(comparable))
-    texts = F.expr(f"array({', '.join(f'string({value})' for value in values)})")
-    # Each text is preceded by its length, so that no two different lines run together into the same string.
-    framed = F.transform(texts, lambda text: F.concat_ws(":", F.octet_length(text), text))
-    return F.unhex(F.sha2(F.array_join(framed, ","), 256))
+    numbers = F.transform(F.array(*NUMBER_COLUMNS), lambda number: (number + 0.0).cast("string"))
+    # No text holds the byte FF, and none is empty once missing markers are null, so this spelling is unambiguous.
+    spelled = F.call_function("array_join", F.concat(texts, numbers), F.lit(b"\xff").cast("string"), F.lit(""))
+    return F.unhex(F.sha2(spelled, 256))
 
 
 def clean_values(comparable: DataFrame) -> DataFrame:

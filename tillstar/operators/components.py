@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.salting import with_group_totals
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,29 +16,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each edge is a ``node`` and a smaller ``root`` that it is linked to.
     """
-    edges = materialize(edges.select("node", "root").distinct())
-    while not _is_settled(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    while True:
+        edges = materialize(edges.select("node", "root").distinct())
+        # The edges form stars once every node that has a smaller neighbour has no other edge.
+        nodes, found = materialize_and_measure(_smallest_neighbours(edges), unsettled=F.count_if(F.col("edges") > 1))
+        if not found["unsettled"]:
+            return edges
+        edges = _small_star(_large_star(edges, nodes))
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """For each ``id`` that has a smaller neighbour: the ``smallest`` one, and its number of ``edges``."""
+    return (
+        edges.withColumn("id", F.explode(F.array("node", "root")))
+        .groupBy("id")
+        .agg(F.min("root").alias("smallest"), F.count("*").alias("edges"))
+        .where(F.col("smallest") < F.col("id"))
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Point each node past its ``root``, to that one's own smallest neighbour."""
-    smallest = materialize(edges.groupBy(F.col("node").alias("parent")).agg(F.min("root").alias("grandparent")))
-    return edges.join(smallest, F.col("root") == F.col("parent"), "left").select(
-        "node", F.coalesce("grandparent", "root").alias("root")
-    )
+    onward = edges.join(nodes, F.col("root") == F.col("id"), "left")
+    return onward.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all the smaller nodes it points to, to the smallest of them."""
     linked = with_group_totals(edges, ["node"], "root", smallest=F.min("root"))
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return linked.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
-
-
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether the edges form stars: no node has two roots, and no root has a root."""
-    ends = edges.unpivot([], ["node", "root"], "end", "id")
-    per_id = ends.groupBy("id").agg(F.count_if(F.col("end") == "node").alias("roots"), F.count("*").alias("edges"))
-    return per_id.where((F.col("roots") > 0) & (F.col("edges") > 1)).isEmpty()
+    return linked.select(node.alias("node"), F.col("smallest").alias("root"))

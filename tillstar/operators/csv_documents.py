@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
 from tillstar.functions.text import MISSING_MARKERS
-from tillstar.operators.cleaning import mark_missing
 from tillstar.schema import CELL_COLUMNS, EXTRA_CELLS
 
 OK = "ok"
@@ -44,7 +43,7 @@ def read_documents(documents: DataFrame, check_widths: bool = True) -> DataFrame
     Cells are found by header name, the first of a repeated name. Short records are padded with
     nulls, and missing markers become null. Long records get through only without ``check_widths``.
     """
-    header, fields = F.col("_header"), F.col("_fields")
+    header = F.col("_header")
     numbered = F.transform(header, lambda name, index: F.struct(name.alias("name"), index.alias("index")))
     loadable_records = F.posexplode(F.when(F.col("_verdict") == OK, _data_records())).alias("_index", "_record")
     others = _other_columns(documents)
@@ -54,15 +53,16 @@ def read_documents(documents: DataFrame, check_widths: bool = True) -> DataFrame
         .withColumn("_spare", F.array_sort(F.filter(numbered, lambda each: ~F.array_contains("_bound", each["index"]))))
         .select(*others, "_bound", "_spare", loadable_records)
         .withColumn("_fields", csv_text.split_fields(F.col("_record")))
+        .withColumn("_cells", F.transform("_bound", _cell_at))
     )
-    cells = records.select(
+    spare = F.transform("_spare", lambda each: F.struct(each["name"], _cell_at(each["index"]).alias("value")))
+    return records.select(
         *others,
         (F.col("_index") + 1).cast("bigint").alias("record_no"),
-        *(F.expr(f"get(_fields, get(_bound, {index})) AS {name}") for index, name in enumerate(CELL_COLUMNS)),
-        _filled_cells(F.col("_spare"), fields).alias(EXTRA_CELLS),
-        (F.size(fields) > F.size("_bound") + F.size("_spare")).alias("is_long"),
+        *(F.expr(f"get(_cells, {index}) AS {name}") for index, name in enumerate(CELL_COLUMNS)),
+        F.filter(spare, lambda cell: cell["value"].isNotNull()).alias(EXTRA_CELLS),
+        (F.size("_fields") > F.size("_bound") + F.size("_spare")).alias("is_long"),
     )
-    return mark_missing(cells)
 
 
 def _inspect(documents: DataFrame, check_widths: bool) -> DataFrame:
@@ -82,10 +82,10 @@ def _inspect(documents: DataFrame, check_widths: bool) -> DataFrame:
     )
 
 
-def _filled_cells(columns: Column, fields: Column) -> Column:
-    """(name, value) for those of ``columns`` that hold a value."""
-    cells = F.transform(columns, lambda c: F.struct(c["name"].alias("name"), F.get(fields, c["index"]).alias("value")))
-    return F.filter(cells, lambda cell: ~cell["value"].isin(*MISSING_MARKERS))
+def _cell_at(index: Column) -> Column:
+    """A field of the record; null if the record ends before it or it is a missing marker."""
+    field = F.get("_fields", index)
+    return F.when(~field.isin(*MISSING_MARKERS), field)
 
 
 def _data_records() -> Column:

@@ -66,24 +66,34 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Order, value: Column,
     """
     blocks = _ordered_blocks(rows, [*keys, *order])
     key = F.struct(*keys)
-    last_in_block = F.max_by(F.struct(key.alias("key"), value.alias("value")), F.when(value.isNotNull(), F.col(_PLACE)))
-    earlier_blocks = Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per shuffle partition, however many rows or keys there are.
-    handed_on = (
-        blocks.groupBy(_BLOCK)
-        .agg(last_in_block.alias("last"))
-        .select(_BLOCK, F.last("last", ignorenulls=True).over(earlier_blocks).alias("_carry"))
-    )
     earlier_rows = Window.partitionBy(_BLOCK, *keys).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.when(F.col("_carry.key") == key, F.col("_carry.value"))
     return (
         blocks.withColumn(name, F.last(value, ignorenulls=True).over(earlier_rows))
-        .join(F.broadcast(handed_on), _BLOCK)
+        # There is one carry per shuffle partition, however many rows or keys there are.
+        .join(F.broadcast(_carries(blocks, key, value)), _BLOCK)
         .withColumn(name, F.coalesce(name, carried))
         .drop(_BLOCK, _PLACE, "_carry")
     )
 
 
+def _carries(blocks: DataFrame, key: Column, value: Column) -> DataFrame:
+    """Per block, ``_carry``: its first key, the only one that can have earlier rows, and that key's last value."""
+    entering = F.min_by(key, _PLACE)
+    leaving = F.max_by(F.struct(key.alias("key"), value.alias("value")), F.when(value.isNotNull(), F.col(_PLACE)))
+    borders = F.array(F.struct(entering.alias("key"), F.lit(None).alias("value")), leaving)
+    so_far = Window.partitionBy("border.key").orderBy(_BLOCK, "is_end")
+    carry = F.struct("border.key", F.last("border.value", ignorenulls=True).over(so_far).alias("value"))
+    return (
+        blocks.groupBy(_BLOCK)
+        .agg(borders.alias("borders"))
+        .select(_BLOCK, F.posexplode("borders").alias("is_end", "border"))
+        .withColumn("_carry", carry)
+        .where(F.col("is_end") == 0)
+        .select(_BLOCK, "_carry")
+    )
+
+
 def _ordered_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Add each row's block and its place in it, from 0.
 

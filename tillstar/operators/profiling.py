@@ -6,7 +6,7 @@ shuffles a few rows per task and its code does not grow with the number of colum
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import is_integer, is_number, parse_number
@@ -65,26 +65,7 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Without a numeric column, an empty frame still gives the result its schema.
     cells = cells_by_column(rows, numeric) if numeric else cells_by_column(rows, columns).where(F.lit(False))
     values = cells.select("column_name", parse_number(F.col("cell")).alias("value"))
-    frequencies = values.where(F.abs("value") < float("inf")).groupBy("column_name", "value").count()
-
-    # Ranks run on through all columns, so a column's own ranks start after those before it.
-    ranked = running_totals(frequencies, ["column_name", "value"], rank_end=F.col("count"))
-    totals = frequencies.groupBy("column_name").agg(
-        F.sum("count").alias("value_count"), (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean")
-    )
-    ranks_before = F.sum("value_count").over(Window.orderBy("column_name")) - F.col("value_count")
-    squares = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("count"))
-    profile = (
-        ranked.join(F.broadcast(totals.withColumn("ranks_before", ranks_before)), "column_name")
-        .withColumn("rank_end", F.col("rank_end") - F.col("ranks_before"))
-        .groupBy("column_name", "value_count", "mean")
-        .agg(
-            F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("std_dev"),
-            F.min("value").alias("min_value"),
-            *(_interpolated_quantile(share).alias(name) for name, share in QUARTILES.items()),
-            F.max("value").alias("max_value"),
-        )
-    )
+    profile = _summarize(values.where(F.abs("value") < float("inf")).groupBy("column_name", "value").count())
     return _for_every(numeric, profile).fillna({"value_count": 0})
 
 
@@ -102,6 +83,29 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _for_every(columns, profile).fillna({"filled_cells": 0, "distinct_estimate": 0})
 
 
+def _summarize(frequencies: DataFrame) -> DataFrame:
+    """Statistics from each distinct value's count. ``percentile`` would gather a column's values in one task."""
+    value, count = F.col("value"), F.col("count")
+    ranked = running_totals(frequencies, ["column_name", "value"], rank_end=count)
+    per_column = ranked.groupBy("column_name").agg(
+        F.sum(count).alias("value_count"),
+        (F.sum(value * count) / F.sum(count)).alias("mean"),
+        F.min(F.col("rank_end") - count).alias("first_rank"),
+    )
+    squares = F.sum(F.pow(value - F.col("mean"), 2) * count)
+    return (
+        ranked.join(F.broadcast(per_column), "column_name")
+        .withColumn("rank_end", F.col("rank_end") - F.col("first_rank"))
+        .groupBy("column_name", "value_count", "mean")
+        .agg(
+            F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("std_dev"),
+            F.min(value).alias("min_value"),
+            *(_interpolated_quantile(share).alias(name) for name, share in QUARTILES.items()),
+            F.max(value).alias("max_value"),
+        )
+    )
+
+
 def _interpolated_quantile(share: float) -> Column:
     """Aggregate over distinct values, each of which takes the ranks up to but excluding ``rank_end``."""
     position = (F.col("value_count") - 1) * share

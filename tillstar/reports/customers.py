@@ -1,6 +1,6 @@
 """Customer members: ranking them, sharing them safely, and finding those that belong together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import from_hundredths
@@ -18,19 +18,27 @@ _NO_NAME = ("", UNKNOWN_NAME)
 def top_customers_page(spark: SparkSession, data_dir: str, page: int = 2, page_size: int = 20) -> DataFrame:
     """One page of the members with an email, ranked by net revenue, then last name, then key.
 
-    Each task keeps only the rows up to the end of the page, and only those are numbered.
+    Each task keeps only the rows up to the end of the page, and only the page itself is gathered.
     """
-    order = [F.desc("cents"), ascii_lower(F.col("customer_last_name")), F.col("customer_id")]
+    order = [-F.col("cents"), ascii_lower(F.col("customer_last_name")), F.col("customer_id")]
+    member = F.struct(*order, "customer_last_name", "customer_email", "cents")
+    skipped = (page - 1) * page_size
     return (
         read_star(spark, data_dir)
         .totals_with("customer_last_name", "customer_email")
         .where(F.col("customer_email") != "")
         .orderBy(*order)
-        .limit(page * page_size)
-        .withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        .where(F.col("position") > (page - 1) * page_size)
-        .withColumn("revenue", from_hundredths("cents"))
-        .select("position", "customer_id", "customer_last_name", "customer_email", "revenue")
+        .offset(skipped)
+        .limit(page_size)
+        .agg(F.sort_array(F.collect_list(member)).alias("page"))
+        .select(F.posexplode("page").alias("place", "member"))
+        .select(
+            (F.col("place") + skipped + 1).cast("bigint").alias("position"),
+            "member.customer_id",
+            "member.customer_last_name",
+            "member.customer_email",
+            from_hundredths("member.cents").alias("revenue"),
+        )
     )
 
 

@@ -1,5 +1,6 @@
 """Session settings, and running independent Spark jobs side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -18,7 +19,7 @@ TUNING = {
     # Split the hot key of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles longer methods, and cleaning 29 columns in one would exceed this.
+    # The JVM never compiles a longer method, so Spark should split a wide stage rather than generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -28,15 +29,23 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tillstar").config(map={**TUNING, **(settings or {})})
+    """Start a tuned session. Under ``spark-submit``, the master and memory given to that apply."""
+    # Launched by Python itself, Spark would get one gigabyte for all cores together.
+    memory = {} if "PYSPARK_GATEWAY_PORT" in os.environ else {"spark.driver.memory": f"{os.cpu_count()}g"}
+    builder = SparkSession.builder.appName("tillstar").config(map={**TUNING, **memory, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of ``spark`` with its own views and with ``settings`` on top of the inherited ones."""
     sibling = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    changed = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    # Keys outside ``spark.`` are file system options.
+    inherited = {key: value for key, value in changed if spark.conf.isModifiable(key) or not key.startswith("spark.")}
     for key, value in {**inherited, **settings}.items():
         sibling.conf.set(key, value)
     return sibling

@@ -3,29 +3,33 @@
 Spark's CSV source gives a whole file to one task as soon as cells may hold line breaks, because
 a reader that starts in the middle cannot know whether it is inside quotes. Here a large file is
 scanned in parallel and gathered into chunks of lines. Each chunk says how it would end from
-either starting state, and a pass over these few flags settles where the records really begin.
+either starting state, and a scan over these flags alone settles where the records really begin.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import ends_inside_quotes, first_record
+from tillstar.operators.ordering import look_back, running_totals
+from tillstar.operators.salting import with_group_totals
 from tillstar.sources.scratch import materialize
 
 _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
+# Parquet would otherwise buffer hundreds of chunks before it writes or hands out any.
+_LARGE_ROWS = {"parquet.block.size": 2 << 20, "parquet.page.size.row.check.min": 1}
 
 
 @dataclass(frozen=True)
 class Cutting:
     """A plain file of up to ``whole_file_bytes`` is one part; others are cut every ``lines_per_chunk`` lines.
 
-    The default is about 5 MB of sales lines, and a prime so that records of any fixed height soon meet a cut.
+    The default is about 300 KB of sales lines, and a prime so that records of any fixed height soon meet a cut.
     """
 
     whole_file_bytes: int = 16 << 20
-    lines_per_chunk: int = 16_381
+    lines_per_chunk: int = 1021
 
 
 def read_parts(spark: SparkSession, location: str, cutting: Cutting) -> DataFrame:
@@ -54,7 +58,7 @@ def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
         "stays_open": ends_inside_quotes(F.concat(F.lit('"'), content)),
         "has_text": content.rlike(r"[^ \t\r\n]"),
     }
-    return materialize(chunks.withColumns(flags))
+    return materialize(chunks.withColumns(flags), _LARGE_ROWS)
 
 
 def _align_to_records(chunks: DataFrame) -> DataFrame:
@@ -62,18 +66,17 @@ def _align_to_records(chunks: DataFrame) -> DataFrame:
 
     Only those few chunks and each file's first are regrouped; the rest are parts as they stand.
     """
-    first_part = F.min(F.when(F.col("has_text"), F.col("part"))).over(Window.partitionBy("file"))
     regrouped = materialize(
-        _assign_parts(chunks)
-        .withColumn("has_header", F.col("part") == first_part)
-        .withColumn("is_shared", F.count("*").over(Window.partitionBy("file", "part")) > 1)
-        .where("has_header OR is_shared")
-        .select("file", "chunk", "part", "has_header")
+        _assign_parts(chunks.drop("content"))
+        .where(F.col("has_header") | (F.col("chunk") != F.col("part")))
+        .select("file", "part", "has_header", F.explode(F.array("chunk", "part")).alias("chunk"))
+        .distinct()
     )
     joined = materialize(
         chunks.join(regrouped, ["file", "chunk"])
         .groupBy("file", "part", "has_header")
-        .agg(_concatenate("chunk", F.col("content")).alias("content"))
+        .agg(_concatenate("chunk", F.col("content")).alias("content")),
+        _LARGE_ROWS,
     )
     headers = materialize(joined.where("has_header").select("file", first_record(F.col("content")).alias("header")))
     untouched = chunks.join(regrouped, ["file", "chunk"], "left_anti").select(
@@ -83,21 +86,29 @@ def _align_to_records(chunks: DataFrame) -> DataFrame:
     return joined.unionByName(untouched).join(headers, "file", "left").select("file", "part", content.alias("content"))
 
 
-def _assign_parts(chunks: DataFrame) -> DataFrame:
-    """Add ``part``: the latest chunk, up to this one, that starts outside quotes.
+def _assign_parts(flags: DataFrame) -> DataFrame:
+    """Add ``part``, the latest chunk up to this one that starts outside quotes, and whether it ``has_header``.
 
-    A chunk either keeps the quoting state, flips it, or ends the same way from both states. So
-    the state at a cut is that left by the last chunk of the third kind, flipped once per flip since.
-    The window sees a few flags per chunk, never the text.
+    A chunk either keeps the quoting state, flips it, or ends the same way from both states. So the
+    state at a cut is the one left by the last chunk of the third kind, or else by the start of the
+    file, flipped once for each flip since.
     """
-    in_order = Window.partitionBy("file").orderBy("chunk")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
-    settled = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
+    chunk, opens, stays_open, flipped = map(F.col, ("chunk", "opens", "stays_open", "flipped"))
+    flips = (opens & ~stays_open).cast("int")
+    counted = running_totals(flags, ["file", "chunk"], flips_so_far=flips)
+    located = with_group_totals(
+        counted.withColumn("flipped", (F.col("flips_so_far") - flips) % 2 == 1),
+        ["file"],
+        chunk,
+        flipped_at_start=F.min_by(flipped, chunk),
+        header_chunk=F.min(F.when(F.col("has_text"), chunk)),
+    )
+    settled = look_back(located, ["file"], [chunk], F.when(opens == stays_open, opens != flipped), "settled")
+    own_start = F.when(F.coalesce("settled", "flipped_at_start") == flipped, chunk)
     return (
-        chunks.withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1)
-        .withColumn("starts_outside", F.coalesce(settled, F.lit(False)) == flipped)
-        .withColumn("part", F.max(F.when(F.col("starts_outside"), F.col("chunk"))).over(in_order))
+        look_back(settled, ["file"], [chunk], own_start, "earlier_start")
+        .withColumn("part", F.coalesce(own_start, "earlier_start"))
+        .withColumn("has_header", F.col("part") == F.col("header_chunk"))
     )
 
 

@@ -5,9 +5,8 @@ also columnar and of known size, so later steps read only their columns and Spar
 whether it is small enough to broadcast.
 """
 
-import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -15,12 +14,13 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillstar.session import is_single_machine
 from tillstar.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
-_application_folders: dict[str, TemporaryFolder] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
     return context.getCheckpointDir()
@@ -52,11 +52,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, parquet_options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them as read from a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,7 +68,7 @@ def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = TemporaryFolder(spark, shared_folder(spark))
-    return _application_folders[application]
+    application, parent = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, parent) not in _application_folders:
+        _application_folders[application, parent] = TemporaryFolder(spark, parent)
+    return _application_folders[application, parent]

@@ -17,7 +17,7 @@ from tillstar.functions.nulls import all_filled
 from tillstar.operators.cleaning import clean_values, comparable_lines, is_refund
 from tillstar.schema import RAW_SALES_SCHEMA, SHELF, STAR_SCHEMAS
 from tillstar.sources.warehouse import Publication, Warehouse, schema_text
-from tillstar.streaming.feed import Feed, publish_batches, replay
+from tillstar.streaming.feed import Feed, publish_batches, replay, table_feed
 from tillstar.streaming.lines import read_clean_stream
 
 DAILY_REVENUE, CURRENT_STOCK, REFUND_ALERTS = "daily_store_revenue", "current_stock", "refund_alerts"
@@ -75,17 +75,17 @@ def start_refund_alerts(feed: Feed, warehouse: Warehouse, min_refunds: int = 3,
 
 def stream_daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue table after all of ``raw_sales`` has arrived."""
-    return replay(spark, start_daily_revenue, Feed.of_table(data_dir, "raw_sales")).table(DAILY_REVENUE)
+    return replay(spark, start_daily_revenue, table_feed(spark, data_dir, "raw_sales")).table(DAILY_REVENUE)
 
 
 def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stock table after all of ``raw_sales`` has arrived."""
-    return replay(spark, start_current_stock, Feed.of_table(data_dir, "raw_sales")).table(CURRENT_STOCK)
+    return replay(spark, start_current_stock, table_feed(spark, data_dir, "raw_sales")).table(CURRENT_STOCK)
 
 
 def stream_refund_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts table after all of ``dim_transactions`` has arrived."""
-    return replay(spark, start_refund_alerts, Feed.of_table(data_dir, "dim_transactions")).table(REFUND_ALERTS)
+    return replay(spark, start_refund_alerts, table_feed(spark, data_dir, "dim_transactions")).table(REFUND_ALERTS)
 
 
 def _keep_current(

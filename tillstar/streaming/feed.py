@@ -1,13 +1,13 @@
 """Reading a folder of arriving files, and applying each micro-batch to a warehouse exactly once."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstar.session import private_session
+from tillstar.session import is_single_machine, private_session
+from tillstar.sources.folders import Folder, literal_path
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.warehouse import Publication, Warehouse
 
@@ -29,6 +29,7 @@ class Feed:
 
     With ``poll_seconds`` a job keeps watching. Without, it takes what is there and stops; started
     again, it goes on from where it was. ``files_per_batch``, if set, replaces ``bytes_per_batch``.
+    Keep brackets and other glob characters out of the files' paths: Spark reads a batch once more for each such file.
     """
 
     location: str
@@ -36,13 +37,8 @@ class Feed:
     files_per_batch: int | None = None
     bytes_per_batch: int = 256 << 30
 
-    @classmethod
-    def of_table(cls, data_dir: str, name: str) -> "Feed":
-        """An input table as a feed. The glob lets Spark watch it whether it is one file or a folder."""
-        return cls(f"{literal_path(str(data_dir))}/{{{name}.parquet}}")
-
     def read(self, spark: SparkSession, schema: str, file_format: str = "parquet") -> DataFrame:
-        reader = private_session(spark, _STATE_SETTINGS).readStream.option("maxFileAge", _ANY_AGE)
+        reader = _streaming_session(spark).readStream.option("maxFileAge", _ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
@@ -54,11 +50,6 @@ class Feed:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def literal_path(path: str) -> str:
-    """Escape the characters that Spark would read as a glob."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
-
-
 def checkpoint_of(warehouse: Warehouse, job: str) -> str:
     """A job's progress is kept beside the tables that it feeds, so that the two stay together."""
     return warehouse.folder.path(f"_checkpoints/{job}")
@@ -89,3 +80,22 @@ def replay(spark: SparkSession, start: Callable[[Feed, Warehouse], StreamingQuer
     warehouse = Warehouse.in_scratch(spark)
     start(feed, warehouse).awaitTermination()
     return warehouse
+
+
+def table_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
+    """An input table as a feed, whether it is one file or a folder."""
+    folder, table = Folder(spark, data_dir), f"{name}.parquet"
+    if literal_path(folder.location) != folder.location:
+        raise ValueError(f"Cannot stream from {data_dir}, because its path has glob characters")
+    if not folder.holds(table):
+        raise FileNotFoundError(folder.path(table))
+    # Spark watches folders and globs but not single files, so the name is made a glob of one choice.
+    return Feed(folder.path(f"{{{table}}}"))
+
+
+def _streaming_session(spark: SparkSession) -> SparkSession:
+    """Each shuffle partition is a state store, and Spark's default of 200 is far too many for one machine."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return private_session(spark, settings)

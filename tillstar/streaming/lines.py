@@ -7,7 +7,7 @@ from tillstar.operators.cleaning import clean_values, comparable_lines, line_dig
 from tillstar.operators.salting import salt
 from tillstar.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, POSITION, RAW_SALES_SCHEMA
 from tillstar.sources.warehouse import Publication, Warehouse
-from tillstar.streaming.feed import Feed, publish_batches, replay
+from tillstar.streaming.feed import Feed, publish_batches, replay, table_feed
 
 CLEAN_LINES = "clean_lines"
 
@@ -36,4 +36,4 @@ def start_clean_lines(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of clean lines after all of ``raw_sales`` has arrived."""
-    return replay(spark, start_clean_lines, Feed.of_table(data_dir, "raw_sales")).table(CLEAN_LINES)
+    return replay(spark, start_clean_lines, table_feed(spark, data_dir, "raw_sales")).table(CLEAN_LINES)
