@@ -102,6 +102,14 @@ def test_merging_keeps_old_keys_and_a_retry_adds_nothing(spark, warehouse):
     assert keys == [(1, 1, 1, 1, 1), (2, 2, 1, 1, 2), (3, 2, 1, 1, 3), (4, 1, 1, 1, 2), (5, 3, 1, 1, 1)]
 
 
+def test_a_merge_can_be_repeated_once_the_tables_were_replaced(spark, warehouse, empty_dir):
+    lines = clean_lines(made_up.raw_frame(spark, [line()]))
+    loads.merge_lines(warehouse, lines)
+    loads.load_tables(warehouse, read_star(spark, empty_dir).tables())
+    loads.merge_lines(warehouse, lines)
+    assert warehouse.table("sales").select(*SALE_KEYS).collect() == [(1, 1, 1, 1, 1)]
+
+
 def test_upserting_the_same_customers_twice_changes_nothing_more(spark, warehouse, awkward_dir):
     lines = clean_lines(
         made_up.raw_frame(spark, [line(), line(customer_email="buyer1@example.com", customer_city=None)])

@@ -19,7 +19,6 @@ from tillstar.schema import (
     POSITION,
     PRODUCTS,
     STAR_COLUMNS,
-    STAR_KEYS,
     STORES,
     TRANSACTIONS,
     Dimension,
@@ -37,20 +36,19 @@ def build_star(lines: DataFrame) -> Star:
     return Star(*tables, sales=build_fact(lines, dict(zip(DIMENSIONS, tables))))
 
 
-def star_additions(lines: DataFrame, existing: Star) -> Star:
+def star_additions(lines: DataFrame, existing: Star, highest_keys: Mapping[str, int]) -> Star:
     """The rows that ``lines`` add to each table of an existing star.
 
-    Known members keep their keys. New members and sales are numbered after the highest key so far.
+    Known members keep their keys. New members and sales are numbered after their table's highest key.
     """
-    highest = dict(existing.summarize(lambda name, rows: rows.agg(F.max(STAR_KEYS[name]).alias("key"))).collect())
     stored = replace(existing, transactions=existing.transactions.where(dated_like(lines))).tables()
 
     def resolve(dimension: Dimension) -> DataFrame:
-        return _resolve_members(lines, dimension, stored[dimension.name], highest[dimension.name] or 0)
+        return _resolve_members(lines, dimension, stored[dimension.name], highest_keys[dimension.name])
 
     members = dict(zip(DIMENSIONS, concurrently(lines.sparkSession, resolve, DIMENSIONS)))
     added = [rows.where("is_new").drop("is_new") for rows in members.values()]
-    return Star(*added, sales=build_fact(lines, members, after=highest["sales"] or 0))
+    return Star(*added, sales=build_fact(lines, members, after=highest_keys["sales"]))
 
 
 def build_dimension(lines: DataFrame, dimension: Dimension) -> DataFrame:

@@ -6,12 +6,11 @@ from typing import Any
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.schema import STAR_COLUMNS, STAR_KEYS
-from tillstar.session import concurrently, private_session
+from tillstar.session import SPARK_ERRORS, concurrently, private_session
 from tillstar.sources.scratch import scratch_path
 from tillstar.sources.tables import read_console_requests, read_star
 
@@ -22,7 +21,6 @@ REJECTED_MESSAGE = "Only SELECT queries are allowed"
 _CODE_RUNNERS = (".CallMethodViaReflection", ".TryReflect", ".ScriptTransformation")
 # No reading files by path, and no expanding ${env:NAME} into the query text.
 _SESSION_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
-_SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _OUTCOME_SCHEMA = pa.schema(
     {
         "request_ids": pa.list_(pa.int64()),
@@ -65,7 +63,7 @@ class Console:
             raise QueryError("rejected", REJECTED_MESSAGE)
         try:
             result = self._session.sql(statement)
-        except _SPARK_ERRORS as error:
+        except SPARK_ERRORS as error:
             raise QueryError("error", _summary(error)) from error
         if any(map(_reaches_outside, _plan_nodes(result))):
             raise QueryError("error", f"A query may only read {', '.join(STAR_COLUMNS)} and may not run external code")
@@ -76,7 +74,7 @@ class Console:
         try:
             result = self.query(text)
             rows = [row.cells for row in as_text_cells(result).take(max_rows + 1)]
-        except (QueryError, *_SPARK_ERRORS) as error:
+        except (QueryError, *SPARK_ERRORS) as error:
             return {"error": _summary(error)}
         shown = rows[:max_rows]
         return {"columns": result.columns, "rows": shown, "row_count": len(shown), "truncated": len(rows) > max_rows}
@@ -136,7 +134,7 @@ def _run_requests(spark: SparkSession, data_dir: str, deliver: Callable[[DataFra
             outcome = {"status": "ok", "column_names": result.columns, "row_count": counted.get.get("rows", 0)}
         except QueryError as error:
             outcome = {"status": error.status, "message": str(error)}
-        except _SPARK_ERRORS as error:
+        except SPARK_ERRORS as error:
             outcome = {"status": "error", "message": _summary(error)}
         return {"request_ids": request.ids, **outcome}
 

@@ -48,9 +48,10 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     with scratch_scope(warehouse.spark), warehouse.publishing() as publication:
         checksum = F.bit_xor(F.xxhash64(*lines.columns))
         stored, content = materialize_and_measure(lines, lines=F.count("*"), checksum=checksum)
-        if not publication.claim("export-{lines}-{checksum}".format(**content)):
+        if not publication.claim("sales", "export-{lines}-{checksum}".format(**content)):
             return dict.fromkeys(STAR_SCHEMAS, 0)
-        return publication.load_all(star_additions(stored, publication.star()).tables(), mode="append")
+        additions = star_additions(stored, publication.star(), publication.highest_keys())
+        return publication.load_all(additions.tables(), mode="append")
 
 
 def start_customer_master(warehouse: Warehouse, customers: DataFrame) -> None:

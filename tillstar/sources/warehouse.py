@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.schema import STAR_COLUMNS
+from tillstar.schema import STAR_KEYS
 from tillstar.session import concurrently
 from tillstar.sources.folders import Folder
 from tillstar.sources.scratch import scratch_path
@@ -42,22 +42,26 @@ class ConcurrentLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """``folders`` gives the rows in each folder, oldest first. With ``keys``, a newer row replaces an older one."""
+    """What a version file says of one table. Replacing the table starts all of it afresh."""
 
     schema: str
-    folders: dict[str, int] = field(default_factory=dict)
-    keys: list[str] = field(default_factory=list)
     file_format: str = "parquet"
+    # The label of the load that created the table or last replaced it.
+    origin: str | None = None
+    # The rows in each of its folders, oldest first.
+    folders: dict[str, int] = field(default_factory=dict)
+    # Columns on which a row in a newer folder replaces one in an older folder.
+    upsert_keys: list[str] = field(default_factory=list)
+    # The last batch taken in from each feed.
+    batches: dict[str, int] = field(default_factory=dict)
+    # For a table of the star, so that new keys can be given out without a scan.
+    highest_key: int | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """``label`` says what published it; ``applied`` holds the last batch taken from each feed."""
-
     number: int = 0
-    label: str | None = None
     tables: dict[str, StoredTable] = field(default_factory=dict)
-    applied: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -83,7 +87,7 @@ class Warehouse:
         if not number:
             return Version()
         stored = json.loads(self._versions.read_text(_version_file(number)))
-        return Version(**{**stored, "tables": {name: StoredTable(**table) for name, table in stored["tables"].items()}})
+        return Version(number, {name: StoredTable(**table) for name, table in stored["tables"].items()})
 
     def table(self, name: str, version: Version | None = None) -> DataFrame:
         """The table as it is now. Later loads do not change the returned frame."""
@@ -94,14 +98,14 @@ class Warehouse:
         reader = self.spark.read.format(table.file_format).schema(table.schema)
         reader = reader.options(**_FORMAT_OPTIONS[table.file_format])
         paths = [self.folder.path(folder) for folder in table.folders]
-        if table.keys and len(paths) > 1:
-            return _newest_per_key([reader.load(path) for path in paths], table.keys)
+        if table.upsert_keys and len(paths) > 1:
+            return _newest_per_key([reader.load(path) for path in paths], table.upsert_keys)
         return reader.load(paths)
 
     def star(self, version: Version | None = None) -> Star:
         """The five star tables, all from the same version."""
         version = version or self.version()
-        return Star(**{name: self.table(name, version) for name in STAR_COLUMNS})
+        return Star(**{name: self.table(name, version) for name in STAR_KEYS})
 
     def appended_since(self, earlier: Version, name: str) -> DataFrame:
         """The rows appended to a table after ``earlier``. Older files are not read."""
@@ -135,37 +139,42 @@ class Warehouse:
     def publishing(self, label: str | None = None) -> Iterator["Publication"]:
         """Publish all changes made in the block at once when it ends, or none if it raises."""
         base = self.version()
-        draft = Version(base.number + 1, label, dict(base.tables), dict(base.applied))
-        yield Publication(self, draft)
-        self._publish(base, draft)
-
-    def _publish(self, base: Version, draft: Version) -> None:
-        """Put what ``draft`` changed on top of the newest version, which loads of other tables may have advanced."""
-        tables, applied = _changes(base.tables, draft.tables), _changes(base.applied, draft.applied)
-        while tables or applied:
+        draft = Version(base.number + 1, dict(base.tables))
+        yield Publication(self, draft, label)
+        self._publish(base, _changed_tables(base, draft))
+
+    def _publish(self, base: Version, changed: dict[str, StoredTable]) -> None:
+        """Put the changes on top of the newest version, which loads of other tables may have moved past ``base``."""
+        while changed:
             newest = self.version()
-            if clashes := sorted(_changes(base.tables, newest.tables).keys() & tables.keys()):
+            if clashes := sorted(_changed_tables(base, newest).keys() & changed.keys()):
                 raise ConcurrentLoadError(f"{', '.join(clashes)} in {self.folder.location} changed during the load")
-            version = Version(newest.number + 1, draft.label, newest.tables | tables, newest.applied | applied)
+            version = Version(newest.number + 1, newest.tables | changed)
             with suppress(FileExistsError):
                 self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
                 return
 
 
+@dataclass(frozen=True)
 class Publication:
     """The next version of a warehouse while it is being written."""
 
-    def __init__(self, warehouse: Warehouse, draft: Version):
-        self.warehouse = warehouse
-        self.draft = draft
+    warehouse: Warehouse
+    draft: Version
+    label: str | None
 
-    def claim(self, feed: str, batch: int = 0) -> bool:
-        """Record that this version takes in ``batch`` of ``feed``. False if an earlier version already did."""
-        if self.draft.applied.get(feed, -1) >= batch:
+    def claim(self, name: str, feed: str, batch: int = 0) -> bool:
+        """Record that the table takes in ``batch`` of ``feed`` with this version. False if it already has."""
+        table = self.draft.tables[name]
+        if table.batches.get(feed, -1) >= batch:
             return False
-        self.draft.applied[feed] = batch
+        self.draft.tables[name] = replace(table, batches={**table.batches, feed: batch})
         return True
 
+    def highest_keys(self) -> dict[str, int]:
+        """The highest key in each table of the star; 0 for an empty one."""
+        return {name: self.draft.tables[name].highest_key or 0 for name in STAR_KEYS}
+
     def table(self, name: str) -> DataFrame:
         return self.warehouse.table(name, self.draft)
 
@@ -195,7 +204,7 @@ class Publication:
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> int:
         """Swap the table for ``rows``, stored as ``parquet`` or ``json``, and return their number."""
-        return self._add_folder(name, StoredTable(schema_text(rows), file_format=file_format), rows, partition_by)
+        return self._add_folder(name, StoredTable(schema_text(rows), file_format, self.label), rows, partition_by)
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by ``keys``, which must be unique within ``changes``.
@@ -204,7 +213,7 @@ class Publication:
         up in many folders, so a small change to a large table stays cheap.
         """
         table = self.draft.tables.setdefault(name, StoredTable(schema_text(changes)))
-        self._add_folder(name, replace(table, keys=list(keys)), self._conform(name, changes))
+        self._add_folder(name, replace(table, upsert_keys=list(keys)), self._conform(name, changes))
         oldest, *newer = self.draft.tables[name].folders.values() or [0]
         if sum(newer) > oldest or len(newer) >= MAX_UPSERT_FOLDERS:
             self.compact(name)
@@ -221,11 +230,16 @@ class Publication:
 
     def _add_folder(self, name: str, table: StoredTable, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         folder = f"tables/{name}-{uuid4().hex}"
+        own_key = F.col(STAR_KEYS[name]) if STAR_KEYS.get(name) in rows.columns else F.lit(None)
+        highest_key = F.greatest(F.max(own_key.cast("bigint")), F.lit(table.highest_key))
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-        writer.save(self.warehouse.folder.path(folder), table.file_format, **_FORMAT_OPTIONS[table.file_format])
-        row_count = written.get.get("rows", 0)
-        self.draft.tables[name] = replace(table, folders={**table.folders, folder: row_count}) if row_count else table
+        writer = rows.observe(written, F.count("*").alias("rows"), highest_key.alias("highest_key")).write
+        options = _FORMAT_OPTIONS[table.file_format]
+        writer.partitionBy(*partition_by).save(self.warehouse.folder.path(folder), table.file_format, **options)
+        row_count = written.get["rows"]
+        if row_count:
+            table = replace(table, folders={**table.folders, folder: row_count}, highest_key=written.get["highest_key"])
+        self.draft.tables[name] = table
         return row_count
 
 
@@ -237,8 +251,8 @@ def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _changes(before: Mapping, after: Mapping) -> dict:
-    return {key: value for key, value in after.items() if before.get(key) != value}
+def _changed_tables(before: Version, after: Version) -> dict[str, StoredTable]:
+    return {name: table for name, table in after.tables.items() if before.tables.get(name) != table}
 
 
 def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

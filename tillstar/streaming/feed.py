@@ -56,23 +56,23 @@ def checkpoint_of(warehouse: Warehouse, job: str) -> str:
 
 
 def publish_batches(
-    stream: DataFrame, feed: Feed, warehouse: Warehouse, job: str, apply: Callable[[DataFrame, Publication], None]
+    stream: DataFrame, feed: Feed, warehouse: Warehouse, table: str, apply: Callable[[DataFrame, Publication], None]
 ) -> StreamingQuery:
-    """Start a job that publishes one version of the warehouse per micro-batch.
+    """Start a job that publishes one version of the warehouse per micro-batch, and is known by its main ``table``.
 
     Spark repeats a batch if the job stops before recording it as done. The batch's number is
     published together with its rows, so such a repeat is recognised and adds nothing.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        with scratch_scope(warehouse.spark), warehouse.publishing(label=f"{job} {number}") as publication:
-            if publication.claim(job, number):
+        with scratch_scope(warehouse.spark), warehouse.publishing() as publication:
+            if publication.claim(table, "stream", number):
                 apply(batch, publication)
             else:
                 # The stream's state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-    return feed.start(stream.writeStream.outputMode("update").foreachBatch(publish), checkpoint_of(warehouse, job))
+    return feed.start(stream.writeStream.outputMode("update").foreachBatch(publish), checkpoint_of(warehouse, table))
 
 
 def replay(spark: SparkSession, start: Callable[[Feed, Warehouse], StreamingQuery], feed: Feed) -> Warehouse:

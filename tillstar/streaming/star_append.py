@@ -21,7 +21,7 @@ def start_star_append(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     digests of earlier lines are a table of their own, published together with the star.
     """
     warehouse.declare({**STAR_SCHEMAS, SEEN_LINES: "digest binary, transaction_date timestamp_ntz"})
-    return publish_batches(feed.read(warehouse.spark, RAW_SALES_SCHEMA), feed, warehouse, "star_append", _append)
+    return publish_batches(feed.read(warehouse.spark, RAW_SALES_SCHEMA), feed, warehouse, "sales", _append)
 
 
 def _append(batch: DataFrame, publication: Publication) -> None:
@@ -33,5 +33,5 @@ def _append(batch: DataFrame, publication: Publication) -> None:
     )
     seen = publication.table(SEEN_LINES).where(dated_like(arriving))
     lines = materialize(arriving.join(seen, "digest", "left_anti"))
-    additions = star_additions(lines, publication.star()).tables()
+    additions = star_additions(lines, publication.star(), publication.highest_keys()).tables()
     publication.load_all({**additions, SEEN_LINES: lines.select("digest", "transaction_date")}, mode="append")

@@ -28,7 +28,7 @@ def start_upload_intake(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     File names play no part and are never used as paths.
     """
     warehouse.declare(_SCHEMAS)
-    return publish_batches(feed.read(warehouse.spark, UPLOADS_SCHEMA), feed, warehouse, "upload_intake", _take_in)
+    return publish_batches(feed.read(warehouse.spark, UPLOADS_SCHEMA), feed, warehouse, LEDGER, _take_in)
 
 
 def intake_report(warehouse: Warehouse) -> DataFrame:
