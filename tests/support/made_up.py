@@ -65,7 +65,7 @@ ODD_TEXTS = (None, "", " ", "NA", " NA", "none", "#N/A N/A", "a,b", 'say "hi"',
 ODD_NAMES = ("\xa0ÉLISE ", "d'ARCY-ñu\x1f", "van  der 3berg", "x\U0001f600y", "\ttab\n", "back\\slash")
 ODD_NUMBERS = (None, "", " ", "50", "+50.00", "5000E-2", " 1.005 ", "-2.675", "0", "-0", "5.", ".5", "1e13", "-inf")
 BAD_NUMBERS = ("$5.00", "5,00", "5d", "NaN", "NAN", "0x1p3", "1 0", "tbc\r", "\r\n")
-ODD_DATES = (None, "2024-03-10 2:30", "10/3/2024 02:30:00", "04/13/2024", "5 mar 2024", "2024-04-03", "1/2/68")
+ODD_DATES = (None, "2024-03-10 2:30", "10/3/2024 02:30:00", "04/13/2024", "5 mar 2024", "2024-04-03", "4/3/2024")
 BAD_DATES = ("31/02/2024", "2024-04-03T10:00:00Z", "soon", " ")
 
 
@@ -251,7 +251,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     # Positions have gaps, can be negative, and do not follow the files.
     raw = [
-        {"row_pos": (index - 5) * 10**9, "file_no": rng.choice([2, 10, 11]), **cells}
+        {"row_pos": index - 5 + index // 300 * 10**12, "file_no": rng.choice([2, 10, 11]), **cells}
         for index, cells in enumerate(awkward_lines(rng, 900))
     ]
     uploads = [

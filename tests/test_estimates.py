@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of, run_sql
 from tests.support.made_up import frame
-from tillstar.operators.profiling import describe_numbers, estimate_distinct, infer_types
-from tillstar.plans.profiling import approx_frequent_skus, approx_raw_profile
+from tillstar.operators.profiling import apply_inferred_types, describe_numbers, estimate_distinct, infer_types
+from tillstar.plans.profiling import approx_frequent_skus, approx_raw_profile, typed_raw_sales
 from tillstar.reports.estimates import approx_basket_quantiles, approx_distinct_customers
 
 COLUMNS = {
@@ -37,6 +37,25 @@ def test_one_odd_cell_decides_a_type(cells):
     assert dict(inferred.collect()) == {name: kind for name, (_, kind) in COLUMNS.items()}
 
 
+def test_columns_take_their_inferred_types(cells):
+    typed = apply_inferred_types(cells, list(COLUMNS))
+    assert [kind for _, kind in typed.dtypes] == ["bigint", *["double"] * 3, "boolean", *["string"] * 3]
+    values = typed.toArrow().to_pydict()
+    assert values["whole"] == [1, 2, 3, 4]
+    assert values["gappy"] == [7.0, None, float("inf"), None]
+    assert values["flags"] == [True, False, True, False]
+
+
+def test_the_typed_export_loses_no_value(spark, data_dir):
+    cells = """
+        -- uses: parsed_cells, infer_column_types
+        SELECT row_pos, column_name, is_text, cell, number FROM parsed_cells JOIN infer_column_types USING (column_name)
+    """
+    typed = {row["row_pos"]: row for row in rows_of(typed_raw_sales(spark, data_dir))}
+    for each in run_sql(cells, data_dir):
+        assert typed[each["row_pos"]][each["column_name"]] == each["cell" if each["is_text"] else "number"]
+
+
 def test_quartiles_are_interpolated_over_the_finite_numbers(cells):
     profile = {name: tuple(figures) for name, *figures in describe_numbers(cells, list(COLUMNS)).collect()}
     assert set(profile) == {"whole", "too_large", "gappy", "absent"}

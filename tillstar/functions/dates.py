@@ -23,6 +23,7 @@ MONTH_NAMES = (
     "december",
 )
 
+# Each field has one group. That of a month name holds its first three letters.
 _FIELDS = {
     "year": r"((?!0000)\d{4})",
     "short_year": r"(\d\d)",

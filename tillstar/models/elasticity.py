@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import is_plausible, ratio
+from tillstar.operators.salting import with_group_totals
 from tillstar.sources.tables import read_star
 
 
@@ -11,19 +12,26 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the percentage by which a line's quantity moves when its SKU's price rises by 1%.
 
     This is least squares of ln(quantity) on ln(price) with an intercept per SKU. Its slope is the
-    pooled within-SKU covariance over the pooled within-SKU variance, so two aggregations fit it.
+    pooled within-SKU covariance over the pooled within-SKU variance. A product has one price, so
+    the sales are needed only as a count and a sum of logarithms per product.
     """
-    log_price, lines, repriced = F.log("unit_price"), F.count("*"), F.col("repriced")
-    return (
+    lines, log_price, repriced = F.col("lines"), F.log("unit_price"), F.col("repriced")
+    products = (
         read_star(spark, data_dir)
-        .sales_having("category", "sku", "unit_price")
-        .where((F.col("qty") > 0) & is_plausible("qty") & (F.col("unit_price") > 0) & is_plausible("unit_price"))
+        .where((F.col("qty") > 0) & is_plausible("qty"))
+        .totals_having("category", "sku", "unit_price", log_units=F.sum(F.log("qty")))
+        .where((F.col("unit_price") > 0) & is_plausible("unit_price"))
+    )
+    means = {"price_level": F.sum(lines * log_price) / F.sum(lines), "units_level": F.sum("log_units") / F.sum(lines)}
+    dearness, extra_units = log_price - F.col("price_level"), F.col("log_units") - lines * F.col("units_level")
+    return (
+        with_group_totals(products, ["category", "sku"], "product_id", **means)
         .groupBy("category", "sku")
         .agg(
-            lines.alias("lines"),
+            F.sum(lines).alias("lines"),
             (F.min("unit_price") < F.max("unit_price")).alias("repriced"),
-            (F.covar_pop(log_price, F.log("qty")) * lines).alias("covariation"),
-            (F.var_pop(log_price) * lines).alias("variation"),
+            F.sum(dearness * extra_units).alias("covariation"),
+            F.sum(dearness * dearness * lines).alias("variation"),
         )
         .groupBy("category")
         .agg(

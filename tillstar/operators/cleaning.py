@@ -68,12 +68,14 @@ def collapse_repeats(comparable: DataFrame, *aggregates: Column, within: Sequenc
 
     As an aggregate rather than a window, this folds a much-repeated line before the shuffle.
     """
-    return comparable.groupBy(*within, *_identity(comparable)).agg(F.min(POSITION).alias(POSITION), *aggregates)
+    extra = [EXTRA_CELLS] if EXTRA_CELLS in comparable.columns else []
+    equal_lines = comparable.groupBy(*within, *CELL_COLUMNS, *_UNREADABLE.values(), *extra)
+    return equal_lines.agg(F.min(POSITION).alias(POSITION), *aggregates)
 
 
 def line_digest(comparable: DataFrame) -> Column:
-    """32 bytes that two lines share exactly when one repeats the other, for remembering lines compactly."""
-    texts = F.array(*(name for name in _identity(comparable) if name not in NUMBER_COLUMNS))
+    """32 bytes that two lines share when their 29 cells are equal, for remembering lines compactly."""
+    texts = F.array(*TEXT_COLUMNS, *DATE_COLUMNS, *_UNREADABLE.values())
     # Adding zero turns -0.0 into 0.0, which is equal to it but spelled differently.
     numbers = F.transform(F.array(*NUMBER_COLUMNS), lambda number: (number + 0.0).cast("string"))
     # No text holds the byte FF, and none is empty once missing markers are null, so this spelling is unambiguous.
@@ -115,10 +117,5 @@ def is_refund() -> Column:
     return F.col("transaction_type") == REFUND
 
 
-def _identity(comparable: DataFrame) -> list[str]:
-    extra = [EXTRA_CELLS] if EXTRA_CELLS in comparable.columns else []
-    return [*CELL_COLUMNS, *_UNREADABLE.values(), *extra]
-
-
 def _fill(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.withColumns({name: F.coalesce(name, F.lit(DEFAULTS[name])) for name in columns if name in DEFAULTS})

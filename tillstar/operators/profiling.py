@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import is_integer, is_number, parse_number
-from tillstar.functions.text import null_if_missing
+from tillstar.functions.text import null_if_missing, strip
 from tillstar.operators.ordering import running_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -58,10 +58,21 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def apply_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with each of ``columns`` converted to its inferred type, and missing markers as null."""
+    converters = {
+        "integer": lambda cell: strip(cell).cast("bigint"),
+        "float": parse_number,
+        "boolean": lambda cell: cell.cast("boolean"),
+        "text": lambda cell: cell,
+    }
+    types = _types_by_column(rows, columns)
+    return rows.withColumns({name: converters[types[name]](null_if_missing(name)) for name in columns})
+
+
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of those ``columns`` that are numeric."""
-    numeric_types = infer_types(rows, columns).where(F.col("inferred_type").isin("integer", "float"))
-    numeric = [row.column_name for row in numeric_types.select("column_name").collect()]
+    numeric = [name for name, kind in _types_by_column(rows, columns).items() if kind in ("integer", "float")]
     # Without a numeric column, an empty frame still gives the result its schema.
     cells = cells_by_column(rows, numeric) if numeric else cells_by_column(rows, columns).where(F.lit(False))
     values = cells.select("column_name", parse_number(F.col("cell")).alias("value"))
@@ -83,6 +94,10 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _for_every(columns, profile).fillna({"filled_cells": 0, "distinct_estimate": 0})
 
 
+def _types_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    return dict(infer_types(rows, columns).select("column_name", "inferred_type").collect())
+
+
 def _summarize(frequencies: DataFrame) -> DataFrame:
     """Statistics from each distinct value's count. ``percentile`` would gather a column's values in one task."""
     value, count = F.col("value"), F.col("count")

@@ -32,7 +32,7 @@ def near_pairs(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame:
         )
     )
     signed = sized.select(*group, "text", F.explode(signatures).alias("signature"))
-    # Spark would judge the signatures by the size of the texts before they exploded, and might broadcast them.
+    # Spark would estimate the signatures at the size of the texts that they came from, and might broadcast them.
     return (
         signed.withColumnRenamed("text", "text_a")
         .join(signed.withColumnRenamed("text", "text_b").hint("merge"), [*group, "signature"])

@@ -47,7 +47,7 @@ def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, how many cells cleaning trims, fills in or silently turns into null."""
     column, cell = F.col("column_name"), F.col("cell")
     counts = (
-        _judge_cells(read_raw_sales(spark, data_dir), CELL_COLUMNS)
+        _checked_cells(read_raw_sales(spark, data_dir), CELL_COLUMNS)
         .groupBy("file_no", "column_name")
         .agg(
             F.count("*").alias("cell_count"),
@@ -66,7 +66,7 @@ def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     They are grouped by ``shape``, in which each run of digits reads 9: ``$5.00`` has the shape ``$9.9``.
     """
     return (
-        _judge_cells(read_raw_sales(spark, data_dir), DATE_COLUMNS + NUMBER_COLUMNS)
+        _checked_cells(read_raw_sales(spark, data_dir), DATE_COLUMNS + NUMBER_COLUMNS)
         .where("unreadable")
         .groupBy("column_name", F.regexp_replace(strip(F.col("cell")), "[0-9]+", "9").alias("shape"))
         .agg(
@@ -77,6 +77,30 @@ def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misread_dates(spark: SparkSession, data_dir: str, tolerance_days: int = 10) -> DataFrame:
+    """Lines that were probably dated month first, and that cleaning therefore puts in the wrong month.
+
+    An export runs roughly in date order. So a line is suspect if its date is far from the median of
+    its neighbours, while the same date with day and month swapped is within ``tolerance_days`` of it.
+    """
+    # Positions are unique, so this window never holds more than 128 lines.
+    neighbours = Window.partitionBy(F.shiftright(POSITION, 7))
+    read_as, meant, usual = F.col("read_as"), F.col("probably_meant"), F.col("neighbours_day")
+    swapped = F.make_date(F.year(read_as), F.day(read_as), F.month(read_as))
+    is_ambiguous = strip(F.col("spelled")).rlike(r"\A\d\d?[/-]\d\d?[/-]\d{4}") & (F.day(read_as) <= 12)
+    return (
+        read_raw_sales(spark, data_dir)
+        .select(POSITION, F.col("transaction_date").alias("spelled"))
+        .withColumn("read_as", parse_date(F.col("spelled")).cast("date"))
+        .withColumn("median", F.floor(F.median(F.unix_date(read_as)).over(neighbours)).cast("int"))
+        .withColumn("probably_meant", F.when(is_ambiguous, swapped))
+        .withColumn("neighbours_day", F.date_from_unix_date("median"))
+        .where(F.abs(F.datediff(read_as, usual)) > tolerance_days)
+        .where(F.abs(F.datediff(meant, usual)) <= tolerance_days)
+        .drop("median")
+    )
+
+
 def repeats_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales counted more than once because their lines differed only in spelling, and the revenue this adds."""
     excess = (F.col("copies") - 1) * F.coalesce(hundredths("line_amount"), F.lit(0))
@@ -107,12 +131,13 @@ def late_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _judge_cells(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _checked_cells(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per cell, with whether it is present but ``unreadable``."""
     column, cell = F.col("column_name"), F.col("cell")
-    undated = {f"{name}_lost": parse_date(F.col(name)).isNull() for name in DATE_COLUMNS}
+    # Dates are read before the columns are stacked, which keeps the code that runs for every cell small.
+    no_date = {f"no_{name}": parse_date(F.col(name)).isNull() for name in DATE_COLUMNS}
     lost = column.isin(*NUMBER_COLUMNS) & ~is_number(cell)
-    for name, flag in zip(DATE_COLUMNS, undated):
+    for name, flag in zip(DATE_COLUMNS, no_date):
         lost |= (column == name) & F.col(flag)
-    cells = cells_by_column(raw.withColumns(undated), columns, keep=[POSITION, "file_no", *undated])
+    cells = cells_by_column(raw.withColumns(no_date), columns, keep=[POSITION, "file_no", *no_date])
     return cells.withColumn("unreadable", cell.isNotNull() & lost)

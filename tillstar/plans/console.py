@@ -131,7 +131,7 @@ def _run_requests(spark: SparkSession, data_dir: str, deliver: Callable[[DataFra
             counted = Observation()
             result = console.query(request.query_text)
             deliver(result.observe(counted, F.count("*").alias("rows")), request.ids)
-            outcome = {"status": "ok", "column_names": result.columns, "row_count": counted.get.get("rows", 0)}
+            outcome = {"status": "ok", "column_names": result.columns, "row_count": counted.get["rows"]}
         except QueryError as error:
             outcome = {"status": error.status, "message": str(error)}
         except SPARK_ERRORS as error:

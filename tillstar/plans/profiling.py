@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import null_if_missing, strip
-from tillstar.operators.profiling import describe_numbers, estimate_distinct, infer_types
+from tillstar.operators.profiling import apply_inferred_types, describe_numbers, estimate_distinct, infer_types
 from tillstar.schema import CELL_COLUMNS
 from tillstar.sources.tables import read_raw_sales
 
@@ -19,6 +19,11 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(read_raw_sales(spark, data_dir), CELL_COLUMNS)
 
 
+def typed_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uncleaned export with each column in its inferred type, ready for ad-hoc arithmetic."""
+    return apply_inferred_types(read_raw_sales(spark, data_dir), CELL_COLUMNS)
+
+
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics, with exact quartiles, of the columns that hold nothing but numbers."""
     return describe_numbers(read_raw_sales(spark, data_dir), CELL_COLUMNS)

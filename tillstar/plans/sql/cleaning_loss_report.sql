@@ -1,5 +1,5 @@
 -- uses: parsed_cells, parse_mixed_dates
-WITH judged AS (
+WITH checked AS (
   SELECT *, CASE
     WHEN column_name = 'transaction_date' THEN transaction_date IS NULL
     WHEN column_name = 'customer_since' THEN customer_since IS NULL
@@ -17,4 +17,4 @@ SELECT
   count(*) FILTER (lost AND column_name IN (
     'customer_first_name', 'customer_last_name', 'customer_loyalty_tier', 'transaction_discount'
   )) AS defaulted_cells
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL

@@ -1,6 +1,6 @@
 """Jobs over the ``uploads`` table. All files go through one plan, yet none affects another's result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.cleaning import clean_lines
@@ -16,6 +16,26 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_documents(read_uploads(spark, data_dir).select("upload_id", "content"))
 
 
+def upload_header_fixes(spark: SparkSession, data_dir: str, max_edits: int = 3) -> DataFrame:
+    """For each required column that an upload lacks, the name in its header that was probably meant, if any.
+
+    Names are compared by their lower-cased letters and digits. At most half of a name may be edited.
+    """
+    wanted = _letters_and_digits(F.col("missing_column"))
+
+    def with_edits(name: Column) -> Column:
+        return F.struct(F.levenshtein(wanted, _letters_and_digits(name)).alias("edits"), name.alias("name"))
+
+    is_close = F.col("closest.edits") <= F.least(F.lit(max_edits), F.length(wanted) / 2)
+    return (
+        validate_documents(read_uploads(spark, data_dir), check_widths=False)
+        .select("upload_id", "extra_columns", F.explode_outer("missing_columns").alias("missing_column"))
+        .where(F.col("missing_column").isNotNull())
+        .withColumn("closest", F.array_min(F.transform("extra_columns", with_edits)))
+        .select("upload_id", "missing_column", F.when(is_close, F.col("closest.name")).alias("probably_named"))
+    )
+
+
 def parse_uploaded_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all loadable uploads in the export's 29 columns, whatever each file's layout."""
     return read_documents(read_uploads(spark, data_dir)).select("upload_id", "record_no", *CELL_COLUMNS)
@@ -44,3 +64,7 @@ def upload_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.when(loadable, F.coalesce(name, F.lit(0))).alias(name) for name in COUNT_COLUMNS.values()),
         )
     )
+
+
+def _letters_and_digits(name: Column) -> Column:
+    return F.regexp_replace(F.lower(name), "[^a-z0-9]+", "")

@@ -18,7 +18,8 @@ from tillstar.functions.money import (
 )
 from tillstar.operators.modelling import stored_members
 from tillstar.operators.salting import with_group_totals
-from tillstar.schema import BASKET_KEYS, DIMENSIONS, STAR_KEYS, Dimension
+from tillstar.schema import DIMENSIONS, STAR_KEYS, Dimension
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_star
 
 
@@ -36,18 +37,16 @@ def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def audit(dimension: Dimension) -> DataFrame:
         members = stored_members(star.tables()[dimension.name], dimension)
         usage = star.sales.groupBy(dimension.key).agg(F.count("*").alias("sales"))
-        orphan = F.col("member").isNull()
-        return (
-            members.select(dimension.key, F.struct(*dimension.attributes).alias("member"))
-            .join(usage, dimension.key, "full")
-            .agg(
-                F.lit(dimension.name).alias("dimension"),
-                F.count("member").alias("member_count"),
-                F.count_if(F.col("sales").isNull()).alias("unused_members"),
-                sum_or_zero(F.when(orphan, F.col("sales"))).alias("orphan_sales"),
-                F.count_if(orphan).alias("orphan_keys"),
-                (F.count("member") - F.count_distinct("member")).alias("repeated_tuples"),
-            )
+        keys = members.select(dimension.key, F.lit(True).alias("is_member")).join(usage, dimension.key, "full")
+        repeats = members.groupBy(*dimension.attributes).agg((F.count("*") - 1).alias("repeats")).select("repeats")
+        orphan_sales = F.when(F.col("is_member").isNull(), F.col("sales"))
+        return keys.unionByName(repeats, allowMissingColumns=True).agg(
+            F.lit(dimension.name).alias("dimension"),
+            F.count("is_member").alias("member_count"),
+            F.count_if(F.col("is_member") & F.col("sales").isNull()).alias("unused_members"),
+            sum_or_zero(orphan_sales).alias("orphan_sales"),
+            F.count(orphan_sales).alias("orphan_keys"),
+            sum_or_zero("repeats").alias("repeated_tuples"),
         )
 
     return reduce(DataFrame.union, map(audit, DIMENSIONS))
@@ -80,20 +79,23 @@ def transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction keys that lump together look-alike purchases of different customers or stores."""
+    """Transaction keys that lump together look-alike purchases of different customers or stores.
+
+    A cheap first pass finds these few keys, so that only their sales go through the distinct counts.
+    """
+    sales = read_star(spark, data_dir).sales
+    is_merged = (F.min("customer_id") < F.max("customer_id")) | (F.min("store_id") < F.max("store_id"))
+    merged = materialize(sales.groupBy("transaction_id").agg(is_merged.alias("is_merged")).where("is_merged"))
     return (
-        read_star(spark, data_dir)
-        .sales.groupBy(*BASKET_KEYS)
-        .agg(F.count("*").alias("lines"), revenue_cents().alias("cents"))
+        sales.join(merged, "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(
-            F.count("*").alias("basket_count"),
+            F.count_distinct("customer_id", "store_id").alias("basket_count"),
             F.count_distinct("customer_id").alias("customer_count"),
             F.count_distinct("store_id").alias("store_count"),
-            F.sum("lines").alias("line_count"),
-            from_hundredths(F.sum("cents")).alias("revenue"),
+            F.count("*").alias("line_count"),
+            from_hundredths(revenue_cents()).alias("revenue"),
         )
-        .where(F.col("basket_count") > 1)
     )
 
 
@@ -124,16 +126,14 @@ def pricing_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusually_large_sales(spark: SparkSession, data_dir: str, factor: int = 5, min_peers: int = 10) -> DataFrame:
     """Likely keying errors: sales of over ``factor`` times the mean quantity of their SKU's other sales."""
-    sales = (
-        read_star(spark, data_dir)
-        .sales_having("sku")
-        .where(rounds_above_zero("qty"))
-        .select("sale_id", "sku", hundredths("qty").alias("units"))
-    )
+    star = read_star(spark, data_dir).where(rounds_above_zero("qty"))
+    products = star.totals_having("sku", sold=F.sum(hundredths("qty")))
+    usual = with_group_totals(products, ["sku"], "product_id", sku_sales=F.sum("lines"), sku_units=F.sum("sold"))
     units = F.col("units")
     peer_count, peer_units = F.col("sku_sales") - 1, F.col("sku_units") - units
     return (
-        with_group_totals(sales, ["sku"], "sale_id", sku_sales=F.count("*"), sku_units=F.sum(units))
+        star.sales.withColumn("units", hundredths("qty"))
+        .join(materialize(usual.select("product_id", "sku", "sku_sales", "sku_units")), "product_id")
         .where(peer_count >= min_peers)
         .where(exact_product(units, peer_count) > exact_product(peer_units, F.lit(factor)))
         .select(

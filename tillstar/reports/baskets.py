@@ -44,7 +44,7 @@ def frequent_itemsets(
     frequent = materialize(items.groupBy("item").count().where(F.col("count") >= needed))
     trimmed = items.join(frequent, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
     baskets, kept = materialize_and_measure(trimmed.select("items"), baskets=F.count("*"))
-    # FP-growth rounds its share up to a count; half a basket less lands on ``needed`` exactly.
+    # FP-growth takes the ceiling of its share of the baskets; half a basket less lands on ``needed`` exactly.
     share = (needed - 0.5) / max(kept["baskets"], needed)
     return (
         FPGrowth(minSupport=share)

@@ -45,10 +45,10 @@ def intake_report(warehouse: Warehouse) -> DataFrame:
 
 def _take_in(uploads: DataFrame, publication: Publication) -> None:
     digested = uploads.select("upload_id", F.unhex(F.sha2("content", 256)).alias("digest"), "content")
-    judged = materialize(validate_documents(digested).select("upload_id", "digest", "verdict"))
+    checked = materialize(validate_documents(digested).select("upload_id", "digest", "verdict"))
     loadable = F.col("verdict") == OK
     first_seen = materialize(
-        judged.where(loadable)
+        checked.where(loadable)
         .groupBy("digest")
         .agg(F.min("upload_id").alias("upload_id"))
         .join(publication.table(LEDGER).where(F.col("outcome") == "loaded"), "digest", "left_anti")
@@ -56,8 +56,8 @@ def _take_in(uploads: DataFrame, publication: Publication) -> None:
     )
     outcome = F.coalesce("outcome", F.when(loadable, "resent").otherwise("quarantined"))
     additions = {
-        LEDGER: judged.join(first_seen, "upload_id", "left").withColumn("outcome", outcome),
-        QUARANTINE: uploads.join(judged.where(~loadable).drop("digest"), "upload_id"),
+        LEDGER: checked.join(first_seen, "upload_id", "left").withColumn("outcome", outcome),
+        QUARANTINE: uploads.join(checked.where(~loadable).drop("digest"), "upload_id"),
         UPLOADED_LINES: clean_uploads(uploads.join(first_seen, "upload_id", "left_semi")),
     }
     publication.load_all(additions, mode="append")
