@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -52,3 +53,8 @@ def test_mistakes_end_with_a_message_and_a_failing_exit_code(spark, tmp_path, sa
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [text.split(": ")[0] for text in capsys.readouterr().out.splitlines()] == sorted(jobs())
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []

@@ -1,3 +1,5 @@
+"""Load modes, publishing, merging and exports. The buyers in these tests are made up."""
+
 from pathlib import Path
 from types import SimpleNamespace
 

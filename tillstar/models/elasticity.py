@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import is_plausible, ratio
 from tillstar.operators.salting import with_group_totals
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import read_star
 
 
@@ -16,7 +17,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     the sales are needed only as a count and a sum of logarithms per product.
     """
     lines, log_price, repriced = F.col("lines"), F.log("unit_price"), F.col("repriced")
-    products = (
+    products = materialize(
         read_star(spark, data_dir)
         .where((F.col("qty") > 0) & is_plausible("qty"))
         .totals_having("category", "sku", "unit_price", log_units=F.sum(F.log("qty")))

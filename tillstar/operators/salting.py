@@ -23,9 +23,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Column |
     and salt. ``spread_by`` should vary within large groups.
     """
     salted = rows.withColumn(_SALT, salt(rows, spread_by))
-    per_salt = (
-        salted.groupBy(*keys)
-        .agg(*(total.alias(name) for name, total in totals.items()), F.collect_set(_SALT).alias(_SALT))
-        .withColumn(_SALT, F.explode(_SALT))
-    )
+    # DISTINCT makes Spark aggregate per key and salt first, so that the merging is spread out as well.
+    salts = F.expr(f"collect_list(DISTINCT {_SALT})").alias(_SALT)
+    per_group = salted.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()), salts)
+    per_salt = per_group.withColumn(_SALT, F.explode(_SALT))
     return salted.join(per_salt, [*keys, _SALT]).drop(_SALT)

@@ -14,6 +14,7 @@ from tillstar.session import SPARK_ERRORS, concurrently, private_session
 from tillstar.sources.scratch import scratch_path
 from tillstar.sources.tables import read_console_requests, read_star
 
+# What the console answers to a blank request, and to one that is not a SELECT.
 EMPTY_MESSAGE = "Query cannot be empty"
 REJECTED_MESSAGE = "Only SELECT queries are allowed"
 

@@ -1,18 +1,18 @@
 """Profiles of a raw export, for a look at it before it is loaded. Repeated lines count."""
 
+from fractions import Fraction
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import sum_or_zero
 from tillstar.functions.text import null_if_missing, strip
 from tillstar.operators.profiling import apply_inferred_types, describe_numbers, estimate_distinct, infer_types
 from tillstar.schema import CELL_COLUMNS
+from tillstar.sources.scratch import materialize_and_measure
 from tillstar.sources.tables import read_raw_sales
 
-# Counters in the frequent-items sketch. With this many, a count is off by under 0.03% of all lines.
-TRACKED_SKUS = 10_000
-
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type judging by all of its cells; a single odd cell makes it text."""
@@ -35,15 +35,17 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_skus(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """The SKUs on at least ``min_share`` of the lines that name one, from a sketch of fixed size.
+    """The SKUs on at least ``min_share`` of the lines that name one.
 
-    The cut is made a tenth lower, so that the sketch's error cannot hide a SKU that belongs in the list.
+    The counts come out exact. Only one column is read and each task combines its own counts, whereas
+    the sketches of a very large scan would all have to be merged in one task.
     """
-    cut = 0.9 * min_share
-    skus = read_raw_sales(spark, data_dir).select(strip(null_if_missing("sku")).alias("sku")).where(F.col("sku") != "")
-    leaders = F.expr(f"approx_top_k(sku, {ceil(1 / cut)}, {TRACKED_SKUS})")
-    return (
-        skus.agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
-        .select(F.inline("leaders").alias("sku", "line_estimate"), "total_lines")
-        .where(F.col("line_estimate") >= cut * F.col("total_lines"))
+    counts, total = materialize_and_measure(
+        read_raw_sales(spark, data_dir)
+        .groupBy(strip(null_if_missing("sku")).alias("sku"))
+        .agg(F.count("*").alias("line_estimate"))
+        .where(F.col("sku") != ""),
+        lines=sum_or_zero("line_estimate"),
     )
+    frequent = counts.where(F.col("line_estimate") >= ceil(Fraction(str(min_share)) * total["lines"]))
+    return frequent.withColumn("total_lines", F.lit(total["lines"]).cast("bigint"))

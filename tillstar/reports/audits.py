@@ -127,7 +127,7 @@ def pricing_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusually_large_sales(spark: SparkSession, data_dir: str, factor: int = 5, min_peers: int = 10) -> DataFrame:
     """Likely keying errors: sales of over ``factor`` times the mean quantity of their SKU's other sales."""
     star = read_star(spark, data_dir).where(rounds_above_zero("qty"))
-    products = star.totals_having("sku", sold=F.sum(hundredths("qty")))
+    products = materialize(star.totals_having("sku", sold=F.sum(hundredths("qty"))))
     usual = with_group_totals(products, ["sku"], "product_id", sku_sales=F.sum("lines"), sku_units=F.sum("sold"))
     units = F.col("units")
     peer_count, peer_units = F.col("sku_sales") - 1, F.col("sku_units") - units

@@ -12,7 +12,7 @@ from tillstar.sources.tables import read_star
 # A sketch of 2^14 hashes is exact up to that many shoppers, and has a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
