@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillstar.catalog import jobs
+from tillstar.session import concurrently
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -18,8 +19,7 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_copes_with_empty_tables_and_plans_no_cross_join_or_python(spark, monkeypatch, empty_dir, name):
+def test_all_jobs_cope_with_empty_tables_and_plan_no_cross_join_or_python(spark, monkeypatch, empty_dir):
     plans = []
     begin_write = DataFrameWriter.__init__
 
@@ -28,7 +28,8 @@ def test_job_copes_with_empty_tables_and_plans_no_cross_join_or_python(spark, mo
         begin_write(writer, frame)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", remember_plan)
-    JOBS[name](spark, empty_dir).write.format("noop").mode("append").save()
+    concurrently(spark, lambda job: job(spark, empty_dir).write.format("noop").mode("append").save(), JOBS.values())
+    assert len(plans) > len(JOBS)
     assert not UNSCALABLE.findall("\n".join(plans))
 
 

@@ -1,16 +1,32 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tillstar.catalog import jobs
 from tillstar.sql_definitions import DEFINED, definition
 
 JOBS = jobs()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The rows of each selected test's job. Several run at once, as one alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        return rows_of(JOBS[name](spark, data_dir))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    runs = [(case["name"], request.getfixturevalue(f"{case['data_dir']}_dir")) for case in cases]
+    pool = ThreadPoolExecutor(5)
+    yield {arguments: pool.submit(run, *arguments) for arguments in runs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(DEFINED & set(JOBS)))
-def test_job_matches_its_definition(spark, data_dir, name):
+def test_job_matches_its_definition(results, data_dir, name):
     expected = run_sql(definition(name), data_dir)
     assert expected
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(results[name, data_dir].result(), expected)
