@@ -108,6 +108,11 @@ def test_one_large_file_is_read_in_parallel_despite_line_breaks_in_cells(spark,
     assert_same_rows(export.lines.drop(EXTRA_CELLS), expected_export(content))
 
 
+def test_the_records_of_a_lone_file_are_spread_but_keep_their_numbers(spark, tmp_path):
+    lines = read_export(spark, write_csv(tmp_path / "export.csv", [line(sku=n + 1) for n in range(12_000)])).lines
+    assert lines.where("line_no = CAST(sku AS BIGINT)").count() == 12_000
+
+
 def test_compressed_and_plain_files_mix(spark, tmp_path):
     contents = [csv_text([line(sku=f"{file}\n{number}") for number in range(5)]) for file in range(3)]
     (tmp_path / "a.csv").write_text(contents[0])
@@ -143,6 +148,13 @@ def test_a_malformed_export_is_refused(spark, tmp_path, cutting, content, compla
         read_export(spark, str(tmp_path), cutting).lines.write.parquet(str(tmp_path / "_staged"))
 
 
+def test_a_quote_left_open_by_one_file_cannot_be_closed_by_the_next(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(csv_text([line()] * 4) + '"cut off')
+    (tmp_path / "b.csv").write_text(csv_text([line()] * 7) + '12" pipe\n')
+    with pytest.raises(ExportError, match="a.csv ends inside a quoted cell"):
+        read_export(spark, str(tmp_path), CUT)
+
+
 def test_cleaning_names_every_missing_column(spark):
     with pytest.raises(ExportError, match="qty, sku"):
         clean_lines(made_up.raw_frame(spark, [line()]).drop("sku", "qty"))

@@ -38,31 +38,41 @@ def validate_documents(documents: DataFrame, check_widths: bool = True) -> DataF
     )
 
 
-def read_documents(documents: DataFrame, check_widths: bool = True) -> DataFrame:
-    """One row per data record of each ``ok`` file: ``record_no``, the 29 cells, ``extra_cells`` and ``is_long``.
+def read_documents(documents: DataFrame) -> DataFrame:
+    """One row per data record of each ``ok`` file, with ``record_no`` and the columns of ``bind_cells``."""
+    return bind_cells(explode_records(documents))
 
-    Cells are found by header name, the first of a repeated name. Short records are padded with
-    nulls, and missing markers become null. Long records get through only without ``check_widths``.
-    """
+
+def explode_records(documents: DataFrame, check_widths: bool = True) -> DataFrame:
+    """One row per data record of each ``ok`` file: ``record_no``, its text, and where its header has which column."""
     header = F.col("_header")
     numbered = F.transform(header, lambda name, index: F.struct(name.alias("name"), index.alias("index")))
-    loadable_records = F.posexplode(F.when(F.col("_verdict") == OK, _data_records())).alias("_index", "_record")
-    others = _other_columns(documents)
-    records = (
+    loadable_records = F.posexplode(F.when(F.col("_verdict") == OK, _data_records())).alias("record_no", "_record")
+    return (
         _inspect(documents, check_widths)
         .withColumn("_bound", F.transform(_required(), lambda name: (F.array_position(header, name) - 1).cast("int")))
         .withColumn("_spare", F.array_sort(F.filter(numbered, lambda each: ~F.array_contains("_bound", each["index"]))))
-        .select(*others, "_bound", "_spare", loadable_records)
-        .withColumn("_fields", csv_text.split_fields(F.col("_record")))
-        .withColumn("_cells", F.transform("_bound", _cell_at))
+        .select(*_other_columns(documents), "_bound", "_spare", loadable_records)
+        .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
     )
+
+
+def bind_cells(records: DataFrame) -> DataFrame:
+    """Replace each record's text by its 29 cells, its ``extra_cells`` and whether it ``is_long``.
+
+    Cells are found by header name, the first of a repeated name. Short records are padded with
+    nulls, and missing markers become null.
+    """
     spare = F.transform("_spare", lambda each: F.struct(each["name"], _cell_at(each["index"]).alias("value")))
-    return records.select(
-        *others,
-        (F.col("_index") + 1).cast("bigint").alias("record_no"),
-        *(F.expr(f"get(_cells, {index}) AS {name}") for index, name in enumerate(CELL_COLUMNS)),
-        F.filter(spare, lambda cell: cell["value"].isNotNull()).alias(EXTRA_CELLS),
-        (F.size("_fields") > F.size("_bound") + F.size("_spare")).alias("is_long"),
+    return (
+        records.withColumn("_fields", csv_text.split_fields(F.col("_record")))
+        .withColumn("_cells", F.transform("_bound", _cell_at))
+        .select(
+            *(name for name in records.columns if name not in ("_bound", "_spare", "_record")),
+            *(F.expr(f"get(_cells, {index}) AS {name}") for index, name in enumerate(CELL_COLUMNS)),
+            F.filter(spare, lambda cell: cell["value"].isNotNull()).alias(EXTRA_CELLS),
+            (F.size("_fields") > F.size("_bound") + F.size("_spare")).alias("is_long"),
+        )
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import ends_inside_quotes, first_record
 from tillstar.operators.ordering import look_back, running_totals
-from tillstar.operators.salting import with_group_totals
 from tillstar.sources.scratch import materialize
 
 _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
@@ -28,7 +27,7 @@ class Cutting:
     The default is about 300 KB of sales lines, and a prime so that records of any fixed height soon meet a cut.
     """
 
-    whole_file_bytes: int = 16 << 20
+    whole_file_bytes: int = 32 << 20
     lines_per_chunk: int = 1021
 
 
@@ -66,50 +65,40 @@ def _align_to_records(chunks: DataFrame) -> DataFrame:
 
     Only those few chunks and each file's first are regrouped; the rest are parts as they stand.
     """
+    continuations = _continuations(chunks.drop("content"))
+    openings = chunks.where("has_text").groupBy("file").agg(F.min("chunk").alias("part"), F.min("chunk").alias("chunk"))
     regrouped = materialize(
-        _assign_parts(chunks.drop("content"))
-        .where(F.col("has_header") | (F.col("chunk") != F.col("part")))
-        .select("file", "part", "has_header", F.explode(F.array("chunk", "part")).alias("chunk"))
-        .distinct()
+        continuations.unionByName(openings).withColumn("chunk", F.explode(F.array("chunk", "part"))).distinct()
     )
     joined = materialize(
         chunks.join(regrouped, ["file", "chunk"])
-        .groupBy("file", "part", "has_header")
+        .groupBy("file", "part")
         .agg(_concatenate("chunk", F.col("content")).alias("content")),
         _LARGE_ROWS,
     )
-    headers = materialize(joined.where("has_header").select("file", first_record(F.col("content")).alias("header")))
-    untouched = chunks.join(regrouped, ["file", "chunk"], "left_anti").select(
-        "file", F.col("chunk").alias("part"), F.lit(False).alias("has_header"), "content"
-    )
-    content = F.concat_ws("\n", F.when(~F.col("has_header"), F.col("header")), "content")
-    return joined.unionByName(untouched).join(headers, "file", "left").select("file", "part", content.alias("content"))
+    header = F.min_by(first_record(F.col("content")), "part").alias("header")
+    headers = materialize(joined.groupBy("file").agg(header, F.min("part").alias("header_part")))
+    untouched = chunks.join(regrouped, ["file", "chunk"], "left_anti").select("file", "chunk", "content")
+    content = F.concat_ws("\n", F.when(F.col("part") != F.col("header_part"), F.col("header")), "content")
+    return joined.union(untouched).join(headers, "file", "left").select("file", "part", content.alias("content"))
 
 
-def _assign_parts(flags: DataFrame) -> DataFrame:
-    """Add ``part``, the latest chunk up to this one that starts outside quotes, and whether it ``has_header``.
+def _continuations(flags: DataFrame) -> DataFrame:
+    """The chunks that start inside quotes, each with its ``part``: the last chunk before it that does not.
 
     A chunk either keeps the quoting state, flips it, or ends the same way from both states. So the
-    state at a cut is the one left by the last chunk of the third kind, or else by the start of the
-    file, flipped once for each flip since.
+    state at a cut is the one left by the last chunk of the third kind, flipped once for each flip
+    since. The files are scanned as one text, since one that ends inside quotes is refused anyway.
     """
-    chunk, opens, stays_open, flipped = map(F.col, ("chunk", "opens", "stays_open", "flipped"))
+    order = ["file", "chunk"]
+    opens, stays_open = F.col("opens"), F.col("stays_open")
     flips = (opens & ~stays_open).cast("int")
-    counted = running_totals(flags, ["file", "chunk"], flips_so_far=flips)
-    located = with_group_totals(
-        counted.withColumn("flipped", (F.col("flips_so_far") - flips) % 2 == 1),
-        ["file"],
-        chunk,
-        flipped_at_start=F.min_by(flipped, chunk),
-        header_chunk=F.min(F.when(F.col("has_text"), chunk)),
-    )
-    settled = look_back(located, ["file"], [chunk], F.when(opens == stays_open, opens != flipped), "settled")
-    own_start = F.when(F.coalesce("settled", "flipped_at_start") == flipped, chunk)
-    return (
-        look_back(settled, ["file"], [chunk], own_start, "earlier_start")
-        .withColumn("part", F.coalesce(own_start, "earlier_start"))
-        .withColumn("has_header", F.col("part") == F.col("header_chunk"))
-    )
+    counted = running_totals(flags, order, flips_so_far=flips)
+    flipped = (F.col("flips_so_far") - flips) % 2 == 1
+    settled = look_back(counted, [], order, F.when(opens == stays_open, opens != flipped), "settled")
+    starts_inside = F.coalesce("settled", F.lit(False)) != flipped
+    traced = look_back(settled, [], order, F.when(~starts_inside, F.col("chunk")), "part")
+    return traced.where(starts_inside).select("file", "part", "chunk")
 
 
 def _concatenate(order: str, text: Column) -> Column:
