@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support.made_up import line, write_csv
+from tests.support.made_up import line, numbered, write_csv, write_table
 from tillstar.catalog import jobs
 from tillstar.cli import main
 from tillstar.schema import CELL_COLUMNS, STAR_COLUMNS
@@ -31,6 +31,16 @@ def test_refresh_merge_query_and_report(spark, tmp_path, capsys):
     assert pq.read_table(tmp_path / "report")["revenue_2024"].to_pylist() == [100, 100]
 
 
+def test_watch_and_stream_stop_when_they_have_caught_up(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    write_csv(tmp_path / "landing" / "april.csv", [line()])
+    (tmp_path / "lines").mkdir()
+    write_table(tmp_path / "lines" / "april.parquet", "raw_sales", numbered([line()]))
+    assert main(["watch", str(tmp_path / "landing"), warehouse.folder.location]) == 0
+    assert main(["stream", str(tmp_path / "lines"), warehouse.folder.location, "--job", "current-stock"]) == 0
+    assert warehouse.table("sales").count() == warehouse.table("current_stock").count() == 1
+
+
 def test_profile_shows_types_and_quartiles(spark, tmp_path, capsys):
     assert main(["profile", write_csv(tmp_path / "export.csv", [line(qty=qty) for qty in "1234"])]) == 0
     shown = capsys.readouterr().out

@@ -74,6 +74,21 @@ def test_rows_in_any_order_survive_a_crash(warehouse, inbox, awkward_dir, start,
     assert_same_rows(warehouse.table(table), run_sql(definition(defined), awkward_dir))
 
 
+def test_a_polling_job_is_visible_in_its_session_and_leaves_the_settings_alone(spark, warehouse, inbox):
+    before = spark.conf.getAll
+    made_up.write_table(inbox / "lines.parquet", "raw_sales", made_up.numbered([line(stock_on_hand="3")]))
+    query = dashboards.start_current_stock(Feed(str(inbox), poll_seconds=1), warehouse)
+    try:
+        assert spark.conf.getAll == before
+        assert query.id in [active.id for active in spark.streams.active]
+        query.processAllAvailable()
+        state = next(batch for batch in query.recentProgress if batch.numInputRows).stateOperators[0]
+    finally:
+        query.stop()
+    assert any("rocksdb" in metric for metric in state.customMetrics)
+    assert warehouse.table(dashboards.CURRENT_STOCK).select("stock_on_hand", "needs_reorder").collect() == [(3, True)]
+
+
 def test_a_table_stored_as_a_folder_is_streamed_too(spark, tmp_path, awkward_dir):
     data_dir = tmp_path / "tables 2024"
     read_star(spark, awkward_dir).transactions.repartition(3).write.parquet(f"{data_dir}/dim_transactions.parquet")

@@ -1,6 +1,6 @@
 """Validating and reading CSV files that are rows of a table, with their text in ``content``.
 
-Every file has its own header and is judged on its own. Both operators work row by row, without a
+Every file has its own header and is judged on its own. These operators work row by row, without a
 shuffle, and pass all columns but ``content`` through. A file that fits in one value is about one
 task's worth of work at most; larger ones on disk are first cut up by ``sources.csv_parts``.
 """

@@ -1,9 +1,11 @@
 """Session settings, and running independent Spark jobs side by side."""
 
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +16,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These affect speed only: every job gives the same rows in a session without them.
+# Every job gives the same rows in a session without these.
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -31,6 +33,8 @@ MAX_CONCURRENT_JOBS = 8
 # What a failed Spark call raises; PySpark converts only some of the JVM's exceptions to its own.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+_CHANGING_SETTINGS = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session. Under ``spark-submit``, the master and memory given to that apply."""
@@ -44,6 +48,20 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a short block, apply those of ``settings`` that the session has not chosen itself."""
+    with _CHANGING_SETTINGS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of ``spark`` with its own views and with ``settings`` on top of the inherited ones."""
     sibling = spark.newSession()

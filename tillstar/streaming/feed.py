@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstar.session import is_single_machine, private_session
+from tillstar.session import default_settings, is_single_machine
 from tillstar.sources.folders import Folder, literal_path
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.warehouse import Publication, Warehouse
@@ -38,21 +38,23 @@ class Feed:
     bytes_per_batch: int = 256 << 30
 
     def read(self, spark: SparkSession, schema: str, file_format: str = "parquet") -> DataFrame:
-        reader = _streaming_session(spark).readStream.option("maxFileAge", _ANY_AGE)
+        reader = spark.readStream.option("maxFileAge", _ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.load(self.location, file_format, schema)
 
-    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter, warehouse: Warehouse, job: str) -> StreamingQuery:
+        """The job's progress is kept beside the tables that it feeds, so that the two stay together."""
+        spark, defaults = warehouse.spark, dict(_STATE_SETTINGS)
+        if is_single_machine(spark):
+            # Each shuffle partition is a state store, and Spark's 200 are far too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def checkpoint_of(warehouse: Warehouse, job: str) -> str:
-    """A job's progress is kept beside the tables that it feeds, so that the two stay together."""
-    return warehouse.folder.path(f"_checkpoints/{job}")
+        # A query copies the session's settings when it starts.
+        with default_settings(spark, defaults):
+            return writer.trigger(**trigger).start(checkpointLocation=warehouse.folder.path(f"_checkpoints/{job}"))
 
 
 def publish_batches(
@@ -72,7 +74,7 @@ def publish_batches(
                 # The stream's state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-    return feed.start(stream.writeStream.outputMode("update").foreachBatch(publish), checkpoint_of(warehouse, table))
+    return feed.start(stream.writeStream.outputMode("update").foreachBatch(publish), warehouse, table)
 
 
 def replay(spark: SparkSession, start: Callable[[Feed, Warehouse], StreamingQuery], feed: Feed) -> Warehouse:
@@ -91,11 +93,3 @@ def table_feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
         raise FileNotFoundError(folder.path(table))
     # Spark watches folders and globs but not single files, so the name is made a glob of one choice.
     return Feed(folder.path(f"{{{table}}}"))
-
-
-def _streaming_session(spark: SparkSession) -> SparkSession:
-    """Each shuffle partition is a state store, and Spark's default of 200 is far too many for one machine."""
-    settings = dict(_STATE_SETTINGS)
-    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return private_session(spark, settings)
