@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.schema import STAR_KEYS
 from tillstar.session import concurrently
@@ -223,9 +224,10 @@ class Publication:
         self._add_folder(name, replace(self.draft.tables[name], folders={}), self.table(name))
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
-        stored = dict(self.warehouse.spark.read.schema(self.draft.tables[name].schema).parquet().dtypes)
+        schema = self.draft.tables[name].schema
+        stored = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
         if dict(rows.dtypes) != stored:
-            raise ValueError(f"Table {name} holds ({self.draft.tables[name].schema}), not ({schema_text(rows)})")
+            raise ValueError(f"Table {name} holds ({schema}), not ({schema_text(rows)})")
         return rows.select(*stored)
 
     def _add_folder(self, name: str, table: StoredTable, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
