@@ -17,25 +17,25 @@ from tillstar.sources.scratch import materialize, materialize_and_measure
 
 Order = Sequence[Column | str]
 
-_BLOCK, _PLACE = "_block", "_place"
+BLOCK, PLACE = "_block", "_place"
 # ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
 _ROW_COUNTER_MASK = (1 << 33) - 1
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Add ``name``, counting without gaps from ``after + 1`` along ``order``, which must have no ties."""
-    blocks = _ordered_blocks(rows, order)
+    blocks = ordered_blocks(rows, order)
     (rows_before,) = _totals_before_block(blocks, [F.lit(1)])
-    return blocks.withColumn(name, rows_before + F.col(_PLACE) + (after + 1)).drop(_BLOCK, _PLACE)
+    return blocks.withColumn(name, rows_before + F.col(PLACE) + (after + 1)).drop(BLOCK, PLACE)
 
 
 def running_totals(rows: DataFrame, order: Order, /, **amounts: Column) -> DataFrame:
     """Add one column per whole-number amount: its sum over this row and all before it."""
-    blocks = _ordered_blocks(rows, order)
-    so_far = Window.partitionBy(_BLOCK).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = ordered_blocks(rows, order)
+    so_far = Window.partitionBy(BLOCK).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = _totals_before_block(blocks, list(amounts.values()))
     totals = {name: before + F.sum(amount).over(so_far) for (name, amount), before in zip(amounts.items(), carried)}
-    return blocks.withColumns(totals).drop(_BLOCK, _PLACE)
+    return blocks.withColumns(totals).drop(BLOCK, PLACE)
 
 
 def quantile_scores(rows: DataFrame, top_score: int, /, **merits: Column) -> DataFrame:
@@ -64,50 +64,50 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Order, value: Column,
     This is ``lag`` if every row has a value, and an as-of match if only some do. A descending
     ``order`` looks ahead instead.
     """
-    blocks = _ordered_blocks(rows, [*keys, *order])
+    blocks = ordered_blocks(rows, [*keys, *order])
     key = F.struct(*keys)
-    earlier_rows = Window.partitionBy(_BLOCK, *keys).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(BLOCK, *keys).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.when(F.col("_carry.key") == key, F.col("_carry.value"))
     return (
         blocks.withColumn(name, F.last(value, ignorenulls=True).over(earlier_rows))
         # There is one carry per shuffle partition, however many rows or keys there are.
-        .join(F.broadcast(_carries(blocks, key, value)), _BLOCK)
+        .join(F.broadcast(_carries(blocks, key, value)), BLOCK)
         .withColumn(name, F.coalesce(name, carried))
-        .drop(_BLOCK, _PLACE, "_carry")
+        .drop(BLOCK, PLACE, "_carry")
     )
 
 
 def _carries(blocks: DataFrame, key: Column, value: Column) -> DataFrame:
     """Per block, ``_carry``: its first key, the only one that can have earlier rows, and that key's last value."""
-    entering = F.min_by(key, _PLACE)
-    leaving = F.max_by(F.struct(key.alias("key"), value.alias("value")), F.when(value.isNotNull(), F.col(_PLACE)))
+    entering = F.min_by(key, PLACE)
+    leaving = F.max_by(F.struct(key.alias("key"), value.alias("value")), F.when(value.isNotNull(), F.col(PLACE)))
     borders = F.array(F.struct(entering.alias("key"), F.lit(None).alias("value")), leaving)
-    so_far = Window.partitionBy("border.key").orderBy(_BLOCK, "is_end")
+    so_far = Window.partitionBy("border.key").orderBy(BLOCK, "is_end")
     carry = F.struct("border.key", F.last("border.value", ignorenulls=True).over(so_far).alias("value"))
     return (
-        blocks.groupBy(_BLOCK)
+        blocks.groupBy(BLOCK)
         .agg(borders.alias("borders"))
-        .select(_BLOCK, F.posexplode("borders").alias("is_end", "border"))
+        .select(BLOCK, F.posexplode("borders").alias("is_end", "border"))
         .withColumn("_carry", carry)
         .where(F.col("is_end") == 0)
-        .select(_BLOCK, "_carry")
+        .select(BLOCK, "_carry")
     )
 
 
-def _ordered_blocks(rows: DataFrame, order: Order) -> DataFrame:
-    """Add each row's block and its place in it, from 0.
+def ordered_blocks(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``BLOCK`` and its ``PLACE`` in it, from 0.
 
     Spark samples the range bounds anew for every job, so the result is written down: all
     later steps, and their retries, then see the same blocks.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_COUNTER_MASK)
-    return materialize(ordered.withColumns({_BLOCK: F.spark_partition_id(), _PLACE: place}))
+    return materialize(ordered.withColumns({BLOCK: F.spark_partition_id(), PLACE: place}))
 
 
 def _totals_before_block(blocks: DataFrame, amounts: Sequence[Column]) -> list[Column]:
     """For each amount, its sum over all blocks before a row's own. This fetches one row per block."""
-    sums = {block: totals for block, *totals in blocks.groupBy(_BLOCK).agg(*map(F.sum, amounts)).collect()}
+    sums = {block: totals for block, *totals in blocks.groupBy(BLOCK).agg(*map(F.sum, amounts)).collect()}
     in_order = [sums.get(block, [0] * len(amounts)) for block in range(max(sums, default=0) + 1)]
     offsets = (json.dumps(list(accumulate(totals, initial=0))) for totals in zip(*in_order))
-    return [F.get(F.from_json(F.lit(text), "array<bigint>"), F.col(_BLOCK)) for text in offsets]
+    return [F.get(F.from_json(F.lit(text), "array<bigint>"), F.col(BLOCK)) for text in offsets]
