@@ -1,0 +1,30 @@
+"""Setting aside the rows that a join cannot match, before their texts are shuffled for it."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.llm.corpus import unused_name
+from tillstar.sources.scratch import materialize
+
+# The bitmap has this many 64-bit words at most, however many keys there are.
+BITMAP_WORDS = 1 << 20
+
+
+def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the one-column table ``keys``, and those whose key is surely not.
+
+    The keys are hashed into a bitmap of fixed size, which is broadcast. The fuller it is, the more
+    rows needlessly land in the first part; a match is never lost.
+    """
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    listed_word, listed_bit = _slot(keys[0])
+    bitmap = materialize(keys.groupBy(listed_word.alias(word)).agg(F.bit_or(listed_bit).alias(bits)))
+    own_word, own_bit = _slot(key)
+    is_set = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
+
+
+def _slot(key: Column) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    return F.pmod(hashed, F.lit(BITMAP_WORDS)), bit
