@@ -50,11 +50,3 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the longest runs of true flags."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return edges[::2], edges[1::2]
-
-
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join the spans that overlap or touch, and put them in order."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    apart = np.ones(len(starts) + 1, bool)
-    apart[1:-1] = starts[1:] > ends[:-1]
-    return starts[apart[:-1]], ends[apart[1:]]

@@ -49,13 +49,6 @@ def unused_name(rows: DataFrame, purpose: str) -> str:
     return name
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add each field of ``struct`` as a column, computing the struct once."""
-    name = unused_name(rows, "fields")
-    computed = rows.withColumn(name, struct)
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
-
-
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

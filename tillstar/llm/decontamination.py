@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import owners, true_runs
+from tillstar.llm.byte_spans import without_spans
 from tillstar.llm.corpus import unused_name
 from tillstar.llm.suffix_automaton import SuffixAutomaton
 from tillstar.llm.text_blocks import ALPHANUMERIC, TextBlock, per_text, utf8
@@ -69,11 +70,9 @@ def remove_contamination(
 ) -> DataFrame:
     """The documents with the spans of ``find_contamination`` cut out of ``text``. Nothing else changes."""
     searched, name = _search(documents, benchmark, limits, automaton_bytes)
-    spans, content = F.col(name)["spans"], utf8("text")
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substr(content, start + 1, end - start).cast("string"))
-    cleaned = F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
-    return searched.withColumn("text", cleaned).drop(name)
+    spans = F.col(name)["spans"]
+    cleaned = without_spans(utf8("text"), spans["start"], spans["end"]).cast("string")
+    return searched.withColumn("text", F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text"))).drop(name)
 
 
 def drop_contaminated(

@@ -3,14 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.corpus import read_benchmark, read_documents
+from tillstar.llm.corpus import in_fold, read_benchmark, read_documents, read_labels
 from tillstar.llm.decontamination import Limits, find_contamination
 from tillstar.llm.exact_copies import mark_exact_copies
+from tillstar.llm.language import identify_language, train_language_id
 from tillstar.llm.mixing import cycling_weights, plan_mix
+from tillstar.llm.near_copies import JaccardJoin, find_near_copies
+from tillstar.llm.quality import score_quality, train_quality
+from tillstar.llm.repeated_passages import find_repeated_passages
 from tillstar.llm.secret_scan import BASE_RULES, find_secrets
 from tillstar.llm.text_blocks import utf8
 from tillstar.llm.token_counts import Tokenizer, length_histogram
-
+from tillstar.llm.toxicity import score_toxicity, train_toxicity
+
+# The fold that a model does not learn from, and the number of folds.
+LABEL_HOLDOUT = (1, 3)
+LANGUAGE_HOLDOUT = (2, 4)
+TOXIC_SCORE = 0.7
+GOOD_SCORE = 0.5
+PASSAGE_BYTES = 200
+NEAR_COPY_JOIN = JaccardJoin(shingle_words=4, threshold=0.85)
 LEAK_LIMITS = Limits(words=10, coverage=1.0)
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -22,6 +34,33 @@ def token_length_histogram(spark: SparkSession, data_dir: str, vocabulary: str |
     return length_histogram(read_documents(spark, data_dir), Tokenizer(vocabulary))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of those that are not held out."""
+    documents = read_documents(spark, data_dir)
+    model = train_toxicity(documents, training_labels(spark, data_dir))
+    return score_toxicity(documents, model).select(*_verdict(TOXIC_SCORE), "log_ratio")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels of those that are not held out."""
+    documents = read_documents(spark, data_dir)
+    model = train_quality(documents, training_labels(spark, data_dir))
+    return score_quality(documents, model).select(*_verdict(GOOD_SCORE))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every copy of every repeated passage goes, the first one too."""
+    found = find_repeated_passages(read_documents(spark, data_dir), PASSAGE_BYTES, keep_first=False)
+    size = F.length(utf8("text")).cast("bigint")
+    return found.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix of one and a half times the corpus."""
     return plan_mix(read_documents(spark, data_dir), cycling_weights(SOURCE_WEIGHTS), MIX_SHARE, MIX_EPOCHS)
@@ -62,3 +101,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest language of each document, learned from those that are not held out."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(*LANGUAGE_HOLDOUT)
+    identified = identify_language(documents, train_language_id(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the group of near copies that it belongs to and its number of links."""
+    return find_near_copies(read_documents(spark, data_dir), NEAR_COPY_JOIN)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_labels(spark, data_dir).where(~in_fold(*LABEL_HOLDOUT))
+
+
+def _verdict(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", in_fold(*LABEL_HOLDOUT).alias("held_out"), "score", predicted.alias("predicted")]

@@ -21,8 +21,8 @@ from pyspark.sql.types import DataType
 from tillstar.llm.arrays import list_sums, mix, offsets_of, ranges, true_runs
 
 BLOCK_BYTES = 1 << 18
-
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Masks for the lowest 0 to 8 bytes of a 64-bit value.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -90,12 +90,12 @@ class TextBlock:
         """A 64-bit hash of each span's bytes, which are read eight at a time."""
         chunks = np.ndarray(len(self.raw), "<u8", self.raw + bytes(8), strides=1)
         lengths = spans.ends - spans.starts
-        hashes = mix(chunks[spans.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+        hashes = mix(chunks[spans.starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         skipped = 8 * ranges(1, further)
         left = np.minimum(np.repeat(lengths[long], further) - skipped, 8)
-        tails = chunks[np.repeat(spans.starts[long], further) + skipped] & _LOW_BYTES[left]
+        tails = chunks[np.repeat(spans.starts[long], further) + skipped] & LOW_BYTES[left]
         hashes[long] += list_sums(mix(mix(tails) + skipped.astype(np.uint64)), offsets_of(further))
         return mix(hashes)
 
