@@ -65,4 +65,5 @@ def bag(rows: DataFrame | list[dict], *columns: str) -> Counter:
 
 
 def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]

@@ -39,7 +39,8 @@ def held_out_outcomes(result, truth, predicted, fold, folds):
     rows = rows_of(result)
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % folds == fold) for row in rows)
     assert all(0 <= row["score"] <= 1 for row in rows)
-    return np.array([(truth[row["doc_id"]], row[predicted]) for row in rows if row["held_out"] and row["doc_id"] in truth]).T
+    tested = [row for row in rows if row["held_out"] and row["doc_id"] in truth]
+    return np.array([(truth[row["doc_id"]], row[predicted]) for row in tested]).T
 
 
 def test_the_training_sample_keeps_to_its_bound(spark):
@@ -133,7 +134,9 @@ def test_languages_are_told_apart_and_shared_words_are_rejected(spark):
     assert_passed_through(rows, replaced=("score", "lang_pred", "rejected"))
 
 
-@pytest.mark.parametrize("train, score, name", [(train_toxicity, score_toxicity, "toxic"), (train_quality, score_quality, "quality")])
+@pytest.mark.parametrize(
+    "train, score, name", [(train_toxicity, score_toxicity, "toxic"), (train_quality, score_quality, "quality")]
+)
 def test_without_two_kinds_of_label_all_texts_get_the_smoothed_share(spark, train, score, name):
     documents, nothing = corpus(spark, [(0, "one"), (1, "two words"), (2, None)]), corpus(spark, [])
     for learned_from, expected in ((documents, 1 / 5), (nothing, 1 / 2)):
@@ -164,5 +167,6 @@ def test_held_out_quality(spark, large_sample_dir):
 
 def test_held_out_languages(spark, large_sample_dir):
     truth = dict(stored(large_sample_dir, "documents", "doc_id", "lang"))
-    given, predicted = held_out_outcomes(queries.language_predictions(spark, large_sample_dir), truth, "lang_pred", 2, 4)
+    predictions = queries.language_predictions(spark, large_sample_dir)
+    given, predicted = held_out_outcomes(predictions, truth, "lang_pred", 2, 4)
     assert (given == predicted).mean() > 0.98

@@ -41,7 +41,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, planted_dir, mon
 
         return run
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, remembering(stage)) for name, stage in corpus_pipeline.STAGES])
+    stages = [(name, remembering(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     mixed = rows_of(corpus_pipeline.run(spark, planted_dir))
 
     ids = [Counter(row["doc_id"] for row in rows) for rows in inputs]

@@ -32,7 +32,8 @@ def test_the_largest_id_of_equal_texts_is_kept_once(spark):
 
 def test_dropping_can_normalise_and_changes_no_column(spark):
     kept = rows_of(drop_exact_copies(with_clashes(corpus(spark, ROWS)), F.lower(F.trim("text"))))
-    assert Counter(row["doc_id"] for row in kept) == Counter([4, 6, 7, 108, 9002, 9003, 9004, 9005, 9006, 9006, None, -7])
+    expected = [4, 6, 7, 108, 9002, 9003, 9004, 9005, 9006, 9006, None, -7]
+    assert Counter(row["doc_id"] for row in kept) == Counter(expected)
     assert_passed_through(kept)
 
 

@@ -63,7 +63,8 @@ def test_budgets_are_met_exactly_however_the_rows_are_partitioned(spark, setting
 
 def test_a_mix_larger_than_its_sources_allow_takes_what_they_have(spark):
     documents = corpus(spark, [(1, "abcd", "a"), (2, "ab", None), (3, "abc", "unwanted")])
-    plan = plan_mix(documents, named_weights({"a": 0.5, None: 2}), total_share=10, max_epochs=2.5, size=F.length("text"))
+    weights = named_weights({"a": 0.5, None: 2})
+    plan = plan_mix(documents, weights, total_share=10, max_epochs=2.5, size=F.length("text"))
     assert bag(plan, "doc_id", "target", "taken") == Counter([(1, 10, 10), (2, 5, 5), (3, 0, 0)])
 
 

@@ -60,7 +60,8 @@ def find_contamination(
     """
     searched, name = _search(documents, benchmark, limits, automaton_bytes)
     found = F.col(name)
-    hit = F.aggregate(found["spans"], F.lit(0).cast("bigint"), lambda n, span: n + span["end_word"] - span["first_word"])
+    lengths = F.transform(found["spans"], lambda span: span["end_word"] - span["first_word"])
+    hit = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length)
     results = {"n_words": found["n_words"], "n_hit": hit, "spans": found["spans"], "item_ids": found["item_ids"]}
     return searched.withColumns(results).drop(name)
 
@@ -128,7 +129,8 @@ def _search(documents: DataFrame, benchmark: DataFrame, limits: Limits, automato
     name, latest = unused_name(documents, "findings"), unused_name(documents, "latest")
     for number, part in enumerate(_bounded_parts(benchmark, automaton_bytes)):
         items = part.toArrow()
-        findings = per_text("text", _Matcher(items["item_id"].to_pylist(), items["text"].to_pylist(), limits), _FINDINGS)
+        matcher = _Matcher(items["item_id"].to_pylist(), items["text"].to_pylist(), limits)
+        findings = per_text("text", matcher, _FINDINGS)
         if number == 0:
             documents = documents.withColumn(name, findings)
         else:

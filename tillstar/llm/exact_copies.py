@@ -49,9 +49,12 @@ def _marked(documents: DataFrame, content: Column, prefix_bytes: int, keep_id: s
     return unique.unionByName(settled.drop(digest, spread, group))
 
 
-def _split_by_length_and_prefix(documents: DataFrame, content: Column, prefix_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _split_by_length_and_prefix(
+    documents: DataFrame, content: Column, prefix_bytes: int
+) -> tuple[DataFrame, DataFrame]:
     """The documents that may have a copy, and those that cannot. Both groupings read one narrow table."""
-    outline = F.struct(F.length(content).alias("length"), F.xxhash64(F.substring(content, 1, prefix_bytes)).alias("hash"))
+    prefix = F.substring(content, 1, prefix_bytes)
+    outline = F.struct(F.length(content).alias("length"), F.xxhash64(prefix).alias("hash"))
     outlines = materialize(documents.select(outline.alias("outline")))
     length = F.col("outline.length")
     same_length, _ = split_by_keys(outlines, length, _repeated(outlines, length))

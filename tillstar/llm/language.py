@@ -120,7 +120,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "score": F.when(is_known, prediction.score).otherwise(0.0),
         "rejected": F.when(is_known, prediction.score < model.calibration.min_score).otherwise(True),
     }
-    return documents.withColumn(name, per_text("text", predict, "label int, score double")).withColumns(results).drop(name)
+    predicted = documents.withColumn(name, per_text("text", predict, "label int, score double"))
+    return predicted.withColumns(results).drop(name)
 
 
 def _read_shard(shard: pa.Table, *seeds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.random.Generator]:
@@ -152,7 +153,8 @@ def _calibrate(sample: DataFrame, classifier: SubwordModel, precision: float, se
         logits = classifier.logits(buckets[ranges(starts, sizes)], offsets_of(sizes))
         return pa.table({"label": labels[texts], "size": sizes, "logits": logits.tolist()}).filter(sizes > 0)
 
-    probes = sorted(sample.groupBy("shard").applyInArrow(probe, "label int, size bigint, logits array<double>").collect())
+    probed = sample.groupBy("shard").applyInArrow(probe, "label int, size bigint, logits array<double>")
+    probes = sorted(probed.collect())
     if not probes:
         return Calibration()
     labels, sizes, logits = map(np.array, zip(*probes))

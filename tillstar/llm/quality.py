@@ -89,7 +89,8 @@ def train_quality(
             return examples.select("label", array_to_vector(F.array(*values).cast("array<double>")).alias("features"))
 
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
-        rules = sorted(set(tree_rules(forest.fit(with_features([statistics[name] for name in STATISTICS])).toDebugString)))
+        grown = forest.fit(with_features([statistics[name] for name in STATISTICS]))
+        rules = sorted(set(tree_rules(grown.toDebugString)))
         if not rules:
             return no_rules
         lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, tol=1e-5, standardization=False)

@@ -84,8 +84,11 @@ def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
         text = F.when(span["start"] < done["end"], done["text"]).otherwise(F.concat(done["text"], gap, F.lit(mask)))
         return F.struct(text.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substr("text", done["end"] + 1))
+
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    redacted = F.aggregate(found, nothing, extend, lambda done: F.concat(done["text"], F.substr("text", done["end"] + 1)))
+    redacted = F.aggregate(found, nothing, extend, finish)
     return documents.withColumn(found, _secrets(rules)).withColumn("text", redacted).drop(found)
 
 

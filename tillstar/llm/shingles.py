@@ -64,7 +64,8 @@ class ShingleSets:
         sets, classes = owners(offsets_of(classes_per_set)), ranges(lowest, classes_per_set)
         most_in_class = _differences((2 << classes) - 1, threshold)
         groups = most_in_class + most_in_class // 4 + 8
-        listed = np.minimum(_differences(sizes[sets], threshold), most_in_class) + spare_signatures(classes, threshold) + 1
+        differences = np.minimum(_differences(sizes[sets], threshold), most_in_class)
+        listed = differences + spare_signatures(classes, threshold) + 1
 
         per_class = ShingleSets(self.values[ranges(self.offsets[sets], sizes[sets])], offsets_of(sizes[sets]))
         counts, first_group = per_class.group_counts(groups), offsets_of(groups)

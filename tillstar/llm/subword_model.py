@@ -16,6 +16,8 @@ BUCKET_BITS = 16
 DIMENSIONS = 16
 
 _LETTER = byte_class(rb"[A-Za-z\x80-\xFF]")
+# For two, three and four bytes: their mask, and the odd multiplier that hashes them.
+_SUBWORD_HASHES = ((0xFFFF, 0x9E3779B1), (0xFFFFFF, 0x85EBCA6B), (0xFFFFFFFF, 0xC2B2AE35))
 _SNIPPETS_PER_STEP = 32
 _SNIPPET_SUBWORDS = (8, 600)
 _SUBWORDS_AT_ONCE = 1 << 16
@@ -29,7 +31,7 @@ def subwords(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     letters = np.pad(symbols > 0, 1)
     before, own, after = letters[:-2], letters[1:-1], letters[2:]
     hashed, valid = np.empty((len(symbols), 3), np.uint16), np.column_stack([before | own, own, own & after])
-    for column, (mask, multiplier) in enumerate([(0xFFFF, 0x9E3779B1), (0xFFFFFF, 0x85EBCA6B), (0xFFFFFFFF, 0xC2B2AE35)]):
+    for column, (mask, multiplier) in enumerate(_SUBWORD_HASHES):
         hashed[:, column] = (four & np.uint32(mask)) * np.uint32(multiplier) >> 32 - BUCKET_BITS
     return hashed[valid], offsets_of(list_sums(valid.ravel(), 3 * block.offsets, np.int64))
 
@@ -87,7 +89,8 @@ class SubwordModel:
         for first in range(0, len(order), _SNIPPETS_PER_STEP):
             step = order[first : first + _SNIPPETS_PER_STEP]
             used, columns = np.unique(buckets[ranges(starts[step], lengths[step])], return_inverse=True)
-            counts = np.bincount(owners(offsets_of(lengths[step])) * len(used) + columns, minlength=len(step) * len(used))
+            cells = owners(offsets_of(lengths[step])) * len(used) + columns
+            counts = np.bincount(cells, minlength=len(step) * len(used))
             shares = counts.reshape(len(step), -1).astype(np.float32) / lengths[step, None].astype(np.float32)
             means = shares @ embeddings[used]
             errors = softmax(means @ output) - targets[step]

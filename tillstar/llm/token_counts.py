@@ -72,7 +72,8 @@ def length_histogram(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     lengths = documents.select(token_count("text", tokenizer).alias("n_tokens"))
     bars = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
     length, docs = F.col("n_tokens"), F.col("n_docs")
-    total_docs, total_tokens = (F.lit(n or 0).cast("bigint") for n in bars.agg(F.sum(docs), F.sum(length * docs)).first())
+    totals = bars.agg(F.sum(docs), F.sum(length * docs)).first()
+    total_docs, total_tokens = (F.lit(total or 0).cast("bigint") for total in totals)
     summed = running_totals(bars, [length.desc()], docs_at_least=docs, tokens_at_least=length * docs)
     return summed.withColumns(
         {
