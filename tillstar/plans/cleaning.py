@@ -10,6 +10,7 @@ from tillstar.functions.money import from_hundredths, hundredths, revenue_cents
 from tillstar.functions.numbers import is_number
 from tillstar.functions.text import strip
 from tillstar.operators import cleaning
+from tillstar.operators.ordering import number_rows
 from tillstar.operators.profiling import cells_by_column
 from tillstar.schema import CELL_COLUMNS, CLEAN_COLUMNS, DATE_COLUMNS, NUMBER_COLUMNS, POSITION, TEXT_COLUMNS
 from tillstar.sources.tables import read_raw_sales
@@ -83,21 +84,21 @@ def misread_dates(spark: SparkSession, data_dir: str, tolerance_days: int = 10)
     An export runs roughly in date order. So a line is suspect if its date is far from the median of
     its neighbours, while the same date with day and month swapped is within ``tolerance_days`` of it.
     """
-    # Positions are unique, so this window never holds more than 128 lines.
-    neighbours = Window.partitionBy(F.shiftright(POSITION, 7))
+    # Positions may have gaps, so a neighbourhood is 128 lines by rank.
+    dates = read_raw_sales(spark, data_dir).select(POSITION, F.col("transaction_date").alias("spelled"))
+    neighbours = Window.partitionBy(F.shiftright(F.col("rank") - 1, 7))
     read_as, meant, usual = F.col("read_as"), F.col("probably_meant"), F.col("neighbours_day")
     swapped = F.make_date(F.year(read_as), F.day(read_as), F.month(read_as))
     is_ambiguous = strip(F.col("spelled")).rlike(r"\A\d\d?[/-]\d\d?[/-]\d{4}") & (F.day(read_as) <= 12)
     return (
-        read_raw_sales(spark, data_dir)
-        .select(POSITION, F.col("transaction_date").alias("spelled"))
+        number_rows(dates, [POSITION], "rank")
         .withColumn("read_as", parse_date(F.col("spelled")).cast("date"))
         .withColumn("median", F.floor(F.median(F.unix_date(read_as)).over(neighbours)).cast("int"))
         .withColumn("probably_meant", F.when(is_ambiguous, swapped))
         .withColumn("neighbours_day", F.date_from_unix_date("median"))
         .where(F.abs(F.datediff(read_as, usual)) > tolerance_days)
         .where(F.abs(F.datediff(meant, usual)) <= tolerance_days)
-        .drop("median")
+        .drop("rank", "median")
     )
 
 

@@ -38,22 +38,38 @@ FROM (
 WINDOW best_first AS (PARTITION BY store_region ORDER BY revenue DESC)
 """
 
+# The windows run over one row per store and day, so the calendar bounds them.
 STORE_MANAGER_TENURES = """
 SELECT
-  *,
-  datediff(last_day, first_day) + 1 AS days_in_charge,
-  lag(store_manager) OVER (PARTITION BY store_name ORDER BY first_day, store_manager) AS previous_manager
+  store_name,
+  store_manager,
+  min(sale_day) AS first_day,
+  max(sale_day) AS last_day,
+  sum(line_count) AS line_count,
+  datediff(max(sale_day), min(sale_day)) + 1 AS days_in_charge,
+  min_by(day_before, sale_day) AS previous_manager
 FROM (
   SELECT
-    store_name,
-    store_manager,
-    CAST(min(transaction_date) AS DATE) AS first_day,
-    CAST(max(transaction_date) AS DATE) AS last_day,
-    count(*) AS line_count
-  FROM sales JOIN stores USING (store_id) JOIN transactions USING (transaction_id)
-  WHERE store_name IS NOT NULL AND store_manager <> '' AND transaction_date IS NOT NULL
-  GROUP BY store_name, store_manager
+    *, count_if(store_manager IS DISTINCT FROM day_before) OVER (PARTITION BY store_name ORDER BY sale_day) AS tenure
+  FROM (
+    SELECT *, lag(store_manager) OVER (PARTITION BY store_name ORDER BY sale_day) AS day_before
+    FROM (
+      SELECT
+        store_name,
+        sale_day,
+        min_by(store_manager, struct(-line_count, store_manager)) AS store_manager,
+        sum(line_count) AS line_count
+      FROM (
+        SELECT store_name, store_manager, CAST(transaction_date AS DATE) AS sale_day, count(*) AS line_count
+        FROM sales JOIN stores USING (store_id) JOIN transactions USING (transaction_id)
+        WHERE store_name IS NOT NULL AND store_manager <> '' AND transaction_date IS NOT NULL
+        GROUP BY ALL
+      )
+      GROUP BY store_name, sale_day
+    )
+  )
 )
+GROUP BY store_name, store_manager, tenure
 """
 
 UNSOLD_PRODUCTS = """
@@ -76,7 +92,11 @@ def store_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_manager_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each manager ran each store and whom they followed, which the store dimension does not record."""
+    """When each manager ran each store and whom they followed, which the store dimension does not record.
+
+    A day belongs to the manager named on most of its lines, ties going to the first name. A tenure
+    starts whenever that changes, so a manager who comes back has a second one.
+    """
     return read_star(spark, data_dir).sql(STORE_MANAGER_TENURES)
 
 
