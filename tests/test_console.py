@@ -144,7 +144,7 @@ def test_anything_but_one_select_over_the_star_is_refused(console, text, status)
     with pytest.raises(QueryError) as refusal:
         console.query(text)
     assert refusal.value.status == status
-    assert console.fetch("SELECT * FROM sales", max_rows=1)["row_count"] == 1
+    assert console.fetch("SELECT * FROM sales", max_rows=1)["row_count"] > 1
 
 
 def test_no_other_table_view_or_file_is_visible(spark, console, sample_dir):
@@ -169,6 +169,15 @@ def test_fetch_gives_text_cells_and_says_when_it_cuts(console):
     assert (page["rows"], page["truncated"]) == ([["1"], ["2"]], True)
 
 
+def test_the_whole_result_is_counted_and_can_be_saved(spark, console, sample_dir, tmp_path):
+    sales = len(made_up.read_table(sample_dir, "fact_sales"))
+    assert console.fetch("SELECT * FROM sales")["row_count"] == sales
+    saved = console.save("SELECT qty, qty FROM sales", str(tmp_path / "result"))
+    assert saved == {"columns": ["qty", "qty_"], "row_count": sales}
+    assert spark.read.parquet(str(tmp_path / "result")).count() == sales
+    assert "already exists" in console.save("SELECT 1", str(tmp_path / "result"))["error"]
+
+
 def test_a_request_that_fails_while_running_stops_no_other(spark, tmp_path):
     texts = [
         "SELECT raise_error(store_name) FROM stores", "SELECT store_id, store_id FROM stores", "SELECT * FROM sales"

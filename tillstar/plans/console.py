@@ -71,14 +71,34 @@ class Console:
         return result
 
     def fetch(self, text: str | None, max_rows: int = 1000) -> dict[str, Any]:
-        """One screenful for display: ``columns``, ``rows`` of text, ``row_count`` and ``truncated``; or ``error``."""
+        """``columns``, the whole result's ``row_count`` and, for display, its first ``max_rows`` as text; or ``error``.
+
+        ``truncated`` says whether there are more rows than are shown. ``save`` delivers them all.
+        """
         try:
             result = self.query(text)
             rows = [row.cells for row in as_text_cells(result).take(max_rows + 1)]
+            row_count = len(rows) if len(rows) <= max_rows else _count_while(result, _discard)
         except (QueryError, *SPARK_ERRORS) as error:
             return {"error": _summary(error)}
         shown = rows[:max_rows]
-        return {"columns": result.columns, "rows": shown, "row_count": len(shown), "truncated": len(rows) > max_rows}
+        return {"columns": result.columns, "rows": shown, "row_count": row_count, "truncated": row_count > max_rows}
+
+    def save(self, text: str | None, location: str) -> dict[str, Any]:
+        """Have the executors write the whole result to a new Parquet folder, and answer as ``fetch`` but without rows.
+
+        A column name that is taken gets underscores at its end.
+        """
+        try:
+            result, names = self.query(text), []
+            for name in result.columns:
+                while name.lower() in map(str.lower, names):
+                    name += "_"
+                names.append(name)
+            row_count = _count_while(result.toDF(*names), lambda rows: rows.write.parquet(location))
+            return {"columns": names, "row_count": row_count}
+        except (QueryError, *SPARK_ERRORS) as error:
+            return {"error": _summary(error)}
 
 
 def as_text_cells(result: DataFrame) -> DataFrame:
@@ -89,12 +109,8 @@ def as_text_cells(result: DataFrame) -> DataFrame:
 
 def sql_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every request in ``console_requests`` and report its status, columns and row count, or why it failed."""
-
-    def discard(result: DataFrame, _request_ids: list[int]) -> None:
-        # A bare count would skip the columns, and with them any error in computing one.
-        result.write.format("noop").mode("append").save()
-
-    outcomes = spark.createDataFrame(pa.Table.from_pylist(_run_requests(spark, data_dir, discard), _OUTCOME_SCHEMA))
+    answered = _run_requests(spark, data_dir, lambda result, _request_ids: _discard(result))
+    outcomes = spark.createDataFrame(pa.Table.from_pylist(answered, _OUTCOME_SCHEMA))
     return outcomes.select(F.explode("request_ids").alias("request_id"), *outcomes.columns[1:])
 
 
@@ -129,10 +145,9 @@ def _run_requests(spark: SparkSession, data_dir: str, deliver: Callable[[DataFra
 
     def run(request: Row) -> dict:
         try:
-            counted = Observation()
             result = console.query(request.query_text)
-            deliver(result.observe(counted, F.count("*").alias("rows")), request.ids)
-            outcome = {"status": "ok", "column_names": result.columns, "row_count": counted.get["rows"]}
+            row_count = _count_while(result, lambda rows: deliver(rows, request.ids))
+            outcome = {"status": "ok", "column_names": result.columns, "row_count": row_count}
         except QueryError as error:
             outcome = {"status": error.status, "message": str(error)}
         except SPARK_ERRORS as error:
@@ -143,6 +158,17 @@ def _run_requests(spark: SparkSession, data_dir: str, deliver: Callable[[DataFra
     return concurrently(spark, run, texts.toLocalIterator())
 
 
+def _count_while(result: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    counted = Observation()
+    write(result.observe(counted, F.count("*").alias("rows")))
+    return counted.get["rows"]
+
+
+def _discard(result: DataFrame) -> None:
+    # A bare count would skip the columns, and with them any error in computing one.
+    result.write.format("noop").mode("append").save()
+
+
 def _plan_nodes(result: DataFrame) -> list[dict]:
     """Every operator and expression of the resolved query, those in subqueries included."""
     nodes = []
