@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import made_up
@@ -14,6 +15,7 @@ from tillstar.models.forecast import demand_forecast
 from tillstar.models.lost_sales import lost_sales_estimate
 from tillstar.models.recommendations import CROWD_WEIGHT, product_recommendations
 from tillstar.models.segments import customer_segments
+from tillstar.schema import DELIVERIES_SCHEMA
 from tillstar.sources.tables import STAR_FILES
 from tillstar.sql_definitions import definition
 
@@ -196,6 +198,18 @@ def test_a_known_stockout_is_valued_at_the_usual_rate(spark, tmp_path):
     assert float(shelf.lost_revenue) == pytest.approx(200, rel=0.05)
 
 
+def test_a_long_stockout_lasts_until_the_booked_delivery(spark, tmp_path):
+    # The shelf takes 10.00 a day and runs out on days 199 and 499. It next sells 90 days later each time.
+    start, days = datetime(2022, 1, 1), [day for day in range(700) if not (199 < day < 289 or 499 < day < 589)]
+    sales = [(start + timedelta(days=day), 1, 10.0, 0.0 if day in (199, 499) else 8.0) for day in days]
+    booked = [("Hill", "A", start + timedelta(days=day), units) for day, units in ((199, 5.0), (210, 0.0), (259, 9.0))]
+    pq.write_table(made_up.arrow_table(DELIVERIES_SCHEMA, booked), tmp_path / "stock_deliveries.parquet")
+    (shelf,) = lost_sales_estimate(spark, one_shelf(tmp_path, sales)).collect()
+    assert (shelf.stockouts, shelf.days_out_of_stock, shelf.days_out_at_most) == (2, 60 + 60, 90 + 90)
+    assert float(shelf.lost_revenue) == pytest.approx(120 * shelf.usual_daily_revenue, abs=0.01)
+    assert float(shelf.lost_revenue_at_most) == pytest.approx(1800, rel=0.15)
+
+
 def test_only_shelves_that_ran_out_lose_revenue(spark, data_dir):
     ran_out = "-- uses: sale_details\nSELECT DISTINCT store_name, sku FROM sale_details WHERE stock_on_hand <= 0"
     shelves = rows_of(lost_sales_estimate(spark, data_dir))

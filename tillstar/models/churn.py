@@ -11,21 +11,20 @@ from tillstar.operators.shoppers import purchase_days
 from tillstar.sources.scratch import materialize, materialize_and_measure
 from tillstar.sources.tables import read_star
 
-# How many earlier periods supply training examples.
-TRAINING_PERIODS = 4
 RECENT_SPANS_DAYS = (90, 180, 365)
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1), months: int = 3
+    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1), months: int = 3, training_periods: int = 4
 ) -> DataFrame:
     """Each shopper's probability of not buying in the ``months`` from ``cutoff`` on, and whether they did not.
 
     A logistic regression learns from the same question asked at earlier cutoffs, whose outcomes
-    were all known by ``cutoff``. Later sales decide ``churned`` and nothing else.
+    were all known by ``cutoff``. Later sales decide ``churned`` and nothing else. ``training_periods``
+    is the number of those cutoffs, ``months`` apart, and so bounds the labelled rows per shopper.
     """
     shoppers = materialize(purchase_days(read_star(spark, data_dir)))
-    earlier = F.array(*(F.add_months(F.lit(cutoff), -months * (back + 1)) for back in range(TRAINING_PERIODS)))
+    earlier = F.array(*(F.add_months(F.lit(cutoff), -months * (back + 1)) for back in range(training_periods)))
     examples, seen = materialize_and_measure(
         _as_seen_at(shoppers, F.explode(earlier), months).drop("customer_email"),
         total=F.count("*"),

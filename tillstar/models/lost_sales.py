@@ -4,41 +4,59 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day_of
-from tillstar.functions.money import from_hundredths, ratio, revenue_cents, sum_or_zero
-from tillstar.functions.nulls import is_known, is_positive
+from tillstar.functions.money import from_hundredths, hundredths, ratio, sum_or_zero
+from tillstar.functions.nulls import all_filled, is_known, is_positive
 from tillstar.schema import SHELF
-from tillstar.sources.scratch import materialize_and_measure
-from tillstar.sources.tables import read_star
+from tillstar.sources.scratch import materialize, materialize_and_measure
+from tillstar.sources.tables import read_star, read_stock_deliveries
 from tillstar.star import Star
 
 # A shelf's own selling rate and the rate expected of it weigh the same after this many days in stock.
 RATE_PRIOR_DAYS = 90
 
 
-def lost_sales_estimate(spark: SparkSession, data_dir: str, restock_days: int = 28) -> DataFrame:
-    """The revenue that each store probably lost on each SKU that ran out.
+def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that each store probably lost on each SKU that ran out, and the most that it can have lost.
 
-    Stock is seen only when something sells. A shelf that closes a day at or below zero counts as
-    empty until its next sale day, but for no more than ``restock_days``: a slow seller is refilled
-    long before its next sale shows it. The loss is what the empty days would have taken at the
-    usual daily rate, less what they did take. For a shelf with little history, the usual rate
-    leans on the SKU's chain-wide rate scaled by the store's share of all revenue.
+    Stock is seen only when something sells. A shelf that closes a day at or below zero is empty until
+    its next delivery in ``stock_deliveries``, and at most until its next sale day, which gives
+    ``days_out_at_most`` and ``lost_revenue_at_most``. Where no delivery is booked, it stays empty
+    throughout if the next sale finds it so, and otherwise for the chain's mean wait for a delivery.
+
+    The loss is what the empty days would have taken at the usual daily rate, less what they did
+    take. For a shelf with little history, the usual rate leans on the SKU's chain-wide rate scaled
+    by the store's share of all revenue.
     """
-    trading_days = F.max("last_day") - F.min("first_day") + 1
+    is_out, wait, gap = F.col("is_out"), F.col("wait"), F.col("gap")
+    spans, waits = materialize_and_measure(
+        _spans_between_sales(read_star(spark, data_dir), read_stock_deliveries(spark, data_dir)),
+        mean=F.avg(F.when(is_out, wait)),
+    )
+    # ``least`` passes over a null, so with no deliveries on record the whole gap counts.
+    unbooked = F.when(F.col("next_is_out"), gap).otherwise(F.least(gap, F.round(F.lit(waits["mean"])).cast("int")))
+    empty_days = F.when(is_out, F.coalesce(wait, unbooked)).otherwise(0)
     shelves, chain = materialize_and_measure(
-        _shelf_histories(read_star(spark, data_dir), restock_days),
-        cent_days=F.sum("cents").cast("double") * trading_days,
+        spans.groupBy(*SHELF).agg(
+            F.count_if(is_out & ~F.col("was_out")).alias("stockouts"),
+            F.sum(empty_days).alias("days_out_of_stock"),
+            F.sum(F.when(is_out, gap).otherwise(0)).alias("days_out_at_most"),
+            sum_or_zero(F.when(empty_days == gap, F.col("next_cents"))).alias("cents_out"),
+            sum_or_zero(F.when(empty_days < gap, F.col("next_cents"))).alias("cents_in"),
+            F.sum("cents").alias("cents"),
+            F.min("day").alias("first_day"),
+            F.sum(gap).alias("days"),
+        ),
+        cent_days=F.sum("cents").cast("double") * (F.max(F.col("first_day") + F.col("days")) - F.min("first_day") + 1),
     )
     skus = shelves.groupBy("sku").agg(F.sum("cents").alias("sku_cents"))
-    stores = shelves.groupBy("store_name").agg(
-        F.sum("cents").alias("store_cents"), F.max("last_day").alias("store_last_day")
-    )
-
-    since_last_sale = F.col("store_last_day") - F.col("last_day")
-    days_out = F.col("days_out") + _empty_days(F.col("ends_out"), since_last_sale, restock_days)
-    days_in = F.col("store_last_day") - F.col("first_day") - days_out
+    stores = shelves.groupBy("store_name").agg(F.sum("cents").alias("store_cents"))
     expected_rate = F.zeroifnull(F.col("sku_cents") * ratio(F.col("store_cents"), F.lit(chain["cent_days"])))
+    days_in = F.col("days") - F.col("days_out_of_stock")
     rate = (F.col("cents_in") + expected_rate * RATE_PRIOR_DAYS) / (days_in + RATE_PRIOR_DAYS)
+
+    def lost_over(days: str) -> Column:
+        return from_hundredths(F.greatest(F.round(rate * F.col(days)) - F.col("cents_out"), F.lit(0)))
+
     return (
         shelves.where(F.col("stockouts") > 0)
         .join(skus, "sku")
@@ -46,43 +64,57 @@ def lost_sales_estimate(spark: SparkSession, data_dir: str, restock_days: int =
         .select(
             *SHELF,
             "stockouts",
-            days_out.alias("days_out_of_stock"),
+            "days_out_of_stock",
             (rate / 100).alias("usual_daily_revenue"),
             from_hundredths("cents_out").alias("revenue_while_out"),
-            from_hundredths(F.greatest(F.round(rate * days_out) - F.col("cents_out"), F.lit(0))).alias("lost_revenue"),
+            lost_over("days_out_of_stock").alias("lost_revenue"),
+            "days_out_at_most",
+            lost_over("days_out_at_most").alias("lost_revenue_at_most"),
         )
     )
 
 
-def _shelf_histories(star: Star, restock_days: int) -> DataFrame:
-    """Per shelf: how often it ran out, and how its days and takings after the first divide into out and in.
+def _spans_between_sales(star: Star, deliveries: DataFrame) -> DataFrame:
+    """Per shelf and sale day: the ``gap`` to the next one or to the store's last, and any ``wait`` for a delivery.
 
-    The window runs over one row per sale day, so the calendar bounds it.
+    The windows run over one row per day, so the calendar bounds them.
     """
-    moment_of_reading = F.when(is_known("stock_on_hand"), F.struct("transaction_date", "sale_id"))
-    days = Window.partitionBy(*SHELF).orderBy("day")
-    is_out, was_out, gap = F.col("is_out"), F.col("was_out"), F.col("gap")
-    while_out = was_out & (gap <= restock_days)
-    return (
-        star.sales_having(*SHELF, "transaction_date")
-        .where(is_positive("qty"))
-        .groupBy(*SHELF, F.unix_date(day_of("transaction_date")).alias("day"))
-        .agg(revenue_cents().alias("cents"), F.max_by("stock_on_hand", moment_of_reading).alias("closing_stock"))
-        .withColumn("is_out", (F.last("closing_stock", ignorenulls=True).over(days) <= 0).eqNullSafe(True))
-        .withColumns({"was_out": F.lag(is_out).over(days), "gap": F.col("day") - F.lag("day").over(days)})
-        .groupBy(*SHELF)
+    reading = F.when(is_known("stock_on_hand"), F.struct("transaction_date", "sale_id", "stock_on_hand"))
+    sold = star.sales_having(*SHELF, "transaction_date").where(is_positive("qty")).select(
+        *SHELF,
+        _day("transaction_date"),
+        F.zeroifnull(hundredths("line_amount")).alias("cents"),
+        reading.alias("reading"),
+    )
+    arrived = deliveries.where(is_positive("units") & all_filled(*SHELF, "delivered_at"))
+    days = materialize(
+        sold.unionByName(arrived.select(*SHELF, _day("delivered_at")), allowMissingColumns=True)
+        .groupBy(*SHELF, "day")
         .agg(
-            F.count_if(is_out & ~was_out.eqNullSafe(True)).alias("stockouts"),
-            F.sum(_empty_days(was_out, gap, restock_days)).alias("days_out"),
-            sum_or_zero(F.when(while_out, F.col("cents"))).alias("cents_out"),
-            sum_or_zero(F.when(~while_out, F.col("cents"))).alias("cents_in"),
             F.sum("cents").alias("cents"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.max_by(is_out, "day").alias("ends_out"),
+            F.max("reading")["stock_on_hand"].alias("closing_stock"),
+            F.bool_or(F.col("cents").isNull()).alias("has_delivery"),
+        )
+    )
+    day, has_sale = F.col("day"), F.col("cents").isNotNull()
+    in_order = Window.partitionBy(*SHELF).orderBy(day)
+    later_days = Window.partitionBy(*SHELF).orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        days.join(days.where(has_sale).groupBy("store_name").agg(F.max(day).alias("store_last_day")), "store_name")
+        .withColumn("wait", F.min(F.when(F.col("has_delivery"), day)).over(later_days) - day)
+        .where(has_sale)
+        .withColumn("is_out", (F.last("closing_stock", ignorenulls=True).over(in_order) <= 0).eqNullSafe(True))
+        .withColumns(
+            {
+                "was_out": F.lag("is_out", default=False).over(in_order),
+                "next_is_out": F.lead("is_out", default=False).over(in_order),
+                "next_cents": F.lead("cents").over(in_order),
+                "gap": F.coalesce(F.lead(day).over(in_order), "store_last_day") - day,
+            }
         )
+        .withColumn("wait", F.when(F.col("wait") <= F.col("gap"), F.col("wait")))
     )
 
 
-def _empty_days(ran_out: Column, days_unseen: Column, restock_days: int) -> Column:
-    return F.when(ran_out, F.least(days_unseen, F.lit(restock_days))).otherwise(0)
+def _day(moment: str) -> Column:
+    return F.unix_date(day_of(moment)).alias("day")

@@ -45,6 +45,8 @@ CLEAN_COLUMNS = (*CELL_COLUMNS, "transaction_type")
 POSITION = "row_pos"
 # Whatever a file holds beyond the 29 columns. It tells lines apart but never reaches the star.
 EXTRA_CELLS = "extra_cells"
+# The names of those columns, for lines that come from files with different headers.
+EXTRA_NAMES = "extra_names"
 
 
 @dataclass(frozen=True)
@@ -104,15 +106,23 @@ def _typed(columns: Iterable[str]) -> str:
 STAR_SCHEMAS = {table: _typed(columns) for table, columns in STAR_COLUMNS.items()}
 CLEAN_SCHEMA = _typed(CLEAN_COLUMNS)
 RAW_SALES_SCHEMA = ", ".join([f"{POSITION} bigint", "file_no int", *(f"{name} string" for name in CELL_COLUMNS)])
+DELIVERIES_SCHEMA = "store_name string, sku string, delivered_at timestamp_ntz, units double"
 UPLOADS_SCHEMA = "upload_id bigint, file_name string, uploaded_at timestamp_ntz, content string"
 
 
 class ExportError(ValueError):
-    """An export is malformed, so loading it again cannot succeed."""
+    """An export is malformed, so loading it again cannot succeed.
+
+    ``verdict`` is ``empty``, ``open_quote``, ``long_record`` or ``missing_columns``.
+    """
+
+    def __init__(self, message: str, verdict: str):
+        super().__init__(message)
+        self.verdict = verdict
 
 
 def require_cell_columns(columns: Iterable[str]) -> None:
     """Raise an ``ExportError`` that names every required column absent from ``columns``."""
     missing = sorted(set(CELL_COLUMNS).difference(columns))
     if missing:
-        raise ExportError(f"The export lacks required columns: {', '.join(missing)}")
+        raise ExportError(f"The export lacks required columns: {', '.join(missing)}", "missing_columns")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.schema import STAR_SCHEMAS, UPLOADS_SCHEMA, require_cell_columns
+from tillstar.schema import DELIVERIES_SCHEMA, STAR_SCHEMAS, UPLOADS_SCHEMA, require_cell_columns
 from tillstar.sources.folders import Folder
 from tillstar.sources.warehouse import VERSIONS_FOLDER, Warehouse
 from tillstar.star import Star
@@ -33,6 +33,12 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(UPLOADS_SCHEMA).parquet(table_path(data_dir, "uploads"))
 
 
+def read_stock_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods booked in by the stores. The table is optional; without it there are none."""
+    is_present = Folder(spark, data_dir).holds("stock_deliveries.parquet")
+    return spark.read.schema(DELIVERIES_SCHEMA).parquet(*[table_path(data_dir, "stock_deliveries")] * is_present)
+
+
 def read_console_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("request_id bigint, query_text string").parquet(table_path(data_dir, "console_requests"))
 
