@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ NAN, INFINITY = float("nan"), float("inf")
 SCHEMAS = {
     "raw_sales": RAW_SALES_SCHEMA,
     "uploads": UPLOADS_SCHEMA,
+    "export_blocks": "block_no bigint, content string",
     "console_requests": "request_id bigint, submitted_at timestamp_ntz, query_text string",
     **{file: STAR_SCHEMAS[name] for name, file in STAR_FILES.items()},
 }
@@ -258,4 +260,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {"upload_id": 10 * index, "file_name": "../same.csv", "uploaded_at": datetime(2025, 1, 1), "content": content}
         for index, content in enumerate(awkward_uploads(rng))
     ]
-    return {"raw_sales": rng.sample(raw, len(raw)), "uploads": uploads[::-1], **awkward_star(rng)}
+    tables = {"raw_sales": rng.sample(raw, len(raw)), "uploads": uploads[::-1], **awkward_star(rng)}
+    noted = [{**cells, "note": rng.choice(ODD_TEXTS)} for cells in awkward_lines(rng, 40)]
+    export = "\N{BYTE ORDER MARK}" + csv_text(noted, header=("note", *CELL_COLUMNS[::-1], "sku"), line_end="\r\n")
+    cuts = sorted([0, *rng.choices(range(len(export)), k=3000), len(export)])
+    blocks = [{"block_no": 3 * number, "content": export[a:b]} for number, (a, b) in enumerate(pairwise(cuts))]
+    return {**tables, "export_blocks": rng.sample(blocks, len(blocks))}

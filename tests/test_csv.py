@@ -7,19 +7,37 @@ from collections import defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import made_up, plain_csv
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.made_up import csv_text, line, write_csv
 from tillstar.operators.cleaning import clean_lines
 from tillstar.operators.csv_documents import read_documents, validate_documents
+from tillstar.plans.refresh import stage_export
 from tillstar.plans.uploads import parse_uploaded_csv, upload_run_counts, validate_uploads
-from tillstar.schema import CELL_COLUMNS, EXTRA_CELLS, ExportError
-from tillstar.sources.csv_export import read_export, refusing_long_records
-from tillstar.sources.csv_parts import Cutting
+from tillstar.schema import CELL_COLUMNS, EXTRA_CELLS, EXTRA_NAMES, ExportError
+from tillstar.sources import csv_files
+from tillstar.sources.csv_export import export_lines
+from tillstar.sources.csv_files import read_csv_files
 
-WHOLE, CUT = Cutting(), Cutting(whole_file_bytes=0, lines_per_chunk=3)
-both_ways = pytest.mark.parametrize("cutting", [WHOLE, CUT], ids=["whole", "cut"])
+
+@pytest.fixture(params=["whole", "cut"])
+def both_ways(request, settings):
+    if request.param == "cut":
+        settings(cut_every(900, lines_per_batch=3))
+
+
+def cut_every(split_bytes, lines_per_batch):
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.files.maxPartitionNum": "8",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_batch),
+    }
+
+
+def cells_of(spark, location):
+    return export_lines(read_csv_files(spark, str(location))).drop(EXTRA_CELLS, EXTRA_NAMES)
 
 
 def expected_findings(uploads):
@@ -47,7 +65,7 @@ def test_any_text_is_split_as_the_csv_module_splits_it(spark, bodies):
     ]
     documents = made_up.frame(spark, "upload_id bigint, content string", uploads).repartition(2)
     assert_same_rows(validate_documents(documents), expected_findings(uploads))
-    assert_same_rows(read_documents(documents).drop(EXTRA_CELLS, "is_long"), expected_records(uploads))
+    assert_same_rows(read_documents(documents).drop(EXTRA_CELLS), expected_records(uploads))
 
 
 def test_uploads_are_validated(spark, data_dir):
@@ -84,33 +102,51 @@ def test_each_upload_is_counted_as_a_run_of_its_own(spark, awkward_dir, tmp_path
     assert_same_rows(upload_run_counts(spark, awkward_dir), expected)
 
 
-@both_ways
-def test_files_of_an_export_follow_each_other_under_their_own_headers(spark, tmp_path, cutting):
+def test_files_of_an_export_follow_each_other_under_their_own_headers(spark, tmp_path, both_ways):
     uploads = made_up.awkward_uploads(random.Random(5))
     contents = [content for content in uploads if plain_csv.findings_of(content)["verdict"] == "ok"]
     for number, content in enumerate(contents):
         (tmp_path / f"part {5 * number}%.csv").write_bytes(content.encode())
-    export = read_export(spark, str(tmp_path), cutting)
-    assert_same_rows(export.lines.drop(EXTRA_CELLS), expected_export(*contents))
-    assert export.line_count == len(expected_export(*contents))
+    assert_same_rows(cells_of(spark, tmp_path), expected_export(*contents))
+    assert read_csv_files(spark, str(tmp_path)).line_count == len(expected_export(*contents))
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 7])
-def test_one_large_file_is_read_in_parallel_despite_line_breaks_in_cells(spark, settings, tmp_path, lines_per_chunk):
-    settings({"spark.sql.files.maxPartitionBytes": "9000"})
+@pytest.mark.parametrize("split_bytes", [7, 1 << 20])
+def test_the_same_bytes_give_the_same_rows_however_they_are_split(spark, settings, tmp_path, split_bytes):
+    settings(cut_every(split_bytes, lines_per_batch=5))
+    rng, header = random.Random(split_bytes), '\n"a\n\nb",,,,,,,\r\n'
+    bodies = ["".join(rng.choices('aab  ,,,""""\n\n\r\t\\#é\0\ufeff', k=rng.randrange(60))) for _ in range(250)]
+    contents = [header + body for body in bodies] + ["\ufeff\ufeffa,b\n1,10\r", "a,b\n1,10\r", "a,b\n1,10\r\n"]
+    contents = [content for content in contents if plain_csv.findings_of(content)["verdict"] == "missing_columns"]
+    expected = []
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        names, *records = plain_csv.records_of(content)
+        expected += [(tuple(names), fields + [""] * (len(names) - len(fields))) for fields in records]
+    files, found = read_csv_files(spark, str(tmp_path)), []
+    for _, layout, fields in sorted(files.records.collect()):
+        names = files.layouts[layout]
+        found.append((names, [field or "" for field in fields] + [""] * (len(names) - len(fields))))
+    assert found == expected
+
+
+@pytest.mark.parametrize("lines_per_batch", [1, 7])
+def test_one_large_file_is_read_in_parallel_despite_line_breaks_in_cells(spark, settings, tmp_path, lines_per_batch):
+    settings(cut_every(9000, lines_per_batch))
     rng = random.Random(6)
     names = ["".join(rng.choices('a,"\n', k=rng.randrange(12))) for _ in range(300)]
     names[100] = csv_text([line()] * 80)
     content = "\n" * 20 + csv_text([line(product_name=name, reorder_threshold=name[::-1]) for name in names])
     (tmp_path / "export.csv").write_bytes(content.encode())
-    export = read_export(spark, str(tmp_path), Cutting(whole_file_bytes=1000, lines_per_chunk=lines_per_chunk))
-    assert export.line_count == 300
-    assert_same_rows(export.lines.drop(EXTRA_CELLS), expected_export(content))
+    lines = cells_of(spark, tmp_path)
+    assert_same_rows(lines, expected_export(content))
+    assert lines.select(F.spark_partition_id()).distinct().count() > 4
 
 
-def test_the_records_of_a_lone_file_are_spread_but_keep_their_numbers(spark, tmp_path):
-    lines = read_export(spark, write_csv(tmp_path / "export.csv", [line(sku=n + 1) for n in range(12_000)])).lines
-    assert lines.where("line_no = CAST(sku AS BIGINT)").count() == 12_000
+def test_the_records_of_a_lone_file_keep_their_numbers_without_a_shuffle(spark, tmp_path):
+    lines = cells_of(spark, write_csv(tmp_path / "export.csv", [line(sku=n + 1) for n in range(24_000)]))
+    assert sorted(lines.select("line_no", "sku").collect()) == [(n + 1, str(n + 1)) for n in range(24_000)]
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
 
 
 def test_compressed_and_plain_files_mix(spark, tmp_path):
@@ -118,7 +154,7 @@ def test_compressed_and_plain_files_mix(spark, tmp_path):
     (tmp_path / "a.csv").write_text(contents[0])
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(contents[1].encode()))
     (tmp_path / "c.csv").write_text(contents[2])
-    assert_same_rows(read_export(spark, str(tmp_path)).lines.drop(EXTRA_CELLS), expected_export(*contents))
+    assert_same_rows(cells_of(spark, tmp_path), expected_export(*contents))
 
 
 def test_extra_columns_tell_lines_apart_by_name_across_files(spark, tmp_path):
@@ -126,33 +162,36 @@ def test_extra_columns_tell_lines_apart_by_name_across_files(spark, tmp_path):
     write_csv(tmp_path / "1.csv", [early, line(till="2"), line()], header=("till", *CELL_COLUMNS, "shift"))
     write_csv(tmp_path / "2.csv", [early, line(shift="2")], header=("shift", "till", *CELL_COLUMNS))
     write_csv(tmp_path / "3.csv", [line()])
-    lines = read_export(spark, str(tmp_path)).lines.withColumnRenamed("line_no", "row_pos")
+    lines = export_lines(read_csv_files(spark, str(tmp_path))).withColumnRenamed("line_no", "row_pos")
     assert sorted(row["row_pos"] for row in rows_of(clean_lines(lines))) == [1, 2, 3, 5]
 
 
-@both_ways
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
         (csv_text([line()] * 9, header=CELL_COLUMNS[2:]), "Missing: payment_method, transaction_date"),
-        (csv_text([line()] * 9).rstrip() + ",\n", "more fields than its header"),
+        (csv_text([line()] * 9).rstrip() + ",\n", r"export.csv has a record with more fields than its header \(line 9"),
+        ("a,b\n1,2,3\n", "more fields than its header"),
         (csv_text([line()] * 9) + '"cut\n\n\n\noff', "ends inside a quoted cell"),
         ("\n \n", "no header"),
         ("", "no header"),
     ],
-    ids=["missing columns", "long record", "open quote", "blank", "empty"],
+    ids=["missing columns", "long record", "both", "open quote", "blank", "empty"],
 )
-def test_a_malformed_export_is_refused(spark, tmp_path, cutting, content, complaint):
+def test_a_malformed_export_is_refused_with_the_verdict_of_an_upload(spark, tmp_path, both_ways, content, complaint):
     (tmp_path / "export.csv").write_text(content)
-    with pytest.raises(ExportError, match=complaint), refusing_long_records():
-        read_export(spark, str(tmp_path), cutting).lines.write.parquet(str(tmp_path / "_staged"))
+    with pytest.raises(ExportError, match=complaint) as refusal:
+        stage_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "warehouse"))
+    assert refusal.value.verdict == plain_csv.findings_of(content)["verdict"]
+    assert not list(tmp_path.rglob("*.parquet"))
 
 
-def test_a_quote_left_open_by_one_file_cannot_be_closed_by_the_next(spark, tmp_path):
+def test_an_open_quote_is_refused_before_any_text_is_gathered_and_no_later_file_closes_it(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(csv_files, "join_lines")
     (tmp_path / "a.csv").write_text(csv_text([line()] * 4) + '"cut off')
     (tmp_path / "b.csv").write_text(csv_text([line()] * 7) + '12" pipe\n')
     with pytest.raises(ExportError, match="a.csv ends inside a quoted cell"):
-        read_export(spark, str(tmp_path), CUT)
+        read_csv_files(spark, str(tmp_path))
 
 
 def test_cleaning_names_every_missing_column(spark):

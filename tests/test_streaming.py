@@ -13,11 +13,11 @@ from tillstar.functions.money import from_hundredths, revenue_cents
 from tillstar.plans.refresh import refresh_counts
 from tillstar.plans.uploads import clean_uploads, upload_run_counts
 from tillstar.schema import CELL_COLUMNS
-from tillstar.sources.run_log import run_history
+from tillstar.sources.run_log import run_history, run_status
 from tillstar.sources.tables import read_star, read_uploads
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sql_definitions import definition
-from tillstar.streaming import dashboards, lines, upload_intake
+from tillstar.streaming import customer_history, dashboards, lines, upload_intake
 from tillstar.streaming.feed import Feed
 from tillstar.streaming.landing import watch_landing_folder
 from tillstar.streaming.star_append import start_star_append
@@ -67,6 +67,7 @@ def run_with_a_crash(start, warehouse, inbox, table, rows):
         (dashboards.start_daily_revenue, "raw_sales", dashboards.DAILY_REVENUE, "stream_daily_store_revenue"),
         (dashboards.start_current_stock, "raw_sales", dashboards.CURRENT_STOCK, "stream_latest_stock"),
         (dashboards.start_refund_alerts, "dim_transactions", dashboards.REFUND_ALERTS, "stream_refund_alerts"),
+        (customer_history.start_customer_history, "raw_sales", "customer_history", "stream_customer_history"),
     ],
 )
 def test_rows_in_any_order_survive_a_crash(warehouse, inbox, awkward_dir, start, source, table, defined):
@@ -153,3 +154,22 @@ def test_the_last_good_file_in_the_landing_folder_wins(spark, warehouse, inbox):
     assert warehouse.table("products").select("product_id", "sku").collect() == [(1, "C")]
     runs = sorted(rows_of(refresh_counts(spark, warehouse.folder.location)), key=lambda run: run["run_id"])
     assert [(run["input_rows"], run["sale_rows"], run["is_current"]) for run in runs] == [(3, 2, False), (1, 1, True)]
+    assert len(list(Path(warehouse.folder.location).glob("**/tables/*"))) == 6
+
+
+def test_a_corrected_file_under_an_old_name_is_refreshed_once_with_its_status_shown(warehouse, inbox):
+    shown = []
+
+    def look(_announced):
+        status = run_status(warehouse)
+        shown.append((status["status"], status["progress"], status["rows"], status["sales"]))
+
+    for version in ([line()], [line(), line(sku="B", transaction_date="5/6/2025 2:30 PM")], None):
+        if version:
+            shown.clear()
+            arrive(made_up.write_csv(inbox / "export.csv", version))
+        watch_landing_folder(str(inbox), warehouse, None, ("d/M/yyyy h:mm a",), look).awaitTermination()
+
+    beginnings = [now for before, now in zip([("",), *shown], shown) if now[0] != before[0]]
+    assert beginnings == [("Extract", 0, 1, 1), ("Transform", 20, 2, 1), ("Load", 70, 2, 2), ("Completed", 100, 2, 2)]
+    assert warehouse.table("transactions").where("transaction_date = '2025-06-05 14:30'").count() == 1

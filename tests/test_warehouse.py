@@ -1,20 +1,23 @@
 """Load modes, publishing, merging and exports. The buyers in these tests are made up."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.made_up import frame, line
 from tillstar.operators.cleaning import clean_lines
-from tillstar.plans import loads
+from tillstar.plans import loads, withdrawal
 from tillstar.plans.exports import FLAT_SALES, RECEIPTS, denormalized_sales_export, receipt_documents
-from tillstar.schema import SALE_KEYS
+from tillstar.schema import RAW_SALES_SCHEMA, SALE_KEYS
+from tillstar.sources import folders
 from tillstar.sources.scratch import materialize, scratch_scope, shared_folder
 from tillstar.sources.tables import read_star
-from tillstar.sources.warehouse import MAX_UPSERT_FOLDERS, ConcurrentLoadError, TableExistsError, Warehouse
+from tillstar.sources.warehouse import ConcurrentLoadError, TableExistsError, Warehouse
 
 
 @pytest.fixture
@@ -30,13 +33,42 @@ def contents(warehouse, name="pairs"):
     return sorted(map(tuple, warehouse.table(name).collect()), key=repr)
 
 
-def test_replace_swaps_schema_and_rows_but_not_under_an_open_reader(spark, warehouse):
+def test_replace_swaps_schema_and_rows_and_removes_the_old_files_after_the_grace_period(spark, warehouse):
+    warehouse.grace_seconds = 5
     warehouse.load("pairs", pairs(spark, ("a", 1)))
     opened_before, old_paths = warehouse.table("pairs"), warehouse.paths("pairs")
     warehouse.load("pairs", spark.range(2))
-    assert contents(warehouse) == [(0,), (1,)]
-    assert opened_before.collect() == [("a", 1)]
     assert warehouse.superseded_paths() == old_paths
+    assert opened_before.collect() == [("a", 1)]
+    assert contents(warehouse) == [(0,), (1,)]
+    deadline = time.monotonic() + 30
+    while warehouse.superseded_paths():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_files_of_another_application_are_listed_but_never_removed(spark, warehouse, monkeypatch):
+    def export():
+        with warehouse.folder.replacing("export") as draft:
+            spark.range(3).write.parquet(draft)
+
+    warehouse.load("pairs", pairs(spark, ("a", 1)))
+    export()
+    earlier = warehouse.paths("pairs")
+    monkeypatch.setattr(folders, "_own_paths", set())
+    for _ in range(2):
+        warehouse.load("pairs", pairs(spark, ("b", 2)))
+        export()
+    assert warehouse.superseded_paths() == earlier
+    (set_aside,) = Path(warehouse.folder.location).glob("_[!v]*")
+    assert spark.read.parquet(f"{set_aside}/*.parquet").count() == 3
+
+
+def test_a_version_file_is_never_overwritten(warehouse):
+    warehouse.folder.create_text("a b/1.json", "first")
+    with pytest.raises(FileExistsError):
+        warehouse.folder.create_text("a b/1.json", "second")
+    assert warehouse.folder.read_text("a b/1.json") == "first"
 
 
 def test_append_creates_the_table_and_then_adds_by_column_name(spark, warehouse):
@@ -77,18 +109,43 @@ def test_overlapping_loads_of_different_tables_both_count(spark, warehouse):
     assert (contents(warehouse), contents(warehouse, "others")) == ([("slow", 1)], [("quick", 2)])
 
 
-def test_upserts_replace_by_key_and_are_folded_in_before_they_pile_up(spark, warehouse):
+def test_upserts_replace_by_key_and_leave_one_folder(spark, warehouse):
     expected = {None: 0, **{str(number): 0 for number in range(100)}}
     warehouse.load("pairs", pairs(spark, *expected.items()))
-    first_paths = warehouse.paths("pairs")
-    for step in range(1, MAX_UPSERT_FOLDERS + 3):
-        changes = {None: step, str(step * 9): None}
+    for step in range(1, 4):
+        changes = {None: step, str(step * 40): None}
         with warehouse.publishing() as publication:
             publication.upsert("pairs", pairs(spark, *changes.items()), ["key"])
         expected |= changes
-        assert len(warehouse.paths("pairs")) <= MAX_UPSERT_FOLDERS
-        assert (warehouse.paths("pairs")[:1] == first_paths) == (step < MAX_UPSERT_FOLDERS)
     assert contents(warehouse) == sorted(expected.items(), key=repr)
+    assert (len(warehouse.paths("pairs")), warehouse.superseded_paths()) == (1, [])
+
+
+def test_loads_that_differ_only_in_where_a_null_is_or_in_their_id_are_both_merged(spark, warehouse):
+    def merged(stock, threshold, load_id=None):
+        lines = clean_lines(made_up.raw_frame(spark, [line(stock_on_hand=stock, reorder_threshold=threshold)]))
+        return loads.merge_lines(warehouse, lines, load_id)["sales"]
+
+    assert [merged("10", None), merged(None, "10"), merged(None, "10")] == [1, 1, 0]
+    assert [merged(None, "10", "again"), merged("3", "4", "again")] == [1, 0]
+
+
+def test_withdrawing_a_file_keeps_all_other_keys_and_can_be_repeated(spark, warehouse):
+    first = made_up.numbered([line(sku="only here"), line(sku="repeated")], file_no=1)
+    later = made_up.numbered([line(sku="repeated"), line(sku="last", store_name="Hill")], file_no=2, start=10)
+    withdrawal.load_with_files(warehouse, frame(spark, RAW_SALES_SCHEMA, first + later))
+    assert withdrawal.withdraw_file(warehouse, 1)
+    assert sorted(warehouse.star().flatten().select("sale_id", "product_id", "sku").collect()) == [
+        (2, 2, "repeated"),
+        (3, 3, "last"),
+    ]
+    version = warehouse.version()
+    assert not withdrawal.withdraw_file(warehouse, 1) and warehouse.version() == version
+    assert withdrawal.withdraw_file(warehouse, 2) and withdrawal.own_keys(warehouse).count() == 0
+    assert warehouse.version().tables["sales"].highest_key == 3
+    loads.load_tables(warehouse, warehouse.star().tables())
+    with pytest.raises(LookupError, match="which files"):
+        withdrawal.withdraw_file(warehouse, 2)
 
 
 def test_merging_keeps_old_keys_and_a_retry_adds_nothing(spark, warehouse):
@@ -128,14 +185,16 @@ def test_exporting_twice_leaves_one_copy_with_a_folder_per_month(spark, warehous
     for _ in range(2):
         export = denormalized_sales_export(spark, awkward_dir, warehouse.folder.location)
     assert export.count() == len(made_up.read_table(awkward_dir, "fact_sales"))
-    (folder,) = warehouse.paths(FLAT_SALES)
+    folder = warehouse.folder.path(FLAT_SALES)
+    on_disk = Path(warehouse.folder.location).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in on_disk) == export.count()
     months = {f"sale_month={row.sale_month}" for row in export.select("sale_month").distinct().collect()}
     assert {path.name for path in Path(folder).glob("sale_month=*")} == months > {"sale_month=unknown"}
 
 
 def test_each_receipt_is_one_line_of_json(spark, warehouse, awkward_dir):
     receipts = receipt_documents(spark, awkward_dir, warehouse.folder.location)
-    assert spark.read.text(warehouse.paths(RECEIPTS)).count() == receipts.count()
+    assert spark.read.text(warehouse.folder.path(RECEIPTS)).count() == receipts.count()
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

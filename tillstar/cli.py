@@ -12,18 +12,18 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tillstar.catalog import Job, jobs
-from tillstar.operators.profiling import describe_numbers, infer_types
 from tillstar.plans.console import Console
 from tillstar.plans.database_load import append_star, control_totals, read_database_star
 from tillstar.plans.loads import merge_lines
-from tillstar.plans.refresh import clean_staging, read_staging, refresh, stage_export
-from tillstar.schema import CELL_COLUMNS, ExportError
+from tillstar.plans.profiling import profile_csv_file
+from tillstar.plans.refresh import clean_staging, refresh, stage_export
+from tillstar.schema import ExportError
 from tillstar.session import build_session
 from tillstar.sources.database import Database, DatabaseError
 from tillstar.sources.run_log import run_status
-from tillstar.sources.scratch import scratch_path
 from tillstar.sources.tables import read_star
 from tillstar.sources.warehouse import Warehouse
+from tillstar.streaming.customer_history import start_customer_history
 from tillstar.streaming.dashboards import start_current_stock, start_daily_revenue, start_refund_alerts
 from tillstar.streaming.feed import Feed
 from tillstar.streaming.landing import watch_landing_folder
@@ -31,9 +31,12 @@ from tillstar.streaming.lines import start_clean_lines
 from tillstar.streaming.star_append import start_star_append
 from tillstar.streaming.upload_intake import start_upload_intake
 
+# How long a command that keeps running leaves replaced files in place, for queries that are still reading them.
+READER_GRACE_SECONDS = 600
 STREAMS = {
     "clean-lines": start_clean_lines,
     "star-append": start_star_append,
+    "customer-history": start_customer_history,
     "upload-intake": start_upload_intake,
     "daily-revenue": start_daily_revenue,
     "current-stock": start_current_stock,
@@ -59,18 +62,21 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(arguments: Namespace) -> None:
     """Replace the warehouse with the star of a CSV export."""
-    refresh(_spark(), arguments.export, arguments.warehouse)
+    options = {"date_spellings": arguments.date_spelling, "grace_seconds": arguments.grace_seconds}
+    refresh(_spark(), arguments.export, arguments.warehouse, **options)
 
 
 def _merge(arguments: Namespace) -> None:
     """Add a CSV export to the warehouse, keeping all existing keys."""
     stage_export(_spark(), arguments.export, arguments.warehouse)
-    _print_json(merge_lines(_warehouse(arguments), clean_staging(_spark(), arguments.warehouse)))
+    lines = clean_staging(_spark(), arguments.warehouse, arguments.date_spelling)
+    _print_json(merge_lines(_warehouse(arguments), lines, arguments.load_id))
 
 
 def _watch(arguments: Namespace) -> None:
     """Refresh the warehouse from each CSV export that arrives in a folder."""
-    watch_landing_folder(arguments.folder, _warehouse(arguments), arguments.poll_seconds).awaitTermination()
+    options = {"poll_seconds": arguments.poll_seconds, "date_spellings": arguments.date_spelling}
+    watch_landing_folder(arguments.folder, _warehouse(arguments), **options).awaitTermination()
 
 
 def _stream(arguments: Namespace) -> None:
@@ -84,20 +90,18 @@ def _status(arguments: Namespace) -> None:
 
 
 def _query(arguments: Namespace) -> None:
-    """Answer one SELECT over the five tables."""
-    answer = Console(_spark(), arguments.warehouse).fetch(arguments.sql, arguments.max_rows)
+    """Answer one SELECT over the five tables: count its rows, and show the first or write them all."""
+    console, sql = Console(_spark(), arguments.warehouse), arguments.sql
+    answer = console.save(sql, arguments.output) if arguments.output else console.fetch(sql, arguments.max_rows)
     if "error" in answer:
         raise CommandError(answer["error"])
     _print_json(answer)
 
 
 def _profile(arguments: Namespace) -> None:
-    """Show the column types and numeric summaries of a CSV export."""
-    location = scratch_path(_spark(), "profile")
-    stage_export(_spark(), arguments.export, location)
-    lines = read_staging(_spark(), location)
-    for profile in (infer_types, describe_numbers):
-        profile(lines, CELL_COLUMNS).show(len(CELL_COLUMNS), truncate=False)
+    """Show the column types and numeric summaries of a CSV file with any header."""
+    profile = profile_csv_file(_spark(), arguments.export)
+    profile.orderBy("column_no").show(profile.count(), truncate=False)
 
 
 def _to_database(arguments: Namespace) -> None:
@@ -112,7 +116,7 @@ def _compact(arguments: Namespace) -> None:
     """Rewrite a table into one folder, and list the warehouse's folders that are no longer in use."""
     warehouse = _warehouse(arguments)
     with warehouse.publishing() as publication:
-        publication.compact(arguments.table)
+        publication.rewrite(arguments.table, publication.table(arguments.table))
     print(*warehouse.superseded_paths(), sep="\n")
 
 
@@ -140,21 +144,26 @@ def _parser() -> ArgumentParser:
 
     def add(name: str, command: Callable[[Namespace], None], *positionals: str) -> ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
+        options.set_defaults(command=command, grace_seconds=READER_GRACE_SECONDS)
         for positional in positionals:
             options.add_argument(positional)
         return options
 
-    add("refresh", _refresh, "export", "warehouse")
-    add("merge", _merge, "export", "warehouse")
+    merge, watch = add("merge", _merge, "export", "warehouse"), add("watch", _watch, "folder", "warehouse")
+    merge.add_argument("--load-id", help="what a retry is recognised by, instead of the export's lines")
+    for options in (add("refresh", _refresh, "export", "warehouse"), merge, watch):
+        options.add_argument("--date-spelling", action="append", default=[], help="one more, such as 'd/M/yyyy h:mm a'")
     add("status", _status, "warehouse")
     add("compact", _compact, "warehouse", "table")
     add("profile", _profile, "export")
-    add("query", _query, "warehouse", "sql").add_argument("--max-rows", type=int, default=1000)
+    query = add("query", _query, "warehouse", "sql")
+    query.add_argument("--max-rows", type=int, default=1000, help="how many rows to show")
+    query.add_argument("--output", help="a new folder for the whole result as Parquet")
 
     stream = add("stream", _stream, "folder", "warehouse")
     stream.add_argument("--job", choices=STREAMS, required=True)
-    for options in (add("watch", _watch, "folder", "warehouse"), stream):
+    for options in (watch, stream):
+        options.add_argument("--grace-seconds", type=float, help="how long replaced files stay for their readers")
         options.add_argument("--poll-seconds", type=int, help="keep watching instead of stopping when caught up")
 
     database = add("to-database", _to_database, "warehouse", "url")
@@ -185,7 +194,7 @@ def _spark() -> SparkSession:
 
 
 def _warehouse(arguments: Namespace) -> Warehouse:
-    return Warehouse(_spark(), arguments.warehouse)
+    return Warehouse(_spark(), arguments.warehouse, arguments.grace_seconds)
 
 
 def _print_json(value: dict) -> None:

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.date_patterns import parse_by_pattern
 from tillstar.functions.dates import parse_date
+from tillstar.functions.digests import tuple_digest
 from tillstar.functions.numbers import parse_number
 from tillstar.functions.text import null_if_missing, strip, title_case
 from tillstar.schema import (
@@ -17,6 +19,7 @@ from tillstar.schema import (
     CLEAN_COLUMNS,
     DATE_COLUMNS,
     EXTRA_CELLS,
+    EXTRA_NAMES,
     NUMBER_COLUMNS,
     POSITION,
     TEXT_COLUMNS,
@@ -37,16 +40,18 @@ _CASING = {"customer_email": F.lower, "customer_first_name": title_case, "custom
 _UNREADABLE = {name: f"{name}_unreadable" for name in NUMBER_COLUMNS}
 
 
-def clean_lines(raw: DataFrame, within: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+def clean_lines(
+    raw: DataFrame, within: Sequence[str] = (), carry: Sequence[str] = (), date_spellings: Sequence[str] = ()
+) -> DataFrame:
     """Drop repeated lines and clean the rest, giving ``row_pos`` and the 30 clean columns.
 
     Repeats go before cleaning and never after it, so lines that differ only in case, padding or
     date spelling all stay. Lines repeat each other only where their ``within`` columns agree.
-    The ``carry`` columns are taken from the line that is kept.
+    The ``carry`` columns are taken from the line that is kept. For ``date_spellings``, see ``read_dates``.
     """
     carried = [F.min_by(name, POSITION).alias(name) for name in carry]
     kept = collapse_repeats(comparable_lines(raw), *carried, within=within)
-    return clean_values(kept).select(*within, POSITION, *carry, *CLEAN_COLUMNS)
+    return clean_values(kept, date_spellings).select(*within, POSITION, *carry, *CLEAN_COLUMNS)
 
 
 def comparable_lines(raw: DataFrame) -> DataFrame:
@@ -69,23 +74,23 @@ def collapse_repeats(comparable: DataFrame, *aggregates: Column, within: Sequenc
     As an aggregate rather than a window, this folds a much-repeated line before the shuffle.
     """
     extra = [EXTRA_CELLS] if EXTRA_CELLS in comparable.columns else []
+    if EXTRA_NAMES in comparable.columns:
+        # Across files, extra cells are compared by name, and a column that a file lacks counts as missing.
+        filled = F.filter(F.arrays_zip(EXTRA_NAMES, EXTRA_CELLS), lambda pair: pair[EXTRA_CELLS].isNotNull())
+        by_name = F.array_sort(filled, lambda one, other: _compare(one[EXTRA_NAMES], other[EXTRA_NAMES]))
+        extra = [by_name.alias(EXTRA_CELLS)]
     equal_lines = comparable.groupBy(*within, *CELL_COLUMNS, *_UNREADABLE.values(), *extra)
     return equal_lines.agg(F.min(POSITION).alias(POSITION), *aggregates)
 
 
-def line_digest(comparable: DataFrame) -> Column:
-    """32 bytes that two lines share when their 29 cells are equal, for remembering lines compactly."""
-    texts = F.array(*TEXT_COLUMNS, *DATE_COLUMNS, *_UNREADABLE.values())
-    # Adding zero turns -0.0 into 0.0, which is equal to it but spelled differently.
-    numbers = F.transform(F.array(*NUMBER_COLUMNS), lambda number: (number + 0.0).cast("string"))
-    # No text holds the byte FF, and none is empty once missing markers are null, so this spelling is unambiguous.
-    spelled = F.call_function("array_join", F.concat(texts, numbers), F.lit(b"\xff").cast("string"), F.lit(""))
-    return F.unhex(F.sha2(spelled, 256))
+def line_digest() -> Column:
+    """32 bytes that two comparable lines share when their 29 cells are equal, for remembering lines compactly."""
+    return tuple_digest([*CELL_COLUMNS, *_UNREADABLE.values()])
 
 
-def clean_values(comparable: DataFrame) -> DataFrame:
+def clean_values(comparable: DataFrame, date_spellings: Sequence[str] = ()) -> DataFrame:
     """Finish cleaning lines that ``comparable_lines`` has prepared."""
-    return comparable.transform(standardize).transform(read_dates).transform(complete_receipt)
+    return comparable.transform(standardize).transform(read_dates, date_spellings).transform(complete_receipt)
 
 
 def mark_missing(lines: DataFrame, columns: Sequence[str] = CELL_COLUMNS) -> DataFrame:
@@ -99,8 +104,13 @@ def standardize(lines: DataFrame) -> DataFrame:
     return _fill(cased, TEXT_COLUMNS)
 
 
-def read_dates(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({name: parse_date(F.col(name)) for name in DATE_COLUMNS})
+def read_dates(lines: DataFrame, added_spellings: Sequence[str] = ()) -> DataFrame:
+    """A date that no default spelling reads takes the first of ``added_spellings`` that gives a real one."""
+
+    def parse(text: Column) -> Column:
+        return F.coalesce(parse_date(text), *(parse_by_pattern(text, pattern) for pattern in added_spellings))
+
+    return lines.withColumns({name: parse(F.col(name)) for name in DATE_COLUMNS})
 
 
 def read_numbers(lines: DataFrame) -> DataFrame:
@@ -117,5 +127,9 @@ def is_refund() -> Column:
     return F.col("transaction_type") == REFUND
 
 
+def _compare(one: Column, other: Column) -> Column:
+    return (one > other).cast("int") - (one < other).cast("int")
+
+
 def _fill(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.withColumns({name: F.coalesce(name, F.lit(DEFAULTS[name])) for name in columns if name in DEFAULTS})

@@ -2,9 +2,11 @@
 
 Every file has its own header and is judged on its own. These operators work row by row, without a
 shuffle, and pass all columns but ``content`` through. A file that fits in one value is about one
-task's worth of work at most; larger ones on disk are first cut up by ``sources.csv_parts``.
+task's worth of work at most; files on disk are read by ``sources.csv_files``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,39 +41,62 @@ def validate_documents(documents: DataFrame, check_widths: bool = True) -> DataF
 
 
 def read_documents(documents: DataFrame) -> DataFrame:
-    """One row per data record of each ``ok`` file, with ``record_no`` and the columns of ``bind_cells``."""
-    return bind_cells(explode_records(documents))
+    """One row per data record of each ``ok`` file: ``record_no``, the 29 cells and ``extra_cells`` in header order.
 
+    Cells are found by header name, the first of a repeated name. Short records are padded with
+    nulls, and missing markers become null.
+    """
+    return _bound_records(documents, F.posexplode).drop("verdict")
 
-def explode_records(documents: DataFrame, check_widths: bool = True) -> DataFrame:
-    """One row per data record of each ``ok`` file: ``record_no``, its text, and where its header has which column."""
-    header = F.col("_header")
-    numbered = F.transform(header, lambda name, index: F.struct(name.alias("name"), index.alias("index")))
-    loadable_records = F.posexplode(F.when(F.col("_verdict") == OK, _data_records())).alias("record_no", "_record")
+
+def read_and_judge_documents(documents: DataFrame) -> DataFrame:
+    """``read_documents`` with each file's ``verdict``. A file that gives no records has one row of nulls."""
+    return _bound_records(documents, F.posexplode_outer)
+
+
+def document_cells(documents: DataFrame) -> DataFrame:
+    """One row per cell of each file that can be read, whatever its header: ``column_no``, ``column_name``, ``cell``.
+
+    A file without data records has one row per column, in which ``has_record`` is false.
+    """
+    is_readable = F.col("_verdict").isin(OK, "missing_columns")
+    readable_records = F.when(F.col("_header").isNotNull(), _data_records())
+    others = _other_columns(documents)
     return (
-        _inspect(documents, check_widths)
-        .withColumn("_bound", F.transform(_required(), lambda name: (F.array_position(header, name) - 1).cast("int")))
-        .withColumn("_spare", F.array_sort(F.filter(numbered, lambda each: ~F.array_contains("_bound", each["index"]))))
-        .select(*_other_columns(documents), "_bound", "_spare", loadable_records)
-        .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+        _inspect(documents, check_widths=True)
+        .select(*others, F.when(is_readable, F.col("_header")).alias("_header"), "_records")
+        .select(*others, "_header", F.explode_outer(readable_records).alias("_record"))
+        .withColumns({"_fields": csv_text.split_fields(F.col("_record")), "has_record": F.col("_record").isNotNull()})
+        .select(*others, "has_record", F.inline(named_cells(F.col("_header"), F.col("_fields"))))
     )
 
 
-def bind_cells(records: DataFrame) -> DataFrame:
-    """Replace each record's text by its 29 cells, its ``extra_cells`` and whether it ``is_long``.
+def named_cells(header: Column, fields: Column) -> Column:
+    """For each name of the header: ``column_no`` from 1, ``column_name`` and the record's ``cell``, if it has one."""
+    return F.transform(
+        header,
+        lambda name, index: F.struct(
+            (index + 1).alias("column_no"), name.alias("column_name"), F.get(fields, index).alias("cell")
+        ),
+    )
 
-    Cells are found by header name, the first of a repeated name. Short records are padded with
-    nulls, and missing markers become null.
-    """
-    spare = F.transform("_spare", lambda each: F.struct(each["name"], _cell_at(each["index"]).alias("value")))
+
+def _bound_records(documents: DataFrame, explode: Callable[[Column], Column]) -> DataFrame:
+    header, others = F.col("_header"), _other_columns(documents)
+    loadable_records = explode(F.when(F.col("_verdict") == OK, _data_records())).alias("record_no", "_record")
     return (
-        records.withColumn("_fields", csv_text.split_fields(F.col("_record")))
+        _inspect(documents, check_widths=True)
+        .withColumn("_bound", F.transform(_required(), lambda name: (F.array_position(header, name) - 1).cast("int")))
+        .withColumn("_spare", F.array_except(F.transform(header, lambda _, index: index), "_bound"))
+        .select(*others, "_verdict", "_bound", "_spare", loadable_records)
+        .withColumn("_fields", csv_text.split_fields(F.col("_record")))
         .withColumn("_cells", F.transform("_bound", _cell_at))
         .select(
-            *(name for name in records.columns if name not in ("_bound", "_spare", "_record")),
+            *others,
+            F.col("_verdict").alias("verdict"),
+            (F.col("record_no").cast("bigint") + 1).alias("record_no"),
             *(F.expr(f"get(_cells, {index}) AS {name}") for index, name in enumerate(CELL_COLUMNS)),
-            F.filter(spare, lambda cell: cell["value"].isNotNull()).alias(EXTRA_CELLS),
-            (F.size("_fields") > F.size("_bound") + F.size("_spare")).alias("is_long"),
+            F.transform("_spare", _cell_at).alias(EXTRA_CELLS),
         )
     )
 

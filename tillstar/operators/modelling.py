@@ -4,36 +4,42 @@ Every key is dense and follows first appearance in the export, so it depends on
 and never on how the lines are partitioned.
 """
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import month_of
+from tillstar.functions.digests import tuple_digest
 from tillstar.functions.nulls import nan_to_null
 from tillstar.operators.ordering import number_rows
-from tillstar.schema import (
-    CUSTOMERS,
-    DIMENSIONS,
-    NUMBER_COLUMNS,
-    POSITION,
-    PRODUCTS,
-    STAR_COLUMNS,
-    STORES,
-    TRANSACTIONS,
-    Dimension,
-)
+from tillstar.schema import DIMENSIONS, MEASURES, NUMBER_COLUMNS, POSITION, STAR_COLUMNS, Dimension
 from tillstar.session import concurrently
 from tillstar.star import Star
 
-# Each lookup sheds the columns that it matched on, so the tiny table goes first and then the widest.
-_LOOKUP_ORDER = (STORES, CUSTOMERS, PRODUCTS, TRANSACTIONS)
+# No more members of a dimension than this are broadcast, at 24 bytes each.
+BROADCAST_MEMBERS = 200_000
 
+_DIGEST_BYTES = 16
 
-def build_star(lines: DataFrame) -> Star:
-    """The star of ``lines``. They are read five times, so pass a materialised frame."""
-    tables = concurrently(lines.sparkSession, lambda dimension: build_dimension(lines, dimension), DIMENSIONS)
-    return Star(*tables, sales=build_fact(lines, dict(zip(DIMENSIONS, tables))))
+
+@dataclass(frozen=True)
+class _Members:
+    """A dimension's keyed members as a stored table, each with the number of ``lines`` that name it."""
+
+    dimension: Dimension
+    rows: DataFrame
+    size: int
+    lines: int
+
+
+def build_star(lines: DataFrame, broadcast_members: int = BROADCAST_MEMBERS) -> Star:
+    """The star of ``lines``. They are read several times, so pass a materialised frame."""
+    members, sales = _split(lines, lambda dimension: _new_members(lines, dimension), 0, broadcast_members)
+    return Star(*(rows.drop("lines") for rows in members), sales=sales)
 
 
 def star_additions(lines: DataFrame, existing: Star, highest_keys: Mapping[str, int]) -> Star:
@@ -46,28 +52,14 @@ def star_additions(lines: DataFrame, existing: Star, highest_keys: Mapping[str,
     def resolve(dimension: Dimension) -> DataFrame:
         return _resolve_members(lines, dimension, stored[dimension.name], highest_keys[dimension.name])
 
-    members = dict(zip(DIMENSIONS, concurrently(lines.sparkSession, resolve, DIMENSIONS)))
-    added = [rows.where("is_new").drop("is_new") for rows in members.values()]
-    return Star(*added, sales=build_fact(lines, members, after=highest_keys["sales"]))
+    members, sales = _split(lines, resolve, highest_keys["sales"], BROADCAST_MEMBERS)
+    added = Star(*(rows.where("is_new").drop("is_new", "lines") for rows in members), sales=sales)
+    return replace(added, transactions=in_date_order(added.transactions))
 
 
 def build_dimension(lines: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per distinct attribute tuple, keyed 1..N."""
-    members = number_rows(_first_appearances(lines, dimension), [POSITION], dimension.key)
-    return members.select(dimension.key, *dimension.attributes)
-
-
-def build_fact(lines: DataFrame, members: Mapping[Dimension, DataFrame], after: int = 0) -> DataFrame:
-    """One sale per line, with each attribute tuple replaced by its member's key.
-
-    The members are stored tables: Spark broadcasts those under its threshold, and for the others
-    adaptive execution splits hot members such as the anonymous customer.
-    """
-    for dimension in _LOOKUP_ORDER:
-        keyed = members[dimension].select(dimension.key, *dimension.attributes)
-        lines = join_on_attributes(lines, keyed, dimension, "left").drop(*dimension.attributes)
-    sales = lines.select(POSITION, *STAR_COLUMNS["sales"][1:])
-    return number_rows(sales, [POSITION], "sale_id", after).select(*STAR_COLUMNS["sales"])
+    return _new_members(lines, dimension).drop("lines")
 
 
 def join_on_attributes(left: DataFrame, right: DataFrame, dimension: Dimension, how: str) -> DataFrame:
@@ -83,29 +75,92 @@ def stored_members(table: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def dated_like(lines: DataFrame) -> Column:
-    """A filter for stored rows whose ``transaction_date`` one of ``lines`` could share.
+    """A filter for stored rows that are undated or of a month that one of ``lines`` is of.
 
-    It reaches the Parquet scan, so that a load skips the files of earlier periods.
+    It reaches the Parquet scan, which skips the other months of a table written ``in_date_order``. A
+    misdated line adds only its own month. The calendar bounds the number of months.
     """
     when = F.col("transaction_date")
-    first, last = lines.agg(F.min(when).cast("string"), F.max(when).cast("string")).first()
-    return when.isNull() | when.between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    months = lines.select(month_of("transaction_date")).distinct().dropna().collect()
+
+    def within(month: date) -> Column:
+        start = F.lit(month.isoformat()).cast("date")
+        return (when >= start.cast("timestamp_ntz")) & (when < F.add_months(start, 1).cast("timestamp_ntz"))
+
+    def any_of(tests: list[Column]) -> Column:
+        half = len(tests) // 2
+        return any_of(tests[:half]) | any_of(tests[half:]) if half else tests[0]
+
+    return any_of([when.isNull(), *(within(month) for (month,) in sorted(months))])
+
+
+def in_date_order(rows: DataFrame) -> DataFrame:
+    """Keep each month together within a file, so that Parquet's statistics single out its row groups and pages."""
+    return rows.sortWithinPartitions("transaction_date")
+
+
+def _split(
+    lines: DataFrame, members_of: Callable[[Dimension], DataFrame], last_sale: int, broadcast_members: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Each dimension's members, and one sale per line. A line meets its members by digests, so no text is shuffled."""
+
+    def measured_members(dimension: Dimension) -> _Members:
+        rows = members_of(dimension)
+        return _Members(dimension, rows, *rows.agg(F.count("*"), F.sum("lines")).first())
+
+    def numbered_sales() -> DataFrame:
+        narrow = lines.select(POSITION, *MEASURES, *(_digest(each).alias(each.name) for each in DIMENSIONS))
+        return number_rows(narrow, [POSITION], "sale_id", last_sale)
+
+    steps = [numbered_sales, *(partial(measured_members, dimension) for dimension in DIMENSIONS)]
+    sales, *members = concurrently(lines.sparkSession, lambda step: step(), steps)
+    for of_dimension in sorted(members, key=lambda each: each.size):
+        sales = _look_up(sales, of_dimension, broadcast_members)
+    return [each.rows for each in members], sales.select(*STAR_COLUMNS["sales"])
+
+
+def _look_up(sales: DataFrame, members: _Members, broadcast_members: int) -> DataFrame:
+    """Replace the sales' digests of one dimension by its keys.
+
+    Of a large dimension, only the members with at least one line in ``broadcast_members`` are
+    broadcast; there cannot be more of them. Their sales pass through the shuffle for the other
+    members under their own ids, so the anonymous customer is spread over all tasks.
+    """
+    digest, key = members.dimension.name, members.dimension.key
+    keyed = members.rows.select(_digest(members.dimension).alias(digest), key, "lines")
+    if members.size <= broadcast_members:
+        return sales.join(F.broadcast(keyed.drop("lines")), digest, "left").drop(digest)
+    is_busy = F.col("lines") >= members.lines / broadcast_members
+    busiest = keyed.where(is_busy).select(digest, F.col(key).alias("busy_key"))
+    probe = F.when(F.col("busy_key").isNull(), F.col(digest)).otherwise(F.col("sale_id").cast("string").cast("binary"))
+    matched = sales.join(F.broadcast(busiest), digest, "left").withColumn(digest, probe).join(keyed, digest, "left")
+    return matched.withColumn(key, F.coalesce("busy_key", key)).drop(digest, "busy_key", "lines")
+
+
+def _digest(dimension: Dimension) -> Column:
+    return F.substring(tuple_digest(dimension.attributes), 1, _DIGEST_BYTES)
 
 
 def _first_appearances(lines: DataFrame, dimension: Dimension) -> DataFrame:
-    return lines.groupBy(*dimension.attributes).agg(F.min(POSITION).alias(POSITION))
+    return lines.groupBy(*dimension.attributes).agg(F.min(POSITION).alias(POSITION), F.count("*").alias("lines"))
+
+
+def _new_members(lines: DataFrame, dimension: Dimension) -> DataFrame:
+    members = number_rows(_first_appearances(lines, dimension), [POSITION], dimension.key)
+    return members.select(dimension.key, *dimension.attributes, "lines")
 
 
 def _resolve_members(lines: DataFrame, dimension: Dimension, table: DataFrame, highest_key: int) -> DataFrame:
-    """The members that ``lines`` use, each with its old or new key and ``is_new``."""
+    """The members that ``lines`` use, each with its old or new key, its ``lines`` and ``is_new``."""
     arriving = _first_appearances(lines, dimension)
     # An inner join lets Spark broadcast a small load, so that the stored table is scanned but not shuffled.
     known = join_on_attributes(stored_members(table, dimension), arriving, dimension, "inner")
     members = (
         arriving.unionByName(known, allowMissingColumns=True)
         .groupBy(*dimension.attributes)
-        .agg(F.min(POSITION).alias(POSITION), F.min(dimension.key).alias("known_key"))
+        .agg(F.min(POSITION).alias(POSITION), F.max("lines").alias("lines"), F.min(dimension.key).alias("known_key"))
         .withColumn("is_new", F.col("known_key").isNull())
     )
     numbered = number_rows(members, [F.desc("is_new"), POSITION], "next_key", after=highest_key)
-    return numbered.select(F.coalesce("known_key", "next_key").alias(dimension.key), *dimension.attributes, "is_new")
+    key = F.coalesce("known_key", "next_key").alias(dimension.key)
+    return numbered.select(key, *dimension.attributes, "lines", "is_new")

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from tillstar.functions.numbers import is_integer, is_number, parse_number
 from tillstar.functions.text import null_if_missing, strip
 from tillstar.operators.ordering import running_totals
+from tillstar.operators.salting import with_group_totals
+from tillstar.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # 2^14 buckets give a standard error of 0.8% in 8 KB per sketch.
 SKETCH_BITS = 14
 
+_NUMERIC = ["integer", "float"]
+
 
 def cells_by_column(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One (``column_name``, ``cell``) row per cell, with missing markers as null."""
@@ -28,36 +32,39 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Only a float or text column can hold missing values.
     """
-    cell = F.col("cell")
-    kind = (
-        F.when(cell.isNull(), "missing")
-        .when(is_number(cell), F.when(is_integer(cell), "integer").otherwise("float"))
-        .when((F.octet_length(cell) <= 5) & cell.rlike(r"(?i)\A(true|false)\z"), "boolean")
-    )
-    counts = (
-        cells_by_column(rows, columns)
-        .withColumn("kind", kind)
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("cells"),
-            F.count_if(F.col("kind").isin("integer", "float")).alias("number_cells"),
-            *(F.count_if(F.col("kind") == name).alias(f"{name}_cells") for name in ("missing", "integer", "boolean")),
-        )
-    )
-    inferred = (
-        F.when(F.col("integer_cells") == F.col("cells"), "integer")
-        .when(F.col("number_cells") + F.col("missing_cells") == F.col("cells"), "float")
-        .when(F.col("boolean_cells") == F.col("cells"), "boolean")
-        .otherwise("text")
-    )
+    counts = cells_by_column(rows, columns).groupBy("column_name", _kind()).count()
     return (
-        _for_every(columns, counts)
+        _for_every(columns, counts.groupBy("column_name").agg(*_cells_by_kind()))
         .fillna(0)
-        .withColumns({"inferred_type": inferred, "is_text": inferred == "text"})
+        .withColumns({"inferred_type": _inferred_type(), "is_text": _inferred_type() == "text"})
         .select("column_name", "inferred_type", "is_text", "missing_cells", "number_cells")
     )
 
 
+def profile_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``infer_types`` and ``describe_numbers`` in one, for any number of columns that ``keys`` tell apart.
+
+    ``cells`` has ``cell`` and ``has_record``, and is read once. A column without records is text, and the
+    statistics of a column that is not numeric are null.
+    """
+    number = parse_number(F.col("cell"))
+    counts = materialize(
+        cells.withColumn("cell", null_if_missing("cell"))
+        .withColumn("kind", _kind())
+        .withColumn("value", F.when(F.col("kind").isin(_NUMERIC), number))
+        .groupBy(*keys, "kind", "value")
+        .agg(F.count_if("has_record").alias("count"))
+    )
+    columns = counts.groupBy(*keys).agg(*_cells_by_kind())
+    typed = columns.withColumn("inferred_type", F.when(F.col("cells") == 0, "text").otherwise(_inferred_type()))
+    finite = counts.where(F.abs("value") < float("inf")).groupBy(*keys, "value").agg(F.sum("count").alias("count"))
+    summary = _summarize(finite, keys)
+    is_numeric = F.col("inferred_type").isin(_NUMERIC)
+    statistics = [F.when(is_numeric, F.col(name)).alias(name) for name in summary.columns[len(keys) :]]
+    described = typed.join(summary, list(keys), "left").fillna({"value_count": 0})
+    return described.select(*keys, "inferred_type", F.col("cells").alias("record_count"), "missing_cells", *statistics)
+
+
 def apply_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with each of ``columns`` converted to its inferred type, and missing markers as null."""
     converters = {
@@ -72,12 +79,12 @@ def apply_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of those ``columns`` that are numeric."""
-    numeric = [name for name, kind in _types_by_column(rows, columns).items() if kind in ("integer", "float")]
+    numeric = [name for name, kind in _types_by_column(rows, columns).items() if kind in _NUMERIC]
     # Without a numeric column, an empty frame still gives the result its schema.
     cells = cells_by_column(rows, numeric) if numeric else cells_by_column(rows, columns).where(F.lit(False))
     values = cells.select("column_name", parse_number(F.col("cell")).alias("value"))
-    profile = _summarize(values.where(F.abs("value") < float("inf")).groupBy("column_name", "value").count())
-    return _for_every(numeric, profile).fillna({"value_count": 0})
+    frequencies = values.where(F.abs("value") < float("inf")).groupBy("column_name", "value").count()
+    return _for_every(numeric, _summarize(frequencies, ["column_name"])).fillna({"value_count": 0})
 
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -98,20 +105,47 @@ def _types_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return dict(infer_types(rows, columns).select("column_name", "inferred_type").collect())
 
 
-def _summarize(frequencies: DataFrame) -> DataFrame:
+def _kind() -> Column:
+    cell = F.col("cell")
+    return (
+        F.when(cell.isNull(), "missing")
+        .when(is_number(cell), F.when(is_integer(cell), "integer").otherwise("float"))
+        .when((F.octet_length(cell) <= 5) & cell.rlike(r"(?i)\A(true|false)\z"), "boolean")
+    ).alias("kind")
+
+
+def _cells_by_kind() -> list[Column]:
+    """Aggregates over rows that give a ``count`` of cells of one ``kind``."""
+    kinds = {"number": _NUMERIC, **{name: [name] for name in ("missing", "integer", "boolean")}}
+    of_kinds = {name: F.when(F.col("kind").isin(among), F.col("count")).otherwise(0) for name, among in kinds.items()}
+    return [F.sum("count").alias("cells"), *(F.sum(count).alias(f"{name}_cells") for name, count in of_kinds.items())]
+
+
+def _inferred_type() -> Column:
+    return (
+        F.when(F.col("integer_cells") == F.col("cells"), "integer")
+        .when(F.col("number_cells") + F.col("missing_cells") == F.col("cells"), "float")
+        .when(F.col("boolean_cells") == F.col("cells"), "boolean")
+        .otherwise("text")
+    )
+
+
+def _summarize(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Statistics from each distinct value's count. ``percentile`` would gather a column's values in one task."""
     value, count = F.col("value"), F.col("count")
-    ranked = running_totals(frequencies, ["column_name", "value"], rank_end=count)
-    per_column = ranked.groupBy("column_name").agg(
-        F.sum(count).alias("value_count"),
-        (F.sum(value * count) / F.sum(count)).alias("mean"),
-        F.min(F.col("rank_end") - count).alias("first_rank"),
+    ranked = with_group_totals(
+        running_totals(frequencies, [*keys, "value"], rank_end=count),
+        keys,
+        # Neighbours in rank share a salt, so that a small column is not spread at all.
+        F.shiftright("rank_end", 12),
+        value_count=F.sum(count),
+        mean=F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.sum(value * count) / F.sum(count)),
+        first_rank=F.min(F.col("rank_end") - count),
     )
     squares = F.sum(F.pow(value - F.col("mean"), 2) * count)
     return (
-        ranked.join(F.broadcast(per_column), "column_name")
-        .withColumn("rank_end", F.col("rank_end") - F.col("first_rank"))
-        .groupBy("column_name", "value_count", "mean")
+        ranked.withColumn("rank_end", F.col("rank_end") - F.col("first_rank"))
+        .groupBy(*keys, "value_count", "mean")
         .agg(
             F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("std_dev"),
             F.min(value).alias("min_value"),

@@ -1,6 +1,6 @@
-"""Exports of the star for other tools. Each replaces its predecessor at ``location`` in one step.
+"""Exports of the star for other tools. They always lie at ``<location>/flat_sales`` and ``<location>/receipts``.
 
-Without a ``location`` the export goes to scratch space. ``Warehouse.paths`` tells where its files are.
+An export takes its predecessor's place only once it is complete. Without a ``location`` it goes to scratch space.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day_of
 from tillstar.functions.money import from_hundredths, hundredths, revenue_cents
 from tillstar.schema import BASKET_KEYS
+from tillstar.sources.folders import Folder, literal_path
 from tillstar.sources.scratch import scratch_path
 from tillstar.sources.tables import read_star
-from tillstar.sources.warehouse import Warehouse
 
 FLAT_SALES, RECEIPTS = "flat_sales", "receipts"
 
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def denormalized_sales_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write one wide row per sale, in one folder per ``sale_month``, and return the export as read back."""
     month = F.coalesce(F.date_format(day_of("transaction_date"), "yyyy-MM"), F.lit("unknown"))
     # Rebalancing gathers each month into few files, yet splits a heavy month over many tasks.
     flat = read_star(spark, data_dir).flatten().withColumn("sale_month", month).hint("rebalance", "sale_month")
-    target = Warehouse(spark, location or scratch_path(spark, "export"))
-    with target.publishing() as publication:
-        publication.replace(FLAT_SALES, flat, partition_by=["sale_month"])
-    return target.table(FLAT_SALES)
+    target = Folder(spark, location or scratch_path(spark, "export"))
+    with target.replacing(FLAT_SALES) as draft:
+        flat.write.partitionBy("sale_month").parquet(draft)
+    return spark.read.schema(flat.schema).parquet(literal_path(target.path(FLAT_SALES)))
 
 
 def receipt_documents(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def receipt_documents(spark: SparkSession, data_dir: str, location: str | None =
     documents = star.describe(receipts, "transaction_date", "store_name").select(
         *BASKET_KEYS, "transaction_date", "store_name", "items", "total"
     )
-    target = Warehouse(spark, location or scratch_path(spark, "export"))
-    with target.publishing() as publication:
-        publication.replace(RECEIPTS, documents, file_format="json")
-    return target.table(RECEIPTS)
+    target = Folder(spark, location or scratch_path(spark, "export"))
+    with target.replacing(RECEIPTS) as draft:
+        documents.write.options(**_JSON_OPTIONS).json(draft)
+    return spark.read.schema(documents.schema).options(**_JSON_OPTIONS).json(literal_path(target.path(RECEIPTS)))

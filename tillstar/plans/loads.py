@@ -39,16 +39,19 @@ def load_absent_tables(warehouse: Warehouse, star: Star) -> dict[str, str]:
     return outcomes
 
 
-def merge_lines(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
+def merge_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None = None) -> dict[str, int]:
     """Add clean lines as new sales, reusing the keys of known members, and return the rows added per table.
 
-    A load is recognised by a checksum of its lines, so running the same one again adds nothing.
+    Running the same load again adds nothing. It is recognised by ``load_id`` or, without one, by a
+    checksum of its lines; give each its own id if two loads can rightly have the very same lines.
     """
     warehouse.declare(STAR_SCHEMAS)
     with scratch_scope(warehouse.spark), warehouse.publishing() as publication:
-        checksum = F.bit_xor(F.xxhash64(*lines.columns))
+        # The hash passes over a null, so it is told where the nulls are.
+        checksum = F.bit_xor(F.xxhash64(*lines.columns, *map(F.isnull, lines.columns)))
         stored, content = materialize_and_measure(lines, lines=F.count("*"), checksum=checksum)
-        if not publication.claim("sales", "export-{lines}-{checksum}".format(**content)):
+        identity = f"load-{load_id}" if load_id else "export-{lines}-{checksum}".format(**content)
+        if not publication.claim("sales", identity):
             return dict.fromkeys(STAR_SCHEMAS, 0)
         additions = star_additions(stored, publication.star(), publication.highest_keys())
         return publication.load_all(additions.tables(), mode="append")

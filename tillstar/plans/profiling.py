@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
 from tillstar.functions.text import null_if_missing, strip
-from tillstar.operators.profiling import apply_inferred_types, describe_numbers, estimate_distinct, infer_types
+from tillstar.operators.csv_documents import named_cells
+from tillstar.operators.profiling import (
+    apply_inferred_types,
+    describe_numbers,
+    estimate_distinct,
+    infer_types,
+    profile_cells,
+)
 from tillstar.schema import CELL_COLUMNS
+from tillstar.sources.csv_files import read_csv_files
 from tillstar.sources.scratch import materialize_and_measure
 from tillstar.sources.tables import read_raw_sales
 
@@ -29,6 +37,22 @@ def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_numbers(read_raw_sales(spark, data_dir), CELL_COLUMNS)
 
 
+def profile_csv_file(spark: SparkSession, location: str) -> DataFrame:
+    """Each column's type and, if numeric, its summary statistics, for a CSV file of any size and any header.
+
+    Several files count as one, and share the columns that have the same place and name.
+    """
+    files = read_csv_files(spark, location)
+    headers = F.lit([list(header) for header in files.layouts])
+    bare_headers = spark.range(len(files.layouts), numPartitions=1).select(F.col("id").cast("int").alias("layout"))
+    cells = files.records.unionByName(bare_headers, allowMissingColumns=True).select(
+        F.coalesce(F.col("line_no") > 0, F.lit(False)).alias("has_record"),
+        F.inline(named_cells(F.get(headers, F.col("layout")), F.col("fields"))),
+    )
+    with files.refusing_long_records():
+        return profile_cells(cells, ["column_no", "column_name"])
+
+
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full, how wide and roughly how varied each column is, from one scan and no shuffle of values."""
     return estimate_distinct(read_raw_sales(spark, data_dir), CELL_COLUMNS)

@@ -1,10 +1,2 @@
--- uses: parsed_cells
-WITH lines AS (
-  SELECT row_pos, list(
-    CASE WHEN number IS NOT NULL AND regexp_matches(column_name, 'amount|discount|price|qty|stock|threshold')
-      THEN 'number ' || (number + 0.0) ELSE 'text ' || cell END
-    ORDER BY column_name
-  ) AS content
-  FROM parsed_cells GROUP BY row_pos
-)
-SELECT min(row_pos) AS row_pos, max(row_pos) AS last_row_pos, count(*) AS copies FROM lines GROUP BY content
+-- uses: compared_lines
+SELECT min(row_pos) AS row_pos, max(row_pos) AS last_row_pos, count(*) AS copies FROM compared_lines GROUP BY content

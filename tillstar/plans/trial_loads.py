@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
-from tillstar.plans import loads
+from tillstar.plans import loads, withdrawal
 from tillstar.plans.cleaning import clean_sales_lines
 from tillstar.plans.modelling import star_of_raw_sales
 from tillstar.schema import CUSTOMERS, STAR_KEYS
-from tillstar.sources.tables import read_star
+from tillstar.sources.scratch import materialize
+from tillstar.sources.tables import read_raw_sales, read_star
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -62,3 +63,13 @@ def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(changes.select("customer_email", "action"), "customer_email", "left")
         .select(*CUSTOMERS.attributes, F.coalesce("action", F.lit("unchanged")).alias("action"))
     )
+
+
+def withdraw_export_file(spark: SparkSession, data_dir: str, file_no: int | None = None) -> DataFrame:
+    """Load the export, withdraw one of its files (by default the first), and list the rows that are gone."""
+    warehouse, raw = Warehouse.in_scratch(spark), read_raw_sales(spark, data_dir)
+    withdrawal.load_with_files(warehouse, raw)
+    before = materialize(withdrawal.own_keys(warehouse))
+    withdrawal.withdraw_file(warehouse, raw.agg(F.min("file_no")).first()[0] if file_no is None else file_no)
+    gone = before.join(withdrawal.own_keys(warehouse), before.columns, "left_anti")
+    return gone.withColumnRenamed("id", "removed_id")

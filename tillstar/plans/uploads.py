@@ -3,8 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.cleaning import clean_lines
-from tillstar.operators.csv_documents import OK, read_documents, validate_documents
+from tillstar.functions.digests import tuple_digest
+from tillstar.operators.cleaning import clean_lines, clean_values, collapse_repeats, comparable_lines
+from tillstar.operators.csv_documents import (
+    OK,
+    document_cells,
+    read_and_judge_documents,
+    read_documents,
+    validate_documents,
+)
+from tillstar.operators.profiling import profile_cells
 from tillstar.plans.refresh import COUNT_COLUMNS
 from tillstar.schema import CELL_COLUMNS, DIMENSIONS, POSITION
 from tillstar.sources.run_log import COMPLETED, FAILED
@@ -48,23 +56,33 @@ def clean_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def upload_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status and the six counts that a refresh from each upload alone would end with."""
-    uploads = read_uploads(spark, data_dir)
-    members = [F.count_distinct(F.struct(*each.attributes)).alias(COUNT_COLUMNS[each.name]) for each in DIMENSIONS]
-    table_sizes = clean_uploads(uploads).groupBy("upload_id").agg(*members, F.count("*").alias(COUNT_COLUMNS["sales"]))
+    """The status and the six counts that a refresh from each upload alone would end with.
+
+    Each upload is read once. After its repeats are dropped, only digests of the members are counted.
+    """
+    run = ["upload_id", "file_name", "verdict"]
+    records = read_and_judge_documents(read_uploads(spark, data_dir)).withColumnRenamed("record_no", POSITION)
+    lines = clean_values(collapse_repeats(comparable_lines(records), F.count(POSITION).alias("copies"), within=run))
+    is_line = F.col("copies") > 0
+    # An upload is one value of the table, and its digests take less room than it does.
+    members = {each.name: F.size(F.collect_set(F.when(is_line, tuple_digest(each.attributes)))) for each in DIMENSIONS}
+    counts = {"rows": F.sum("copies"), **members, "sales": F.count_if(is_line)}
     loadable = F.col("verdict") == OK
     return (
-        validate_documents(uploads)
-        .withColumnRenamed("record_count", COUNT_COLUMNS["rows"])
-        .join(table_sizes, "upload_id", "left")
-        .select(
-            "upload_id",
-            "file_name",
+        lines.groupBy(*run)
+        .agg(
             F.when(loadable, COMPLETED).otherwise(FAILED).alias("status"),
-            *(F.when(loadable, F.coalesce(name, F.lit(0))).alias(name) for name in COUNT_COLUMNS.values()),
+            *(F.when(loadable, counts[item].cast("bigint")).alias(name) for item, name in COUNT_COLUMNS.items()),
         )
+        .drop("verdict")
     )
 
 
+def profile_any_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of each readable upload, whatever its header: its type and, if numeric, its summary statistics."""
+    cells = document_cells(read_uploads(spark, data_dir).select("upload_id", "content"))
+    return profile_cells(cells, ["upload_id", "column_no", "column_name"])
+
+
 def _letters_and_digits(name: Column) -> Column:
     return F.regexp_replace(F.lower(name), "[^a-z0-9]+", "")

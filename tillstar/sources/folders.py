@@ -1,12 +1,17 @@
-"""Small metadata files on whichever file system Spark reads the data from."""
+"""Folders and small metadata files on whichever file system Spark reads the data from."""
 
+import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 _RENAMING = Lock()
+# The uniquely named paths that this application made. It removes no others.
+_own_paths: set[str] = set()
 
 
 def literal_path(path: str) -> str:
@@ -33,6 +38,13 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def files(self) -> Iterator[tuple[int, str, int]]:
+        """The modification time, path and size of each visible file in the folder, which may also be a glob."""
+        for match in self._files.globStatus(self._path(self.location)) or ():
+            for entry in self._files.listStatus(match.getPath()):
+                if entry.isFile() and not entry.getPath().getName().startswith((".", "_")):
+                    yield entry.getModificationTime(), entry.getPath().toString(), entry.getLen()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path(self.path(name)))
 
@@ -45,18 +57,65 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        draft, target = self._path(self.path(f".draft-{uuid4().hex}")), self._path(self.path(name))
+        target = self._path(self.path(name))
+        draft = self._path(target.getParent(), f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        # HDFS refuses to rename onto an existing file. Elsewhere only this application's own writers are kept apart.
-        with _RENAMING:
-            renamed = not self._files.exists(target) and self._files.rename(draft, target)
-        if not renamed:
+        try:
+            if self._files.getUri().getScheme() == "file":
+                # A local rename would overwrite another application's file, whereas a link refuses to.
+                with suppress(OSError):
+                    os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, target)))
+                    return
+            # HDFS refuses such a rename. On an object store, only this application's own writers are kept apart.
+            with _RENAMING:
+                if self._files.exists(target) or not self._files.rename(draft, target):
+                    raise (FileExistsError if self._files.exists(target) else OSError)(f"Cannot create {target}")
+        finally:
             self._files.delete(draft, False)
-            raise (FileExistsError if self._files.exists(target) else OSError)(f"Cannot create {self.path(name)}")
+
+    def new_name(self, prefix: str) -> str:
+        """A name for a new subfolder, which this application may later remove."""
+        name = f"{prefix}-{uuid4().hex}"
+        _own_paths.add(self.path(name))
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder if this application named it with ``new_name``; leave any other."""
+        if self.path(name) in _own_paths:
+            self._files.delete(self._path(self.path(name)), True)
+            _own_paths.discard(self.path(name))
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A hidden path to write to, which becomes the subfolder ``name`` if the block succeeds.
+
+        What had that name is removed if this application wrote it. Otherwise it is kept as
+        ``_superseded-...``, which Spark and other Parquet readers pass over.
+        """
+        draft = self.new_name("_draft")
+        try:
+            yield self.path(draft)
+            self.create_text(f"{draft}/_written_as", draft)
+            if self.holds(name):
+                marker = f"{name}/_written_as"
+                earlier = self.read_text(marker) if self.holds(marker) else ""
+                aside = earlier if self.path(earlier) in _own_paths else f"_superseded-{uuid4().hex}"
+                self._rename(name, aside)
+                self._rename(draft, name)
+                self.remove_own(aside)
+            else:
+                self._rename(draft, name)
+        except BaseException:
+            self.remove_own(draft)
+            raise
+
+    def _rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._path(self.path(name)), self._path(self.path(new_name))):
+            raise OSError(f"Cannot rename {self.path(name)} to {new_name}")
 
 
 class TemporaryFolder(Folder):

@@ -1,16 +1,15 @@
-"""A folder of tables that change together or not at all.
+"""A folder of Parquet tables that change together or not at all.
 
-Spark writes every load to new subfolders. One small version file then lists the subfolders that
+Spark writes every load to new subfolders. One small version file then points to the subfolders that
 make up each table, and readers go by the newest version file. So they never meet new dimensions
-beside old facts, a failed load leaves no trace in any table, and nothing is ever overwritten.
+beside old facts, and a failed load leaves no trace in any table.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from uuid import uuid4
+from threading import Lock, Timer
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +23,8 @@ from tillstar.star import Star
 
 VERSIONS_FOLDER = "_versions"
 LOAD_MODES = ("replace", "append", "fail")
-# Readers of an upserted table merge at most this many folders.
-MAX_UPSERT_FOLDERS = 16
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
-}
+_PUBLISHING = Lock()
 
 
 class TableExistsError(RuntimeError):
@@ -38,7 +32,7 @@ class TableExistsError(RuntimeError):
 
 
 class ConcurrentLoadError(RuntimeError):
-    """Another load changed one of the same tables first. Nothing of this one is visible, and it can be run again."""
+    """Another load got in first. Nothing of this one is visible, and it can be run again."""
 
 
 @dataclass(frozen=True)
@@ -46,16 +40,12 @@ class StoredTable:
     """What a version file says of one table. Replacing the table starts all of it afresh."""
 
     schema: str
-    file_format: str = "parquet"
     # The label of the load that created the table or last replaced it.
     origin: str | None = None
-    # The rows in each of its folders, oldest first.
-    folders: dict[str, int] = field(default_factory=dict)
-    # Columns on which a row in a newer folder replaces one in an older folder.
-    upsert_keys: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     # The last batch taken in from each feed.
     batches: dict[str, int] = field(default_factory=dict)
-    # For a table of the star, so that new keys can be given out without a scan.
+    # The highest key ever given out in a table of the star, so that new ones need no scan.
     highest_key: int | None = None
 
 
@@ -64,11 +54,22 @@ class Version:
     number: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
 
+    def folders(self) -> set[str]:
+        return {folder for table in self.tables.values() for folder in table.folders}
+
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, location: str):
+    """The tables at ``location``.
+
+    A failed load's files are removed at once, and replaced ones after ``grace_seconds``, which
+    should be as long as the slowest query that may still be reading them. An application removes
+    only what it wrote itself; ``superseded_paths`` lists what earlier ones have left.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, grace_seconds: float = 0):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self.grace_seconds = grace_seconds
         self._versions = Folder(spark, self.folder.path(VERSIONS_FOLDER))
         self._newest_seen: int | None = None
 
@@ -95,13 +96,7 @@ class Warehouse:
         tables = (version or self.version()).tables
         if name not in tables:
             raise LookupError(f"There is no table {name} in {self.folder.location}")
-        table = tables[name]
-        reader = self.spark.read.format(table.file_format).schema(table.schema)
-        reader = reader.options(**_FORMAT_OPTIONS[table.file_format])
-        paths = [self.folder.path(folder) for folder in table.folders]
-        if table.upsert_keys and len(paths) > 1:
-            return _newest_per_key([reader.load(path) for path in paths], table.upsert_keys)
-        return reader.load(paths)
+        return self.spark.read.schema(tables[name].schema).parquet(*map(self.folder.path, tables[name].folders))
 
     def star(self, version: Version | None = None) -> Star:
         """The five star tables, all from the same version."""
@@ -111,8 +106,7 @@ class Warehouse:
     def appended_since(self, earlier: Version, name: str) -> DataFrame:
         """The rows appended to a table after ``earlier``. Older files are not read."""
         table = self.version().tables[name]
-        old = earlier.tables[name].folders if name in earlier.tables else {}
-        added = {folder: rows for folder, rows in table.folders.items() if folder not in old}
+        added = sorted(set(table.folders) - earlier.folders())
         return self.table(name, Version(tables={name: replace(table, folders=added)}))
 
     def paths(self, name: str) -> list[str]:
@@ -121,9 +115,8 @@ class Warehouse:
 
     def superseded_paths(self) -> list[str]:
         """Folders that the newest version does not use. They can go once no load or older reader is running."""
-        used = {folder for table in self.version().tables.values() for folder in table.folders}
-        present = (f"tables/{name}" for name in Folder(self.spark, self.folder.path("tables")).names())
-        return [self.folder.path(folder) for folder in present if folder not in used]
+        present = {f"tables/{name}" for name in Folder(self.spark, self.folder.path("tables")).names()}
+        return [self.folder.path(folder) for folder in sorted(present - self.version().folders())]
 
     def declare(self, schemas: Mapping[str, str]) -> None:
         """Create those of the tables that are absent, without rows."""
@@ -140,20 +133,37 @@ class Warehouse:
     def publishing(self, label: str | None = None) -> Iterator["Publication"]:
         """Publish all changes made in the block at once when it ends, or none if it raises."""
         base = self.version()
-        draft = Version(base.number + 1, dict(base.tables))
-        yield Publication(self, draft, label)
-        self._publish(base, _changed_tables(base, draft))
+        publication = Publication(self, Version(base.number + 1, dict(base.tables)), label)
+        try:
+            yield publication
+            self._publish(base, _changed_tables(base, publication.draft))
+        finally:
+            in_use = self.version().folders()
+            self._remove(publication.written - in_use)
+        self._remove(base.folders() - in_use, self.grace_seconds)
 
     def _publish(self, base: Version, changed: dict[str, StoredTable]) -> None:
         """Put the changes on top of the newest version, which loads of other tables may have moved past ``base``."""
-        while changed:
+        if not changed:
+            return
+        with _PUBLISHING:
             newest = self.version()
             if clashes := sorted(_changed_tables(base, newest).keys() & changed.keys()):
                 raise ConcurrentLoadError(f"{', '.join(clashes)} in {self.folder.location} changed during the load")
             version = Version(newest.number + 1, newest.tables | changed)
-            with suppress(FileExistsError):
+            try:
                 self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
-                return
+            except FileExistsError as error:
+                raise ConcurrentLoadError(f"Another application published to {self.folder.location} first") from error
+
+    def _remove(self, folders: Iterable[str], after_seconds: float = 0) -> None:
+        if folders and after_seconds:
+            timer = Timer(after_seconds, self._remove, [folders])
+            timer.daemon = True
+            timer.start()
+        else:
+            for folder in folders:
+                self.folder.remove_own(folder)
 
 
 @dataclass(frozen=True)
@@ -163,6 +173,7 @@ class Publication:
     warehouse: Warehouse
     draft: Version
     label: str | None
+    written: set[str] = field(default_factory=set)
 
     def claim(self, name: str, feed: str, batch: int = 0) -> bool:
         """Record that the table takes in ``batch`` of ``feed`` with this version. False if it already has."""
@@ -191,7 +202,7 @@ class Publication:
         if mode not in LOAD_MODES:
             raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode}")
         if name not in self.draft.tables or mode == "replace":
-            return self.replace(name, rows)
+            return self._add_folder(name, StoredTable(schema_text(rows), self.label), rows)
         if mode == "fail":
             raise TableExistsError(f"Table {name} already exists in {self.warehouse.folder.location}")
         return self._add_folder(name, self.draft.tables[name], self._conform(name, rows))
@@ -201,27 +212,15 @@ class Publication:
         counts = concurrently(self.warehouse.spark, lambda name: self.load(name, tables[name], mode), tables)
         return dict(zip(tables, counts))
 
-    def replace(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
-    ) -> int:
-        """Swap the table for ``rows``, stored as ``parquet`` or ``json``, and return their number."""
-        return self._add_folder(name, StoredTable(schema_text(rows), file_format, self.label), rows, partition_by)
+    def rewrite(self, name: str, rows: DataFrame) -> int:
+        """Swap the table's rows, in one folder, while it remembers its claims and its highest key."""
+        return self._add_folder(name, replace(self.draft.tables[name], folders=[]), self._conform(name, rows))
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by ``keys``, which must be unique within ``changes``.
-
-        Only the changes are written. The table is rewritten once they outweigh it or have piled
-        up in many folders, so a small change to a large table stays cheap.
-        """
-        table = self.draft.tables.setdefault(name, StoredTable(schema_text(changes)))
-        self._add_folder(name, replace(table, upsert_keys=list(keys)), self._conform(name, changes))
-        oldest, *newer = self.draft.tables[name].folders.values() or [0]
-        if sum(newer) > oldest or len(newer) >= MAX_UPSERT_FOLDERS:
-            self.compact(name)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends or upserts have spread over many folders."""
-        self._add_folder(name, replace(self.draft.tables[name], folders={}), self.table(name))
+        """Put ``changes``, which are read twice, in place of all rows with the same ``keys``."""
+        changed = changes.select(F.struct(*keys).alias("_changed"))
+        others = self.table(name).join(changed, F.struct(*keys) == F.col("_changed"), "left_anti")
+        self.rewrite(name, others.unionByName(changes))
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         schema = self.draft.tables[name].schema
@@ -230,17 +229,16 @@ class Publication:
             raise ValueError(f"Table {name} holds ({schema}), not ({schema_text(rows)})")
         return rows.select(*stored)
 
-    def _add_folder(self, name: str, table: StoredTable, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        folder = f"tables/{name}-{uuid4().hex}"
+    def _add_folder(self, name: str, table: StoredTable, rows: DataFrame) -> int:
+        folder = self.warehouse.folder.new_name(f"tables/{name}")
+        self.written.add(folder)
         own_key = F.col(STAR_KEYS[name]) if STAR_KEYS.get(name) in rows.columns else F.lit(None)
         highest_key = F.greatest(F.max(own_key.cast("bigint")), F.lit(table.highest_key))
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows"), highest_key.alias("highest_key")).write
-        options = _FORMAT_OPTIONS[table.file_format]
-        writer.partitionBy(*partition_by).save(self.warehouse.folder.path(folder), table.file_format, **options)
-        row_count = written.get["rows"]
-        if row_count:
-            table = replace(table, folders={**table.folders, folder: row_count}, highest_key=written.get["highest_key"])
+        measured = Observation()
+        observed = rows.observe(measured, F.count("*").alias("rows"), highest_key.alias("highest_key"))
+        observed.write.parquet(self.warehouse.folder.path(folder))
+        if row_count := measured.get["rows"]:
+            table = replace(table, folders=[*table.folders, folder], highest_key=measured.get["highest_key"])
         self.draft.tables[name] = table
         return row_count
 
@@ -255,8 +253,3 @@ def _version_file(number: int) -> str:
 
 def _changed_tables(before: Version, after: Version) -> dict[str, StoredTable]:
     return {name: table for name, table in after.tables.items() if before.tables.get(name) != table}
-
-
-def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    stacked = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(layers)))
-    return stacked.groupBy(*keys).agg(F.max_by(F.struct(*layers[0].columns), "_layer").alias("row")).select("row.*")

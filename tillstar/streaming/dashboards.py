@@ -1,6 +1,6 @@
 """Small tables that stay current: daily revenue, stock levels and refund alerts.
 
-Each is a streaming aggregate whose changed rows are upserted. None has a watermark: a late line
+Each batch's totals are merged into the table. None has a watermark: a late line
 must still correct its day, and a line misdated far ahead must not push others out. The
 ``stream_`` functions run a job over a stored table into scratch space and return its result.
 """
@@ -16,26 +16,30 @@ from tillstar.functions.money import from_hundredths, hundredths, revenue_cents,
 from tillstar.functions.nulls import all_filled
 from tillstar.operators.cleaning import clean_values, comparable_lines, is_refund
 from tillstar.schema import RAW_SALES_SCHEMA, SHELF, STAR_SCHEMAS
+from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Publication, Warehouse, schema_text
 from tillstar.streaming.feed import Feed, publish_batches, replay, table_feed
-from tillstar.streaming.lines import read_clean_stream
+from tillstar.streaming.lines import take_unseen_lines
 
 DAILY_REVENUE, CURRENT_STOCK, REFUND_ALERTS = "daily_store_revenue", "current_stock", "refund_alerts"
 
+_REVENUE_SCHEMA = "store_name string, sale_day date, line_count bigint, refund_lines bigint, revenue decimal(18,2)"
+
 
 def start_daily_revenue(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep lines, refunds and net revenue per store and day current from raw sales lines."""
-    totals = (
-        read_clean_stream(warehouse.spark, feed)
-        .where(all_filled("transaction_date"))
-        .groupBy("store_name", day_of("transaction_date").alias("sale_day"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(is_refund()).alias("refund_lines"),
-            from_hundredths(revenue_cents()).alias("revenue"),
+
+    def add_to_days(batch: DataFrame, publication: Publication) -> None:
+        lines = take_unseen_lines(batch, publication, f"{DAILY_REVENUE}_seen").where(all_filled("transaction_date"))
+        added = lines.groupBy("store_name", day_of("transaction_date")).agg(
+            F.count("*"), F.count_if(is_refund()), from_hundredths(revenue_cents())
         )
-    )
-    return _keep_current(totals, feed, warehouse, DAILY_REVENUE, keys=["store_name", "sale_day"])
+        days = publication.table(DAILY_REVENUE)
+        totals = [F.sum(name).cast(kind).alias(name) for name, kind in days.dtypes[2:]]
+        publication.rewrite(DAILY_REVENUE, days.union(added).groupBy("store_name", "sale_day").agg(*totals))
+
+    warehouse.declare({DAILY_REVENUE: _REVENUE_SCHEMA})
+    return publish_batches(feed.read(warehouse.spark, RAW_SALES_SCHEMA), feed, warehouse, DAILY_REVENUE, add_to_days)
 
 
 def start_current_stock(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
@@ -92,7 +96,7 @@ def _keep_current(
     changes: DataFrame, feed: Feed, warehouse: Warehouse, table: str, keys: Sequence[str]
 ) -> StreamingQuery:
     def upsert(batch: DataFrame, publication: Publication) -> None:
-        publication.upsert(table, batch, keys)
+        publication.upsert(table, materialize(batch), keys)
 
     warehouse.declare({table: schema_text(changes)})
     return publish_batches(changes, feed, warehouse, table, upsert)

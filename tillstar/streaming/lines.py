@@ -3,35 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.cleaning import clean_values, comparable_lines, line_digest
-from tillstar.operators.salting import salt
+from tillstar.operators.cleaning import clean_values, collapse_repeats, comparable_lines, line_digest
+from tillstar.operators.modelling import dated_like, in_date_order
 from tillstar.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, POSITION, RAW_SALES_SCHEMA
+from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Publication, Warehouse
 from tillstar.streaming.feed import Feed, publish_batches, replay, table_feed
 
 CLEAN_LINES = "clean_lines"
 
 
-def read_clean_stream(spark: SparkSession, feed: Feed) -> DataFrame:
-    """The feed's lines, cleaned, without those that repeat a line of this or an earlier batch.
+def take_unseen_lines(batch: DataFrame, publication: Publication, seen_table: str) -> DataFrame:
+    """The batch's clean lines, without those that repeat a line of this or an earlier batch.
 
-    A repeat can come at any time, so there is no watermark; only a digest per line is remembered.
-    Streaming deduplication does not combine rows before its shuffle. A salted first pass
-    therefore thins out a much-repeated line, whose copies would all meet in one task.
+    An aggregate folds the repeats within the batch before its shuffle, so a much-repeated line is no
+    hot key. A repeat can come at any time, so one digest per line is kept for good in ``seen_table``,
+    which is published together with what the job makes of the lines. A repeat has the date of its
+    original, so only the batch's own months of that table are read.
     """
-    lines = comparable_lines(feed.read(spark, RAW_SALES_SCHEMA))
-    tagged = lines.withColumns({"digest": line_digest(lines), "salt": salt(lines, POSITION)})
-    return clean_values(tagged.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])).select(*CLEAN_COLUMNS)
+    distinct = collapse_repeats(comparable_lines(batch))
+    cleaned = clean_values(distinct.withColumn("digest", line_digest()))
+    lines = materialize(cleaned.select("digest", POSITION, *CLEAN_COLUMNS))
+    if seen_table in publication.draft.tables:
+        lines = materialize(lines.join(publication.table(seen_table).where(dated_like(lines)), "digest", "left_anti"))
+    publication.load(seen_table, in_date_order(lines.select("digest", "transaction_date")), mode="append")
+    return lines.drop("digest")
 
 
 def start_clean_lines(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Append each distinct line of the feed, once, to the table ``clean_lines``."""
 
-    def append(lines: DataFrame, publication: Publication) -> None:
-        publication.load(CLEAN_LINES, lines, mode="append")
+    def append(batch: DataFrame, publication: Publication) -> None:
+        lines = take_unseen_lines(batch, publication, f"{CLEAN_LINES}_seen")
+        publication.load(CLEAN_LINES, lines.drop(POSITION), mode="append")
 
     warehouse.declare({CLEAN_LINES: CLEAN_SCHEMA})
-    return publish_batches(read_clean_stream(warehouse.spark, feed), feed, warehouse, CLEAN_LINES, append)
+    return publish_batches(feed.read(warehouse.spark, RAW_SALES_SCHEMA), feed, warehouse, CLEAN_LINES, append)
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

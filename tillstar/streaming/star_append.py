@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.cleaning import clean_values, collapse_repeats, comparable_lines, line_digest
-from tillstar.operators.modelling import dated_like, star_additions
-from tillstar.schema import CLEAN_COLUMNS, POSITION, RAW_SALES_SCHEMA, STAR_SCHEMAS
-from tillstar.sources.scratch import materialize
+from tillstar.operators.modelling import star_additions
+from tillstar.schema import POSITION, RAW_SALES_SCHEMA, STAR_SCHEMAS
 from tillstar.sources.warehouse import Publication, Warehouse
 from tillstar.streaming.feed import Feed, publish_batches
+from tillstar.streaming.lines import take_unseen_lines
 
 SEEN_LINES = "seen_lines"
 
@@ -17,21 +16,14 @@ SEEN_LINES = "seen_lines"
 def start_star_append(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Append raw sales lines, which must arrive in ``file_no`` order, as new members and sales.
 
-    Keys follow the first copy of a line, whereas streaming deduplication keeps any copy. So the
-    digests of earlier lines are a table of their own, published together with the star.
+    Keys follow the first copy of a line, and later copies add nothing.
     """
-    warehouse.declare({**STAR_SCHEMAS, SEEN_LINES: "digest binary, transaction_date timestamp_ntz"})
+    warehouse.declare(STAR_SCHEMAS)
     return publish_batches(feed.read(warehouse.spark, RAW_SALES_SCHEMA), feed, warehouse, "sales", _append)
 
 
 def _append(batch: DataFrame, publication: Publication) -> None:
     # One number that orders by file and then by position; a struct would force sort-based aggregation.
     ordered = batch.withColumn(POSITION, F.expr(f"file_no * {2**64} + {POSITION}"))
-    distinct = collapse_repeats(comparable_lines(ordered))
-    arriving = materialize(
-        clean_values(distinct.withColumn("digest", line_digest(distinct))).select("digest", POSITION, *CLEAN_COLUMNS)
-    )
-    seen = publication.table(SEEN_LINES).where(dated_like(arriving))
-    lines = materialize(arriving.join(seen, "digest", "left_anti"))
-    additions = star_additions(lines, publication.star(), publication.highest_keys()).tables()
-    publication.load_all({**additions, SEEN_LINES: lines.select("digest", "transaction_date")}, mode="append")
+    lines = take_unseen_lines(ordered, publication, SEEN_LINES)
+    publication.load_all(star_additions(lines, publication.star(), publication.highest_keys()).tables(), mode="append")
