@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.session import estimated_bytes
 from tillstar.sources.tables import table_path
 
 # Stands in for a null ``doc_id``, which so comes after all others.
 NO_ID = (1 << 63) - 1
 
 _BYTES_WORTH_A_TASK = 1 << 19
-_BYTES_SPLIT_BY_THE_SCAN = 4 << 20
+_SMALL_TABLE_BYTES = 24 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +26,10 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def use_all_cores(documents: DataFrame) -> DataFrame:
-    """The same rows, dealt out if they are so few that the scan would give them to one task."""
-    size = int(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size > cores * _BYTES_SPLIT_BY_THE_SCAN:
-        return documents
-    return documents.repartition(tasks)
+    """The same rows, dealt out if the table is so small that it is likely one row group, and so one task."""
+    size = estimated_bytes(documents)
+    tasks = min(documents.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return documents.repartition(tasks) if tasks > 1 and size <= _SMALL_TABLE_BYTES else documents
 
 
 def row_key() -> Column:

@@ -104,7 +104,7 @@ def _part(kind, value, flags: int) -> _Known:
         if (least, most) == (0, 1):
             known = _sequence(parts, flags)
             return known | {b""} if isinstance(known, set) else ANY_TEXT
-        # Three rounds hold every trigram that more of them would.
+        # Three repetitions hold every trigram that more would.
         known = _sequence(list(parts) * min(least, 3), flags)
         return known if least == most <= 3 else _as_query(known)
     return ANY_TEXT
