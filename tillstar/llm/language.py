@@ -33,27 +33,27 @@ _LEARNING_RATE = 0.5
 class Calibration:
     """A mean of more subwords is surer, so logits are multiplied by ``scale * subwords ** power``.
 
-    On the texts kept back, predictions that scored ``min_score`` or more were right often enough.
+    ``noise`` is the share of labels that have nothing to do with their text. Without it, a few long
+    mislabelled texts would flatten the scores of all others.
     """
 
     scale: float = 1.0
     power: float = 0.0
-    min_score: float = 0.0
+    noise: float = 0.0
 
     def probabilities(self, logits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return softmax(logits * (self.scale * np.maximum(sizes, 1) ** self.power)[:, None])
+        by_text = softmax(logits * (self.scale * np.maximum(sizes, 1) ** self.power)[:, None])
+        return (1 - self.noise) * by_text + self.noise / logits.shape[1]
 
     @classmethod
-    def fit(cls, logits: np.ndarray, sizes: np.ndarray, labels: np.ndarray, precision: float) -> "Calibration":
-        def loss(candidate: Calibration) -> float:
-            return -np.log(candidate.probabilities(logits, sizes)[np.arange(len(labels)), labels] + 1e-6).sum()
-
-        best = min((cls(*pair) for pair in product(np.geomspace(0.02, 5, 25), (0, 0.25, 0.5, 0.75, 1))), key=loss)
-        scores = best.probabilities(logits, sizes).max(axis=1)
-        surest_first = np.argsort(-scores, kind="stable")
-        right = np.cumsum((logits.argmax(axis=1) == labels)[surest_first])
-        good_enough = scores[surest_first][right >= precision * np.arange(1, len(labels) + 1)]
-        return cls(float(best.scale), best.power, float(good_enough.min(initial=1.0)))
+    def fit(cls, logits: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> "Calibration":
+        """The likeliest of a grid of calibrations."""
+        noises, best = np.geomspace(1e-4, 0.3, 15), []
+        for scale, power in product(np.geomspace(0.02, 5, 25).tolist(), (0, 0.25, 0.5, 0.75, 1)):
+            right = cls(scale, power).probabilities(logits, sizes)[np.arange(len(labels)), labels]
+            losses = -np.log(np.outer(right, 1 - noises) + noises / logits.shape[1]).sum(axis=0)
+            best.append((losses.min(), scale, power, noises[losses.argmin()].item()))
+        return cls(*min(best)[1:])
 
 
 @dataclass(frozen=True)
@@ -63,14 +63,11 @@ class LanguageModel:
     calibration: Calibration
 
 
-def train_language_id(
-    documents: DataFrame, max_documents: int = 4000, epochs: int = 3, precision: float = 0.995, seed: int = 0
-) -> LanguageModel:
+def train_language_id(documents: DataFrame, max_documents: int = 4000, epochs: int = 3, seed: int = 0) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of about ``max_documents`` rows, shared evenly among the languages.
 
-    Rows with a null ``lang`` teach nothing, and equal texts of one language count once. The rejection
-    threshold is the lowest at which the share ``precision`` of the accepted texts and snippets, among
-    those kept back, is right. Without any label, the model knows no language.
+    Rows with a null ``lang`` teach nothing, and equal texts of one language count once. Without any
+    label, the model knows no language.
     """
     labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
     counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -94,11 +91,11 @@ def train_language_id(
         kept_back = F.lit(can_spare) & (F.crc32("content") % _CALIBRATION_PART == 0)
         for epoch in range(epochs):
             classifier = _run_epoch(sample.where(~kept_back), classifier, _LEARNING_RATE / (1 + epoch), (seed, epoch))
-        return LanguageModel(languages, classifier, _calibrate(sample.where(kept_back), classifier, precision, seed))
+        return LanguageModel(languages, classifier, _calibrate(sample.where(kept_back), classifier, seed))
 
 
-def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language, its calibrated ``score`` and whether it is ``rejected`` as unsure.
+def identify_language(documents: DataFrame, model: LanguageModel, min_score: float = 0.9) -> DataFrame:
+    """Add ``lang_pred``, the likeliest language, its calibrated ``score``, and ``rejected`` if below ``min_score``.
 
     A text that is null or has no letter is ``und`` with score 0 and is rejected, as is every text if
     the model knows no language. Equally likely languages go by name. Each whole text is read on its own
@@ -118,7 +115,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     results = {
         "lang_pred": F.when(is_known, language).otherwise(UNDETERMINED),
         "score": F.when(is_known, prediction.score).otherwise(0.0),
-        "rejected": F.when(is_known, prediction.score < model.calibration.min_score).otherwise(True),
+        "rejected": F.when(is_known, prediction.score < min_score).otherwise(True),
     }
     predicted = documents.withColumn(name, per_text("text", predict, "label int, score double"))
     return predicted.withColumns(results).drop(name)
@@ -141,7 +138,7 @@ def _run_epoch(sample: DataFrame, classifier: SubwordModel, rate: float, seeds:
     return SubwordModel.mean([SubwordModel.from_bytes(content) for _, content in results] or [classifier])
 
 
-def _calibrate(sample: DataFrame, classifier: SubwordModel, precision: float, seed: int) -> Calibration:
+def _calibrate(sample: DataFrame, classifier: SubwordModel, seed: int) -> Calibration:
     def probe(shard: pa.Table) -> pa.Table:
         """The logits of each whole text and of a few snippets of it."""
         buckets, offsets, labels, random = _read_shard(shard, seed)
@@ -158,4 +155,4 @@ def _calibrate(sample: DataFrame, classifier: SubwordModel, precision: float, se
     if not probes:
         return Calibration()
     labels, sizes, logits = map(np.array, zip(*probes))
-    return Calibration.fit(logits, sizes, labels, precision)
+    return Calibration.fit(logits, sizes, labels)
