@@ -69,6 +69,16 @@ FEATURES = {
         "SELECT get_json_object(to_json(named_struct('name', product_name)), '$.name') AS name FROM products",
         "SELECT json_extract(json_object('name', product_name), '$.name') AS name FROM products",
     ),
+    "array": (
+        "SELECT sku, explode(collect_list(product_id)) AS id FROM products GROUP BY sku",
+        """SELECT sku, value AS id
+        FROM (SELECT sku, json_group_array(product_id) AS ids FROM products GROUP BY sku), json_each(ids)""",
+    ),
+    "map": (
+        "SELECT explode(map('city', store_city, 'region', store_region)) AS (part, name) FROM stores",
+        """SELECT key AS part, value AS name
+        FROM stores, json_each(json_object('city', store_city, 'region', store_region))""",
+    ),
 }
 
 

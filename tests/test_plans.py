@@ -70,19 +70,12 @@ def test_generated_methods_are_short_enough_to_be_compiled_in_an_untuned_session
 
 
 def test_a_hot_member_is_split_when_its_dimension_is_too_large_to_broadcast(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        }
-    )
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     number = F.col("id")
-    buyer = F.when(number % 3 == 0, 0).otherwise(number % 5000).alias("customer_id")
+    buyer = F.when(number % 3 == 0, 0).otherwise(number % 5001).alias("customer_id")
     sales = materialize(spark.range(300_000, numPartitions=8).select(F.xxhash64(number).alias("sale_id"), buyer))
     customers = materialize(spark.range(5000).select(number.alias("customer_id"), F.hex(number).alias("customer_city")))
     described = Star(customers, None, None, None, sales).sales_with("customer_city")
-    result = described.groupBy("customer_city").agg(F.max("sale_id"))
-    assert len(result.collect()) == 5000
-    assert "skew=true" in plan_of(result)
+    is_right = F.col("customer_city").eqNullSafe(F.when(F.col("customer_id") < 5000, F.hex("customer_id")))
+    per_task = dict(described.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()).values()
+    assert sum(per_task) == 300_000 and max(per_task) < 1.2 * 300_000 / 8

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import midnight
 from tillstar.functions.nulls import is_positive
 from tillstar.operators.ordering import number_rows
+from tillstar.operators.salting import look_up
 from tillstar.operators.shoppers import WHO_AND_WHEN, has_shopper_and_date
 from tillstar.sources.scratch import materialize, materialize_and_measure
 from tillstar.sources.tables import read_star
@@ -67,14 +68,17 @@ def _contenders(owned: DataFrame, top: int) -> DataFrame:
     )
     reach = F.sequence("first", F.least(F.col("first") + F.col("owned") + (top - 1), F.col("last")))
     own_taste = F.when(F.col("chart") != _OVERALL, F.col("owned") / F.col("all_buyers")).otherwise(0.0)
-    return (
-        _on_charts(owned.drop("category").join(skus, "sku"))
-        .groupBy("customer_email", "chart")
-        .agg(F.count("*").alias("owned"))
-        .join(charts, "chart")
-        .select("customer_email", own_taste.alias("own_taste"), F.explode(reach).alias("entry"))
-        .join(entries, "entry")
+
+    def spread_over_shoppers(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """Nearly every shopper meets the best sellers, the overall chart and its first entries."""
+        return look_up(rows, table, key, spread_by="customer_email")
+
+    on_charts = _on_charts(spread_over_shoppers(owned.drop("category"), skus, "sku"))
+    tastes = on_charts.groupBy("customer_email", "chart").agg(F.count("*").alias("owned"))
+    reached = spread_over_shoppers(tastes, charts, "chart").select(
+        "customer_email", own_taste.alias("own_taste"), F.explode(reach).alias("entry")
     )
+    return spread_over_shoppers(reached, entries, "entry")
 
 
 def _on_charts(skus: DataFrame) -> DataFrame:

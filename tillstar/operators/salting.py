@@ -1,17 +1,41 @@
-"""Putting a group's totals on each of its rows when one group may hold much of the table."""
+"""Joins and group totals for when one key may hold much of the table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import fits_broadcast
+
+# So many of the commonest keys are salted, which leaves no other with over a thousandth of the rows.
+HOT_KEYS = 1000
+
 _SALT = "_salt"
+# Salts fall on partitions at random, so it takes many for each to get its share.
+_SALTS_PER_PARTITION = 32
+_SAMPLED_ONE_IN = 64
 
 
 def salt(rows: DataFrame, spread_by: Column | str) -> Column:
     """A repeatable number that spreads the rows of one key over all shuffle partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(spread_by), F.lit(partitions))
+    return F.pmod(F.xxhash64(spread_by), F.lit(_partitions(rows)))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, like: DataFrame | None = None) -> DataFrame:
+    """Left-join ``table`` on ``key``. Unless it is small enough to broadcast, the commonest keys are salted.
+
+    They are picked from a sample of ``rows`` or, if given, of ``like``: a cheaper table with the same keys.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, key, "left")
+    sampled = (like or rows).where(F.pmod(F.hash(spread_by), F.lit(_SAMPLED_ONE_IN)) == 0).groupBy(key).count()
+    # A salt per sampled row keeps the table's copies far fewer than the rows that they serve.
+    salts = F.least("count", F.lit(_SALTS_PER_PARTITION * _partitions(rows))).alias(_SALT)
+    hot = F.broadcast(sampled.orderBy(F.desc("count"), key).limit(HOT_KEYS).select(key, salts))
+    own_salts = F.coalesce(_SALT, F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn(_SALT, F.pmod(F.xxhash64(spread_by), own_salts))
+    copied = table.join(hot, key, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    return salted.join(copied, [key, _SALT], "left").drop(_SALT)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Column | str, /, **totals: Column) -> DataFrame:
@@ -28,3 +52,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Column |
     per_group = salted.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()), salts)
     per_salt = per_group.withColumn(_SALT, F.explode(_SALT))
     return salted.join(per_salt, [*keys, _SALT]).drop(_SALT)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

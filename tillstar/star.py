@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import revenue_cents
 from tillstar.functions.nulls import all_filled
+from tillstar.operators.salting import look_up
 from tillstar.schema import CLEAN_COLUMNS, CUSTOMERS, PRODUCTS, SALE_KEYS, STAR_COLUMNS, STORES, TRANSACTIONS, Dimension
 
 # Attributes travel through every later shuffle, so the narrow ones are joined first and the tiny table last.
@@ -32,18 +33,21 @@ class Star:
         return replace(self, sales=self.sales.where(condition))
 
     def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        """Add dimension attributes to rows that carry the sales' keys. A key without a member gives nulls.
+        """Add dimension attributes to totals that carry the sales' keys. A key without a member gives nulls.
 
-        Only the dimensions that own one of the attributes are joined. Spark broadcasts a dimension
-        only while it is under the broadcast threshold; beyond that both sides are shuffled and
-        adaptive execution splits the hot keys.
+        Only the dimensions that own one of the attributes are joined.
         """
         for dimension, wanted in _owners(attributes).items():
             rows = rows.join(getattr(self, dimension.name).select(dimension.key, *wanted), dimension.key, "left")
         return rows
 
     def sales_with(self, *attributes: str) -> DataFrame:
-        return self.describe(self.sales, *attributes)
+        """``describe`` for the sales themselves, whose hot members, such as the anonymous customer, are salted."""
+        rows = self.sales
+        for dimension, wanted in _owners(attributes).items():
+            members = getattr(self, dimension.name).select(dimension.key, *wanted)
+            rows = look_up(rows, members, dimension.key, spread_by="sale_id", like=self.sales)
+        return rows
 
     def sales_having(self, *attributes: str) -> DataFrame:
         """The sales for which all ``attributes`` are known, with those attributes."""
