@@ -30,7 +30,7 @@ from tillstar.llm.byte_spans import at_character_starts, byte_slices, merged_spa
 from tillstar.llm.corpus import row_key, unused_name
 from tillstar.llm.key_filter import split_by_keys
 from tillstar.llm.suffix_array import longest_previous_factors
-from tillstar.llm.text_blocks import TextBlock, text_blocks, utf8
+from tillstar.llm.text_blocks import TextBlock, per_text, utf8
 from tillstar.sources.scratch import materialize
 
 MIN_BYTES = 200
@@ -39,7 +39,7 @@ BUCKET_SEGMENTS = 512
 
 _SCAN_BYTES = 1 << 16
 _SPANS = "array<struct<start: int, end: int>>"
-_SEGMENTS = "anchor bigint, id bigint, variant int, start int, windows int, periodic boolean"
+_SEGMENTS = "segments array<struct<anchor: bigint, start: int, windows: int, periodic: boolean>>"
 _CANDIDATES = "bucket bigint, id bigint, variant int, start int, windows int, is_cut boolean"
 _MATCHES = "id bigint, variant int, start int, end int, digest binary"
 
@@ -59,8 +59,9 @@ def find_repeated_passages(
     table stays empty, and columns named like the results are replaced.
     """
     marked, name = _with_spans(documents, min_bytes, keep_first, bucket_segments)
-    spans = F.col(name)
-    return marked.withColumns({"spans": spans, "kept": without_spans(utf8("text"), spans.start, spans.end)}).drop(name)
+    spans, content = F.col(name), utf8("text")
+    kept = F.when(F.size(spans) > 0, without_spans(content, spans.start, spans.end)).otherwise(content)
+    return marked.withColumns({"spans": spans, "kept": kept}).drop(name)
 
 
 def remove_repeated_passages(
@@ -78,9 +79,11 @@ def _with_spans(documents: DataFrame, width: int, keep_first: bool, bucket_segme
     if width < 1 or bucket_segments < 1:
         raise ValueError("min_bytes and bucket_segments must be positive")
     key, name = row_key(), unused_name(documents, "spans")
-    texts = documents.select(key.id.alias("id"), key.variant.alias("variant"), utf8("text").alias("content"))
+    # A range sort reads its input twice, first to sample it, so the segments are written down.
+    per_document = per_text("text", partial(_list_segments, width), _SEGMENTS, _SCAN_BYTES).alias("of_text")
+    outlines = materialize(documents.select(key.alias("row"), per_document))
     order = ["anchor", "id", "variant", "start"]
-    segments = texts.mapInArrow(partial(_list_segments, width), _SEGMENTS).repartitionByRange(*order)
+    segments = outlines.select("row.*", F.inline("of_text.segments")).repartitionByRange(*order)
     candidates = materialize(
         segments.sortWithinPartitions(*order).mapInArrow(partial(_assign_buckets, bucket_segments), _CANDIDATES)
     )
@@ -99,7 +102,8 @@ def _with_spans(documents: DataFrame, width: int, keep_first: bool, bucket_segme
     filled = F.zip_with(name, contents, lambda segment, content: segment.withField("content", content))
     # The key is attached inside the array, so that a text is hashed once and not once per segment.
     keyed = F.transform(F.array(key), lambda row: F.transform(filled, lambda segment: segment.withField("row", row)))
-    buckets = wanted.select(F.inline(keyed[0])).select("bucket", "row.*", "start", "is_cut", "content").groupBy("bucket")
+    with_bytes = wanted.select(F.inline(keyed[0])).select("bucket", "row.*", "start", "is_cut", "content")
+    buckets = with_bytes.groupBy("bucket")
     matches = buckets.applyInArrow(lambda bucket: _match_bucket(bucket, width, keep_first), _MATCHES)
 
     covered = _confirm_across_buckets(matches, keep_first).groupBy("id", "variant")
@@ -118,23 +122,21 @@ def _confirm_across_buckets(matches: DataFrame, keep_first: bool) -> DataFrame:
     return matches.withColumn("confirmed", confirmed).where(settled | F.col("confirmed"))
 
 
-def _list_segments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, block in text_blocks(batch["content"], _SCAN_BYTES):
-            if block.lengths.max() < width:
-                continue
-            anchors, periodic = _window_anchors(block.data, width)
-            texts, starts, windows = _cut_segments(block, anchors, width)
-            yield pa.record_batch(
-                {
-                    "anchor": anchors[starts].view(np.int64),
-                    "id": batch["id"][rows].take(texts),
-                    "variant": batch["variant"][rows].take(texts),
-                    "start": (starts - block.offsets[texts]).astype(np.int32),
-                    "windows": windows.astype(np.int32),
-                    "periodic": np.isin(anchors[starts], periodic),
-                }
-            )
+def _list_segments(width: int, block: TextBlock) -> dict:
+    if block.lengths.max() < width:
+        return {"segments": [[]] * len(block)}
+    anchors, periodic = _window_anchors(block.data, width)
+    texts, starts, windows = _cut_segments(block, anchors, width)
+    segments = pa.record_batch(
+        {
+            "anchor": anchors[starts].view(np.int64),
+            "start": (starts - block.offsets[texts]).astype(np.int32),
+            "windows": windows.astype(np.int32),
+            "periodic": np.isin(anchors[starts], periodic),
+        }
+    )
+    offsets = offsets_of(np.bincount(texts, minlength=len(block)))
+    return {"segments": pa.ListArray.from_arrays(offsets, segments.to_struct_array())}
 
 
 def _window_anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
