@@ -8,16 +8,15 @@ import pytest
 
 from tests.llm.made_up import assert_passed_through, bag, corpus, odd_rows, prose, stored, with_clashes
 from tests.support.compare import rows_of
+from tillstar.llm import near_copies
 from tillstar.llm.count_tree import CountTree, reaches
 from tillstar.llm.near_copies import JaccardJoin, drop_near_copies, find_near_copies
 from tillstar.llm.queries import near_copy_groups
 from tillstar.llm.shingles import SIZE_CLASSES, ShingleSets, spare_signatures
 from tillstar.llm.text_blocks import TextBlock
 
-COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
-
-def brute_force(rows, join):
+def brute_force(rows, join, count_links=False):
     sets = []
     for _, text, *_ in rows:
         words = (text or "").encode().lower().split()
@@ -32,7 +31,8 @@ def brute_force(rows, join):
                 for member in (joined := groups[one] | groups[other]):
                     groups[member] = joined
     smallest = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
-    return Counter((rows[row][0], len(sets[row]), smallest[row], links[row]) for row in range(len(rows)))
+    results = [(rows[row][0], len(sets[row]), smallest[row], links[row]) for row in range(len(rows))]
+    return Counter(result if count_links else result[:3] for result in results)
 
 
 def edited(chance, text, edits):
@@ -67,24 +67,42 @@ def test_the_tree_returns_just_the_points_that_the_bound_allows():
         assert sorted(tree.search(point, threshold)) == np.flatnonzero(allowed).tolist()
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(4, 0.85), JaccardJoin(5, 0.8, block_sets=7)])
-def test_links_and_components_match_brute_force(spark, join):
+@pytest.mark.parametrize(
+    "join, count_links", [(JaccardJoin(4, 0.85, block_sets=9), False), (JaccardJoin(5, 0.8, block_sets=7), True)]
+)
+def test_links_and_components_match_brute_force_in_crowded_cells(spark, join, count_links):
     chance = random.Random(5)
     bases, banner = [prose(chance, words) for words in (20, 66, 130, 260)], prose(chance, 40)
-    texts = [edited(chance, base, chance.randint(0, 5)) for base in bases for _ in range(30)]
+    texts = [edited(chance, base, chance.randint(0, 5)) for base in bases for _ in range(60)]
     texts += [f"{banner} {prose(chance, chance.randint(0, 25))}" for _ in range(30)]
     texts += [numbered(start, start + 100) for start in range(0, 60, 6)]
     texts += ["one two", "ONE\ttwo ", "one", "two one", "É", "é"]
     chance.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(), (None, bases[0]), (9100, odd_rows()[3][1] + " more")]
-    assert bag(find_near_copies(with_clashes(corpus(spark, rows)), join), *COLUMNS) == brute_force(rows, join)
+    found = find_near_copies(with_clashes(corpus(spark, rows)), join, count_links)
+    assert bag(found, *found.columns) == brute_force(rows, join, count_links)
+
+
+def test_the_work_on_a_large_group_of_close_copies_is_linear(spark, monkeypatch):
+    seated, link_tile = spark.sparkContext.accumulator(0), near_copies._link_tile
+
+    def counting(tile, *settings):
+        seated.add(len(tile))
+        return link_tile(tile, *settings)
+
+    monkeypatch.setattr(near_copies, "_link_tile", counting)
+    rows = [(i, f"{numbered(0, 100)} page{i}") for i in range(3000)]
+    found = find_near_copies(corpus(spark, rows), JaccardJoin(block_sets=50))
+    assert bag(found, "component_id") == {(0,): len(rows)}
+    assert seated.value < 5 * len(rows)
 
 
 def test_one_row_of_each_group_stays(spark):
     at_threshold, just_below = [numbered(0, 20), numbered(0, 24)], [numbered(100, 120), numbered(100, 125)]
     rows = [*enumerate(at_threshold + just_below), *odd_rows()]
     kept = rows_of(drop_near_copies(with_clashes(corpus(spark, rows))))
-    assert Counter(row["doc_id"] for row in kept) == Counter([0, 2, 3, 9001, 9002, 9003, 9004, 9005, 9006, 9006, None, -7])
+    expected = [0, 2, 3, 9001, 9002, 9003, 9004, 9005, 9006, 9006, None, -7]
+    assert Counter(row["doc_id"] for row in kept) == Counter(expected)
     assert_passed_through(kept)
 
 
@@ -94,4 +112,4 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_matches_brute_force(spark, sample_dir):
     expected = brute_force(stored(sample_dir, "documents", "doc_id", "text"), JaccardJoin(4, 0.85))
-    assert bag(near_copy_groups(spark, sample_dir), *COLUMNS) == expected
+    assert bag(near_copy_groups(spark, sample_dir), "doc_id", "n_shingles", "component_id") == expected

@@ -7,9 +7,13 @@ that any two linked sets meet in one:
 2. Shingles are hashed into groups. Linked sets agree on several whole groups, their signatures, and
    still agree on one after each has given up its commonest. That sets boilerplate aside.
 3. A set joins the cell of the smallest set that has each of its remaining signatures. Only the texts of
-   these sets are shuffled. A cell too large for a task is cut into blocks, which meet two at a time.
+   these sets are shuffled.
 4. There the group counts are indexed as points in an R-tree, whose summed coordinate minima bound the
    overlap, and the surviving pairs are verified on their shingles. A task returns a row per set, never pairs.
+
+A cell too large for a task is salted into blocks that all get the same few pivots. The sets that link
+up with the best pivot are the cell's core and need not meet each other, so a large group of close copies
+takes linear time. Only the sets outside the core then meet the other blocks, two blocks at a time.
 """
 
 from collections.abc import Iterator
@@ -19,7 +23,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import list_sums, offsets_of, ranges, run_starts
@@ -30,11 +34,13 @@ from tillstar.llm.shingles import SIZE_CLASSES, ShingleSets, spare_signatures
 from tillstar.llm.text_blocks import TextBlock, per_text, utf8
 from tillstar.operators.components import connected_components
 from tillstar.operators.salting import salt, with_group_totals
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_and_measure
 
 _COORDINATES = 128
 _SET = ["key", "check"]
-_LINKS = "node struct<id: bigint, variant: int>, root struct<id: bigint, variant: int>, links bigint"
+_PIVOTS = 12
+_NODE = "struct<id: bigint, variant: int>"
+_LINKS = f"hub bigint, node {_NODE}, root {_NODE}, links bigint"
 
 
 @dataclass(frozen=True)
@@ -59,25 +65,27 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
-def find_near_copies(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def find_near_copies(documents: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     ``component_id`` is the smallest id that a chain of links leads to, the document's own included.
-    ``n_links`` counts the other rows that it links with directly. Words are runs between ASCII
-    white space, with A-Z lower-cased, and a text of too few words is one shingle.
+    ``n_links`` counts the other rows that it links with directly; that means verifying every link,
+    also those within a core. Words are runs between ASCII white space, with A-Z lower-cased, and a
+    text of too few words is one shingle.
 
     A null or wordless text has no shingles and links with nothing; a long one is compared whole. A
     similarity of exactly the threshold links. Repeated rows link with each other. A null id links
     like any other but names no component. An empty table gives no rows. Other columns are not read.
     """
     component = F.nullif(F.col("root.id"), F.lit(NO_ID)).alias("component_id")
-    return _linked_rows(documents, join).select("doc_id", "n_shingles", component, "n_links")
+    found = _linked_rows(documents, join, count_links).select("doc_id", "n_shingles", component, "n_links")
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Exactly one row of each component of ``find_near_copies``, the one with the smallest id, unchanged."""
     key, leads, place = (unused_name(documents, name) for name in ("key", "leads", "place"))
-    linked = _linked_rows(documents, join).where(F.col("n_links") > 0)
+    linked = _linked_rows(documents, join, count_links=False).where(F.col("n_links") > 0)
     verdicts = materialize(linked.select(F.col("row").alias(key), (linked.row == linked.root).alias(leads)).distinct())
     suspects, alone = split_by_keys(documents, row_key(), verdicts.select(key))
     judged = suspects.withColumn(key, row_key()).join(verdicts, key, "left")
@@ -86,17 +94,20 @@ def drop_near_copies(documents: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return alone.unionByName(staying.drop(key, leads, place))
 
 
-def _linked_rows(documents: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Per document: ``doc_id``, its ``row`` key, that of its component's ``root``, ``n_shingles`` and ``n_links``."""
+def _linked_rows(documents: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
+    """Per document: ``doc_id``, its ``row`` key, that of its component's ``root``, ``n_shingles`` and ``n_links``.
+
+    Without ``count_links``, ``n_links`` only tells whether there are any.
+    """
     profiles = materialize(_profiles(documents, join)).withColumn("salt", salt(documents, "row"))
     sets = materialize(
         profiles.groupBy(*_SET, "n_shingles").agg(
             F.min("row").alias("node"), F.count("*").alias("copies"), F.collect_set("salt").alias("salts")
         )
     )
-    tiles = _tiles(documents, sets, _cells(profiles, join), join).groupBy("hub", "low", "high")
-    links = materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, join), _LINKS))
-    roots = connected_components(links.where(F.col("node") != F.col("root")))
+    links = _links(_seats(documents, sets, _cells(profiles, join), join), join, count_links)
+    edges = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    roots = connected_components(edges.where(F.col("node") != F.col("root")))
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     per_set = sets.join(roots, "node", "left").join(totals, "node", "left")
     per_salt = per_set.drop("n_shingles").withColumn("salt", F.explode("salts")).drop("salts")
@@ -148,35 +159,83 @@ def _drop_unique_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield batch.filter((np.bincount(group)[group] > 1) | (group == 0) | (group == group[-1]))
 
 
-def _tiles(documents: DataFrame, sets: DataFrame, cells: DataFrame, join: JaccardJoin) -> DataFrame:
-    """One text of each set, for each pair of blocks ``low`` and ``high`` of a cell that the set is in."""
+def _seats(documents: DataFrame, sets: DataFrame, cells: DataFrame, join: JaccardJoin) -> DataFrame:
+    """One text of each set for each of its cells, with the cell's ``hub`` and numbers of ``sets`` and ``blocks``."""
     members = materialize(sets.join(cells, "key").select("node", "copies", "n_shingles", "hubs"))
     load = F.greatest(F.count("*") / join.block_sets, F.sum("n_shingles") / join.block_shingles)
-    blocks = F.least(F.ceil(load), F.count("*")).cast("int")
     seats = members.withColumn("hub", F.explode("hubs"))
-    seats = with_group_totals(seats, ["hub"], "node", blocks=blocks, sets=F.count("*")).where(F.col("sets") > 1)
+    seats = with_group_totals(seats, ["hub"], "node", blocks=F.least(F.ceil(load), F.count("*")), sets=F.count("*"))
 
     wanted, _ = split_by_keys(documents.select("doc_id", "text"), row_key(), members.select("node"))
     texts = wanted.select(row_key().alias("node"), utf8("text").alias("content"))
     # Spark applies this limit before the shuffle too, so a row that is repeated many times is no hot key.
     first = F.row_number().over(Window.partitionBy("node").orderBy(F.length("content")))
     return (
-        seats.join(texts.withColumn("place", first).where(F.col("place") == 1), "node")
-        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "hub",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            "block",
-            "node",
-            "copies",
-            F.filter("hubs", lambda hub: hub < F.col("hub")).alias("earlier_hubs"),
-            "content",
-        )
+        seats.where(F.col("sets") > 1)
+        .join(texts.withColumn("place", first).where(F.col("place") == 1), "node")
+        .withColumn("earlier_hubs", F.filter("hubs", lambda hub: hub < F.col("hub")))
+        .select("hub", "sets", "blocks", "node", "copies", "earlier_hubs", "content")
     )
 
 
+def _links(seats: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
+    """For each meeting of blocks in which a set has links: their number, and the ``root`` that they lead to."""
+    blocks = F.col("blocks")
+    seats, largest = materialize_and_measure(seats.withColumn("is_pivot", F.lit(False)), blocks=F.max(blocks))
+    if count_links:
+        return _meet(seats.withColumn("block", _one_of(blocks)), _all_of(blocks), join, count_links)
+
+    pivots = seats.withColumn("is_pivot", (blocks > 1) & (F.pmod(F.xxhash64("hub", "node"), "sets") < _PIVOTS))
+    own_blocks = F.when(F.col("is_pivot"), _all_of(blocks)).otherwise(F.array(_one_of(blocks)))
+    # A crowded cell can find its core only by all its links, also those that an earlier cell has too.
+    earlier_hubs = F.when(blocks == 1, F.col("earlier_hubs")).otherwise(F.array())
+    salted = pivots.withColumn("earlier_hubs", earlier_hubs).withColumn("block", F.explode(own_blocks))
+    within_blocks = _meet(salted, F.array("block"), join, count_links)
+    if (largest["blocks"] or 0) <= 1:
+        return within_blocks
+    regrouped = _apart_from_cores(seats.where(blocks > 1), within_blocks)
+    return within_blocks.union(_meet(regrouped, _all_of(F.col("blocks_to_meet")), join, count_links))
+
+
+def _apart_from_cores(seats: DataFrame, links: DataFrame) -> DataFrame:
+    """New blocks for the cells that have sets outside their core: first of those, which meet all, then of the core."""
+    blocks, sets = F.col("blocks"), F.col("sets")
+    rooted = seats.join(links.groupBy("hub", "node").agg(F.min("root").alias("root")), ["hub", "node"], "left")
+    cores = (
+        rooted.groupBy("hub", blocks, "root")
+        .agg(F.count("root").alias("size"))
+        .groupBy("hub", blocks)
+        .agg(F.max(F.struct("size", "root")).alias("core"))
+        .select("hub", "core", F.explode(_all_of(blocks)).alias("salt"))
+    )
+    in_core, core_size = F.col("root") == F.col("core.root"), F.col("core.size")
+    core_blocks, loose_blocks = F.ceil(blocks * core_size / sets), F.ceil(blocks * (sets - core_size) / sets)
+    return (
+        rooted.withColumn("salt", _one_of(blocks))
+        .join(cores, ["hub", "salt"])
+        .where(loose_blocks > 0)
+        .withColumn("block", F.when(in_core, loose_blocks + _one_of(core_blocks)).otherwise(_one_of(loose_blocks)))
+        .withColumn("blocks_to_meet", loose_blocks + F.when(in_core, 0).otherwise(core_blocks))
+    )
+
+
+def _meet(seats: DataFrame, other_blocks: Column, join: JaccardJoin, count_links: bool) -> DataFrame:
+    """Link the sets of each ``block`` of a cell with those of its ``other_blocks``, one pair of blocks at a time."""
+    pair = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    carried = "block", "is_pivot", "node", "copies", "earlier_hubs", "content"
+    tiles = seats.withColumn("other", F.explode(other_blocks)).select("hub", *pair, *carried)
+    grouped = tiles.groupBy("hub", "low", "high")
+    return materialize(grouped.applyInArrow(lambda tile: _link_tile(tile, join, count_links), _LINKS))
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.hash("node"), blocks)
+
+
+def _all_of(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
 class _Overlaps:
     """Counts the values that one list shares with others."""
 
@@ -193,9 +252,10 @@ class _Overlaps:
         return list_sums(shared, offsets_of(self._sizes[others]), np.int64)
 
 
-def _link_tile(tile: pa.Table, join: JaccardJoin) -> pa.Table:
-    """For each linked set: the smallest one that the tile's links lead to, and the rows that it links with."""
-    tile = tile.sort_by([(pc.field("node", field), "ascending") for field in ("id", "variant")])
+def _link_tile(tile: pa.Table, join: JaccardJoin, count_links: bool) -> pa.Table:
+    """For each linked set: the first one, pivots leading, that the tile's links lead to, and the rows it links with."""
+    by_node = [(pc.field("node", field), "ascending") for field in ("id", "variant")]
+    tile = tile.sort_by([("is_pivot", "descending"), *by_node])
     blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     sets = ShingleSets.of(TextBlock.of(tile["content"].to_pylist()), join.shingle_words)
@@ -205,14 +265,11 @@ def _link_tile(tile: pa.Table, join: JaccardJoin) -> pa.Table:
     tree, shingles = CountTree(points[indexed]), _Overlaps(sets.values, sets.offsets)
     earlier = tile["earlier_hubs"].combine_chunks()
     earlier_cells = _Overlaps(earlier.flatten().to_numpy(), offsets_of(earlier.value_lengths().to_numpy()))
-
     roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for probe in np.flatnonzero(blocks == high):
-        partners = indexed[tree.search(points[probe], threshold)]
-        if low == high:
-            partners = partners[partners < probe]
+
+    def verify(probe: int, partners: np.ndarray) -> None:
         if not len(partners):
-            continue
+            return
         # Two sets that meet in several cells are verified in the first of them.
         partners = partners[earlier_cells.count(probe, partners) == 0]
         partners = partners[reaches(threshold, shingles.count(probe, partners), sizes[probe] + sizes[partners])]
@@ -221,4 +278,17 @@ def _link_tile(tile: pa.Table, join: JaccardJoin) -> pa.Table:
         joined = np.zeros(len(tile), bool)
         joined[roots[np.append(partners, probe)]] = True
         roots[joined[roots]] = joined.argmax()
-    return pa.table({"node": tile["node"], "root": tile["node"].take(roots), "links": links}).filter(links > 0)
+
+    for probe in np.flatnonzero(blocks == high):
+        survivors = indexed[tree.search(points[probe], threshold)]
+        if low == high:
+            survivors = survivors[survivors < probe]
+        if not count_links:
+            # One link to a component is enough, so one survivor of each is tried first.
+            _, tried = np.unique(roots[survivors], return_index=True)
+            verify(probe, survivors[tried])
+            survivors = np.delete(survivors, tried)
+            survivors = survivors[roots[survivors] != roots[probe]]
+        verify(probe, survivors)
+    found = {"hub": tile["hub"], "node": tile["node"], "root": tile["node"].take(roots), "links": links}
+    return pa.table(found).filter(links > 0)

@@ -111,7 +111,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the group of near copies that it belongs to and its number of links."""
+    """For each document, its number of shingles and the group of near copies that it belongs to."""
     return find_near_copies(read_documents(spark, data_dir), NEAR_COPY_JOIN)
 
 
