@@ -14,7 +14,7 @@ from tillstar.llm import queries
 from tillstar.llm.corpus import labelled_sample
 from tillstar.llm.kneser_ney import DISCOUNT, ClassModels, SharedModel
 from tillstar.llm.language import identify_language, train_language_id
-from tillstar.llm.quality import Condition, drop_low_quality, score_quality, train_quality, tree_rules
+from tillstar.llm.quality import Condition, drop_low_quality, lasso_logistic, score_quality, train_quality, tree_rules
 from tillstar.llm.text_statistics import text_statistics
 from tillstar.llm.toxicity import score_toxicity, train_toxicity
 
@@ -103,6 +103,18 @@ def test_every_path_of_a_tree_is_a_rule():
     assert list(tree_rules(tree)) == [(few,), (none,), (few, some), (many,)]
 
 
+def test_the_lasso_reaches_its_optimum_and_leaves_useless_rules_out():
+    chance, penalty = np.random.default_rng(1), 0.02
+    met, counts = chance.random((600, 12)) < 0.4, chance.integers(1, 4, 600)
+    good = chance.random(600) < np.where(met[:, 0], 0.9, np.where(met[:, 1], 0.05, 0.5))
+    intercept, weights = lasso_logistic(met, good, counts, penalty)
+    errors = (1 / (1 + np.exp(-intercept - met @ weights)) - good) * counts / counts.sum()
+    slopes, chosen = errors @ met, weights != 0
+    assert weights[0] > 0 > weights[1] and chosen.sum() < 5
+    assert slopes[chosen] == pytest.approx(-penalty * np.sign(weights[chosen]))
+    assert errors.sum() == pytest.approx(0, abs=1e-9) and all(abs(slopes[~chosen]) <= penalty)
+
+
 def test_a_few_rules_tell_junk_from_prose(spark):
     chance = random.Random(8)
     spoilers = [str.upper, lambda text: text.replace(" ", "### "), lambda text: f"{text.split()[0]} " * 50, *[str] * 5]

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tillstar.llm.text_statistics import STATISTICS, text_statistics
 from tillstar.sources.scratch import materialize, scratch_scope
 
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-_TRAINING_ROWS_PER_TASK = 10_000
+_LASSO_STEPS = 4000
 
 
 @dataclass(frozen=True, order=True)
@@ -81,22 +82,19 @@ def train_quality(
         no_rules = RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
         if not good or not bad:
             return no_rules
-        # The forest draws its samples by position, so the order must not depend on how the input was split.
-        tasks = math.ceil((good + bad) / _TRAINING_ROWS_PER_TASK)
-        examples = examples.repartition(tasks, statistics).coalesce(tasks).sortWithinPartitions(statistics, "label")
-
-        def with_features(values: list[Column]) -> DataFrame:
-            return examples.select("label", array_to_vector(F.array(*values).cast("array<double>")).alias("features"))
-
+        # The forest draws by position, so the bounded sample gets an order that no partitioning affects.
+        examples = materialize(examples.coalesce(1).sortWithinPartitions(statistics, "label"))
+        features = array_to_vector(F.array(*(statistics[name] for name in STATISTICS)))
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
-        grown = forest.fit(with_features([statistics[name] for name in STATISTICS]))
-        rules = sorted(set(tree_rules(grown.toDebugString)))
+        grown = forest.fit(examples.select("label", features.alias("features")))
+        rules = sorted(set(tree_rules(grown.toDebugString)), key=lambda rule: (len(rule), rule))
         if not rules:
             return no_rules
-        lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, tol=1e-5, standardization=False)
-        fitted = lasso.fit(with_features([_meets(rule, statistics) for rule in rules]))
-    weights = {rule: weight for rule, weight in zip(rules, fitted.coefficients.toArray().tolist()) if weight}
-    return RuleEnsemble(fitted.intercept, weights)
+        # Examples that meet the same rules are one row to the lasso.
+        met = F.array(*(_meets(rule, statistics) for rule in rules))
+        cases = sorted(examples.groupBy(met, "label").count().collect())
+    intercept, weights = lasso_logistic(*map(np.array, zip(*cases)), penalty)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights.tolist()) if weight})
 
 
 def score_quality(documents: DataFrame, model: RuleEnsemble, name: str = "score") -> DataFrame:
@@ -126,6 +124,29 @@ def tree_rules(description: str) -> Iterator[Rule]:
         yield tuple(sorted({(condition.statistic, condition.is_above): condition for _, condition in path}.values()))
 
 
+def lasso_logistic(met: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """The intercept and weights that minimise the mean log-loss plus ``penalty`` times the weights' sizes.
+
+    It takes accelerated proximal gradient steps (Beck and Teboulle, 2009). Of columns that are equal or
+    opposite, only the first gets a weight.
+    """
+    _, used = np.unique(met ^ met[0], axis=1, return_index=True)
+    shares = counts / counts.sum()
+    means = shares @ met[:, used]
+    inputs = np.column_stack([np.ones(len(met)), met[:, used] - means])
+    rate = 4 / np.linalg.norm(inputs * np.sqrt(shares)[:, None], 2) ** 2
+    shrinkage = np.append(0, np.full(len(used), rate * penalty))
+    fitted = ahead = np.zeros(inputs.shape[1])
+    for step in range(_LASSO_STEPS):
+        chances = (1 + np.tanh(inputs @ ahead / 2)) / 2
+        moved = ahead - rate * (shares * (chances - labels)) @ inputs
+        previous, fitted = fitted, np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        ahead = fitted + step / (step + 3) * (fitted - previous)
+    weights = np.zeros(met.shape[1])
+    weights[used] = fitted[1:]
+    return float(fitted[0] - means @ fitted[1:]), weights
+
+
 def _meets(rule: Rule, statistics: Column) -> Column:
     return reduce(operator.and_, (condition.holds(statistics) for condition in rule))
 
