@@ -32,9 +32,9 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Only a float or text column can hold missing values.
     """
-    counts = cells_by_column(rows, columns).groupBy("column_name", _kind()).count()
+    kinds = cells_by_column(rows, columns).withColumns({"kind": _kind(), "count": F.lit(1)})
     return (
-        _for_every(columns, counts.groupBy("column_name").agg(*_cells_by_kind()))
+        _for_every(columns, kinds.groupBy("column_name").agg(*_cells_by_kind()))
         .fillna(0)
         .withColumns({"inferred_type": _inferred_type(), "is_text": _inferred_type() == "text"})
         .select("column_name", "inferred_type", "is_text", "missing_cells", "number_cells")
@@ -111,7 +111,8 @@ def _kind() -> Column:
         F.when(cell.isNull(), "missing")
         .when(is_number(cell), F.when(is_integer(cell), "integer").otherwise("float"))
         .when((F.octet_length(cell) <= 5) & cell.rlike(r"(?i)\A(true|false)\z"), "boolean")
-    ).alias("kind")
+        .otherwise("text")
+    )
 
 
 def _cells_by_kind() -> list[Column]:
