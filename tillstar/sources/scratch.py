@@ -6,7 +6,7 @@ whether it is small enough to broadcast.
 """
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -50,12 +50,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, parquet_options: Mapping[str, int] | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as read from a scratch table."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``steps`` returns, and then remove the scratch tables that it made on the way."""
     path = scratch_path(spark, "table")
-    rows.write.options(**parquet_options or {}).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(steps(), path)
 
 
 def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -65,6 +69,11 @@ def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
     return stored, measured.get
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application, parent = spark.sparkContext.applicationId, shared_folder(spark)
     if (application, parent) not in _application_folders:
