@@ -71,29 +71,28 @@ def mix_sources(
     ``n_words`` is what that epoch takes. Where it is less than the whole, ``text`` ends after that
     many words. Columns named ``epoch`` or ``n_words`` are replaced, and all others pass through.
     """
-    key, copy, share = (unused_name(documents, name) for name in ("key", "copy", "share"))
-
-    def identified(rows: DataFrame, identity: Column, order: Column) -> DataFrame:
-        """Rows with the same id, text and source are numbered, so that each meets one row of the plan."""
-        keyed = rows.withColumn(key, F.struct(identity.alias("row"), "source"))
-        return keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(order)))
-
-    plan = _plan(documents, weights, total_share, max_epochs, word_count("text"), seed).where(F.col("taken") > 0)
-    shares = identified(plan, F.col("row"), F.desc("taken")).select(key, F.struct(copy, "size", "taken").alias(share))
-    numbered = identified(documents, row_key(), F.col("doc_id"))
-    # Matching the numbers by a range leaves the key as the only join column, and so reuses its shuffle.
-    own_share = F.col(copy).between(F.col(share)[copy], F.col(share)[copy])
-    size, taken = F.col(share)["size"], F.col(share)["taken"]
-    epochs = F.sequence(F.lit(0), F.call_function("div", taken - 1, size).cast("int"))
+    id_key, variant_key, share, due = (unused_name(documents, name) for name in ("id", "variant", "share", "due"))
+
+    def keyed(rows: DataFrame, row: Column) -> DataFrame:
+        return rows.withColumns({id_key: row.id, variant_key: F.xxhash64(row.variant, "source")})
+
+    plan = _plan(documents, weights, total_share, max_epochs, word_count("text"), seed)
+    totals = F.struct(F.max("size").alias("size"), F.sum("taken").alias("taken"), F.count("*").alias("rows"))
+    shares = keyed(plan, F.col("row")).groupBy(id_key, variant_key).agg(totals.alias(share))
+    size, taken, rows = (F.col(share)[field] for field in ("size", "taken", "rows"))
+    # Rows with the same id, text and source have one share, which they divide as a source divides its budget.
+    earlier_rows = F.row_number().over(Window.partitionBy(id_key, variant_key).orderBy(id_key)) - 1
+    epochs = F.when(F.col(due) > 0, F.sequence(F.lit(0), F.call_function("div", F.col(due) - 1, size).cast("int")))
     words = F.col("n_words").cast("int")
     shortened = F.array_join(F.slice(F.split("text", F.lit(_AFTER_EACH_WORD), words + 1), 1, words), "")
     return (
-        numbered.join(shares, key)
-        .where(own_share)
+        keyed(documents, row_key())
+        .join(shares.where(taken > 0), [id_key, variant_key])
+        .withColumn(due, _part_of_budget(taken, size * rows, size * earlier_rows, size))
         .withColumn("epoch", F.explode(epochs))
-        .withColumn("n_words", F.least(size, taken - F.col("epoch") * size))
+        .withColumn("n_words", F.least(size, F.col(due) - F.col("epoch") * size))
         .withColumn("text", F.when(F.col("n_words") < size, shortened).otherwise(F.col("text")))
-        .drop(key, copy, share)
+        .drop(id_key, variant_key, share, due)
     )
 
 
@@ -118,12 +117,17 @@ def _plan(
 
     in_stretch = Window.partitionBy("origin", BLOCK).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("carried") + F.sum("size").over(in_stretch) - F.col("size")
-    budget, epoch_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
-    in_last_epoch = F.least("size", F.greatest(budget % epoch_size - before, F.lit(0)))
-    taken = F.call_function("div", budget, epoch_size) * F.col("size") + in_last_epoch
+    taken = _part_of_budget(F.round("target").cast("bigint"), F.col("source_size"), before, F.col("size"))
     return blocks.join(stretches, ["origin", BLOCK]).withColumn("taken", taken)
 
 
+def _part_of_budget(budget: Column, epoch_size: Column, before: Column, size: Column) -> Column:
+    """What a document with ``before`` tokens ahead of it gives: all in each whole epoch, and its part of the last."""
+    epoch_size = F.greatest(epoch_size, F.lit(1))
+    in_last_epoch = F.least(size, F.greatest(budget % epoch_size - before, F.lit(0)))
+    return F.call_function("div", budget, epoch_size) * size + in_last_epoch
+
+
 def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
     """Raise the tokens per unit of weight until the sources that are not full take all that is left."""
     weight, room = F.col("weight"), F.col("source_size") * float(max_epochs)
