@@ -31,7 +31,7 @@ from tillstar.llm.corpus import row_key, unused_name
 from tillstar.llm.key_filter import split_by_keys
 from tillstar.llm.suffix_array import longest_previous_factors
 from tillstar.llm.text_blocks import TextBlock, per_text, utf8
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_result
 
 MIN_BYTES = 200
 # A bucket holds fewer than twice this many segments, each of at most half ``min_bytes`` windows.
@@ -79,14 +79,7 @@ def _with_spans(documents: DataFrame, width: int, keep_first: bool, bucket_segme
     if width < 1 or bucket_segments < 1:
         raise ValueError("min_bytes and bucket_segments must be positive")
     key, name = row_key(), unused_name(documents, "spans")
-    # A range sort reads its input twice, first to sample it, so the segments are written down.
-    per_document = per_text("text", partial(_list_segments, width), _SEGMENTS, _SCAN_BYTES).alias("of_text")
-    outlines = materialize(documents.select(key.alias("row"), per_document))
-    order = ["anchor", "id", "variant", "start"]
-    segments = outlines.select("row.*", F.inline("of_text.segments")).repartitionByRange(*order)
-    candidates = materialize(
-        segments.sortWithinPartitions(*order).mapInArrow(partial(_assign_buckets, bucket_segments), _CANDIDATES)
-    )
+    candidates = materialize_result(documents.sparkSession, partial(_candidates, documents, width, bucket_segments))
     touched, untouched = split_by_keys(documents, key, candidates.select(F.struct("id", "variant")))
 
     def attach(per_document: DataFrame, value: Column, how: str) -> DataFrame:
@@ -113,6 +106,16 @@ def _with_spans(documents: DataFrame, width: int, keep_first: bool, bucket_segme
     return marked.withColumn(name, F.coalesce(name, nothing)).unionByName(untouched.withColumn(name, nothing)), name
 
 
+def _candidates(documents: DataFrame, width: int, bucket_segments: int) -> DataFrame:
+    """The segments that may hold a repeated window, each with its bucket."""
+    # A range sort reads its input twice, first to sample it, so the segments are written down.
+    per_document = per_text("text", partial(_list_segments, width), _SEGMENTS, _SCAN_BYTES).alias("of_text")
+    outlines = materialize(documents.select(row_key().alias("row"), per_document))
+    order = ["anchor", "id", "variant", "start"]
+    segments = outlines.select("row.*", F.inline("of_text.segments")).repartitionByRange(*order)
+    return segments.sortWithinPartitions(*order).mapInArrow(partial(_assign_buckets, bucket_segments), _CANDIDATES)
+
+
 def _confirm_across_buckets(matches: DataFrame, keep_first: bool) -> DataFrame:
     """The spans that a bucket settled, and the windows with a digest that another bucket has too."""
     settled, position = F.col("digest").isNull(), F.struct("id", "variant", "start")
