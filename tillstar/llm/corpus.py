@@ -9,11 +9,18 @@ from tillstar.sources.tables import table_path
 # Stands in for a null ``doc_id``, which so comes after all others.
 NO_ID = (1 << 63) - 1
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 _BYTES_WORTH_A_TASK = 1 << 19
 _SMALL_TABLE_BYTES = 24 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus. Unless the session has chosen a size for Arrow batches, this sets one that suits long texts.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     return use_all_cores(spark.read.parquet(table_path(data_dir, "documents")))
 
 

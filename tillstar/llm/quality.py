@@ -124,7 +124,9 @@ def tree_rules(description: str) -> Iterator[Rule]:
         yield tuple(sorted({(condition.statistic, condition.is_above): condition for _, condition in path}.values()))
 
 
-def lasso_logistic(met: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+def lasso_logistic(
+    met: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float
+) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise the mean log-loss plus ``penalty`` times the weights' sizes.
 
     It takes accelerated proximal gradient steps (Beck and Teboulle, 2009). Of columns that are equal or
