@@ -17,6 +17,7 @@ from tillstar.operators.profiling import (
     profile_cells,
 )
 from tillstar.schema import CELL_COLUMNS
+from tillstar.session import use_all_cores
 from tillstar.sources.csv_files import read_csv_files
 from tillstar.sources.scratch import materialize_and_measure
 from tillstar.sources.tables import read_raw_sales
@@ -24,7 +25,7 @@ from tillstar.sources.tables import read_raw_sales
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type judging by all of its cells; a single odd cell makes it text."""
-    return infer_types(read_raw_sales(spark, data_dir), CELL_COLUMNS)
+    return infer_types(use_all_cores(read_raw_sales(spark, data_dir)), CELL_COLUMNS)
 
 
 def typed_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def typed_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics, with exact quartiles, of the columns that hold nothing but numbers."""
-    return describe_numbers(read_raw_sales(spark, data_dir), CELL_COLUMNS)
+    return describe_numbers(use_all_cores(read_raw_sales(spark, data_dir)), CELL_COLUMNS)
 
 
 def profile_csv_file(spark: SparkSession, location: str) -> DataFrame:

@@ -34,6 +34,8 @@ MAX_CONCURRENT_JOBS = 8
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 _CHANGING_SETTINGS = Lock()
+_BYTES_WORTH_A_TASK = 1 << 19
+_SMALL_TABLE_BYTES = 24 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,6 +60,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt out if the table is so small that it is likely one row group, and so one task."""
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_TABLE_BYTES else rows
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a short block, apply those of ``settings`` that the session has not chosen itself."""
