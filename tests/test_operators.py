@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.made_up import frame
-from tillstar.operators.components import connected_components
+from tillstar.operators.components import _large_star, connected_components
 from tillstar.operators.cooccurrence import frequent_pairs
 from tillstar.operators.ordering import look_back, number_rows, running_totals
 from tillstar.operators.salting import with_group_totals
@@ -82,6 +82,18 @@ def test_components_follow_long_chains_and_large_hubs(spark):
     assert sorted(connected_components(edges).collect()) == sorted(expected)
 
 
+def test_the_edges_of_a_hub_are_spread_over_the_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    number = F.col("id")
+    root = F.when(number % 3 == 0, 1).otherwise(number - 1)
+    edges = spark.range(2, 120_002).select(F.struct(number).alias("node"), F.struct(root.alias("id")).alias("root"))
+    moved = _large_star(edges, edges.toDF("id", "smallest"))
+    node = F.col("node.id")
+    is_right = F.col("root.id") == F.when((node % 3 < 2) | (node == 2), 1).otherwise(node - 2)
+    per_task = dict(moved.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()).values()
+    assert sum(per_task) == 120_000 and max(per_task) < 1.3 * 120_000 / 8
+
+
 def edit_distance(left: str, right: str) -> int:
     costs = list(range(len(right) + 1))
     for row, letter in enumerate(left, 1):

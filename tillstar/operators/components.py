@@ -7,7 +7,7 @@ number of passes grows with the logarithm of a chain's length, and the edge list
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.salting import with_group_totals
+from tillstar.operators.salting import look_up, with_group_totals
 from tillstar.sources.scratch import materialize, materialize_and_measure
 
 
@@ -36,8 +36,8 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Point each node past its ``root``, to that one's own smallest neighbour."""
-    onward = edges.join(nodes, F.col("root") == F.col("id"), "left")
+    """Point each node past its ``root``, to that one's own smallest neighbour. Large hubs are salted."""
+    onward = look_up(edges, nodes.select(F.col("id").alias("root"), "smallest"), "root", spread_by="node")
     return onward.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
