@@ -79,6 +79,14 @@ def test_toxicity_is_found_in_new_inflections_and_at_the_end_of_long_texts(spark
     assert_passed_through(rows, replaced=("score", "log_ratio"))
 
 
+def test_a_handful_of_labels_is_enough_to_rank_toxic_texts_first(spark):
+    chance, toxic = random.Random(11), [int(i % 4 == 0) for i in range(60)]
+    documents = corpus(spark, [(i, prose(chance, 30) + " grobwitz, you quorfling" * toxic[i]) for i in range(60)])
+    rows = rows_of(score_toxicity(documents, train_toxicity(documents, labels(spark, "toxic", toxic[:16]))))
+    ordinary, insulting = ([row["score"] for row in rows if toxic[row["doc_id"]] == label] for label in (0, 1))
+    assert max(ordinary) < min(insulting)
+
+
 def test_statistics_of_a_small_text(spark):
     (row,) = rows_of(corpus(spark, [(1, "Ab ab 1#.\nAb ab 1#.\nab")]).select(text_statistics("text").alias("all")))
     assert row["all"] == pytest.approx(

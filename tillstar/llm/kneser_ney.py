@@ -77,6 +77,12 @@ class LogRatios:
         return ratios
 
 
+def telling_ngrams(counts: np.ndarray, min_evidence: float) -> np.ndarray:
+    """Which rows of two counts have a G statistic above 0 that reaches ``min_evidence`` or half the highest."""
+    evidence = g_statistics(counts)
+    return (evidence > 0) & (evidence >= min(min_evidence, evidence.max(initial=0) / 2))
+
+
 def g_statistics(counts: np.ndarray) -> np.ndarray:
     """For each row of two counts, the likelihood-ratio statistic against the split of all rows together."""
     expected = counts.sum(axis=1, keepdims=True) * (counts.sum(axis=0) / max(counts.sum(), 1))
