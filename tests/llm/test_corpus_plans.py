@@ -12,6 +12,7 @@ from tillstar.llm.decontamination import drop_contaminated
 from tillstar.llm.exact_copies import mark_exact_copies
 from tillstar.llm.mixing import cycling_weights, plan_mix
 from tillstar.llm.quality import Condition, RuleEnsemble, drop_low_quality
+from tillstar.llm.queries import exact_copy_groups
 from tillstar.llm.secret_scan import redact_secrets
 
 RULES = RuleEnsemble(1.0, {(Condition("words", False, 3), Condition("symbol_share", True, 0.1)): -2.0})
@@ -36,6 +37,13 @@ def test_filters_read_each_text_once_and_shuffle_nothing(spark, sample_dir):
         assert "ReadSchema: struct<text:string>" in plan
 
 
+def test_the_report_on_exact_copies_shuffles_no_text(spark, no_adaptive_help, capsys, tmp_path):
+    corpus(spark, [(1, "same"), (2, "same"), (3, "other")]).write.parquet(f"{tmp_path}/documents.parquet")
+    exact_copy_groups(spark, str(tmp_path)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_one_group_of_copies_is_spread_over_the_tasks(spark, no_adaptive_help):
     assert largest_task_share(mark_exact_copies(corpus(spark, [(i, "same") for i in range(4000)]))) < 0.55
 

@@ -68,8 +68,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy of its text that stays and the number of copies."""
-    marked = mark_exact_copies(read_documents(spark, data_dir))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2(utf8("text"), 256).alias("text_sha256"))
+    # Taken before the grouping, the digest goes through its shuffle in place of the text.
+    documents = read_documents(spark, data_dir).withColumn("text_sha256", F.sha2(utf8("text"), 256))
+    return mark_exact_copies(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
