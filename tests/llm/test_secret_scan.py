@@ -91,3 +91,10 @@ def test_the_query_matches_a_full_scan(spark, sample_dir):
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         expected[doc_id, *(sum(span[0] == kind for span in spans) for kind in PLAIN_RULES), digest] += 1
     assert bag(secret_findings(spark, sample_dir), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == expected
+
+
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark):
+    # The keys are made up for the test.
+    text = "".join(f"clé {number:032x}\n" for number in range(100_000))
+    (row,) = redact_secrets(corpus(spark, [(1, text)]), mask="*").collect()
+    assert row.text == "clé *\n" * 100_000

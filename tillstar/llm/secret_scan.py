@@ -5,18 +5,20 @@ and searched where it is read. So there is no shuffle, and a common trigram is n
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.corpus import unused_name
 from tillstar.llm.text_blocks import TextBlock, per_text
 from tillstar.llm.trigrams import TrigramIndex, trigram_query
 
 SHARD_BYTES = 2 << 20
 
+# A match's kind, start and exclusive end.
+Span = tuple[str, int, int]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -72,36 +74,42 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     is read. A null or empty text has no secrets, an empty table stays empty, and a column named
     ``secrets`` is replaced.
     """
-    return documents.withColumn("secrets", _secrets(rules))
+    scan, fields = _scanner(rules), "secrets array<struct<kind: string, start: int, end: int>>"
+    found = per_text("text", lambda shard: {"secrets": [spans for _, spans in scan(shard)]}, fields, SHARD_BYTES)
+    return documents.withColumn("secrets", found["secrets"])
 
 
 def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: str = "[secret]") -> DataFrame:
     """The documents with ``mask`` in place of each match, or of each run of overlapping ones. Null stays null."""
-    found = unused_name(documents, "secrets")
-
-    def extend(done: Column, span: Column) -> Column:
-        gap = F.substr("text", done["end"] + 1, span["start"] - done["end"])
-        text = F.when(span["start"] < done["end"], done["text"]).otherwise(F.concat(done["text"], gap, F.lit(mask)))
-        return F.struct(text.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    scan = _scanner(rules)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr("text", done["end"] + 1))
+    def redact(shard: TextBlock) -> dict[str, list]:
+        # Only the texts that change are sent back.
+        return {"text": [_masked(text, spans, mask) if spans else None for text, spans in scan(shard)]}
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    redacted = F.aggregate(found, nothing, extend, finish)
-    return documents.withColumn(found, _secrets(rules)).withColumn("text", redacted).drop(found)
+    return documents.withColumn("text", F.coalesce(per_text("text", redact, "text string", SHARD_BYTES).text, "text"))
 
 
-def _secrets(rules: Sequence[Rule]) -> Column:
+def _scanner(rules: Sequence[Rule]) -> Callable[[TextBlock], list[tuple[str, list[Span]]]]:
+    """A function that indexes a shard and gives each of its texts with its matches in order."""
     queries = [trigram_query(rule.expression) for rule in rules]
     trigrams = set().union(*(query.trigrams() for query in queries))
 
-    def scan(shard: TextBlock) -> dict[str, list]:
+    def scan(shard: TextBlock) -> list[tuple[str, list[Span]]]:
         index, texts = TrigramIndex(shard, trigrams), shard.strings()
         found = [[] for _ in texts]
         for rule, query in zip(rules, queries):
             for candidate in index.search(query).tolist():
                 found[candidate] += [(rule.kind, *span) for span in rule.spans(texts[candidate])]
-        return {"secrets": [sorted(spans, key=lambda span: span[1]) for spans in found]}
+        return [(text, sorted(spans, key=lambda span: span[1])) for text, spans in zip(texts, found)]
+
+    return scan
+
 
-    return per_text("text", scan, "secrets array<struct<kind: string, start: int, end: int>>", SHARD_BYTES)["secrets"]
+def _masked(text: str, spans: list[Span], mask: str) -> str:
+    pieces, done = [], 0
+    for _, start, end in spans:
+        if start >= done:
+            pieces += [text[done:start], mask]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
