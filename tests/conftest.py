@@ -5,6 +5,7 @@ import hypothesis
 import pytest
 
 from tests.support import made_up
+from tillstar.schema import CELL_COLUMNS
 from tillstar.session import build_session
 
 # Each example is a whole table of values and costs a Spark job, so a few go a long way.
@@ -50,6 +51,21 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def grouped_lines(spark, monkeypatch):
+    """How many lines entered each grouping by all cells, which holds them in memory and shuffles them whole."""
+    counts, frame_class = [], type(spark.range(0))
+    group_by = frame_class.groupBy
+
+    def counting(rows, *columns):
+        if set(CELL_COLUMNS) <= {name for name in columns if isinstance(name, str)}:
+            counts.append(rows.count())
+        return group_by(rows, *columns)
+
+    monkeypatch.setattr(frame_class, "groupBy", counting)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import assert_passed_through, bag, corpus, odd_rows, with_clashes
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tillstar.llm import key_filter
 from tillstar.llm.exact_copies import drop_exact_copies, mark_exact_copies
 from tillstar.llm.queries import exact_copy_groups
+from tillstar.operators import key_filter
 from tillstar.sql_definitions import definition
 
 LONG = "x" * 5000

@@ -46,7 +46,12 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of letters, giving O'Brien and Anne-Marie. ``initcap`` alone goes only by spaces."""
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.when(text.rlike(r"\A[A-Z][a-z]*\z"), text).otherwise(F.array_join(F.transform(runs, F.initcap), ""))
+    return (
+        F.when(text.rlike(r"\A[A-Z][a-z]*\z"), text)
+        # ``initcap`` is slow, and one ASCII word does not need it.
+        .when(text.rlike(r"\A[A-Za-z]+\z"), F.overlay(F.lower(text), F.upper(F.substring(text, 1, 1)), 1))
+        .otherwise(F.array_join(F.transform(runs, F.initcap), ""))
+    )
 
 
 def ascii_lower(text: Column) -> Column:

@@ -14,6 +14,7 @@ from tillstar.functions.dates import parse_date
 from tillstar.functions.digests import tuple_digest
 from tillstar.functions.numbers import parse_number
 from tillstar.functions.text import null_if_missing, strip, title_case
+from tillstar.operators.key_filter import split_by_keys
 from tillstar.schema import (
     CELL_COLUMNS,
     CLEAN_COLUMNS,
@@ -25,6 +26,7 @@ from tillstar.schema import (
     TEXT_COLUMNS,
     require_cell_columns,
 )
+from tillstar.sources.scratch import materialize
 
 # What stands in for a value that an export lacks.
 UNKNOWN_NAME = "unknown"
@@ -38,6 +40,8 @@ SALE, REFUND = "Sale", "Refund"
 
 _CASING = {"customer_email": F.lower, "customer_first_name": title_case, "customer_last_name": title_case}
 _UNREADABLE = {name: f"{name}_unreadable" for name in NUMBER_COLUMNS}
+# Who sold what to whom, and when. With the receipt's amount, these tell most lines apart.
+TELLING_CELLS = ("transaction_date", "store_name", "cashier_name", "customer_last_name", "customer_email", "sku")
 
 
 def clean_lines(
@@ -48,12 +52,38 @@ def clean_lines(
     Repeats go before cleaning and never after it, so lines that differ only in case, padding or
     date spelling all stay. Lines repeat each other only where their ``within`` columns agree.
     The ``carry`` columns are taken from the line that is kept. For ``date_spellings``, see ``read_dates``.
+    With ``within``, ``raw`` is read once, so it can be parsed on the way; without, see ``distinct_lines``.
     """
-    carried = [F.min_by(name, POSITION).alias(name) for name in carry]
-    kept = collapse_repeats(comparable_lines(raw), *carried, within=within)
+    if within:
+        kept = collapse_repeats(comparable_lines(raw), *map(_of_first_copy, carry), within=within)
+    else:
+        kept = distinct_lines(raw, carry)
     return clean_values(kept, date_spellings).select(*within, POSITION, *carry, *CLEAN_COLUMNS)
 
 
+def distinct_lines(raw: DataFrame, carry: Sequence[str] = (), gather: Sequence[str] = ()) -> DataFrame:
+    """The first copy of each line, in comparable form. ``raw`` is scanned three times, so pass a stored table.
+
+    Only hashes, and the lines that may have a copy, are shuffled. Those are then compared cell by cell.
+    The ``carry`` columns are the first copy's, and each ``gather`` column becomes the set of all copies' values.
+    """
+    require_cell_columns(raw.columns)
+    likeness = F.xxhash64(*map(null_if_missing, TELLING_CELLS), parse_number(F.col("transaction_amount")))
+    alike, lone = (comparable_lines(_in_short_methods(part)) for part in split_off_look_alikes(raw, likeness))
+    aggregates = [*map(_of_first_copy, carry), *(F.collect_set(name).alias(name) for name in gather)]
+    kept = materialize(collapse_repeats(alike, *aggregates).drop(EXTRA_CELLS))
+    own_sets = {name: F.when(F.col(name).isNull(), F.array()).otherwise(F.array(name)) for name in gather}
+    return lone.withColumns(own_sets).select(*kept.columns).union(kept)
+
+
+def split_off_look_alikes(lines: DataFrame, likeness: Column) -> tuple[DataFrame, DataFrame]:
+    """The lines that may share their ``likeness`` with another, and those that surely do not. No line is shuffled."""
+    hashed = lines.withColumn("_likeness", likeness)
+    shared = hashed.groupBy("_likeness").count().where(F.col("count") > 1).select("_likeness")
+    alike, lone = split_by_keys(hashed, F.col("_likeness"), shared)
+    return alike.drop("_likeness"), lone.drop("_likeness")
+
+
 def comparable_lines(raw: DataFrame) -> DataFrame:
     """Bring lines to the form in which repeats are equal.
 
@@ -127,6 +157,18 @@ def is_refund() -> Column:
     return F.col("transaction_type") == REFUND
 
 
+def _in_short_methods(lines: DataFrame) -> DataFrame:
+    """The same lines. The higher-order function takes the next projection out of whole-stage code.
+
+    Together with the scan and a join, that would be one method, too long for the JVM to compile.
+    """
+    return lines.withColumn(POSITION, F.transform(F.array(POSITION), lambda position: position)[0])
+
+
+def _of_first_copy(name: str) -> Column:
+    return F.min_by(name, POSITION).alias(name)
+
+
 def _compare(one: Column, other: Column) -> Column:
     return (one > other).cast("int") - (one < other).cast("int")
 
