@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.made_up import frame, line, raw_frame
 from tillstar.functions.date_patterns import parse_by_pattern
+from tillstar.operators import modelling
 from tillstar.operators.cleaning import clean_lines, read_dates
 from tillstar.operators.modelling import build_star, dated_like
 from tillstar.schema import TEXT_COLUMNS
@@ -36,6 +37,16 @@ def test_lookups_shuffle_no_text_and_spread_the_anonymous_customer_without_adapt
     assert shuffled and not any(name in columns for columns in shuffled for name in TEXT_COLUMNS)
 
 
+@pytest.mark.parametrize("collide", [False, True])
+def test_lookups_take_digests_only_where_two_members_share_a_hash(spark, monkeypatch, collide):
+    if collide:
+        monkeypatch.setattr(modelling, "tuple_hash", lambda columns: F.lit(7).cast("bigint"))
+    raw = raw_frame(spark, [line(sku=sku, qty=str(qty)) for qty, sku in enumerate("ABACAA")])
+    sales = build_star(materialize(clean_lines(raw)), broadcast_members=2).sales
+    assert sorted(sales.select("sale_id", "product_id").collect()) == list(enumerate([1, 2, 1, 3, 1, 1], 1))
+    assert ("sha2" in sales._jdf.queryExecution().executedPlan().toString()) == collide
+
+
 def test_a_misdated_line_adds_only_its_own_month_to_the_history_that_is_read(spark):
     def dated(*moments):
         return frame(spark, "transaction_date timestamp_ntz", [(moment,) for moment in moments])

@@ -15,3 +15,9 @@ def tuple_digest(columns: Sequence[str]) -> Column:
     # No UTF-8 text holds the bytes FF or FE, so they can separate the values and spell a null.
     spelled = F.expr(f"array_join(array({', '.join(values)}), string(X'FF'), string(X'FE'))")
     return F.unhex(F.sha2(spelled, 256))
+
+
+def tuple_hash(columns: Sequence[str]) -> Column:
+    """A cheap 64-bit hash. Tuples that are equal, null equal to null, share it; by rare chance others do too."""
+    # The hash passes over a null, so it is told where the nulls are.
+    return F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)})")

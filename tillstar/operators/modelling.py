@@ -7,23 +7,23 @@ and never on how the lines are partitioned.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of
-from tillstar.functions.digests import tuple_digest
+from tillstar.functions.digests import tuple_digest, tuple_hash
 from tillstar.functions.nulls import nan_to_null
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import DIMENSIONS, MEASURES, NUMBER_COLUMNS, POSITION, STAR_COLUMNS, Dimension
 from tillstar.session import concurrently
 from tillstar.star import Star
 
-# No more members of a dimension than this are broadcast, at 24 bytes each.
+# No more members of a dimension than this are broadcast, at up to 24 bytes each.
 BROADCAST_MEMBERS = 200_000
 
 _DIGEST_BYTES = 16
+_HASH = "_hash"
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,15 @@ class _Members:
     rows: DataFrame
     size: int
     lines: int
+    hashes: int
+
+    @property
+    def have_own_hashes(self) -> bool:
+        return self.hashes == self.size
+
+    def mark(self) -> Column:
+        """What stands for a member's attributes in joins: their hash or, if two members share one, their digest."""
+        return tuple_hash(self.dimension.attributes) if self.have_own_hashes else _digest(self.dimension)
 
 
 def build_star(lines: DataFrame, broadcast_members: int = BROADCAST_MEMBERS) -> Star:
@@ -59,7 +68,7 @@ def star_additions(lines: DataFrame, existing: Star, highest_keys: Mapping[str,
 
 def build_dimension(lines: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per distinct attribute tuple, keyed 1..N."""
-    return _new_members(lines, dimension).drop("lines")
+    return _new_members(lines, dimension).drop("lines", _HASH)
 
 
 def join_on_attributes(left: DataFrame, right: DataFrame, dimension: Dimension, how: str) -> DataFrame:
@@ -102,39 +111,40 @@ def in_date_order(rows: DataFrame) -> DataFrame:
 def _split(
     lines: DataFrame, members_of: Callable[[Dimension], DataFrame], last_sale: int, broadcast_members: int
 ) -> tuple[list[DataFrame], DataFrame]:
-    """Each dimension's members, and one sale per line. A line meets its members by digests, so no text is shuffled."""
+    """Each dimension's members, and one sale per line. A line meets its members by marks, so no text is shuffled."""
 
     def measured_members(dimension: Dimension) -> _Members:
         rows = members_of(dimension)
-        return _Members(dimension, rows, *rows.agg(F.count("*"), F.sum("lines")).first())
-
-    def numbered_sales() -> DataFrame:
-        narrow = lines.select(POSITION, *MEASURES, *(_digest(each).alias(each.name) for each in DIMENSIONS))
-        return number_rows(narrow, [POSITION], "sale_id", last_sale)
+        return _Members(dimension, rows, *rows.agg(F.count("*"), F.sum("lines"), F.count_distinct(_HASH)).first())
 
-    steps = [numbered_sales, *(partial(measured_members, dimension) for dimension in DIMENSIONS)]
-    sales, *members = concurrently(lines.sparkSession, lambda step: step(), steps)
+    members = concurrently(lines.sparkSession, measured_members, DIMENSIONS)
+    narrow = lines.select(POSITION, *MEASURES, *(each.mark().alias(each.dimension.name) for each in members))
+    sales = number_rows(narrow, [POSITION], "sale_id", last_sale)
     for of_dimension in sorted(members, key=lambda each: each.size):
         sales = _look_up(sales, of_dimension, broadcast_members)
-    return [each.rows for each in members], sales.select(*STAR_COLUMNS["sales"])
+    return [each.rows.drop(_HASH) for each in members], sales.select(*STAR_COLUMNS["sales"])
 
 
 def _look_up(sales: DataFrame, members: _Members, broadcast_members: int) -> DataFrame:
-    """Replace the sales' digests of one dimension by its keys.
+    """Replace the sales' marks of one dimension by its keys.
 
     Of a large dimension, only the members with at least one line in ``broadcast_members`` are
     broadcast; there cannot be more of them. Their sales pass through the shuffle for the other
     members under their own ids, so the anonymous customer is spread over all tasks.
     """
-    digest, key = members.dimension.name, members.dimension.key
-    keyed = members.rows.select(_digest(members.dimension).alias(digest), key, "lines")
+    mark, key, sale = members.dimension.name, members.dimension.key, F.col("sale_id")
+    if members.have_own_hashes:
+        stored, spread = F.col(_HASH), sale
+    else:
+        stored, spread = members.mark(), sale.cast("string").cast("binary")
+    keyed = members.rows.select(stored.alias(mark), key, "lines")
     if members.size <= broadcast_members:
-        return sales.join(F.broadcast(keyed.drop("lines")), digest, "left").drop(digest)
+        return sales.join(F.broadcast(keyed.drop("lines")), mark, "left").drop(mark)
     is_busy = F.col("lines") >= members.lines / broadcast_members
-    busiest = keyed.where(is_busy).select(digest, F.col(key).alias("busy_key"))
-    probe = F.when(F.col("busy_key").isNull(), F.col(digest)).otherwise(F.col("sale_id").cast("string").cast("binary"))
-    matched = sales.join(F.broadcast(busiest), digest, "left").withColumn(digest, probe).join(keyed, digest, "left")
-    return matched.withColumn(key, F.coalesce("busy_key", key)).drop(digest, "busy_key", "lines")
+    busiest = keyed.where(is_busy).select(mark, F.col(key).alias("busy_key"))
+    probe = F.when(F.col("busy_key").isNull(), F.col(mark)).otherwise(spread)
+    matched = sales.join(F.broadcast(busiest), mark, "left").withColumn(mark, probe).join(keyed, mark, "left")
+    return matched.withColumn(key, F.coalesce("busy_key", key)).drop(mark, "busy_key", "lines")
 
 
 def _digest(dimension: Dimension) -> Column:
@@ -146,8 +156,8 @@ def _first_appearances(lines: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def _new_members(lines: DataFrame, dimension: Dimension) -> DataFrame:
-    members = number_rows(_first_appearances(lines, dimension), [POSITION], dimension.key)
-    return members.select(dimension.key, *dimension.attributes, "lines")
+    members = _first_appearances(lines, dimension).withColumn(_HASH, tuple_hash(dimension.attributes))
+    return number_rows(members, [POSITION], dimension.key).select(dimension.key, *dimension.attributes, "lines", _HASH)
 
 
 def _resolve_members(lines: DataFrame, dimension: Dimension, table: DataFrame, highest_key: int) -> DataFrame:
@@ -159,8 +169,8 @@ def _resolve_members(lines: DataFrame, dimension: Dimension, table: DataFrame, h
         arriving.unionByName(known, allowMissingColumns=True)
         .groupBy(*dimension.attributes)
         .agg(F.min(POSITION).alias(POSITION), F.max("lines").alias("lines"), F.min(dimension.key).alias("known_key"))
-        .withColumn("is_new", F.col("known_key").isNull())
+        .withColumns({"is_new": F.col("known_key").isNull(), _HASH: tuple_hash(dimension.attributes)})
     )
     numbered = number_rows(members, [F.desc("is_new"), POSITION], "next_key", after=highest_key)
     key = F.coalesce("known_key", "next_key").alias(dimension.key)
-    return numbered.select(key, *dimension.attributes, "lines", "is_new")
+    return numbered.select(key, *dimension.attributes, "lines", "is_new", _HASH)
