@@ -12,6 +12,9 @@ from tillstar.sources.csv_files import read_csv_files
 
 DISTINCT = [line(sku=f"ITEM-{number}") for number in range(200)]
 LINES = [*DISTINCT, *DISTINCT[:3]]
+CLEANING_JOBS = [
+    "withdraw_export_file",
+]
 
 
 def test_a_refresh_groups_only_the_lines_that_have_a_look_alike(spark, tmp_path, grouped_lines):
@@ -35,3 +38,9 @@ def test_an_export_is_parsed_by_methods_short_enough_to_be_compiled_in_an_untune
     records = read_csv_files(spark, made_up.write_csv(tmp_path / "export.csv", [line()])).records
     assert records.sparkSession.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
     assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "65535"
+
+
+@pytest.mark.parametrize("name", CLEANING_JOBS)
+def test_a_job_groups_only_the_lines_that_have_a_look_alike(spark, tmp_path, grouped_lines, name):
+    jobs()[name](spark, made_up.write_tables(tmp_path, raw_sales=made_up.numbered(LINES)))
+    assert max(grouped_lines) == 6

@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.cleaning import clean_values, collapse_repeats, comparable_lines
+from tillstar.operators.cleaning import clean_values, distinct_lines
 from tillstar.operators.modelling import build_star
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import CLEAN_COLUMNS, DIMENSIONS, POSITION, STAR_KEYS, Dimension
@@ -19,7 +19,7 @@ SALE_FILES = "sale_files"
 def load_with_files(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the star with that of ``raw``, and record in ``sale_files`` each ``file_no`` that brought a sale."""
     with scratch_scope(warehouse.spark), warehouse.publishing(label=f"files-{uuid4().hex}") as publication:
-        distinct = collapse_repeats(comparable_lines(raw), F.collect_set("file_no").alias("files"))
+        distinct = distinct_lines(raw, gather=["file_no"]).withColumnRenamed("file_no", "files")
         lines = materialize(clean_values(distinct).select(POSITION, "files", *CLEAN_COLUMNS))
         numbered = number_rows(lines.select(POSITION, "files"), [POSITION], "sale_id")
         brought = numbered.select("sale_id", F.explode("files").alias("file_no"))
