@@ -15,6 +15,7 @@ LINES = [*DISTINCT, *DISTINCT[:3]]
 CLEANING_JOBS = [
     "withdraw_export_file",
     "incremental_star_load",
+    "warehouse_append_load",
 ]
 
 
