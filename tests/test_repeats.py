@@ -16,6 +16,7 @@ CLEANING_JOBS = [
     "withdraw_export_file",
     "incremental_star_load",
     "warehouse_append_load",
+    "warehouse_load_if_absent",
 ]
 
 
