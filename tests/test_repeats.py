@@ -17,6 +17,7 @@ CLEANING_JOBS = [
     "incremental_star_load",
     "warehouse_append_load",
     "warehouse_load_if_absent",
+    "build_sales_fact",
 ]
 
 
