@@ -19,6 +19,7 @@ CLEANING_JOBS = [
     "warehouse_load_if_absent",
     "build_sales_fact",
     "clean_sales_lines",
+    "stream_clean_lines",
 ]
 
 
