@@ -20,6 +20,7 @@ CLEANING_JOBS = [
     "build_sales_fact",
     "clean_sales_lines",
     "stream_clean_lines",
+    "stream_daily_store_revenue",
 ]
 
 
