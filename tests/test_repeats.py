@@ -21,6 +21,7 @@ CLEANING_JOBS = [
     "clean_sales_lines",
     "stream_clean_lines",
     "stream_daily_store_revenue",
+    "repeats_after_cleaning",
 ]
 
 

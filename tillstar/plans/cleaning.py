@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of, parse_date
+from tillstar.functions.digests import tuple_hash
 from tillstar.functions.money import from_hundredths, hundredths, revenue_cents
 from tillstar.functions.numbers import is_number
 from tillstar.functions.text import strip
@@ -105,9 +106,10 @@ def misread_dates(spark: SparkSession, data_dir: str, tolerance_days: int = 10)
 def repeats_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales counted more than once because their lines differed only in spelling, and the revenue this adds."""
     excess = (F.col("copies") - 1) * F.coalesce(hundredths("line_amount"), F.lit(0))
+    likeness = tuple_hash([*cleaning.TELLING_CELLS, "transaction_amount"])
+    alike, _ = cleaning.split_off_look_alikes(clean_sales_lines(spark, data_dir), likeness)
     return (
-        clean_sales_lines(spark, data_dir)
-        .groupBy(*CLEAN_COLUMNS)
+        alike.groupBy(*CLEAN_COLUMNS)
         .agg(F.min(POSITION).alias("first_row_pos"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .select("first_row_pos", "copies", "sku", from_hundredths(excess).alias("excess_revenue"))
