@@ -24,7 +24,7 @@ def clean_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each line that is kept, where its last copy stands and how many copies there are."""
-    comparable = cleaning.comparable_lines(read_raw_sales(spark, data_dir))
+    comparable = cleaning.comparable_lines(cleaning.in_short_methods(read_raw_sales(spark, data_dir)))
     groups = cleaning.collapse_repeats(comparable, F.max(POSITION).alias("last_row_pos"), F.count("*").alias("copies"))
     return groups.select(POSITION, "last_row_pos", "copies")
 
