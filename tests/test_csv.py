@@ -3,7 +3,9 @@
 import gzip
 import random
 from collections import defaultdict
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 from tests.support import made_up, plain_csv
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.made_up import csv_text, line, write_csv
+from tillstar.functions.csv_text import ends_inside_quotes
 from tillstar.operators.cleaning import clean_lines
 from tillstar.operators.csv_documents import read_documents, validate_documents
 from tillstar.plans.refresh import stage_export
 from tillstar.plans.uploads import parse_uploaded_csv, upload_run_counts, validate_uploads
 from tillstar.schema import CELL_COLUMNS, EXTRA_CELLS, EXTRA_NAMES, ExportError
-from tillstar.sources import csv_files
+from tillstar.sources import csv_files, csv_lines
 from tillstar.sources.csv_export import export_lines
 from tillstar.sources.csv_files import read_csv_files
 
@@ -149,6 +152,24 @@ def test_the_records_of_a_lone_file_keep_their_numbers_without_a_shuffle(spark,
     assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
 
 
+def test_quotes_are_followed_from_line_to_line_without_a_pattern(spark, tmp_path):
+    texts = ["".join(characters) for length in range(7) for characters in product('a,"', repeat=length)] * 4
+    random.Random(3).shuffle(texts)
+    text = F.col("text")
+    rows = made_up.frame(spark, "text string", [(each,) for each in texts])
+    from_both_states = F.array(ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text)))
+    ends = dict(rows.select(text, from_both_states).collect())
+    batch = pa.record_batch({"text": pa.array(texts, pa.binary())})
+    for size, inside in product([1, 50], [False, True]):
+        for first in range(0, len(texts), size):
+            expected = [inside]
+            for each in texts[first : first + size]:
+                expected.append(ends[each][expected[-1]])
+            assert csv_lines._quote_states(batch[first : first + size], inside).tolist() == expected
+    lines = csv_lines.scan_lines(spark, write_csv(tmp_path / "export.csv", [line()]))
+    assert "RLIKE" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compressed_and_plain_files_mix(spark, tmp_path):
     contents = [csv_text([line(sku=f"{file}\n{number}") for number in range(5)]) for file in range(3)]
     (tmp_path / "a.csv").write_text(contents[0])
