@@ -7,6 +7,7 @@ and never on how the lines are partitioned.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,16 @@ from tillstar.functions.digests import tuple_digest, tuple_hash
 from tillstar.functions.nulls import nan_to_null
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import DIMENSIONS, MEASURES, NUMBER_COLUMNS, POSITION, STAR_COLUMNS, Dimension
-from tillstar.session import concurrently
+from tillstar.session import concurrently, fits_broadcast
 from tillstar.star import Star
 
-# No more members of a dimension than this are broadcast, at up to 24 bytes each.
+# So many members of a dimension, at up to 24 bytes each, are broadcast whatever the session's threshold.
 BROADCAST_MEMBERS = 200_000
+# One task looks up the members of no more sales than this, however few shuffle partitions the session has.
+SALES_PER_STRETCH = 1_000_000
 
 _DIGEST_BYTES = 16
-_HASH = "_hash"
+_HASH, _STRETCH = "_hash", "_stretch"
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,10 @@ class _Members:
         """What stands for a member's attributes in joins: their hash or, if two members share one, their digest."""
         return tuple_hash(self.dimension.attributes) if self.have_own_hashes else _digest(self.dimension)
 
+    def keys_by_mark(self) -> DataFrame:
+        stored = F.col(_HASH) if self.have_own_hashes else self.mark()
+        return self.rows.select(stored.alias(self.dimension.name), self.dimension.key)
+
 
 def build_star(lines: DataFrame, broadcast_members: int = BROADCAST_MEMBERS) -> Star:
     """The star of ``lines``. They are read several times, so pass a materialised frame."""
@@ -119,32 +126,36 @@ def _split(
 
     members = concurrently(lines.sparkSession, measured_members, DIMENSIONS)
     narrow = lines.select(POSITION, *MEASURES, *(each.mark().alias(each.dimension.name) for each in members))
-    sales = number_rows(narrow, [POSITION], "sale_id", last_sale)
-    for of_dimension in sorted(members, key=lambda each: each.size):
-        sales = _look_up(sales, of_dimension, broadcast_members)
+    sales = _look_up(number_rows(narrow, [POSITION], "sale_id", last_sale), members, last_sale, broadcast_members)
     return [each.rows.drop(_HASH) for each in members], sales.select(*STAR_COLUMNS["sales"])
 
 
-def _look_up(sales: DataFrame, members: _Members, broadcast_members: int) -> DataFrame:
-    """Replace the sales' marks of one dimension by its keys.
+def _look_up(numbered: DataFrame, members: list[_Members], last_sale: int, broadcast_members: int) -> DataFrame:
+    """Add each dimension's key to the stored sales, which are numbered on from ``last_sale``.
 
-    Of a large dimension, only the members with at least one line in ``broadcast_members`` are
-    broadcast; there cannot be more of them. Their sales pass through the shuffle for the other
-    members under their own ids, so the anonymous customer is spread over all tasks.
+    Small dimensions are broadcast. For all large ones together the sales are shuffled once, into equal
+    stretches of consecutive sales, and each stretch is sent the keys of just the members that it names.
+    So no task holds more keys than a stretch has sales, and the anonymous customer is no hot key.
     """
-    mark, key, sale = members.dimension.name, members.dimension.key, F.col("sale_id")
-    if members.have_own_hashes:
-        stored, spread = F.col(_HASH), sale
-    else:
-        stored, spread = members.mark(), sale.cast("string").cast("binary")
-    keyed = members.rows.select(stored.alias(mark), key, "lines")
-    if members.size <= broadcast_members:
-        return sales.join(F.broadcast(keyed.drop("lines")), mark, "left").drop(mark)
-    is_busy = F.col("lines") >= members.lines / broadcast_members
-    busiest = keyed.where(is_busy).select(mark, F.col(key).alias("busy_key"))
-    probe = F.when(F.col("busy_key").isNull(), F.col(mark)).otherwise(spread)
-    matched = sales.join(F.broadcast(busiest), mark, "left").withColumn(mark, probe).join(keyed, mark, "left")
-    return matched.withColumn(key, F.coalesce("busy_key", key)).drop(mark, "busy_key", "lines")
+    sales, large = numbered, []
+    for each in members:
+        if each.size <= broadcast_members or fits_broadcast(each.keys_by_mark()):
+            sales = sales.join(F.broadcast(each.keys_by_mark()), each.dimension.name, "left")
+        else:
+            large.append(each)
+    if not large:
+        return sales
+
+    lines, partitions = large[0].lines, int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(partitions, ceil(lines / SALES_PER_STRETCH))
+    stretch = F.expr(f"int((sale_id - {last_sale + 1}) div {ceil(lines / count)})")
+    sales = sales.withColumn(_STRETCH, stretch).repartitionById(count, _STRETCH)
+    for each in large:
+        mark = each.dimension.name
+        named = numbered.select(stretch.alias(_STRETCH), mark).distinct()
+        keys = named.join(each.keys_by_mark(), mark).repartitionById(count, _STRETCH)
+        sales = sales.join(keys.hint("shuffle_hash"), [_STRETCH, mark], "left")
+    return sales
 
 
 def _digest(dimension: Dimension) -> Column:
