@@ -3,13 +3,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.made_up import line, raw_frame
-from tillstar.operators import modelling
+from tillstar.operators import key_filter, modelling
 from tillstar.operators.cleaning import clean_lines
-from tillstar.schema import SALE_KEYS
+from tillstar.schema import SALE_KEYS, STAR_KEYS
 from tillstar.sources.scratch import materialize
+from tillstar.star import Star
 
 FIXED_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -51,3 +53,34 @@ def test_a_task_looks_up_a_bounded_number_of_sales_however_few_the_partitions(li
     sales = modelling.build_star(lines, broadcast_members=2).sales
     per_task = Counter(task for (task,) in sales.select(F.spark_partition_id()).collect())
     assert per_task.total() == 600 and max(per_task.values()) <= 70
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that are written during the test."""
+    frames, begin_write = [], DataFrameWriter.__init__
+
+    def remember(writer, rows):
+        frames.append(rows)
+        begin_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", remember)
+    return frames
+
+
+@pytest.mark.parametrize("words", [1, key_filter.BITMAP_WORDS])
+def test_a_merge_shuffles_members_once_to_match_and_once_to_number_them(lines, settings, monkeypatch, written, words):
+    settings(FIXED_PLANS)
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", words)
+    monkeypatch.setattr(modelling, "BROADCAST_MEMBERS", 2)
+    stored = lines.withColumns(dict.fromkeys(SALE_KEYS, F.col("row_pos") + 1))
+    # The SKUs 5 to 304 are each stored under two keys; the lines name 0 to 12.
+    products = materialize(stored.withColumn("sku", F.expr("string(row_pos % 300 + 5)")).drop("row_pos"))
+    nothing = products.limit(0)
+    existing = Star(**dict.fromkeys(STAR_KEYS, nothing) | {"products": products})
+    added = modelling.star_additions(lines, existing, dict.fromkeys(STAR_KEYS, 1000))
+    keys = [*range(1001, 1006), *range(1, 9)]
+    assert sorted(added.products.select("product_id", "sku").collect()) == [(keys[n], str(n)) for n in range(5)]
+    sold = sorted(added.sales.select("sale_id", "product_id").collect())
+    assert sold == [(1001 + n, keys[n % 13]) for n in range(600)]
+    assert sum(shuffles_of("sku", rows) for rows in written) == 2

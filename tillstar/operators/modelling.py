@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_of
 from tillstar.functions.digests import tuple_digest, tuple_hash
 from tillstar.functions.nulls import nan_to_null
+from tillstar.operators.key_filter import split_by_keys
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import DIMENSIONS, MEASURES, NUMBER_COLUMNS, POSITION, STAR_COLUMNS, Dimension
 from tillstar.session import concurrently, fits_broadcast
@@ -172,14 +173,20 @@ def _new_members(lines: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def _resolve_members(lines: DataFrame, dimension: Dimension, table: DataFrame, highest_key: int) -> DataFrame:
-    """The members that ``lines`` use, each with its old or new key, its ``lines`` and ``is_new``."""
-    arriving = _first_appearances(lines, dimension)
-    # An inner join lets Spark broadcast a small load, so that the stored table is scanned but not shuffled.
-    known = join_on_attributes(stored_members(table, dimension), arriving, dimension, "inner")
+    """The members that ``lines`` use, each with its old or new key, its ``lines`` and ``is_new``.
+
+    Lines and stored members meet in one grouping. The stored ones that no line can name are not shuffled for it.
+    """
+    hashed = tuple_hash(dimension.attributes)
+    candidates, _ = split_by_keys(stored_members(table, dimension), hashed, lines.select(hashed.alias(_HASH)))
     members = (
-        arriving.unionByName(known, allowMissingColumns=True)
+        lines.select(POSITION, *dimension.attributes, F.lit(True).alias("is_line"))
+        .unionByName(candidates, allowMissingColumns=True)
         .groupBy(*dimension.attributes)
-        .agg(F.min(POSITION).alias(POSITION), F.max("lines").alias("lines"), F.min(dimension.key).alias("known_key"))
+        .agg(
+            F.min(POSITION).alias(POSITION), F.count("is_line").alias("lines"), F.min(dimension.key).alias("known_key")
+        )
+        .where(F.col("lines") > 0)
         .withColumns({"is_new": F.col("known_key").isNull(), _HASH: tuple_hash(dimension.attributes)})
     )
     numbered = number_rows(members, [F.desc("is_new"), POSITION], "next_key", after=highest_key)
