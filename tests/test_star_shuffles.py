@@ -84,3 +84,23 @@ def test_a_merge_shuffles_members_once_to_match_and_once_to_number_them(lines, s
     sold = sorted(added.sales.select("sale_id", "product_id").collect())
     assert sold == [(1001 + n, keys[n % 13]) for n in range(600)]
     assert sum(shuffles_of("sku", rows) for rows in written) == 2
+
+
+@pytest.mark.parametrize("broadcast_members", [2, 1000])
+def test_one_shuffle_and_no_stored_copy_serve_to_number_and_look_up_sales(lines, settings, written, broadcast_members):
+    settings(FIXED_PLANS)
+    sales = modelling.build_star(lines, broadcast_members).sales
+    assert not any("line_amount" in rows.columns for rows in written)
+    assert shuffles_of("line_amount", sales) == 1
+
+
+@pytest.mark.parametrize(
+    "position", ["nullif(row_pos, 0)", "row_pos + shiftleft(1L, 62)", "struct(row_pos div 7, row_pos % 7)"]
+)
+def test_sales_are_numbered_by_bounded_tasks_along_any_orderable_position(lines, settings, monkeypatch, position):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(modelling, "SALES_PER_STRETCH", 100)
+    mixed = materialize(lines.withColumns({"row_pos": F.expr(position), "qty": F.col("row_pos")}).repartition(3))
+    sales = modelling.build_star(mixed, broadcast_members=12).sales
+    assert sorted(sales.select("sale_id", "qty").collect()) == [(n + 1, n) for n in range(600)]
+    assert max(Counter(sales.select(F.spark_partition_id()).collect()).values()) <= 100

@@ -16,7 +16,7 @@ from tillstar.functions.dates import month_of
 from tillstar.functions.digests import tuple_digest, tuple_hash
 from tillstar.functions.nulls import nan_to_null
 from tillstar.operators.key_filter import split_by_keys
-from tillstar.operators.ordering import number_rows
+from tillstar.operators.ordering import BLOCK, BLOCK_TOLERANCE, cut_into_blocks, number_in_blocks, number_rows
 from tillstar.schema import DIMENSIONS, MEASURES, NUMBER_COLUMNS, POSITION, STAR_COLUMNS, Dimension
 from tillstar.session import concurrently, fits_broadcast
 from tillstar.star import Star
@@ -27,7 +27,8 @@ BROADCAST_MEMBERS = 200_000
 SALES_PER_STRETCH = 1_000_000
 
 _DIGEST_BYTES = 16
-_HASH, _STRETCH = "_hash", "_stretch"
+_SALES_WORTH_A_TASK = 20_000
+_HASH = "_hash"
 
 
 @dataclass(frozen=True)
@@ -127,35 +128,33 @@ def _split(
 
     members = concurrently(lines.sparkSession, measured_members, DIMENSIONS)
     narrow = lines.select(POSITION, *MEASURES, *(each.mark().alias(each.dimension.name) for each in members))
-    sales = _look_up(number_rows(narrow, [POSITION], "sale_id", last_sale), members, last_sale, broadcast_members)
+    sales = _keyed_sales(narrow, members, last_sale, broadcast_members)
     return [each.rows.drop(_HASH) for each in members], sales.select(*STAR_COLUMNS["sales"])
 
 
-def _look_up(numbered: DataFrame, members: list[_Members], last_sale: int, broadcast_members: int) -> DataFrame:
-    """Add each dimension's key to the stored sales, which are numbered on from ``last_sale``.
+def _keyed_sales(lines: DataFrame, members: list[_Members], last_sale: int, broadcast_members: int) -> DataFrame:
+    """Number the stored lines on from ``last_sale``, and add each dimension's key.
 
-    Small dimensions are broadcast. For all large ones together the sales are shuffled once, into equal
-    stretches of consecutive sales, and each stretch is sent the keys of just the members that it names.
+    For all of that the sales are shuffled once, into equal stretches of consecutive sales. Small dimensions
+    are broadcast. Of the large ones, each stretch is sent the keys of just the members that it names.
     So no task holds more keys than a stretch has sales, and the anonymous customer is no hot key.
     """
-    sales, large = numbered, []
+    small, large = [], []
     for each in members:
-        if each.size <= broadcast_members or fits_broadcast(each.keys_by_mark()):
-            sales = sales.join(F.broadcast(each.keys_by_mark()), each.dimension.name, "left")
-        else:
-            large.append(each)
+        (small if each.size <= broadcast_members or fits_broadcast(each.keys_by_mark()) else large).append(each)
+    size, tasks = members[0].lines or 0, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if not large:
-        return sales
+        tasks = min(tasks, 2 + size // _SALES_WORTH_A_TASK)
+    count = max(tasks, ceil(size * (1 + BLOCK_TOLERANCE) / SALES_PER_STRETCH))
 
-    lines, partitions = large[0].lines, int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(partitions, ceil(lines / SALES_PER_STRETCH))
-    stretch = F.expr(f"int((sale_id - {last_sale + 1}) div {ceil(lines / count)})")
-    sales = sales.withColumn(_STRETCH, stretch).repartitionById(count, _STRETCH)
+    sales = stretches = cut_into_blocks(lines, POSITION, count, SALES_PER_STRETCH)
+    for each in small:
+        sales = sales.join(F.broadcast(each.keys_by_mark()), each.dimension.name, "left")
+    sales = sales.repartitionById(count, BLOCK).withColumn("sale_id", number_in_blocks(stretches, POSITION, last_sale))
     for each in large:
         mark = each.dimension.name
-        named = numbered.select(stretch.alias(_STRETCH), mark).distinct()
-        keys = named.join(each.keys_by_mark(), mark).repartitionById(count, _STRETCH)
-        sales = sales.join(keys.hint("shuffle_hash"), [_STRETCH, mark], "left")
+        keys = stretches.select(BLOCK, mark).distinct().join(each.keys_by_mark(), mark).repartitionById(count, BLOCK)
+        sales = sales.join(keys.hint("shuffle_hash"), [BLOCK, mark], "left")
     return sales
 
 
