@@ -11,13 +11,13 @@ from tillstar.operators.modelling import build_dimension, build_star, join_on_at
 from tillstar.plans.cleaning import clean_sales_lines
 from tillstar.schema import CUSTOMERS, POSITION, PRODUCTS, STORES, TRANSACTIONS, Dimension
 from tillstar.session import concurrently
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize_compactly
 from tillstar.sources.tables import read_raw_sales, read_star
 from tillstar.star import Star
 
 
 def star_of_raw_sales(spark: SparkSession, data_dir: str) -> Star:
-    return build_star(materialize(clean_sales_lines(spark, data_dir)))
+    return build_star(materialize_compactly(clean_sales_lines(spark, data_dir)))
 
 
 def build_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
