@@ -1,8 +1,16 @@
 """Dropping the repeats of earlier batches. All lines are made up."""
 
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support.made_up import line, raw_frame
+from tillstar.operators import cleaning
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.lines import take_unseen_lines
+from tillstar.streaming.dashboards import start_daily_revenue
+from tillstar.streaming.feed import Feed
+from tillstar.streaming.lines import start_clean_lines, take_unseen_lines
 
 
 def test_only_lines_seen_before_are_joined_whole_to_the_history(spark, monkeypatch):
@@ -23,3 +31,20 @@ def test_only_lines_seen_before_are_joined_whole_to_the_history(spark, monkeypat
     assert unseen(range(10)) == list(range(10))
     assert unseen([*range(7, 100), 8, 99]) == list(range(10, 100))
     assert joined == [3]
+
+
+@pytest.mark.parametrize("start", [start_clean_lines, start_daily_revenue])
+def test_a_backlog_is_grouped_by_as_many_tasks_as_it_has_splits(spark, settings, monkeypatch, tmp_path, start):
+    raw_frame(spark, [line(sku=str(sku)) for sku in range(300)] * 2).repartition(6).write.parquet(f"{tmp_path}/feed")
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.files.maxPartitionBytes": "4m"})
+    collapse, per_task = cleaning.collapse_repeats, []
+
+    def counting(*arguments):
+        groups = collapse(*arguments)
+        per_task.extend(Counter(task for (task,) in groups.select(F.spark_partition_id()).collect()).values())
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+        return groups
+
+    monkeypatch.setattr(cleaning, "collapse_repeats", counting)
+    start(Feed(f"{tmp_path}/feed"), Warehouse.in_scratch(spark)).awaitTermination()
+    assert sum(per_task) == 300 and max(per_task) <= 100

@@ -19,7 +19,7 @@ from tillstar.schema import RAW_SALES_SCHEMA, SHELF, STAR_SCHEMAS
 from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Publication, Warehouse, schema_text
 from tillstar.streaming.feed import Feed, publish_batches, replay, table_feed
-from tillstar.streaming.lines import take_unseen_lines
+from tillstar.streaming.lines import publish_line_batches, take_unseen_lines
 
 DAILY_REVENUE, CURRENT_STOCK, REFUND_ALERTS = "daily_store_revenue", "current_stock", "refund_alerts"
 
@@ -39,7 +39,7 @@ def start_daily_revenue(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         publication.rewrite(DAILY_REVENUE, days.union(added).groupBy("store_name", "sale_day").agg(*totals))
 
     warehouse.declare({DAILY_REVENUE: _REVENUE_SCHEMA})
-    return publish_batches(feed.read(warehouse.spark, RAW_SALES_SCHEMA), feed, warehouse, DAILY_REVENUE, add_to_days)
+    return publish_line_batches(feed, warehouse, DAILY_REVENUE, add_to_days)
 
 
 def start_current_stock(feed: Feed, warehouse: Warehouse) -> StreamingQuery:

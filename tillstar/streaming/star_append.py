@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.modelling import star_additions
-from tillstar.schema import POSITION, RAW_SALES_SCHEMA, STAR_SCHEMAS
+from tillstar.schema import POSITION, STAR_SCHEMAS
 from tillstar.sources.warehouse import Publication, Warehouse
-from tillstar.streaming.feed import Feed, publish_batches
-from tillstar.streaming.lines import take_unseen_lines
+from tillstar.streaming.feed import Feed
+from tillstar.streaming.lines import publish_line_batches, take_unseen_lines
 
 SEEN_LINES = "seen_lines"
 
@@ -19,7 +19,7 @@ def start_star_append(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     Keys follow the first copy of a line, and later copies add nothing.
     """
     warehouse.declare(STAR_SCHEMAS)
-    return publish_batches(feed.read(warehouse.spark, RAW_SALES_SCHEMA), feed, warehouse, "sales", _append)
+    return publish_line_batches(feed, warehouse, "sales", _append)
 
 
 def _append(batch: DataFrame, publication: Publication) -> None:
