@@ -1,12 +1,13 @@
 """Repeats are dropped exactly, without shuffling the lines that have none. All lines are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import made_up
 from tests.support.made_up import line
 from tillstar.catalog import jobs
 from tillstar.operators import key_filter
-from tillstar.operators.cleaning import clean_lines
+from tillstar.operators.cleaning import clean_lines, split_off_look_alikes
 from tillstar.plans.refresh import refresh
 from tillstar.sources.csv_files import read_csv_files
 
@@ -53,3 +54,12 @@ def test_an_export_is_parsed_by_methods_short_enough_to_be_compiled_in_an_untune
 def test_a_job_groups_only_the_lines_that_have_a_look_alike(spark, tmp_path, grouped_lines, name):
     jobs()[name](spark, made_up.write_tables(tmp_path, raw_sales=made_up.numbered(LINES)))
     assert max(grouped_lines) == 6
+
+
+def test_hardly_any_lone_line_is_grouped_when_look_alikes_outnumber_the_words_of_the_bitmap(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", 1024)
+    in_pairs = F.col("id") < 6000
+    likeness = F.when(in_pairs, F.col("id") % 3000).otherwise(F.col("id"))
+    alike, lone = split_off_look_alikes(spark.range(106_000), likeness)
+    assert alike.where(in_pairs).count() == 6000 and alike.count() + lone.count() == 106_000
+    assert alike.where(~in_pairs).count() < 1000

@@ -26,7 +26,7 @@ from tillstar.schema import (
     TEXT_COLUMNS,
     require_cell_columns,
 )
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_and_measure
 
 # What stands in for a value that an export lacks.
 UNKNOWN_NAME = "unknown"
@@ -80,7 +80,8 @@ def split_off_look_alikes(lines: DataFrame, likeness: Column) -> tuple[DataFrame
     """The lines that may share their ``likeness`` with another, and those that surely do not. No line is shuffled."""
     hashed = lines.withColumn("_likeness", likeness)
     shared = hashed.groupBy("_likeness").count().where(F.col("count") > 1).select("_likeness")
-    alike, lone = split_by_keys(hashed, F.col("_likeness"), shared)
+    shared, size = materialize_and_measure(shared, keys=F.count("*"))
+    alike, lone = split_by_keys(hashed, F.col("_likeness"), shared, size["keys"])
     return alike.drop("_likeness"), lone.drop("_likeness")
 
 
